@@ -71,14 +71,15 @@ def _number_in_slices(
     """
     spark = rows.sparkSession
     ranged = rows.repartitionByRange(shuffle_partitions(spark), *group, *order)
-    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
-    slice_key = [*group, "_slice"]
+    # Wrapped in a struct, a null group joins like any other.
+    marks = {"_group": F.struct(F.lit(0), *group), "_slice": F.spark_partition_id()}
+    sliced, slice_key = materialize(ranged.withColumns(marks)), list(marks)
     sizes = sliced.groupBy(*slice_key).agg(F.sum(weight).alias("_offset"))
 
     offsets, numbered = [], Counter()
-    for *key, index, size in sorted(sizes.collect(), key=lambda row: row["_slice"]):
-        offsets.append((*key, index, numbered[tuple(key)]))
-        numbered[tuple(key)] += size
+    for key, index, size in sorted(sizes.collect(), key=lambda row: row["_slice"]):
+        offsets.append((key, index, numbered[key]))
+        numbered[key] += size
 
     placed = sliced.join(F.broadcast(literal_table(spark, offsets, sizes.schema.toDDL())), slice_key)
     position = F.col("_offset") + _position(slice_key, order, weight)
@@ -86,14 +87,13 @@ def _number_in_slices(
 
 
 def split_runs(rows: DataFrame, copies: str) -> DataFrame:
-    """Split rows that stand for very many copies into short runs, told apart by ``run``.
+    """Split rows that stand for very many copies into short runs; ``run`` counts the copies before.
 
     A later shuffle spreads the runs, so :func:`expand_runs` has no giant row to expand.
     """
-    last_run = F.expr(f"({copies} - 1) div {MAX_RUN_LENGTH}")
-    runs = rows.withColumn("run", F.explode(F.sequence(F.lit(0), last_run)))
-    remaining = F.col(copies) - F.col("run") * MAX_RUN_LENGTH
-    return runs.withColumn(copies, F.least(remaining, F.lit(MAX_RUN_LENGTH)))
+    starts = F.sequence(F.lit(0), F.col(copies) - 1, F.lit(MAX_RUN_LENGTH))
+    runs = rows.withColumn("run", F.explode(starts))
+    return runs.withColumn(copies, F.least(F.col(copies) - F.col("run"), F.lit(MAX_RUN_LENGTH)))
 
 
 def expand_runs(runs: DataFrame, copies: str) -> DataFrame:

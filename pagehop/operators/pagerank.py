@@ -155,13 +155,13 @@ def push_deltas(
     active = tolerance.is_exceeded()
 
     def advance(before: DataFrame, count: int) -> DataFrame:
-        *earlier, last = _delta_waves(links, before, keys, tolerance, count)
-        gains = [
+        waves = _delta_waves(links, before, keys, tolerance, count)
+        parts = [
             before.selectExpr(*keys, "rank", "0D AS delta"),
-            *(wave.selectExpr(*keys, "delta AS rank", "0D AS delta") for wave in earlier),
-            last.selectExpr(*keys, "delta AS rank", "delta"),
+            union_all(waves).selectExpr(*keys, "delta AS rank", "0D AS delta"),
+            waves[-1].selectExpr(*keys, "0D AS rank", "delta"),
         ]
-        return union_all(gains).groupBy(*keys).agg(*totals).withColumn("active", active)
+        return union_all(parts).groupBy(*keys).agg(*totals).withColumn("active", active)
 
     return iterate_in_strides(state, advance, limit)
 

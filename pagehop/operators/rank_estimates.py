@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagehop.operators.iteration import Adjacency, adjacency, iterate
-from pagehop.operators.pagerank import DAMPING, RESTART
+from pagehop.operators.pagerank import DAMPING, RESTART, scale_to_mean
 from pagehop.operators.structure import proper_edges, reverse
 from pagehop.sources.scratch import materialize
 
@@ -38,26 +38,29 @@ def _settle(links: Adjacency, state: DataFrame, bound: float) -> DataFrame:
     return iterate(state.withColumn("active", F.abs("residual") > bound), step)
 
 
-def solve_ranks(
-    vertices: DataFrame, shares: DataFrame, guess: DataFrame | None = None, max_error: float = 0.01
+def refine_ranks(
+    vertices: DataFrame, shares: DataFrame, guess: DataFrame, max_error: float = 0.01
 ) -> DataFrame:
-    """Unscaled ``(id, rank)`` that solve the PageRank equations, starting from unscaled ranks.
+    """Improve ``(id, rank)`` of a similar graph until each is within ``max_error``, relatively.
 
-    After scaling to a mean of 1, every rank is within ``max_error`` of the exact one, relatively.
-    Residuals of at most ``e * RESTART`` leave each rank within a factor ``1 ± e``, and scaling at
-    most doubles that. The better ``guess`` is, the fewer pages ever become active.
+    Residuals of at most ``e * RESTART`` leave each unscaled rank within a factor ``1 ± e`` of the
+    exact one, and scaling at most doubles that. The better ``guess`` is, the fewer pages ever
+    become active.
     """
     _check_error(max_error)
-    ids = vertices.select("id")
-    known = ids.withColumn("rank", F.lit(None)) if guess is None else ids.join(guess, "id", "left")
-    start = known.selectExpr("id", "coalesce(rank, 0D) AS estimate", "rank IS NOT NULL AS active")
+    known = vertices.select("id").join(guess, "id", "left").fillna(RESTART, ["rank"])
     with adjacency(shares) as links:
-        passed = links.send(start, arrived=("sum", f"{DAMPING}D * estimate * share"))
-        unexplained = passed.selectExpr(
-            "id", "estimate", f"{RESTART}D + coalesce(arrived, 0D) - estimate AS residual"
+        passed = links.send(
+            known.withColumn("active", F.lit(True)), arrived=("sum", f"{DAMPING}D * rank * share")
         )
-        settled = _settle(links, unexplained, RESTART * max_error / (2 + max_error))
-    return settled.selectExpr("id", "estimate AS rank")
+        balance = passed.selectExpr("id", "rank", "rank - coalesce(arrived, 0D) AS own").checkpoint()
+        # At the right scale, the rank that does not arrive over links is RESTART on average.
+        scale = RESTART / (balance.agg(F.avg("own")).first()[0] or 1.0)
+        start = balance.selectExpr(
+            "id", f"{scale}D * rank AS estimate", f"{RESTART}D - {scale}D * own AS residual"
+        )
+        settled = _settle(links, start, RESTART * max_error / (2 + max_error))
+    return scale_to_mean(settled.selectExpr("id", "estimate AS rank"))
 
 
 def own_scores(sources: DataFrame, shares: DataFrame, max_error: float = 0.04) -> DataFrame:

@@ -5,13 +5,15 @@ from pyspark.sql import DataFrame
 from pagehop.graph import LinkGraph
 from pagehop.operators.iteration import STRIDE, adjacency, has_active
 from pagehop.operators.pagerank import (
+    DEFAULT_TOLERANCE,
     FINE_TOLERANCE,
+    StopRule,
     Tolerance,
     push_deltas,
     scale_to_mean,
     starting_deltas,
 )
-from pagehop.operators.rank_estimates import solve_ranks
+from pagehop.operators.rank_estimates import refine_ranks
 from pagehop.sources.versions import Version, VersionedFolder
 
 ITERATIONS_PER_SAVE = 3 * STRIDE
@@ -71,15 +73,18 @@ class ResumableRanking:
         return save
 
 
+def store_ranks(graph: LinkGraph, folder: str, stop: StopRule = DEFAULT_TOLERANCE) -> None:
+    """Write a graph's ``(id, rank)`` to ``folder``, replacing what was stored there."""
+    VersionedFolder(graph.spark, folder).write_table(graph.ranks(stop))
+
+
 def refresh_ranks(graph: LinkGraph, folder: str, max_error: float = 0.01) -> DataFrame:
-    """Bring the ranks stored in ``folder`` up to date with a graph, and return ``(id, rank)``.
+    """Replace the ranks stored in ``folder`` by those of an edited graph, and return them.
 
-    The first call ranks from scratch. Later ones start from the stored ranks and work off only
-    what the edits since then have changed. Every rank is within ``max_error`` of the exact one,
-    however many refreshes came before. Ranks are stored unscaled, as they solve the equations.
+    The work starts from the stored ranks and spreads only from where they no longer fit. Every rank
+    ends within ``max_error`` of the exact one, however many refreshes came before.
     """
     stored = VersionedFolder(graph.spark, folder)
-    previous = stored.latest()
-    guess = stored.read_table(previous) if previous else None
-    solved = solve_ranks(graph.vertices, graph.shares(), guess, max_error)
-    return scale_to_mean(stored.read_table(stored.write_table(solved, max_error=max_error)))
+    before = stored.read_table(stored.current())
+    after = refine_ranks(graph.vertices, graph.shares(), before, max_error)
+    return stored.read_table(stored.write_table(after))

@@ -20,6 +20,9 @@ def read_title_fields(
     """
     schema = f"{FILE_SCHEMA}, {partition_column} STRING" if partition_column else FILE_SCHEMA
     fields = spark.read.csv(resolve(spark, path), schema=schema, sep="\t", header=False)
+    if partition_column:
+        # Spark reads the subfolder of an empty value back as null.
+        fields = fields.fillna("", [partition_column])
     return fields.withColumn("page_id", strict_long(F.col("page_id")))
 
 

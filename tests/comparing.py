@@ -6,6 +6,7 @@ import os
 import duckdb
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from pagehop.sources.tables import SCHEMAS, table_path
@@ -17,6 +18,12 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return in_order(map(tuple, chosen.collect()))
 
 
+def rows_in_file_order(folder: str, *columns: str) -> list[tuple]:
+    """The rows of a local Parquet table in the order in which they were written."""
+    parts = (pq.read_table(path, columns=[*columns]) for path in sorted(glob.glob(f"{folder}/part-*")))
+    return [tuple(row.values()) for part in parts for row in part.to_pylist()]
+
+
 def in_order(tuples) -> list[tuple]:
     """Sort tuples that may hold ``None``."""
     return sorted(tuples, key=lambda row: [(value is not None, value) for value in row])
