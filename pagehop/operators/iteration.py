@@ -20,9 +20,20 @@ from pagehop.sources.scratch import shared_folder
 STRIDE = 8
 
 # Edges per task: the least that is worth a core, and the most before more tasks are used.
-MIN_EDGES_PER_TASK = 50_000
+MIN_EDGES_PER_TASK = 150_000
 MAX_EDGES_PER_TASK = 1_000_000
 
+LOOP_SETTINGS = {
+    # Re-planning or broadcasting would give up the partitioning that the edges are cached in.
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    # Each iteration is planned anew and starts many short tasks, so fixed costs are kept low.
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+}
+
 Step = Callable[[DataFrame], DataFrame]
 Advance = Callable[[DataFrame, int], DataFrame]
 
@@ -76,12 +87,8 @@ def adjacency(edges: DataFrame) -> Iterator[Adjacency]:
     edges = edges.withColumnRenamed("src", "id")
     n_edges = edges.count()
     hubs = HotKeys.find(edges, ["id"], n_edges)
-    settings = {
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": str(_partitions_for(spark, n_edges)),
-    }
-    with session_settings(spark, settings):
+    partitions = {"spark.sql.shuffle.partitions": str(_partitions_for(spark, n_edges))}
+    with session_settings(spark, LOOP_SETTINGS | partitions):
         placed = hubs.scatter(edges).repartition("id", SALT) if hubs else edges.repartition("id")
         placed.persist()
         try:
