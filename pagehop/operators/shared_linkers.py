@@ -1,20 +1,23 @@
 """Pages that are most often linked from the same pages as a given one.
 
-Pairing every given page with all targets of its linkers is quadratic for a list page that links to
-many of both. Such *broad* linkers are therefore counted between classes of pages, where a class is
-the pages that have exactly the same broad linkers. The result is exact.
+Pairing each given page with all targets of its linkers would be quadratic for a list page, which
+links to many of both. The costliest such pages are therefore never expanded: their targets are
+sorted into classes that score alike, and only the classes are compared. The result is exact.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagehop.operators.numbering import top_per_group
+from pagehop.operators.numbering import first_rows, top_per_group
 from pagehop.operators.skew import join_skewed
 from pagehop.operators.structure import proper_edges
 from pagehop.sources.scratch import materialize
 
 # A linker of at most this many given pages is expanded directly, at that many rows per link.
-MAX_NARROW_PAGES = 8
+MAX_DIRECT_PAGES = 8
+
+# How many linkers are treated as lists, which bounds the array of lists that a page is on.
+MAX_LISTS = 900
 
 
 def most_shared_linkers(pairs: DataFrame, pages: DataFrame, k: int) -> DataFrame:
@@ -22,57 +25,62 @@ def most_shared_linkers(pairs: DataFrame, pages: DataFrame, k: int) -> DataFrame
 
     ``n_shared`` counts the other pages that link to both. Ties go to the smaller ``related_id``.
     """
-    edges = proper_edges(pairs)
-    to_pages = materialize(
-        join_skewed(edges.toDF("src", "id"), pages.select("id").distinct(), "id", "left_semi")
-    )
-    linkers = to_pages.groupBy("src").agg((F.count("*") > MAX_NARROW_PAGES).alias("broad"))
-    targets = materialize(join_skewed(edges.toDF("src", "related_id"), linkers, "src"))
-    to_pages = join_skewed(to_pages, linkers, "src")
+    given = pages.selectExpr("id", "true AS given").distinct()
+    edges = join_skewed(proper_edges(pairs).toDF("src", "id"), given, "id", "left")
+    sizes = edges.groupBy("src").agg(F.count("given").alias("n_given"), F.count("*").alias("n_all"))
+    linkers = materialize(sizes.filter("n_given > 0"))
+    costliest_first = [F.expr("double(n_given) * n_all").desc(), "src"]
+    lists = first_rows(linkers.filter(F.col("n_given") > MAX_DIRECT_PAGES), costliest_first, MAX_LISTS)
+    numbered = linkers.join(lists, "src", "left").selectExpr("src", "position AS list")
+    links = materialize(join_skewed(edges, materialize(numbered), "src"))
 
-    narrow = (
-        join_skewed(targets.filter("NOT broad"), to_pages.filter("NOT broad"), ["src", "broad"])
+    direct = links.filter("list IS NULL")
+    counts = (
+        join_skewed(direct.selectExpr("src", "id AS related_id"), direct.filter("given"), "src")
         .groupBy("id", "related_id")
         .agg(F.count("*").alias("n_shared"))
     )
-    broad_targets = targets.filter("broad").drop("broad")
-    counts = narrow if broad_targets.isEmpty() else _add_broad(narrow, broad_targets, pages, k)
-    others = counts.filter(F.col("id") != F.col("related_id"))
-    best = top_per_group(others, ["id"], [F.desc("n_shared"), "related_id"], k)
+    listed = links.filter("list IS NOT NULL")
+    if not listed.isEmpty():
+        in_order = F.sort_array(F.collect_list("list")).alias("lists")
+        on_lists = materialize(listed.groupBy("id", "given").agg(in_order))
+        contenders = _add_shared_lists(counts, on_lists).unionByName(_best_by_lists(on_lists, k))
+        counts = contenders.groupBy("id", "related_id").agg(F.max("n_shared").alias("n_shared"))
+    best = _most_shared(counts.filter("id != related_id"), "id", k)
     return best.select("id", "position", "related_id", "n_shared")
 
 
-def _add_broad(narrow: DataFrame, targets: DataFrame, pages: DataFrame, k: int) -> DataFrame:
-    """Add broad linkers to the counts in ``narrow``, and the best pairs that share only those."""
-    # A class is named by a 128-bit digest of its set of linkers, so the set is never gathered.
-    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "src")).alias(half) for half in "ab"))
-    classes = materialize(targets.groupBy("related_id").agg(digest.alias("related_class")))
-    page_classes = materialize(classes.toDF("id", "class").join(pages, "id", "left_semi"))
+def _most_shared(counts: DataFrame, group: str, k: int) -> DataFrame:
+    return top_per_group(counts, [group], [F.desc("n_shared"), "related_id"], k)
 
-    class_links = materialize(
-        join_skewed(targets, classes, "related_id").select("src", "related_class").distinct()
-    )
-    to_page_classes = join_skewed(
-        class_links.toDF("src", "class"), page_classes.select("class").distinct(), "class"
-    )
-    shared = materialize(
-        join_skewed(class_links, to_page_classes, "src")
-        .groupBy("class", "related_class")
-        .agg(F.count("*").alias("n_broad"))
-    )
 
-    classified = join_skewed(materialize(narrow), page_classes, "id", "left")
-    classified = join_skewed(classified, classes, "related_id", "left")
-    with_both = join_skewed(classified, shared, ["class", "related_class"], "left").selectExpr(
-        "id", "related_id", "n_shared + coalesce(n_broad, 0) AS n_shared"
-    )
+def _add_shared_lists(counts: DataFrame, on_lists: DataFrame) -> DataFrame:
+    """Complete the counts of directly found pairs with the lists that hold both pages."""
+    counts = materialize(counts)
+    for page in ("id", "related_id"):
+        lists = on_lists.selectExpr(f"id AS {page}", f"lists AS {page}_lists")
+        counts = join_skewed(counts, lists, page, "left")
+    n_lists = "coalesce(array_size(array_intersect(id_lists, related_id_lists)), 0)"
+    return counts.selectExpr("id", "related_id", f"n_shared + {n_lists} AS n_shared")
+
 
-    # Members of a class tie, so only its smallest ids can win; one more, in case one is the page.
-    firsts = top_per_group(classes, ["related_class"], ["related_id"], k + 1).drop("position")
-    contenders = join_skewed(shared, materialize(firsts), "related_class")
-    per_class = top_per_group(contenders, ["class"], [F.desc("n_broad"), "related_id"], k + 1)
-    broad_only = join_skewed(page_classes, materialize(per_class), "class").selectExpr(
-        "id", "related_id", "n_broad AS n_shared"
+def _best_by_lists(on_lists: DataFrame, k: int) -> DataFrame:
+    """``(id, related_id, n_shared)`` for the pairs that can win through shared lists alone.
+
+    Within a list, a page's class is the lists up to this one that it is on, so the costliest list
+    has one class and the next has two. Comparing classes counts a pair fully in the last list that
+    it shares and too low in the others. Members of a class tie, so only its smallest ids can win.
+    Each cut keeps one more than ``k``, because one of those kept may be the given page itself.
+    """
+    members = on_lists.selectExpr("*", "posexplode(lists) AS (index, list)").selectExpr(
+        "id", "given", "list", "slice(lists, 1, index + 1) AS class"
     )
-    both = with_both.unionByName(broad_only)
-    return both.groupBy("id", "related_id").agg(F.max("n_shared").alias("n_shared"))
+    given = members.filter("given")
+    firsts = top_per_group(members, ["class"], ["id"], k + 1)
+    compared = join_skewed(
+        materialize(firsts.selectExpr("list", "id AS related_id", "class AS related_class")),
+        given.select("list", "class").distinct(),
+        "list",
+    ).selectExpr("class", "related_id", "size(array_intersect(class, related_class)) AS n_shared")
+    best = materialize(_most_shared(compared, "class", k + 1))
+    return join_skewed(given, best, "class").select("id", "related_id", "n_shared")

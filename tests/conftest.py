@@ -53,7 +53,8 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 2)
     monkeypatch.setattr(numbering, "MAX_EARLY_LIMIT", 8)
     monkeypatch.setattr(numbering, "MAX_RUN_LENGTH", 3)
-    monkeypatch.setattr(shared_linkers, "MAX_NARROW_PAGES", 1)
+    monkeypatch.setattr(shared_linkers, "MAX_DIRECT_PAGES", 1)
+    monkeypatch.setattr(shared_linkers, "MAX_LISTS", 6)
     monkeypatch.setattr(topic_search, "MAX_SCANNED_TOPICS", 1)
 
 
