@@ -138,7 +138,7 @@ def _parser() -> ArgumentParser:
         added = command(name, job)
         source = added.add_mutually_exclusive_group(required=True)
         source.add_argument("--store", help="a folder that 'load' has filled")
-        source.add_argument("--files", nargs=2, metavar=("TITLES", "LINKS"), help="text or .parquet")
+        source.add_argument("--files", nargs=2, metavar=("TITLES", "LINKS"), help="text or Parquet")
         added.add_argument("--output", help="a new folder for all rows; otherwise some are shown")
         return added
 

@@ -1,7 +1,8 @@
 """A graph of titled pages, together with the results that have been derived from it."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,39 +13,55 @@ from pagehop.operators.pagerank import DEFAULT_TOLERANCE, StopRule, pagerank
 from pagehop.operators.strong_components import largest_component, strong_components
 from pagehop.operators.structure import pairs_of, shares_of, vertices_of
 from pagehop.operators.weak_components import weak_components
+from pagehop.session import side_by_side
 from pagehop.sources.filesystem import files_fingerprint
 from pagehop.sources.link_files import read_links
-from pagehop.sources.scratch import scratch_path, shared_folder
+from pagehop.sources.scratch import scratch_path, shared_folder, temporary_tables
 from pagehop.sources.tables import LINKS_SCHEMA, TITLES_SCHEMA
 from pagehop.sources.title_files import read_titles
 from pagehop.sources.versions import VersionedFolder, resolve
 
-Deferred = Callable[[], DataFrame]
 
-
-@dataclass(frozen=True)
 class LinkGraph:
-    """An unchanging graph: ``vertices (id, title, listed, linked)``, ``pairs (src, dst, n_links)``.
+    """An unchanging graph whose tables lie in one folder.
+
+    Ranks, components and mutual links are computed on first use and kept in that folder too, one
+    table per set of parameters, so all questions about a graph share them. A different graph has a
+    different folder, so a result is never served for a graph that it was not made from.
 
-    Ranks, components and mutual links are computed on first use and kept as tables in ``folder``,
-    one per set of parameters, so all questions about a graph share them. A different graph has a
-    different folder, so a result is never served for a graph it was not made from.
+    Get one from :func:`open_graph`, from a ``GraphStore`` or from :meth:`from_rows`.
     """
 
-    vertices: DataFrame
-    pairs: DataFrame
-    folder: str
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
+        self.folder = folder
 
     @classmethod
-    def from_rows(cls, titles: DataFrame, links: DataFrame) -> "LinkGraph":
-        """Build a graph from ``(page_id, page_title)`` and ``(src, dst)`` rows."""
-        spark = titles.sparkSession
-        return _build(spark, scratch_path(spark, "graph"), lambda: titles, lambda: links)
+    def from_rows(cls, titles: DataFrame, links: DataFrame, folder: str | None = None) -> Self:
+        """Build a graph from ``(page_id, page_title)`` and ``(src, dst)`` rows, in a new folder."""
+        return cls.from_pairs(titles, pairs_of(links), folder)
 
-    @property
-    def spark(self) -> SparkSession:
-        """The session that the graph's tables belong to."""
-        return self.vertices.sparkSession
+    @classmethod
+    def from_pairs(cls, titles: DataFrame, pairs: DataFrame, folder: str | None = None) -> Self:
+        """Build a graph from links that are already folded into ``(src, dst, n_links)``."""
+        graph = cls(titles.sparkSession, folder or scratch_path(titles.sparkSession, "graph"))
+        graph._table("pairs").write_table(pairs)
+        graph._table("vertices").write_table(vertices_of(titles, graph.pairs))
+        return graph
+
+    def is_built(self) -> bool:
+        """Whether the folder holds a complete graph."""
+        return self._table("vertices").latest() is not None
+
+    @cached_property
+    def vertices(self) -> DataFrame:
+        """``(id, title, listed, linked)`` for every page id and link endpoint."""
+        return self._table("vertices").read_table()
+
+    @cached_property
+    def pairs(self) -> DataFrame:
+        """``(src, dst, n_links)`` for every linked pair."""
+        return self._table("pairs").read_table()
 
     @property
     def titles(self) -> DataFrame:
@@ -57,7 +74,8 @@ class LinkGraph:
 
     def ranks(self, stop: StopRule = DEFAULT_TOLERANCE) -> DataFrame:
         """``(id, rank)``: global PageRank, 1 on average."""
-        return self._kept(f"ranks-{stop.label}", lambda: pagerank(self.vertices, self.shares(), stop))
+        name = f"ranks-{stop.label}"
+        return self._kept(name, lambda: pagerank(self.vertices, self.shares(), stop))
 
     def mutual_links(self) -> DataFrame:
         """``(id, neighbor_id, n_mutual)`` for the pages that link to each other."""
@@ -69,8 +87,10 @@ class LinkGraph:
 
     def strong_components(self, max_iterations: int | None = None) -> DataFrame:
         """``(id, component)`` for pages that reach one another; exact unless a limit is given."""
-        name = f"strong-components-{'exact' if max_iterations is None else max_iterations}"
-        return self._kept(name, lambda: strong_components(self.vertices, self.pairs, max_iterations))
+        return self._kept(
+            f"strong-components-{'exact' if max_iterations is None else max_iterations}",
+            lambda: strong_components(self.vertices, self.pairs, max_iterations),
+        )
 
     def communities(self) -> DataFrame:
         """``(id, community)``: the densely linked parts of the largest strong component."""
@@ -79,6 +99,15 @@ class LinkGraph:
             lambda: find_communities(largest_component(self.strong_components()), self.pairs),
         )
 
+    def prepare(self, *results: Callable[[Self], DataFrame]) -> list[DataFrame]:
+        """Get several of the results above, computing those that are not kept yet side by side."""
+        side_by_side(self.spark, lambda session, result: result(self.in_session(session)), results)
+        return [result(self) for result in results]
+
+    def in_session(self, spark: SparkSession) -> Self:
+        """The same graph, with the same kept results, for use in another session."""
+        return type(self)(spark, self.folder)
+
     def digest(self) -> str:
         """A checksum of the vertex ids and links, whatever files and order they came in."""
         parts = (
@@ -87,8 +116,13 @@ class LinkGraph:
         )
         return "/".join(part.first()[0] for part in parts)
 
-    def _kept(self, name: str, compute: Deferred) -> DataFrame:
-        return _kept(self.spark, f"{self.folder}/{name}", compute)
+    def _table(self, name: str) -> VersionedFolder:
+        return VersionedFolder(self.spark, f"{self.folder}/{name}")
+
+    def _kept(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        table = self._table(name)
+        with temporary_tables(self.spark):
+            return table.read_table(table.latest() or table.write_table(compute()))
 
 
 def open_graph(spark: SparkSession, titles_path: str, links_path: str) -> LinkGraph:
@@ -99,32 +133,18 @@ def open_graph(spark: SparkSession, titles_path: str, links_path: str) -> LinkGr
     derived so far. To keep them beyond the application, load the files into a ``GraphStore``.
     """
     titles_files, links_files = resolve(spark, titles_path), resolve(spark, links_path)
-
-    def titles() -> DataFrame:
-        if _is_parquet(titles_path):
-            return spark.read.schema(TITLES_SCHEMA).parquet(titles_files)
-        return read_titles(spark, titles_files)
-
-    def links() -> DataFrame:
-        if _is_parquet(links_path):
-            return spark.read.schema(LINKS_SCHEMA).parquet(links_files)
-        return read_links(spark, links_files)
-
     fingerprint = files_fingerprint(spark, titles_files, links_files)
-    return _build(spark, f"{shared_folder(spark)}/graph-{fingerprint}", titles, links)
-
-
-def _is_parquet(path: str) -> bool:
-    return path.rstrip("/").endswith(".parquet")
-
-
-def _build(spark: SparkSession, folder: str, titles: Deferred, links: Deferred) -> LinkGraph:
-    pairs = _kept(spark, f"{folder}/pairs", lambda: pairs_of(links()))
-    vertices = _kept(spark, f"{folder}/vertices", lambda: vertices_of(titles(), pairs))
-    return LinkGraph(vertices, pairs, folder)
-
-
-def _kept(spark: SparkSession, folder: str, compute: Deferred) -> DataFrame:
-    """The table in ``folder``, computed and written first unless a complete one is there."""
-    table = VersionedFolder(spark, folder)
-    return table.read_table(table.latest() or table.write_table(compute()))
+    graph = LinkGraph(spark, f"{shared_folder(spark)}/graph-{fingerprint}")
+    if graph.is_built():
+        return graph
+    titles = _read(spark, titles_files, TITLES_SCHEMA, read_titles)
+    links = _read(spark, links_files, LINKS_SCHEMA, read_links)
+    return LinkGraph.from_rows(titles, links, graph.folder)
+
+
+def _read(
+    spark: SparkSession, path: str, schema: str, read_text: Callable[[SparkSession, str], DataFrame]
+) -> DataFrame:
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.schema(schema).parquet(path)
+    return read_text(spark, path)

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagehop.operators.iteration import adjacency, iterate
-from pagehop.operators.skew import join_skewed
+from pagehop.operators.skew import join_ends, join_skewed
 from pagehop.operators.structure import induced_subgraph, proper_edges, reverse
-from pagehop.operators.weak_components import complete_labels, label_ends, name_by_smallest_id
+from pagehop.operators.weak_components import complete_labels, name_by_smallest_id
 from pagehop.sources.scratch import materialize
 
 MOVES_PER_LEVEL = 8
@@ -36,12 +36,13 @@ def find_communities(members: DataFrame, pairs: DataFrame, resolution: float = 1
     for level in count():
         moves = _move_vertices(ties, resolution / total, level)
         ties = _sum_weights(
-            label_ends(ties, moves).selectExpr("src_label AS src", "dst_label AS dst", "weight")
+            join_ends(ties, moves).selectExpr("src_label AS src", "dst_label AS dst", "weight")
         )
         gain = _modularity(ties, total, resolution) - quality
         if gain > 0:
             moved = join_skewed(assigned, moves.toDF("label", "moved"), "label")
-            assigned, quality = materialize(moved.selectExpr("id", "moved AS label")), quality + gain
+            assigned = materialize(moved.selectExpr("id", "moved AS label"))
+            quality += gain
         if gain < MIN_GAIN:
             return complete_labels(members, name_by_smallest_id(assigned)).toDF("id", "community")
 
@@ -74,7 +75,7 @@ def _move_vertices(ties: DataFrame, penalty: float, level: int) -> DataFrame:
         f" + pmod(xxhash64({level}, label), 1000003) * 1e-12"
     )
 
-    with adjacency(edges) as links:
+    with adjacency(materialize(edges)) as links:
 
         def step(state: DataFrame) -> DataFrame:
             volumes = state.groupBy("label").agg(F.sum("degree").alias("volume"))

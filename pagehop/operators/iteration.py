@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagehop.operators.skew import SALT, HotKeys, shuffle_partitions
+from pagehop.session import session_settings
 from pagehop.sources.scratch import shared_folder
 
 # Iterations per job. Those that run after convergence find nothing active and change nothing.
@@ -40,7 +41,7 @@ Advance = Callable[[DataFrame, int], DataFrame]
 
 @dataclass(frozen=True)
 class Adjacency:
-    """Cached edges ``(id, dst, ...)``, partitioned by ``id``. Those of hubs are salted."""
+    """Cached edges ``(id, dst, ...)``, partitioned and sorted by ``id``; hubs are salted."""
 
     edges: DataFrame
     hubs: HotKeys
@@ -50,10 +51,13 @@ class Adjacency:
         return Adjacency(self.edges.filter(condition), self.hubs)
 
     def follow(self, senders: DataFrame) -> DataFrame:
-        """Pair each row of ``senders`` with every edge that leaves its ``id``."""
+        """Pair each row of ``senders`` with every edge that leaves its ``id``.
+
+        This is a merge with the sorted edges, so it spills if the senders outgrow memory.
+        """
         if not self.hubs:
-            return senders.hint("shuffle_hash").join(self.edges, "id")
-        return self.hubs.replicate(senders).hint("shuffle_hash").join(self.edges, ["id", SALT])
+            return self.edges.join(senders, "id")
+        return self.edges.join(self.hubs.replicate(senders), ["id", SALT])
 
     def send(
         self, state: DataFrame, per: Sequence[str] = (), **values: tuple[str, str]
@@ -70,7 +74,7 @@ class Adjacency:
         )
         aggregates = {name: "max" for name in state.columns if name not in keys}
         aggregates |= {name: aggregate for name, (aggregate, _) in values.items()}
-        merged = [F.expr(f"{aggregate}({name}) AS {name}") for name, aggregate in aggregates.items()]
+        merged = [F.expr(f"{function}({name}) AS {name}") for name, function in aggregates.items()]
         return state.unionByName(sent, allowMissingColumns=True).groupBy(*keys).agg(*merged)
 
 
@@ -80,7 +84,7 @@ def adjacency(edges: DataFrame) -> Iterator[Adjacency]:
 
     Inside the block the session uses one fixed partitioning and neither re-plans nor broadcasts,
     so that the result of one iteration meets the edges in the next without another shuffle. Work
-    in other threads should use its own ``spark.newSession()``.
+    in other threads should have its own session, as ``side_by_side`` gives it.
     """
     spark = edges.sparkSession
     shared_folder(spark)
@@ -89,8 +93,8 @@ def adjacency(edges: DataFrame) -> Iterator[Adjacency]:
     hubs = HotKeys.find(edges, ["id"], n_edges)
     partitions = {"spark.sql.shuffle.partitions": str(_partitions_for(spark, n_edges))}
     with session_settings(spark, LOOP_SETTINGS | partitions):
-        placed = hubs.scatter(edges).repartition("id", SALT) if hubs else edges.repartition("id")
-        placed.persist()
+        salted, keys = (hubs.scatter(edges), ["id", SALT]) if hubs else (edges, ["id"])
+        placed = salted.repartition(*keys).sortWithinPartitions(*keys).persist()
         try:
             yield Adjacency(placed, hubs)
         finally:
@@ -103,22 +107,6 @@ def _partitions_for(spark: SparkSession, n_edges: int) -> int:
     return max(2, cores, tasks)
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply settings to a session for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def cut_plan(rows: DataFrame) -> DataFrame:
     """End the query plan here without running it, so that plans do not grow with iterations.
 

@@ -41,7 +41,7 @@ _STRICT_COUNTS = (
 
 
 def tiered_pages(pages: DataFrame, name: str, separator: str = " ") -> DataFrame:
-    """``(id, title, tier)`` for every page that meets any tier, with the strictest that it meets."""
+    """``(id, title, tier)`` for every page that meets any tier, with its strictest."""
     tier = name_tier(F.col("title"), F.lit(parse_name(name)), separator)
     return pages.select("id", "title", tier.alias("tier")).filter(F.col("tier").isNotNull())
 
@@ -93,7 +93,7 @@ def _required_tier(threshold: Column | int) -> Column:
 
 
 def preview_tiers(pages: DataFrame, name: str, separator: str = " ") -> DataFrame:
-    """``(tier, position, id, title)`` for the smallest ids of each tier, stricter pages included."""
+    """``(tier, position, id, title)`` for the smallest ids that meet each tier."""
     met = F.filter(F.lit(list(TIERS)), lambda required: meets_tier(F.col("tier"), required))
     rows = tiered_pages(pages, name, separator).select(F.explode(met).alias("tier"), "id", "title")
     sizes = F.map_from_arrays(F.lit(list(PREVIEW_SIZES)), F.lit(list(PREVIEW_SIZES.values())))
@@ -148,13 +148,13 @@ class NameMatcher:
         return join_skewed(spelled, self._names.select("name"), "name", "left_semi")
 
     def _in_long_titles(self) -> DataFrame:
-        pages = self._pages.filter(F.size("words") > MAX_SHORT_TITLE_WORDS).select("id", "title")
-        words = self._word_pages.join(pages, "id", "left_semi")
+        long = materialize(self._pages.filter(F.size("words") > MAX_SHORT_TITLE_WORDS))
+        pages, words = long.drop("words"), long.select("id", F.explode("words").alias("word"))
         with_rarer = join_skewed(words.withColumnRenamed("word", "rarer"), self._names, "rarer")
         with_both = with_rarer.join(
             words.withColumnRenamed("word", "commoner"), ["id", "commoner"], "left_semi"
         )
-        return join_skewed(with_both.select("name", "id"), pages, "id")
+        return join_skewed(with_both.select("name", "id"), pages, "id", keys_like=words)
 
     def tier_counts(self) -> DataFrame:
         """``(name, n_adjacent, n_ordered, n_partial)``; each tier counts the stricter ones too."""
@@ -171,7 +171,8 @@ class NameMatcher:
         """``(name, required, n_matches)``: the tier each name is matched at, and its size."""
         required = _required_tier(threshold)
         size = F.coalesce(*(F.when(required == tier, F.col(f"n_{tier}")) for tier in TIERS))
-        return self.tier_counts().select("name", required.alias("required"), size.alias("n_matches"))
+        counts = self.tier_counts()
+        return counts.select("name", required.alias("required"), size.alias("n_matches"))
 
     def matches(self, threshold: int) -> DataFrame:
         """``(name, id)`` for all matches of every name."""

@@ -18,7 +18,8 @@ MAX_LIST_LENGTH = 100_000
 
 def _link_counts(pairs: DataFrame) -> DataFrame:
     """``(id, neighbor_id, n_out, n_in)`` from both ends of every two pages with a link."""
-    ties = pairs.groupBy(F.expr("least(src, dst) AS low"), F.expr("greatest(src, dst) AS high")).agg(
+    low, high = F.least("src", "dst").alias("low"), F.greatest("src", "dst").alias("high")
+    ties = pairs.groupBy(low, high).agg(
         F.expr("sum(if(src <= dst, n_links, 0)) AS n_up"),
         F.expr("sum(if(src >= dst, n_links, 0)) AS n_down"),
     )
@@ -88,7 +89,7 @@ def list_neighbors(
     runs = join_skewed(split_runs(entries, "copies"), described, "neighbor_id", "left")
     alone = pages.select("id").join(entries.select("id").distinct(), "id", "left_anti")
     if order is not None:
-        runs = number_rows(runs, ["id"], [*order, "run"], copies="copies")
+        runs = number_rows(runs, ["id"], [*order, "run"], copies="copies", keys_like=entries)
         alone = alone.withColumn("position", F.lit(0))
     return alone.unionByName(expand_runs(runs, "copies"), allowMissingColumns=True)
 

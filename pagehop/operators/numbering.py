@@ -39,17 +39,22 @@ def _up_to(numbered: DataFrame, k: int) -> DataFrame:
 
 
 def number_rows(
-    rows: DataFrame, group: Sequence[str], order: Order, copies: str | None = None
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Order,
+    copies: str | None = None,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Add each row's ``position`` from 1 within its group, or among all rows without a group.
 
     ``copies`` names a column that tells how many consecutive positions a row stands for; the row
-    gets the first. Ordinary groups take a plain window and hot groups are numbered in slices.
+    gets the first. Ordinary groups take a plain window and hot groups are numbered in slices. Hot
+    groups are looked for in ``rows``, or in the cheaper table ``keys_like``.
     """
     weight = F.col(copies) if copies else F.lit(1)
     if not group:
         return _number_in_slices(rows, group, order, weight)
-    hot = HotKeys.find(rows, group)
+    hot = HotKeys.find(rows if keys_like is None else keys_like, group)
     ordinary = rows.filter(~hot.is_hot()).withColumn("position", _position(group, order, weight))
     if not hot:
         return ordinary
@@ -81,7 +86,8 @@ def _number_in_slices(
         offsets.append((key, index, numbered[key]))
         numbered[key] += size
 
-    placed = sliced.join(F.broadcast(literal_table(spark, offsets, sizes.schema.toDDL())), slice_key)
+    offset_table = literal_table(spark, offsets, sizes.schema.toDDL())
+    placed = sliced.join(F.broadcast(offset_table), slice_key)
     position = F.col("_offset") + _position(slice_key, order, weight)
     return placed.select(*rows.columns, position.alias("position"))
 
@@ -107,4 +113,5 @@ def expand_runs(runs: DataFrame, copies: str) -> DataFrame:
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Repeat each row as often as its ``copies`` column says, spreading the work evenly."""
     runs = split_runs(rows, copies)
-    return expand_runs(runs.repartition(shuffle_partitions(rows.sparkSession), *runs.columns), copies)
+    spread = runs.repartition(shuffle_partitions(rows.sparkSession), *runs.columns)
+    return expand_runs(spread, copies)

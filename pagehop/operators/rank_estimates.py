@@ -49,11 +49,13 @@ def refine_ranks(
     """
     _check_error(max_error)
     known = vertices.select("id").join(guess, "id", "left").fillna(RESTART, ["rank"])
+    everyone = known.withColumn("active", F.lit(True))
     with adjacency(shares) as links:
-        passed = links.send(
-            known.withColumn("active", F.lit(True)), arrived=("sum", f"{DAMPING}D * rank * share")
+        balance = (
+            links.send(everyone, arrived=("sum", f"{DAMPING}D * rank * share"))
+            .selectExpr("id", "rank", "rank - coalesce(arrived, 0D) AS own")
+            .checkpoint()
         )
-        balance = passed.selectExpr("id", "rank", "rank - coalesce(arrived, 0D) AS own").checkpoint()
         # At the right scale, the rank that does not arrive over links is RESTART on average.
         scale = RESTART / (balance.agg(F.avg("own")).first()[0] or 1.0)
         start = balance.selectExpr(

@@ -25,14 +25,9 @@ def most_shared_linkers(pairs: DataFrame, pages: DataFrame, k: int) -> DataFrame
 
     ``n_shared`` counts the other pages that link to both. Ties go to the smaller ``related_id``.
     """
-    given = pages.selectExpr("id", "true AS given").distinct()
-    edges = join_skewed(proper_edges(pairs).toDF("src", "id"), given, "id", "left")
-    sizes = edges.groupBy("src").agg(F.count("given").alias("n_given"), F.count("*").alias("n_all"))
-    linkers = materialize(sizes.filter("n_given > 0"))
-    costliest_first = [F.expr("double(n_given) * n_all").desc(), "src"]
-    lists = first_rows(linkers.filter(F.col("n_given") > MAX_DIRECT_PAGES), costliest_first, MAX_LISTS)
-    numbered = linkers.join(lists, "src", "left").selectExpr("src", "position AS list")
-    links = materialize(join_skewed(edges, materialize(numbered), "src"))
+    given = materialize(pages.selectExpr("id", "true AS given").distinct())
+    edges = materialize(join_skewed(proper_edges(pairs).toDF("src", "id"), given, "id", "left"))
+    links = materialize(join_skewed(edges, _linkers_of_given(edges), "src"))
 
     direct = links.filter("list IS NULL")
     counts = (
@@ -50,18 +45,27 @@ def most_shared_linkers(pairs: DataFrame, pages: DataFrame, k: int) -> DataFrame
     return best.select("id", "position", "related_id", "n_shared")
 
 
+def _linkers_of_given(edges: DataFrame) -> DataFrame:
+    """``(src, list)`` for the linkers of given pages. ``list`` numbers the costliest from 1."""
+    sizes = edges.groupBy("src").agg(F.count("given").alias("n_given"), F.count("*").alias("n_all"))
+    linkers = materialize(sizes.filter("n_given > 0"))
+    costly = linkers.filter(F.col("n_given") > MAX_DIRECT_PAGES)
+    lists = first_rows(costly, [F.expr("double(n_given) * n_all").desc(), "src"], MAX_LISTS)
+    return materialize(linkers.join(lists, "src", "left").selectExpr("src", "position AS list"))
+
+
 def _most_shared(counts: DataFrame, group: str, k: int) -> DataFrame:
     return top_per_group(counts, [group], [F.desc("n_shared"), "related_id"], k)
 
 
 def _add_shared_lists(counts: DataFrame, on_lists: DataFrame) -> DataFrame:
     """Complete the counts of directly found pairs with the lists that hold both pages."""
-    counts = materialize(counts)
+    joined = counts = materialize(counts)
     for page in ("id", "related_id"):
         lists = on_lists.selectExpr(f"id AS {page}", f"lists AS {page}_lists")
-        counts = join_skewed(counts, lists, page, "left")
+        joined = join_skewed(joined, lists, page, "left", keys_like=counts)
     n_lists = "coalesce(array_size(array_intersect(id_lists, related_id_lists)), 0)"
-    return counts.selectExpr("id", "related_id", f"n_shared + {n_lists} AS n_shared")
+    return joined.selectExpr("id", "related_id", f"n_shared + {n_lists} AS n_shared")
 
 
 def _best_by_lists(on_lists: DataFrame, k: int) -> DataFrame:

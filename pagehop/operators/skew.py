@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
 SALT = "_salt"
+RIGHT_SALT = "_right_salt"
 
 # A side of a join is broadcast only after it was measured to be at most this large.
 MAX_BROADCAST_BYTES = 32 * 2**20
@@ -62,15 +63,15 @@ class HotKeys:
         """Whether a row has one of the hot keys."""
         return F.expr(self._test)
 
-    def scatter(self, rows: DataFrame) -> DataFrame:
+    def scatter(self, rows: DataFrame, salt: str = SALT) -> DataFrame:
         """Add a salt that spreads each hot key's rows by their contents."""
         spread = F.pmod(F.hash(*rows.columns), F.lit(self.n_salts))
-        return rows.withColumn(SALT, F.when(self.is_hot(), spread).otherwise(0))
+        return rows.withColumn(salt, F.when(self.is_hot(), spread).otherwise(0))
 
-    def replicate(self, rows: DataFrame) -> DataFrame:
+    def replicate(self, rows: DataFrame, salt: str = SALT) -> DataFrame:
         """Repeat each hot key's rows for every salt, so that they meet all scattered rows."""
         salts = f"sequence(0, if({self._test}, {self.n_salts - 1}, 0))"
-        return rows.selectExpr("*", f"explode({salts}) AS {SALT}")
+        return rows.selectExpr("*", f"explode({salts}) AS {salt}")
 
     @property
     def _test(self) -> str:
@@ -93,20 +94,40 @@ def _field_bytes(field: StructField) -> Column:
 
 
 def join_skewed(
-    skewed: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join rows that may have hot keys to a table that has few rows per key.
+    """Join rows that may have hot keys: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
-    ``other`` is broadcast if it is measured to be small. Beyond that the join is shuffled, with
-    the hot keys salted. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The checks
-    read the inputs, so both should be tables or cheap views of tables.
+    ``right`` is broadcast if it is measured to be small. Beyond that the join is shuffled, with the
+    hot keys of ``left`` salted, and in an inner join those of ``right`` as well.
+
+    These checks read the inputs, so both should be tables or cheap views of tables. Where ``left``
+    is costly, ``keys_like`` gives a cheaper table whose keys are distributed the same way.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(other):
-        return skewed.join(F.broadcast(other), keys, how)
-    hot = HotKeys.find(skewed, keys)
+    if fits_broadcast(right):
+        return left.join(F.broadcast(right), keys, how)
+    hot_left = HotKeys.find(left if keys_like is None else keys_like, keys)
+    hot_right = how == "inner" and HotKeys.find(right, keys)
+    salts = []
+    if hot_left:
+        left, right = hot_left.scatter(left), hot_left.replicate(right)
+        salts.append(SALT)
+    if hot_right:
+        left, right = hot_right.replicate(left, RIGHT_SALT), hot_right.scatter(right, RIGHT_SALT)
+        salts.append(RIGHT_SALT)
     # The hint keeps Spark from broadcasting by a file size that hides how large the rows are.
-    if not hot:
-        return skewed.join(other.hint("merge"), keys, how)
-    copies = hot.replicate(other).hint("merge")
-    return hot.scatter(skewed).join(copies, [*keys, SALT], how).drop(SALT)
+    return left.join(right.hint("merge"), keys + salts, how).drop(*salts)
+
+
+def join_ends(edges: DataFrame, pages: DataFrame, how: str = "inner") -> DataFrame:
+    """Join a table with one row per ``id`` to both ends of edges, as ``src_*`` and ``dst_*``."""
+    joined = edges
+    for end in ("src", "dst"):
+        at_end = pages.toDF(*(end if name == "id" else f"{end}_{name}" for name in pages.columns))
+        joined = join_skewed(joined, at_end, end, how, keys_like=edges)
+    return joined

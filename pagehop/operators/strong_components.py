@@ -8,15 +8,21 @@ from pyspark.sql import functions as F
 from pagehop.functions.ordering import comparable
 from pagehop.operators.frames import literal_table, union_all
 from pagehop.operators.iteration import Adjacency, adjacency, iterate
-from pagehop.operators.skew import join_skewed
+from pagehop.operators.skew import join_ends, join_skewed
 from pagehop.operators.structure import induced_subgraph, proper_edges, reverse
-from pagehop.operators.weak_components import complete_labels, label_ends, name_by_smallest_id
+from pagehop.operators.weak_components import complete_labels, name_by_smallest_id
 from pagehop.sources.scratch import materialize
 
 # Later passes work on short chains and small rings, where labels settle within a few hops.
 SHORT_STRIDE = 4
 
 
+def check_iteration_limit(max_iterations: int | None) -> None:
+    """Raise ``ValueError`` for a limit below 1."""
+    if max_iterations is not None and max_iterations < 1:
+        raise ValueError(f"the iteration limit must be at least 1, got {max_iterations}")
+
+
 def strong_components(
     vertices: DataFrame, pairs: DataFrame, max_iterations: int | None = None
 ) -> DataFrame:
@@ -25,10 +31,9 @@ def strong_components(
     Without a limit the result is exact. A limit of ``k`` allows ``k - 1`` colouring passes, and
     the vertices of components not found by then stand alone.
     """
+    check_iteration_limit(max_iterations)
     if max_iterations is None:
         return complete_labels(vertices, _exact_components(proper_edges(pairs)))
-    if max_iterations < 1:
-        raise ValueError(f"the iteration limit must be at least 1, got {max_iterations}")
     edges = pairs.select("src", "dst")
     return complete_labels(vertices, _coloured_components(edges, max_iterations - 1))
 
@@ -95,10 +100,8 @@ def _exact_components(edges: DataFrame) -> DataFrame:
 
 def _undecided_edges(edges: DataFrame, seen: DataFrame, everyone_labelled: bool) -> DataFrame:
     """The edges that may still lie inside a component that has not been found."""
-    for end in ("src", "dst"):
-        view = seen.selectExpr(f"id AS {end}", f"above AS {end}_above", f"below AS {end}_below")
-        edges = join_skewed(edges, view, end, "left")
-    alike = edges.filter("src_above <=> dst_above AND src_below <=> dst_below")
+    ends = join_ends(edges, seen.select("id", "above", "below"), "left")
+    alike = ends.filter("src_above <=> dst_above AND src_below <=> dst_below")
     # If all that could be on a cycle had a label, a vertex that missed one is on none.
     undecided = F.coalesce(F.col("src_above") != F.col("src_below"), F.lit(not everyone_labelled))
     return alike.filter(undecided).select("src", "dst")
@@ -187,10 +190,10 @@ def summarize_components(components: DataFrame, pairs: DataFrame, ranks: DataFra
         F.min(F.struct(-comparable("rank"), "id"))["id"].alias("top_id"),
         F.sum("rank").alias("total_rank"),
     )
-    ends = label_ends(pairs, components.select("id", "component")).selectExpr(
+    ends = join_ends(pairs, components).selectExpr(
         "n_links",
-        "src_label = dst_label AS inside",
-        "stack(2, src_label, true, dst_label, false) AS (component, at_src)",
+        "src_component = dst_component AS inside",
+        "stack(2, src_component, true, dst_component, false) AS (component, at_src)",
     )
     traffic = ends.groupBy("component").agg(
         F.expr("sum(n_links) FILTER (WHERE inside AND at_src) AS n_inner"),

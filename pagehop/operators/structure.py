@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagehop.operators.skew import join_skewed
+from pagehop.operators.skew import join_ends, join_skewed
 from pagehop.sources.scratch import materialize
 
 
@@ -49,16 +49,14 @@ def vertices_of(titles: DataFrame, links: DataFrame) -> DataFrame:
 
 def shares_of(pairs: DataFrame) -> DataFrame:
     """``(src, dst, share)``: the part of the links of ``src`` that lead to ``dst``."""
-    totals = pairs.groupBy("src").agg(F.sum("n_links").alias("n_out"))
+    totals = materialize(pairs.groupBy("src").agg(F.sum("n_links").alias("n_out")))
     share = (F.col("n_links") / F.col("n_out")).alias("share")
     return join_skewed(pairs, totals, "src").select("src", "dst", share)
 
 
 def induced_subgraph(edges: DataFrame, kept: DataFrame) -> DataFrame:
     """The edges whose two ends are both among the distinct ``id`` of ``kept``."""
-    for end in ("src", "dst"):
-        edges = join_skewed(edges, kept.select(F.col("id").alias(end)), end, "left_semi")
-    return edges
+    return join_ends(edges, kept.select("id"), "left_semi").select(*edges.columns)
 
 
 def count_graph(titles: DataFrame, links: DataFrame) -> DataFrame:
@@ -106,7 +104,7 @@ def hidden_titles(titles: DataFrame) -> DataFrame:
         .filter(F.col("n_titles") > 1)
     )
     return (
-        join_skewed(variants, contested, "id")
+        join_skewed(variants, materialize(contested), "id")
         .filter(F.col("title") != F.col("kept_title"))
         .select("id", F.col("title").alias("hidden_title"), "kept_title", "n_rows")
     )

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagehop.operators.iteration import adjacency, has_active, iterate
-from pagehop.operators.skew import join_skewed
+from pagehop.operators.skew import join_ends, join_skewed
 from pagehop.operators.structure import proper_edges, reverse
 from pagehop.sources.scratch import materialize
 
-# How far labels spread before the graph is contracted.
+# How far labels spread before vertices with equal labels are merged.
 HOPS_PER_LEVEL = 6
 
 
@@ -44,27 +44,21 @@ def _labels(edges: DataFrame, level: int) -> DataFrame:
     labels = state.select("id", "label")
     if not has_active(state):
         return labels
-    merged = _labels(materialize(contract(edges, labels)), level + 1).toDF("label", "merged")
+    smaller_graph = materialize(edges_between_labels(edges, labels))
+    merged = _labels(smaller_graph, level + 1).toDF("label", "merged")
     relabelled = join_skewed(labels, merged, "label", "left")
     return materialize(relabelled.select("id", F.coalesce("merged", "label").alias("label")))
 
 
-def label_ends(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add ``src_label`` and ``dst_label`` from ``(id, label)``, keeping edges that have both."""
-    for end in ("src", "dst"):
-        edges = join_skewed(edges, labels.toDF(end, f"{end}_label"), end)
-    return edges
-
-
-def contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
+def edges_between_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """The distinct ``(src, dst)`` edges between different labels of ``(id, label)``."""
-    between = label_ends(edges, labels).selectExpr("src_label AS src", "dst_label AS dst")
+    between = join_ends(edges, labels).selectExpr("src_label AS src", "dst_label AS dst")
     return proper_edges(between).distinct()
 
 
 def name_by_smallest_id(labels: DataFrame) -> DataFrame:
     """Turn ``(id, label)`` into ``(id, component)``, naming each label by its smallest id."""
-    smallest = labels.groupBy("label").agg(F.min("id").alias("component"))
+    smallest = materialize(labels.groupBy("label").agg(F.min("id").alias("component")))
     return join_skewed(labels, smallest, "label").select("id", "component")
 
 
@@ -77,5 +71,5 @@ def complete_labels(vertices: DataFrame, components: DataFrame) -> DataFrame:
 def with_sizes(labels: DataFrame, label: str = "component") -> DataFrame:
     """Add ``n_members`` to rows with an ``id`` and a ``label`` column."""
     labels = materialize(labels)
-    sizes = labels.groupBy(label).agg(F.count("*").alias("n_members"))
+    sizes = materialize(labels.groupBy(label).agg(F.count("*").alias("n_members")))
     return join_skewed(labels, sizes, label).select("id", label, "n_members")

@@ -26,7 +26,9 @@ class ResumableRanking:
     was only half written is ignored, and one for another graph or tolerance raises ``ValueError``.
     """
 
-    def __init__(self, graph: LinkGraph, folder: str, tolerance: Tolerance = FINE_TOLERANCE) -> None:
+    def __init__(
+        self, graph: LinkGraph, folder: str, tolerance: Tolerance = FINE_TOLERANCE
+    ) -> None:
         self._graph = graph
         self._tolerance = tolerance
         self._progress = VersionedFolder(graph.spark, f"{folder}/progress")
@@ -85,6 +87,5 @@ def refresh_ranks(graph: LinkGraph, folder: str, max_error: float = 0.01) -> Dat
     ends within ``max_error`` of the exact one, however many refreshes came before.
     """
     stored = VersionedFolder(graph.spark, folder)
-    before = stored.read_table(stored.current())
-    after = refine_ranks(graph.vertices, graph.shares(), before, max_error)
-    return stored.read_table(stored.write_table(after))
+    refined = refine_ranks(graph.vertices, graph.shares(), stored.read_table(), max_error)
+    return stored.read_table(stored.write_table(refined))

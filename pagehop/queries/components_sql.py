@@ -49,7 +49,8 @@ CORE_ZONES = statement(
     WEAK,
     """core AS (
       SELECT id FROM strong WHERE component = (
-        SELECT component FROM strong GROUP BY component ORDER BY count(*) DESC, component LIMIT 1))""",
+        SELECT component FROM strong GROUP BY component
+        ORDER BY count(*) DESC, component LIMIT 1))""",
     "upstream(id) AS (FROM core UNION SELECT src FROM upstream JOIN pairs ON dst = id)",
     "downstream(id) AS (FROM core UNION SELECT dst FROM downstream JOIN pairs ON src = id)",
     """

@@ -37,7 +37,8 @@ NEAREST_LANDMARKS = statement(
     given_names(COMMON_NAME),
     tiers(),
     _HOPS_TO_NAMESAKES,
-    "closest AS (SELECT id, min({'distance': distance, 'target': target}) AS hop FROM hops GROUP BY id)",
+    """closest AS (
+      SELECT id, min({'distance': distance, 'target': target}) AS hop FROM hops GROUP BY id)""",
     """
     SELECT id, hop.distance AS distance, hop.target AS landmark,
            row_number() OVER (ORDER BY hop.distance NULLS LAST, id) AS position
@@ -95,7 +96,8 @@ TOPIC_SUBGRAPH = statement(
     f"""walks(id, distance) AS (
       SELECT id, 0 FROM topic_pages
       UNION
-      SELECT dst, distance + 1 FROM walks JOIN pairs ON src = id WHERE distance < {SUBGRAPH_LINKS})""",
+      SELECT dst, distance + 1 FROM walks JOIN pairs ON src = id
+      WHERE distance < {SUBGRAPH_LINKS})""",
     "kept AS (SELECT id, min(distance) AS distance FROM walks GROUP BY id)",
     """
     SELECT id, title, distance, count(dst) AS n_links

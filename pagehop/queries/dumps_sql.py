@@ -22,7 +22,8 @@ LOAD_COUNTS = statement(
       SELECT dump_name, page_id AS id, page_title, 'page' AS kind FROM title_fields
       UNION ALL SELECT dump_name, src, NULL, if(reason IS NULL, 'link', 'bad') FROM link_fields
       UNION ALL SELECT dump_name, dst, NULL, NULL FROM link_fields
-      UNION ALL SELECT dump_name, NULL, NULL, NULL FROM (FROM title_lines UNION ALL FROM link_lines))""",
+      UNION ALL SELECT dump_name, NULL, NULL, NULL FROM title_lines
+      UNION ALL SELECT dump_name, NULL, NULL, NULL FROM link_lines)""",
     """
     SELECT dump_name, if(dump_name IN (FROM refused), 'failed', 'loaded') AS status,
            n_pages, n_bad_lines, if(n_bad_lines = 0, n_links, NULL) AS n_links,

@@ -45,7 +45,7 @@ def link_file_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dump_link_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what a reload would change: the pairs that two dumps link a different number of times."""
+    """Show what a reload would change: the pairs whose link counts differ between two dumps."""
     links = link_files.valid_links(read_table(spark, data_dir, "link_lines"))
     old, new = (links.filter(F.col("dump_name") == name) for name in (OLD_DUMP, NEW_DUMP))
     return link_differences(old, new)

@@ -29,7 +29,8 @@ DUMP_SEPARATOR = "_"
 
 def main_graph(spark: SparkSession, data_dir: str) -> LinkGraph:
     """The graph of ``page_titles`` and ``page_links``."""
-    return open_graph(spark, table_path(data_dir, "page_titles"), table_path(data_dir, "page_links"))
+    titles, links = table_path(data_dir, "page_titles"), table_path(data_dir, "page_links")
+    return open_graph(spark, titles, links)
 
 
 def main_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,7 +80,8 @@ def dump_graph(name: str) -> str:
     """The tables of ``MAIN_GRAPH`` for one dump, all empty if it is refused."""
     chosen = f"dump_name = '{name}' AND dump_name NOT IN (FROM refused)"
     return f"""{TITLE_FIELDS}, {LINK_FIELDS},
-titles AS (FROM title_fields WHERE {chosen}), links AS (FROM link_fields WHERE {chosen}), {_GRAPH}"""
+titles AS (FROM title_fields WHERE {chosen}),
+links AS (FROM link_fields WHERE {chosen}), {_GRAPH}"""
 
 
 def waves(seeds: str, amount: float, tolerance: float = 0.001, name: str = "waves") -> str:
@@ -166,7 +167,8 @@ matches AS (
 
 
 SEARCHES = f"""
-searches AS (SELECT DISTINCT search_id, searched_at, {name_in("name_text")} AS name FROM name_searches),
+searches AS (
+  SELECT DISTINCT search_id, searched_at, {name_in("name_text")} AS name FROM name_searches),
 names AS (SELECT DISTINCT name FROM searches WHERE name IS NOT NULL)"""
 
 EDITED_PAIRS = """

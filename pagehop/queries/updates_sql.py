@@ -19,7 +19,8 @@ CURRENT_TITLES = statement(
     MAIN_GRAPH,
     """deciding AS (
       FROM title_changes WHERE page_id IS NOT NULL
-      QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY changed_at DESC, change_id DESC) = 1)""",
+      QUALIFY row_number() OVER (
+        PARTITION BY page_id ORDER BY changed_at DESC, change_id DESC) = 1)""",
     """
     SELECT page_id AS id, lower(page_title) AS title, change_id FROM deciding WHERE NOT deleted
     UNION ALL

@@ -1,7 +1,18 @@
-"""A Spark session with the settings that suit these jobs. Any other session works too."""
+"""Spark sessions: one with settings that suit these jobs, and ways to adapt any other."""
 
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+MAX_SIDE_BY_SIDE = 4
+
 SETTINGS = {
     # Lets Spark remove the checkpoints that a loop has moved on from.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -19,6 +30,43 @@ SETTINGS = {
 }
 
 
-def build_session(app_name: str = "pagehop", settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(name: str = "pagehop", settings: dict[str, str] | None = None) -> SparkSession:
     """Get or create a session. ``settings`` add to and override the defaults."""
-    return SparkSession.builder.appName(app_name).config(map=SETTINGS | (settings or {})).getOrCreate()
+    return SparkSession.builder.appName(name).config(map=SETTINGS | (settings or {})).getOrCreate()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply settings to a session for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def side_by_side(
+    spark: SparkSession, work: Callable[[SparkSession, Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Run ``work`` on several items at once, each in a thread with its own copy of the session.
+
+    A loop leaves most cores idle during its last iterations, which another loop can use.
+    """
+    conf = spark.conf
+    settings = {key: value for key, value in conf.getAll.items() if conf.isModifiable(key)}
+
+    def in_own_session(item: Item) -> Result:
+        session = spark.newSession()
+        with session_settings(session, settings):
+            return work(session, item)
+
+    inheriting = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(MAX_SIDE_BY_SIDE) as pool:
+        runs = [pool.submit(inheriting(in_own_session), item) for item in items]
+    return [run.result() for run in runs]

@@ -63,5 +63,5 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 def files_fingerprint(spark: SparkSession, *paths: str) -> str:
     """A digest of the names, sizes and times of all files under the paths. Reads no contents."""
     files = spark.read.load(list(paths), format="binaryFile", recursiveFileLookup=True)
-    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    digest = F.bit_xor(F.xxhash64(*map(F.lit, paths), "path", "length", "modificationTime"))
     return files.agg(F.concat_ws("-", F.count("*"), F.hex(digest))).first()[0]

@@ -35,7 +35,7 @@ def named_pages(
     numbered = materialize(number_rows(words.select("kind", "word").distinct(), ["kind"], ["word"]))
     pages = _row_numbers(words.sparkSession, n_pages, "page_id")
     for kind in ("first", "last"):
-        choices = numbered.filter(F.col("kind") == kind).select("position", F.col("word").alias(kind))
+        choices = numbered.filter(F.col("kind") == kind).selectExpr("position", f"word AS {kind}")
         drawn = 1 + draw_below(max(choices.count(), 1), seed, kind, "page_id")
         pages = join_skewed(pages.withColumn("position", drawn), choices, "position")
     return pages.select("page_id", F.concat_ws(separator, "first", "last").alias("page_title"))

@@ -7,11 +7,19 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pagehop.sources.filesystem import remove_folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The tables written in the innermost temporary_tables block of this thread.
+_temporary: ContextVar[list[str]] = ContextVar("temporary")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's part of the shared folder, which is also where checkpoints go.
@@ -46,4 +54,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = scratch_path(rows.sparkSession, "table")
     rows.write.parquet(path)
+    _temporary.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that :func:`materialize` wrote inside a block, once the block ends."""
+    written: list[str] = []
+    outer = _temporary.set(written)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for path in written:
+            remove_folder(spark, path)

@@ -78,8 +78,9 @@ class VersionedFolder:
             rows.write.parquet(version.path)
         return version
 
-    def read_table(self, version: Version) -> DataFrame:
-        """Read a version that :meth:`write_table` published."""
+    def read_table(self, version: Version | None = None) -> DataFrame:
+        """Read a version that :meth:`write_table` published, by default the current one."""
+        version = version or self.current()
         return self.spark.read.schema(version.facts["schema"]).parquet(version.path)
 
     def discard_own_versions(self, keep: Collection[str]) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pagehop.operators.skew import join_skewed
 from pagehop.operators.structure import endpoints_of, pages_of
-from pagehop.operators.weak_components import connect, contract
+from pagehop.operators.weak_components import connect, edges_between_labels
 from pagehop.sources.scratch import materialize
 from pagehop.sources.upsert_table import UpsertTable
 from pagehop.streaming.running import for_each_batch, start
@@ -32,16 +32,21 @@ class LiveComponents:
 
     def _absorb(self, links: DataFrame) -> None:
         edges = materialize(links.select("src", "dst").distinct())
-        ends = endpoints_of(edges)
-        known = ends.join(self._labels.lookup(ends), "id", "left")
-        ends = materialize(
-            known.selectExpr("id", "coalesce(component, id) AS component", "component IS NULL AS new")
+        ids = endpoints_of(edges)
+        known = materialize(ids.join(self._labels.lookup(ids), "id", "left"))
+        labels = known.selectExpr("id", "coalesce(component, id) AS label")
+        joined = connect(materialize(edges_between_labels(edges, labels)))
+        merges = materialize(joined.filter("id != component").toDF("component", "merged"))
+
+        newcomers = known.filter("component IS NULL").selectExpr("id", "id AS component")
+        everyone = newcomers.withColumn("new", F.lit(True)).unionByName(
+            self.read().withColumn("new", F.lit(False))
+        )
+        self._labels.merge(
+            join_skewed(everyone, merges, "component", "left")
+            .filter("new OR merged IS NOT NULL")
+            .selectExpr("id", "coalesce(merged, component) AS component")
         )
-        joins = materialize(contract(edges, ends.select("id", "component")))
-        merges = materialize(connect(joins).filter("id != component").toDF("component", "merged"))
-        everyone = ends.filter("new").unionByName(self.read().withColumn("new", F.lit(False)))
-        changed = join_skewed(everyone, merges, "component", "left").filter("new OR merged IS NOT NULL")
-        self._labels.merge(changed.selectExpr("id", "coalesce(merged, component) AS component"))
 
     def read(self) -> DataFrame:
         """``(id, component)``, where ``component`` is the smallest id connected to ``id``."""

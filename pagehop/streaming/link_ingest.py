@@ -30,7 +30,8 @@ class LinkIngest:
         links = valid_links(lines)
         ends = links.select("dump_name", F.posexplode(F.array("src", "dst")).alias("end", "id"))
         counts = ends.groupBy("dump_name", "id").agg(
-            F.count_if(F.col("end") == 0).alias("n_out"), F.count_if(F.col("end") == 1).alias("n_in")
+            F.count_if(F.col("end") == 0).alias("n_out"),
+            F.count_if(F.col("end") == 1).alias("n_in"),
         )
         self._counts.create_if_absent(literal_table(self._spark, [], counts.schema.toDDL()))
         writers = {

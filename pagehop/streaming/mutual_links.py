@@ -28,7 +28,7 @@ class LiveMutualLinks:
     def start(
         self, changes: DataFrame, links: DataFrame, interval: str | None = None
     ) -> list[StreamingQuery]:
-        """Follow a stream of link edits. The first start takes ``links`` as what came before."""
+        """Follow a stream of link edits. At the first start, ``links`` fills the tables."""
         self._links.create_if_absent(links)
         self._ties.create_if_absent(
             two_way_ties(links).selectExpr(*TIE, "true AS at_start", "true AS mutual")

@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from pagehop.sources.scratch import temporary_tables
+
 
 def start(writer: DataStreamWriter, progress: str, interval: str | None) -> StreamingQuery:
     """Start a query that records its progress in the folder ``progress``.
@@ -18,7 +20,12 @@ def start(writer: DataStreamWriter, progress: str, interval: str | None) -> Stre
 
 def for_each_batch(rows: DataFrame, handle: Callable[[DataFrame], None]) -> DataStreamWriter:
     """Pass new and updated rows to ``handle``, which after a stop may see a batch twice."""
-    return rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: handle(batch))
+
+    def handle_and_tidy(batch: DataFrame, _batch_id: int) -> None:
+        with temporary_tables(batch.sparkSession):
+            handle(batch)
+
+    return rows.writeStream.outputMode("update").foreachBatch(handle_and_tidy)
 
 
 def wait_for(queries: Sequence[StreamingQuery]) -> None:

@@ -19,7 +19,7 @@ class LiveTitles:
     def start(
         self, changes: DataFrame, titles: DataFrame, interval: str | None = None
     ) -> list[StreamingQuery]:
-        """Follow a stream of title changes. The first start takes ``titles`` as what came before."""
+        """Follow a stream of title changes. At the first start, ``titles`` fills the table."""
         self._titles.create_if_absent(
             pages_of(titles).selectExpr(
                 "id",

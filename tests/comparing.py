@@ -20,7 +20,8 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
 
 def rows_in_file_order(folder: str, *columns: str) -> list[tuple]:
     """The rows of a local Parquet table in the order in which they were written."""
-    parts = (pq.read_table(path, columns=[*columns]) for path in sorted(glob.glob(f"{folder}/part-*")))
+    paths = sorted(glob.glob(f"{folder}/part-*"))
+    parts = (pq.read_table(path, columns=list(columns)) for path in paths)
     return [tuple(row.values()) for part in parts for row in part.to_pylist()]
 
 

@@ -4,10 +4,10 @@ import os
 
 import pytest
 
-from pagehop.operators import numbering, shared_linkers, skew, topic_search
 from pagehop.session import build_session
 from tests import awkward_tables
 from tests.graphs import SMALL_LINKS, SMALL_TITLES, graph_of
+from tests.limits import lower_size_limits
 
 
 @pytest.fixture(scope="session")
@@ -48,14 +48,7 @@ def small_graph(spark):
 
 @pytest.fixture
 def as_if_large(monkeypatch):
-    """Lower every size limit, so that a few rows take the routes meant for large data."""
-    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", -1)
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 2)
-    monkeypatch.setattr(numbering, "MAX_EARLY_LIMIT", 8)
-    monkeypatch.setattr(numbering, "MAX_RUN_LENGTH", 3)
-    monkeypatch.setattr(shared_linkers, "MAX_DIRECT_PAGES", 1)
-    monkeypatch.setattr(shared_linkers, "MAX_LISTS", 6)
-    monkeypatch.setattr(topic_search, "MAX_SCANNED_TOPICS", 1)
+    lower_size_limits(monkeypatch)
 
 
 @pytest.fixture(params=["small", "large"])

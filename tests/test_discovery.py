@@ -62,7 +62,8 @@ def test_suggestions_beat_the_baseline_on_later_links(spark, sample_dir, caplog)
     popular = sorted(ids_of(pairs), key=lambda page: -n_linkers[page])
     baseline = set()
     for src in {src for src, _ in pairs}:
-        baseline.update([(src, dst) for dst in popular if dst != src and (src, dst) not in pairs][:10])
+        allowed = [(src, dst) for dst in popular if dst != src and (src, dst) not in pairs]
+        baseline.update(allowed[:10])
 
     with caplog.at_level("INFO", logger=discovery.__name__):
         suggested = set(rows(discovery.suggest_links(spark, sample_dir), "id", "suggested_id"))

@@ -6,8 +6,8 @@ from collections import Counter
 import pytest
 
 from pagehop.operators.frames import literal_table
-from pagehop.operators.iteration import session_settings
 from pagehop.queries import files
+from pagehop.session import session_settings
 from pagehop.sources import generators
 from pagehop.sources.link_files import (
     MalformedLinksError,
@@ -81,8 +81,9 @@ def test_an_export_replaces_the_earlier_one_unless_it_fails(spark, tmp_path):
     write_links(literal_table(spark, [(1, 2)], LINKS_SCHEMA), folder)
     links = [(-(2**63), 2**63 - 1), (3, 3), (3, 3)]
     write_links(literal_table(spark, links, LINKS_SCHEMA), folder)
+    failing = spark.range(1).selectExpr("id AS src", "raise_error('lost the input') AS dst")
     with pytest.raises(Exception, match="lost the input"):
-        write_links(spark.range(1).selectExpr("id AS src", "raise_error('lost the input') dst"), folder)
+        write_links(failing, folder)
     assert rows(read_links(spark, folder)) == links
 
 

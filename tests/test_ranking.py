@@ -109,7 +109,8 @@ def test_own_scores_keep_their_error_bound(spark, as_if_large):
 
 
 def listed_ids(spark, data_dir):
-    return [page for (page,) in rows(read_table(spark, data_dir, "page_titles").select("page_id").dropna())]
+    titles = rows(read_table(spark, data_dir, "page_titles"))
+    return [page for page, _ in titles if page is not None]
 
 
 def test_namesake_scores_on_sample_tables(spark, sample_dir):

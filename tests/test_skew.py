@@ -30,10 +30,18 @@ def plan_of(frame) -> str:
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_join_equals_a_plain_join(spark, keyed, either_size, how):
-    other = literal_table(spark, [(0, "a"), (0, "b"), (2, "c"), (None, "d")], "key BIGINT, x STRING")
+    labels = [(0, "a"), (0, "b"), (2, "c"), (None, "d")]
+    other = literal_table(spark, labels, "key BIGINT, label STRING")
     assert rows(join_skewed(keyed, other, "key", how)) == rows(keyed.join(other, "key", how))
 
 
+def test_a_key_may_be_hot_on_both_sides(keyed, as_if_large):
+    other = keyed.toDF("key", "other_value")
+    joined = join_skewed(keyed, other, "key")
+    assert skew.RIGHT_SALT in plan_of(joined)
+    assert rows(joined) == rows(keyed.join(other, "key"))
+
+
 def test_only_a_side_measured_as_small_is_broadcast(spark, third_on_one_key, monkeypatch):
     other = spark.range(-1, 1000).toDF("src")
     assert "BroadcastHashJoin" in plan_of(join_skewed(third_on_one_key, other, "src"))
@@ -60,8 +68,8 @@ def test_the_edges_of_a_hub_are_spread_over_partitions(spark, third_on_one_key):
 
 
 def test_a_loop_restores_the_session_settings_after_an_error(spark):
-    before = spark.conf.getAll
-    with pytest.raises(RuntimeError), adjacency(spark.range(3).selectExpr("id AS src", "id AS dst")):
+    before, loops = spark.conf.getAll, spark.range(3).selectExpr("id AS src", "id AS dst")
+    with pytest.raises(RuntimeError), adjacency(loops):
         raise RuntimeError
     assert spark.conf.getAll == before
 

@@ -7,9 +7,9 @@ import pytest
 from pagehop import GraphStore, Iterations, graph, open_graph
 from pagehop.operators.frames import literal_table
 from pagehop.plans import loading
-from pagehop.sources import upsert_table
+from pagehop.sources import filesystem, upsert_table
 from pagehop.sources.link_files import MalformedLinksError
-from pagehop.sources.scratch import shared_folder
+from pagehop.sources.scratch import materialize, shared_folder, temporary_tables
 from pagehop.sources.upsert_table import UpsertTable
 from pagehop.sources.versions import VersionedFolder
 from tests.comparing import mapping, rows
@@ -48,7 +48,7 @@ def test_a_reload_is_all_or_nothing_and_drops_derived_results(spark, tmp_path, m
     newer = write_dump(tmp_path / "newer", "3\tc\n", "3 4\n4 3\n")
     GraphStore(spark, folder).load(*write_dump(tmp_path / "older", "1\ta\n", "1 2\n2 1\n"))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(loading, "vertices_of", stop)
+        patch.setattr(graph, "vertices_of", stop)
         GraphStore(spark, folder).load(*newer)
     assert rows(GraphStore(spark, folder).open().mutual_links()) == [(1, 2, 1), (2, 1, 1)]
     GraphStore(spark, folder).load(*newer)
@@ -95,6 +95,14 @@ def test_a_keyed_table_keeps_the_winners_through_rewrites(spark, tmp_path, monke
     assert len(list(tmp_path.iterdir())) == 5
 
 
+def test_a_block_removes_its_own_temporary_tables_only(spark):
+    before = materialize(spark.range(1)).inputFiles()[0]
+    with temporary_tables(spark):
+        inside = materialize(spark.range(1)).inputFiles()[0]
+    assert filesystem.exists(spark, before)
+    assert not filesystem.exists(spark, inside)
+
+
 def session_on_a_cluster(settings: dict[str, str]):
     chosen = []
     context = SimpleNamespace(
