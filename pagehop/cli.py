@@ -3,6 +3,8 @@
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from importlib import import_module
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,7 +59,7 @@ def _graph(spark: SparkSession, args: Namespace) -> LinkGraph:
 
 def _load(spark: SparkSession, args: Namespace) -> str:
     """Load a titles file and a links file into a store, replacing the graph in it."""
-    counts = GraphStore(spark, args.store).load(args.titles, args.links)
+    counts = GraphStore(spark, args.store).load(args.titles, args.links, args.keep_serving)
     return (
         f"Loaded {counts.n_pages} pages and {counts.n_links} links:"
         f" {counts.n_vertices} vertices, {counts.n_untitled} of them untitled."
@@ -107,6 +109,23 @@ def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     return write_report(_graph(spark, args), args.folder, args.name, args.separator, args.stop)
 
 
+def _run(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a ready-made job of pagehop.queries on a data folder."""
+    options = dict(option.split("=", 1) for option in args.options)
+    _, _, *known = signature(args.function).parameters
+    if unknown := options.keys() - set(known):
+        raise ValueError(f"unknown options {sorted(unknown)}; this job takes {known}")
+    return args.function(spark, args.data_dir, **options)
+
+
+def _ready_made(name: str) -> Callable[..., DataFrame]:
+    module, _, function = name.partition(".")
+    try:
+        return getattr(import_module(f"pagehop.queries.{module}"), function)
+    except (ModuleNotFoundError, AttributeError) as error:
+        raise ValueError(f"there is no job {name!r} in pagehop.queries") from error
+
+
 def _numbered_pages(spark: SparkSession, args: Namespace) -> str:
     """Write a titles file of numbered pages."""
     return write_titles(generators.numbered_pages(spark, args.pages), args.folder)
@@ -139,12 +158,20 @@ def _parser() -> ArgumentParser:
         source = added.add_mutually_exclusive_group(required=True)
         source.add_argument("--store", help="a folder that 'load' has filled")
         source.add_argument("--files", nargs=2, metavar=("TITLES", "LINKS"), help="text or Parquet")
-        added.add_argument("--output", help="a new folder for all rows; otherwise some are shown")
+        _add_output(added)
         return added
 
     load = command("load", _load)
     for path in ("titles", "links", "store"):
         load.add_argument(path)
+    load.add_argument("--keep-serving", action="store_true", help="keep the old graph meanwhile")
+
+    run = command("run", _run)
+    run.add_argument("function", type=_checked(_ready_made), help="such as ranking.topic_pagerank")
+    run.add_argument("data_dir")
+    run.add_argument("options", nargs="*", metavar="NAME=TEXT", help="such as topic=river")
+    _add_output(run)
+
     question("answer", _answer).add_argument("requests")
     _add_name_questions(question)
     _add_topic_questions(question)
@@ -193,6 +220,10 @@ def _add_generators(command: AddCommand) -> None:
     links.add_argument("--links", type=int, default=generators.DEFAULT_LINKS)
 
 
+def _add_output(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", help="a new folder for all rows; otherwise some are shown")
+
+
 def _add_names(parser: ArgumentParser, *arguments: str, separator: str = " ") -> None:
     for argument in arguments:
         parser.add_argument(argument, type=_checked(parse_name), help="a first and a last name")

@@ -10,8 +10,10 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagehop.operators.iteration import Adjacency, adjacency, iterate
+from pagehop.operators.frames import union_all
+from pagehop.operators.iteration import STRIDE, Adjacency, adjacency, has_active, iterate
 from pagehop.operators.pagerank import DAMPING, RESTART, scale_to_mean
+from pagehop.operators.skew import join_skewed
 from pagehop.operators.structure import proper_edges, reverse
 from pagehop.sources.scratch import materialize
 
@@ -21,9 +23,11 @@ def _check_error(max_error: float) -> None:
         raise ValueError(f"the relative error must lie between 0 and 1, got {max_error}")
 
 
-def _settle(links: Adjacency, state: DataFrame, bound: float) -> DataFrame:
+def _settle(
+    links: Adjacency, state: DataFrame, bound: float, limit: int | None = None
+) -> DataFrame:
     """Move ``residual`` into ``estimate`` and along the edges until none exceeds ``bound``."""
-    per = [name for name in state.columns if name not in ("id", "estimate", "residual")]
+    per = [name for name in state.columns if name not in ("id", "estimate", "residual", "active")]
     residual = "if(active, 0D, coalesce(residual, 0D)) + coalesce(arrived, 0D)"
 
     def step(rows: DataFrame) -> DataFrame:
@@ -35,7 +39,7 @@ def _settle(links: Adjacency, state: DataFrame, bound: float) -> DataFrame:
             f"abs({residual}) > {bound}D AS active",
         )
 
-    return iterate(state.withColumn("active", F.abs("residual") > bound), step)
+    return iterate(state.withColumn("active", F.abs("residual") > bound), step, limit)
 
 
 def refine_ranks(
@@ -75,16 +79,31 @@ def own_scores(sources: DataFrame, shares: DataFrame, max_error: float = 0.04) -
     """
     _check_error(max_error)
     sources = materialize(sources.select("id").distinct())
-    seeds = sources.selectExpr("id AS source", "id", "0D AS estimate", "1D AS residual")
     with adjacency(reverse(shares)) as backlinks:
-        traced = _settle(backlinks, seeds, RESTART * max_error)
+        returns = _expected_returns(backlinks, sources, RESTART * max_error)
         visits = _expected_visits(backlinks, math.ceil(math.log(max_error, DAMPING)))
-    returns = traced.filter("source = id").selectExpr("id", "estimate + residual AS returns")
     linkers = proper_edges(shares).select(F.col("src").alias("id")).distinct()
     scored = returns.join(visits.join(linkers, "id", "left_semi"), "id", "left")
     return scored.selectExpr("id", "least(returns / visits, 1D) AS score")
 
 
+def _expected_returns(backlinks: Adjacency, sources: DataFrame, bound: float) -> DataFrame:
+    """``(id, returns)``: how often a reader who starts at ``id`` sees it, the start included.
+
+    Most sources settle within a few links, and their rows are then left behind.
+    """
+    state = sources.selectExpr("id AS source", "id", "0D AS estimate", "1D AS residual")
+    so_far = []
+    while True:
+        state = _settle(backlinks, state, bound, limit=STRIDE)
+        so_far.append(state.filter("source = id"))
+        if not has_active(state):
+            break
+        unsettled = state.filter("active").select("source").distinct()
+        state = join_skewed(state, unsettled, "source", "left_semi")
+    return union_all(so_far).groupBy("id").agg(F.expr("max(estimate + residual) AS returns"))
+
+
 def _expected_visits(backlinks: Adjacency, n_links: int) -> DataFrame:
     """``(id, visits)``: how many pages a reader who starts at ``id`` sees within ``n_links``."""
 

@@ -1,6 +1,7 @@
 """Ready-made jobs over a data folder. Each takes ``(spark, data_dir)`` and returns a DataFrame.
 
-The folder holds the tables of ``pagehop.sources.tables``. Files that a job writes go to a new place
+The data folder holds the tables of ``pagehop.sources.tables``. Optional arguments choose the name,
+topic or dump to ask about, and the ``folder`` for what a job writes, which is otherwise a new place
 in the shared folder. Beside each module, a ``*_sql`` module states the same results in DuckDB SQL,
 which the tests compare them with.
 """

@@ -1,7 +1,6 @@
 """Reading, checking, writing and generating titles files and links files."""
 
 import logging
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,63 +36,65 @@ def read_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(accepted)
 
 
-def link_file_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_file_errors(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write and return each line that keeps a links file from loading, and why it does."""
     errors = link_files.malformed_lines(read_table(spark, data_dir, "link_lines"))
-    output = VersionedFolder(spark, scratch_path(spark, "link-errors"))
+    output = VersionedFolder(spark, folder or scratch_path(spark, "link-errors"))
     return output.read_table(output.write_table(errors))
 
 
-def dump_link_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def dump_link_diff(
+    spark: SparkSession, data_dir: str, older: str = OLD_DUMP, newer: str = NEW_DUMP
+) -> DataFrame:
     """Show what a reload would change: the pairs whose link counts differ between two dumps."""
     links = link_files.valid_links(read_table(spark, data_dir, "link_lines"))
-    old, new = (links.filter(F.col("dump_name") == name) for name in (OLD_DUMP, NEW_DUMP))
+    old, new = (links.filter(F.col("dump_name") == name) for name in (older, newer))
     return link_differences(old, new)
 
 
-def export_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_titles(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the titles table as a titles file, and return what the file loads as."""
-    return _through_titles_file(read_table(spark, data_dir, "page_titles"), title_files.read_titles)
+    titles = read_table(spark, data_dir, "page_titles")
+    path = title_files.write_titles(titles, folder or scratch_path(spark, "titles"))
+    return title_files.read_titles(spark, path)
 
 
-def export_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_links(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the links table as a links file, and return the pairs that the file loads as."""
-    return pairs_of(_through_links_file(read_table(spark, data_dir, "page_links")))
+    links = read_table(spark, data_dir, "page_links")
+    path = link_files.write_links(links, folder or scratch_path(spark, "links"))
+    return pairs_of(link_files.read_links(spark, path))
 
 
-def generate_numbered_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def generate_numbered_pages(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Write a file of numbered pages as large as the titles table, and return its rows."""
     pages = generators.numbered_pages(spark, _n_title_rows(spark, data_dir))
-    return _through_titles_file(pages, title_files.read_title_fields)
+    path = title_files.write_titles(pages, folder or scratch_path(spark, "titles"))
+    return title_files.read_title_fields(spark, path)
 
 
-def generate_named_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def generate_named_pages(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Write a file of randomly named pages as large as the titles table, and return its rows."""
     words = read_table(spark, data_dir, "name_words")
     pages = generators.named_pages(words, _n_title_rows(spark, data_dir))
-    return _through_titles_file(pages, title_files.read_title_fields)
+    path = title_files.write_titles(pages, folder or scratch_path(spark, "titles"))
+    return title_files.read_title_fields(spark, path)
 
 
-def generate_random_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def generate_random_links(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Write a file of three random links per five title rows, and return its rows."""
     n_pages = _n_title_rows(spark, data_dir)
     n_links = n_pages * generators.DEFAULT_LINKS // generators.DEFAULT_PAGES
-    return _through_links_file(generators.random_links(spark, n_pages, n_links))
+    links = generators.random_links(spark, n_pages, n_links)
+    path = link_files.write_links(links, folder or scratch_path(spark, "links"))
+    return link_files.read_links(spark, path)
 
 
 def _n_title_rows(spark: SparkSession, data_dir: str) -> int:
     return read_table(spark, data_dir, "page_titles").count()
-
-
-def _through_titles_file(
-    titles: DataFrame, read: Callable[[SparkSession, str], DataFrame]
-) -> DataFrame:
-    folder = scratch_path(titles.sparkSession, "titles")
-    title_files.write_titles(titles, folder)
-    return read(titles.sparkSession, folder)
-
-
-def _through_links_file(links: DataFrame) -> DataFrame:
-    folder = scratch_path(links.sparkSession, "links")
-    link_files.write_links(links, folder)
-    return link_files.read_links(links.sparkSession, folder)

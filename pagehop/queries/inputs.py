@@ -15,7 +15,7 @@ from pagehop.sources.tables import LINKS_SCHEMA, TITLES_SCHEMA, read_table, tabl
 
 LOGGER = logging.getLogger(__name__)
 
-# The names, the topic and the dumps that the jobs ask about.
+# The names, the topic and the dumps that the jobs ask about unless they are given others.
 COMMON_NAME = "orvyth tandrik"
 RARE_NAME = "ysmira quellorn"
 OTHER_RARE_NAME = "brenvyk oxtavel"

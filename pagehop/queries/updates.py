@@ -1,4 +1,8 @@
-"""Keeping stored tables current. The stream jobs take in all that has arrived, then end."""
+"""Keeping stored tables current.
+
+The stream jobs take in all that has arrived and then end. Given the same ``folder`` again, they
+take in only what has arrived since.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,54 +21,62 @@ from pagehop.streaming.titles import LiveTitles
 NAMES_PER_DAY = 10
 
 
-def merge_link_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_link_changes(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the links, merge the link edits into them, and return the stored table."""
-    table = LinkTable(spark, scratch_path(spark, "link-table"))
+    table = LinkTable(spark, folder or scratch_path(spark, "link-table"))
     table.create_if_absent(read_table(spark, data_dir, "page_links"))
     table.apply(read_table(spark, data_dir, "link_changes"))
     return table.read()
 
 
-def stream_title_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_title_upserts(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Stream creations, renames and deletions into the titles, and return the pages that remain."""
-    job = LiveTitles(spark, scratch_path(spark, "live-titles"))
+    job = LiveTitles(spark, folder or scratch_path(spark, "live-titles"))
     changes = stream_table(spark, data_dir, "title_changes")
     wait_for(job.start(changes, read_table(spark, data_dir, "page_titles")))
     return job.read()
 
 
-def stream_link_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_link_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Stream raw link lines in, quarantining bad ones, and return each page's link counts."""
-    job = LinkIngest(spark, scratch_path(spark, "link-ingest"))
+    job = LinkIngest(spark, folder or scratch_path(spark, "link-ingest"))
     wait_for(job.start(stream_table(spark, data_dir, "link_lines")))
     return job.read()
 
 
-def stream_mutual_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_mutual_links(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Stream link edits in, and return the pairs that became or ceased to be mutual."""
-    job = LiveMutualLinks(spark, scratch_path(spark, "live-mutual-links"))
+    job = LiveMutualLinks(spark, folder or scratch_path(spark, "live-mutual-links"))
     changes = stream_table(spark, data_dir, "link_changes")
     wait_for(job.start(changes, read_table(spark, data_dir, "page_links")))
     return job.shifts()
 
 
-def stream_weak_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weak_components(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Stream the links in, and return each page's component with the component's size."""
-    job = LiveComponents(spark, scratch_path(spark, "live-components"))
+    job = LiveComponents(spark, folder or scratch_path(spark, "live-components"))
     links = stream_table(spark, data_dir, "page_links")
     wait_for(job.start(links, read_table(spark, data_dir, "page_titles")))
     return with_sizes(job.read())
 
 
-def stream_name_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_name_searches(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Answer the stream of typed names, each with its best-ranked page."""
-    job = SearchAnswers(spark, scratch_path(spark, "search-answers"))
+    job = SearchAnswers(spark, folder or scratch_path(spark, "search-answers"))
     wait_for(job.start(stream_table(spark, data_dir, "name_searches"), main_graph(spark, data_dir)))
     return job.read()
 
 
-def stream_daily_top_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_top_names(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Keep each day's ten most searched names, whose answers are worth preparing."""
-    job = DailyTopNames(spark, scratch_path(spark, "top-names"), NAMES_PER_DAY)
+    job = DailyTopNames(spark, folder or scratch_path(spark, "top-names"), NAMES_PER_DAY)
     wait_for(job.start(stream_table(spark, data_dir, "name_searches")))
     return job.read()

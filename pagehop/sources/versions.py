@@ -47,19 +47,19 @@ class VersionedFolder:
         return filesystem.list_names(self.spark, self.folder, VERSION_PATTERN)
 
     def latest(self) -> Version | None:
-        """The newest complete version, if there is one."""
+        """The newest complete version, unless there is none or it was withdrawn."""
         for name in reversed(self.names()):
             marker = f"{self.folder}/{name}/{MARKER}"
             if filesystem.exists(self.spark, marker):
                 facts = json.loads(filesystem.read_text(self.spark, marker))
-                return Version(self.folder, name, facts)
+                return None if facts.get("withdrawn") else Version(self.folder, name, facts)
         return None
 
     def current(self) -> Version:
         """The newest complete version; ``FileNotFoundError`` if there is none."""
         version = self.latest()
         if version is None:
-            raise FileNotFoundError(f"nothing complete has been written to {self.folder}")
+            raise FileNotFoundError(f"{self.folder} holds no current, complete version")
         return version
 
     @contextmanager
@@ -72,6 +72,12 @@ class VersionedFolder:
         filesystem.write_text(self.spark, f"{version.path}/{MARKER}", json.dumps(version.facts))
         self._published.append(version)
 
+    def withdraw(self) -> None:
+        """Serve nothing until the next version is published. No file is removed."""
+        if self.latest():
+            with self.publish(withdrawn=True):
+                pass
+
     def write_table(self, rows: DataFrame, **facts: Any) -> Version:
         """Publish rows as a Parquet table."""
         with self.publish(schema=rows.schema.toDDL(), **facts) as version:

@@ -42,6 +42,14 @@ def test_questions_write_their_rows(spark, small_files, tmp_path, command, colum
     assert rows(spark.read.parquet(output), column) == list(zip(expected))
 
 
+def test_a_ready_made_job_takes_options(spark, awkward_dir, capsys):
+    main(["run", "search.match_name_tiers", awkward_dir, "name=塔 zelk"])
+    assert "|塔 🌋 zelk|ordered|" in capsys.readouterr().out
+    for wrong in (["search.nothing", awkward_dir], ["search.match_name_tiers", awkward_dir, "x=1"]):
+        with pytest.raises(SystemExit, match="2"):
+            main(["run", *wrong])
+
+
 @pytest.mark.parametrize(
     ("command", "message"),
     [

@@ -37,8 +37,9 @@ def test_a_load_counts_lines_and_stores_one_vertex_per_id(spark, tmp_path):
 
 def test_a_refused_load_leaves_no_graph(spark, tmp_path):
     store = GraphStore(spark, str(tmp_path / "store"))
+    store.load(*write_dump(tmp_path / "sound", "1\ta\n", "1 2\n"))
     with pytest.raises(MalformedLinksError):
-        store.load(*write_dump(tmp_path / "dump", "1\ta\n", "1\n"))
+        store.load(*write_dump(tmp_path / "damaged", "1\ta\n", "1\n"))
     with pytest.raises(FileNotFoundError):
         store.open()
 
@@ -49,7 +50,7 @@ def test_a_reload_is_all_or_nothing_and_drops_derived_results(spark, tmp_path, m
     GraphStore(spark, folder).load(*write_dump(tmp_path / "older", "1\ta\n", "1 2\n2 1\n"))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(graph, "vertices_of", stop)
-        GraphStore(spark, folder).load(*newer)
+        GraphStore(spark, folder).load(*newer, keep_serving=True)
     assert rows(GraphStore(spark, folder).open().mutual_links()) == [(1, 2, 1), (2, 1, 1)]
     GraphStore(spark, folder).load(*newer)
     assert rows(GraphStore(spark, folder).open().mutual_links()) == [(3, 4, 1), (4, 3, 1)]
