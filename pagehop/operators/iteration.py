@@ -1,8 +1,9 @@
 """The loop shared by the graph algorithms: join active pages to their edges, then aggregate.
 
-The edges are partitioned and cached once, so an iteration shuffles only what it sends, combined
-per target before the shuffle. Several iterations run as one Spark job that ends in a reliable
-checkpoint, which bounds the work to repeat when an executor is lost.
+The edges are partitioned and cached once and never move again. An iteration shuffles only rows per
+page: the state, and what is sent, combined per target before the shuffle. Several iterations run as
+one Spark job that ends in a reliable checkpoint, which bounds the work to repeat when an executor
+is lost.
 """
 
 import math
@@ -37,6 +38,7 @@ LOOP_SETTINGS = {
 
 Step = Callable[[DataFrame], DataFrame]
 Advance = Callable[[DataFrame, int], DataFrame]
+Until = Callable[[DataFrame], bool]
 
 
 @dataclass(frozen=True)
@@ -120,11 +122,16 @@ def has_active(state: DataFrame) -> bool:
     return not state.filter("active").isEmpty()
 
 
+def never(_state: DataFrame) -> bool:
+    """The ``until`` of a loop that runs to its end."""
+    return False
+
+
 def iterate_in_strides(
     state: DataFrame,
     advance: Advance,
     limit: int | None = None,
-    until: Callable[[DataFrame], bool] | None = None,
+    until: Until = never,
     stride: int = STRIDE,
 ) -> DataFrame:
     """Let ``advance(state, n)`` run ``n`` iterations at a time, and return the last state.
@@ -136,7 +143,7 @@ def iterate_in_strides(
     while remaining > 0:
         count = min(stride, remaining)
         state, remaining = advance(state, count).checkpoint(), remaining - count
-        if remaining > 0 and (not has_active(state) or (until and until(state))):
+        if remaining > 0 and (not has_active(state) or until(state)):
             break
     return state
 
@@ -145,7 +152,7 @@ def iterate(
     state: DataFrame,
     step: Step,
     limit: int | None = None,
-    until: Callable[[DataFrame], bool] | None = None,
+    until: Until = never,
     stride: int = STRIDE,
 ) -> DataFrame:
     """Apply ``step`` again and again, ending as :func:`iterate_in_strides` does."""

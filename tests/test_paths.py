@@ -8,7 +8,7 @@ from pagehop.queries import distances
 from pagehop.sources.tables import read_table
 from tests.brute_force import distances_from, flipped, ids_of
 from tests.comparing import mapping, rows
-from tests.graphs import SMALL_IDS, chain, graph_of, tangle
+from tests.graphs import SMALL_IDS, chain, graph_of, ring, tangle
 
 
 def pages(spark, *ids):
@@ -53,9 +53,17 @@ def test_separations_among_more_names_than_fit_one_block(spark):
     assert rows(paths.separations(pairs, name_pages, asked)) == sorted(expected[::9])
 
 
-def test_paths_have_no_length_limit(spark):
-    nearest = paths.nearest_landmarks(graph_of(spark, chain(range(35))).pairs, pages(spark, 34))
-    assert rows(nearest) == [(page, 34 - page, 34) for page in range(35)]
+def test_long_chains_are_followed_to_their_ends(spark, either_size):
+    star = [link for page in range(1, 20) for link in ring([0, page])]
+    links = star + chain([*range(100, 118), 1]) + chain([2, *range(200, 205)]) + [(3, 109)]
+    to_each = {landmark: distances_from(flipped(links), [landmark]) for landmark in (5, 204)}
+    pairs, landmarks = graph_of(spark, links).pairs, pages(spark, *to_each)
+    expected = [(page, end, steps) for end in to_each for page, steps in to_each[end].items()]
+    assert rows(paths.landmark_distances(pairs, landmarks)) == sorted(expected)
+    nearest = mapping(paths.nearest_landmarks(pairs, landmarks), "id", "distance")
+    assert nearest == distances_from(flipped(links), to_each)
+    path = paths.shortest_path(pairs, pages(spark, 108), landmarks)
+    assert rows(path) == list(enumerate([*range(108, 118), 1, 0, 5]))
 
 
 def test_no_landmarks_give_no_distances(spark, small_graph):
