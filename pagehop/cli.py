@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from importlib import import_module
 from inspect import signature
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from pagehop.functions.names import parse_name
@@ -43,7 +44,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     try:
         result = args.job(SparkSession.getActiveSession() or build_session(), args)
-    except (ValueError, FileNotFoundError) as error:
+    except (ValueError, FileNotFoundError, AnalysisException) as error:
         parser.exit(2, f"{parser.prog}: error: {error}\n")
     if isinstance(result, str):
         print(result)

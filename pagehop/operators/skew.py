@@ -7,6 +7,7 @@ one component can hold most pages.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,13 +77,26 @@ class HotKeys:
     @property
     def _test(self) -> str:
         hashes = ", ".join(f"{value}L" for value in self.hashes)
-        return f"xxhash64({', '.join(self.columns)}) IN ({hashes})" if self else "false"
+        columns = ", ".join(f"`{name}`" for name in self.columns)
+        return f"xxhash64({columns}) IN ({hashes})" if self else "false"
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure whether rows are small enough to be sent to every executor."""
+class Size(NamedTuple):
+    """How large some rows were measured to be."""
+
+    n_rows: int
+    n_bytes: int
+
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether the rows are small enough to be sent to every executor."""
+        return self.n_bytes <= MAX_BROADCAST_BYTES
+
+
+def measure(rows: DataFrame) -> Size:
+    """Count rows and the bytes that they take in memory. Fixed-width columns are not read."""
     row_bytes = sum((_field_bytes(field) for field in rows.schema), F.lit(16))
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+    return Size(*rows.agg(F.count("*"), F.coalesce(F.sum(row_bytes), F.lit(0))).first())
 
 
 def _field_bytes(field: StructField) -> Column:
@@ -103,15 +117,20 @@ def join_skewed(
     """Join rows that may have hot keys: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
     ``right`` is broadcast if it is measured to be small. Beyond that the join is shuffled, with the
-    hot keys of ``left`` salted, and in an inner join those of ``right`` as well.
+    hot keys of ``left`` salted, and in an inner join those of ``right`` as well. If the keys of
+    ``left`` are few, ``right`` is cut down to them before the shuffle.
 
     These checks read the inputs, so both should be tables or cheap views of tables. Where ``left``
-    is costly, ``keys_like`` gives a cheaper table whose keys are distributed the same way.
+    is costly, ``keys_like`` gives a cheaper table that has all its keys, about as often.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(right):
+    if measure(right).fits_broadcast:
         return left.join(F.broadcast(right), keys, how)
-    hot_left = HotKeys.find(left if keys_like is None else keys_like, keys)
+    left_keys = (left if keys_like is None else keys_like).select(*keys)
+    left_size = measure(left_keys)
+    if left_size.fits_broadcast:
+        right = right.join(F.broadcast(left_keys), keys, "left_semi")
+    hot_left = HotKeys.find(left_keys, keys, left_size.n_rows)
     hot_right = how == "inner" and HotKeys.find(right, keys)
     salts = []
     if hot_left:

@@ -22,6 +22,8 @@ def test_generated_files_load_into_a_store_and_answer_questions(spark, tmp_path,
     main(["random-links", links, "--pages", "20"])
     main(["load", titles, links, store])
     assert "Loaded 20 pages and 300 links: 20 vertices" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="2"):
+        main(["load", titles, f"{links}-mistyped", store])
     main(["path", "ann lee", "ann ode", "--separator", "_", "--store", store])
     shown = capsys.readouterr().out
     assert shown.index("ann_ode") < shown.index("ann_lee")

@@ -7,7 +7,7 @@ from pagehop.operators import skew
 from pagehop.operators.frames import literal_table
 from pagehop.operators.iteration import adjacency
 from pagehop.operators.numbering import first_rows, number_rows, repeat_rows, top_per_group
-from pagehop.operators.skew import SALT, HotKeys, fits_broadcast, join_skewed
+from pagehop.operators.skew import SALT, HotKeys, join_skewed, measure
 from tests.comparing import in_order, rows
 
 # Key 0 has a third of the rows, and the null key a sixth.
@@ -35,6 +35,15 @@ def test_join_equals_a_plain_join(spark, keyed, either_size, how):
     assert rows(join_skewed(keyed, other, "key", how)) == rows(keyed.join(other, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_large_side_is_cut_down_to_a_few_keys(spark, keyed, monkeypatch, how):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 10_000)
+    other = spark.range(5, 5000).selectExpr("id AS key", "-id AS label")
+    joined = join_skewed(keyed, other, "key", how)
+    assert "LeftSemi, BuildRight" in plan_of(joined)
+    assert rows(joined) == rows(keyed.join(other, "key", how))
+
+
 def test_a_key_may_be_hot_on_both_sides(keyed, as_if_large):
     other = keyed.toDF("key", "other_value")
     joined = join_skewed(keyed, other, "key")
@@ -52,7 +61,8 @@ def test_only_a_side_measured_as_small_is_broadcast(spark, third_on_one_key, mon
 
 
 def test_long_texts_count_towards_the_broadcast_limit(spark):
-    assert not fits_broadcast(spark.range(40).select(F.repeat(F.lit("x"), 2**20).alias("text")))
+    texts = spark.range(40).select(F.repeat(F.lit("x"), 2**20).alias("text"))
+    assert not measure(texts).fits_broadcast
 
 
 def test_even_keys_are_not_split(spark):

@@ -6,7 +6,7 @@ from pyspark.errors import StreamingQueryException
 
 from pagehop.operators.weak_components import with_sizes
 from pagehop.plans.link_edits import LinkTable
-from pagehop.queries import files_sql, updates_sql
+from pagehop.queries import files_sql, updates, updates_sql
 from pagehop.queries.inputs import main_graph
 from pagehop.sources.link_files import valid_links
 from pagehop.sources.tables import SCHEMAS, read_table, stream_files, table_path
@@ -91,6 +91,16 @@ def test_daily_top_names(awkward_dir, run_with_a_crash):
     assert_matches_sql(job.read(), updates_sql.DAILY_TOP_NAMES, awkward_dir)
 
 
+def test_a_ready_made_job_takes_in_files_added_to_a_table(spark, awkward_dir, tmp_path):
+    searches = pq.read_table(table_path(awkward_dir, "name_searches"))
+    table = tmp_path / "name_searches.parquet"
+    table.mkdir()
+    for part in range(2):
+        pq.write_table(searches[part::2], table / f"{part}.parquet")
+        top = updates.stream_daily_top_names(spark, str(tmp_path), folder=str(tmp_path / "job"))
+    assert_matches_sql(top, updates_sql.DAILY_TOP_NAMES, awkward_dir)
+
+
 def test_merging_link_edits_again_changes_nothing(spark, awkward_dir, tmp_path):
     changes = read_table(spark, awkward_dir, "link_changes")
     for batch in (changes.filter("change_id > 40"), changes, changes.filter("change_id < 20")):
