@@ -1,12 +1,10 @@
 """Numbering, top-k and repeating of rows, for groups too large for one task."""
 
-from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagehop.operators.frames import literal_table
 from pagehop.operators.skew import HotKeys, shuffle_partitions
 from pagehop.sources.scratch import materialize
 
@@ -79,15 +77,9 @@ def _number_in_slices(
     # Wrapped in a struct, a null group joins like any other.
     marks = {"_group": F.struct(F.lit(0), *group), "_slice": F.spark_partition_id()}
     sliced, slice_key = materialize(ranged.withColumns(marks)), list(marks)
-    sizes = sliced.groupBy(*slice_key).agg(F.sum(weight).alias("_offset"))
-
-    offsets, numbered = [], Counter()
-    for key, index, size in sorted(sizes.collect(), key=lambda row: row["_slice"]):
-        offsets.append((key, index, numbered[key]))
-        numbered[key] += size
-
-    offset_table = literal_table(spark, offsets, sizes.schema.toDDL())
-    placed = sliced.join(F.broadcast(offset_table), slice_key)
+    sizes = sliced.groupBy(*slice_key).agg(F.sum(weight).alias("_size"))
+    before = _position(["_group"], ["_slice"], F.col("_size")) - 1
+    placed = sliced.join(F.broadcast(sizes.select(*slice_key, before.alias("_offset"))), slice_key)
     position = F.col("_offset") + _position(slice_key, order, weight)
     return placed.select(*rows.columns, position.alias("position"))
 

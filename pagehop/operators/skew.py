@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 SALT = "_salt"
 RIGHT_SALT = "_right_salt"
@@ -95,15 +95,19 @@ class Size(NamedTuple):
 
 def measure(rows: DataFrame) -> Size:
     """Count rows and the bytes that they take in memory. Fixed-width columns are not read."""
-    row_bytes = sum((_field_bytes(field) for field in rows.schema), F.lit(16))
+    row_bytes = sum((_bytes(F.col(field.name), field.dataType) for field in rows.schema), F.lit(16))
     return Size(*rows.agg(F.count("*"), F.coalesce(F.sum(row_bytes), F.lit(0))).first())
 
 
-def _field_bytes(field: StructField) -> Column:
-    if isinstance(field.dataType, StringType | BinaryType):
-        return 8 + F.coalesce(F.octet_length(field.name), F.lit(0))
-    if isinstance(field.dataType, ArrayType):
-        return 16 + 8 * F.coalesce(F.array_size(field.name), F.lit(0))
+def _bytes(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StringType | BinaryType):
+        return 8 + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, StructType):
+        return sum((_bytes(value[field.name], field.dataType) for field in kind), F.lit(16))
+    if isinstance(kind, ArrayType):
+        nothing = F.lit(0).cast("long")
+        items = F.aggregate(value, nothing, lambda n, item: n + _bytes(item, kind.elementType))
+        return 16 + F.coalesce(items, nothing)
     return F.lit(8)
 
 

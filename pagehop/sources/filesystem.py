@@ -49,11 +49,16 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create one small UTF-8 file, which appears whole or not at all."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, contents: bytes) -> None:
+    """Create one small file, which appears whole or not at all."""
     system, location = _locate(spark, path)
     draft = location.suffix(".draft")
     stream = system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(contents)
     finally:
         stream.close()
     if not system.rename(draft, location):
