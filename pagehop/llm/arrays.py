@@ -1,4 +1,4 @@
-"""Numpy helpers for many sequences that lie end to end in one array."""
+"""Numpy helpers, most of them for many sequences that lie end to end in one array."""
 
 import numpy as np
 
@@ -21,3 +21,8 @@ def scramble(values: np.ndarray, seed: int | np.ndarray = 0) -> np.ndarray:
     mixed = (mixed ^ (mixed >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     mixed = (mixed ^ (mixed >> 27)) * np.uint64(0x94D049BB133111EB)
     return mixed ^ (mixed >> 31)
+
+
+def sigmoid(values: np.ndarray) -> np.ndarray:
+    """The logistic function, in a form that cannot overflow."""
+    return 0.5 + 0.5 * np.tanh(0.5 * values)
