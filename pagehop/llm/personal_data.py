@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pagehop.llm.batches import map_texts
 from pagehop.llm.corpus import ROW_KEY, row_key
 from pagehop.llm.mentions import find_mentions
-from pagehop.llm.spans import apply_edits
+from pagehop.llm.spans import replace_spans, rewrite_texts
 from pagehop.operators.skew import join_skewed
 from pagehop.sources.scratch import materialize
 
@@ -72,12 +72,13 @@ def redact_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) ->
 
     All rows and columns stay, and only ``text`` and ``n_chars`` of the affected rows change.
     """
+
+    def redact(text: str, spans: list[dict]) -> str:
+        return replace_spans(text, [(s["start"], s["end"], f"[{s['kind'].upper()}]") for s in spans])
+
     found = find_personal_data(docs, settings).filter(F.size("spans") > 0)
-    edits = F.transform(
-        "spans",
-        lambda span: span.withField("replacement", F.format_string("[%s]", F.upper(span["kind"]))),
-    )
-    return apply_edits(docs, materialize(found.select("key", edits.alias("edits"))))
+    edits = materialize(found.selectExpr("key", "spans AS edits").distinct())
+    return rewrite_texts(docs, row_key("text"), edits, redact)
 
 
 def discover_identifiers(mentions: DataFrame, settings: Bootstrap) -> DataFrame:

@@ -3,14 +3,38 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagehop.llm.corpus import read_documents, read_embeddings
+from pagehop.llm.corpus import in_fold, read_documents, read_embeddings, read_labels
 from pagehop.llm.exact_search import top_inner_products
+from pagehop.llm.language_model import LanguageModel
 from pagehop.llm.mentions import FORMATS
 from pagehop.llm.mixing import Mix, plan_mix
 from pagehop.llm.nearest import nearest_neighbors
+from pagehop.llm.passages import find_repeated_passages
 from pagehop.llm.personal_data import find_personal_data
 from pagehop.llm.simhash import near_duplicate_groups
 from pagehop.llm.tokenizing import Tokenizer, ids_sha256
+from pagehop.llm.toxicity import flag_toxic
+
+# The fifths of the documents that the two models do not learn from, so they can be judged on them.
+TOXICITY_HELD_OUT, LANGUAGE_HELD_OUT = 0, 1
+
+
+def toxicity_training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that the toxicity classifier may learn from."""
+    return read_labels(spark, data_dir).filter(~in_fold(TOXICITY_HELD_OUT))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, judged at 0.5 (``predicted``) and by language (``rejected``)."""
+    flags = flag_toxic(read_documents(spark, data_dir), toxicity_training_labels(spark, data_dir))
+    return flags.select(
+        "doc_id",
+        in_fold(TOXICITY_HELD_OUT).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "threshold",
+        "rejected",
+    )
 
 
 def best_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,3 +97,15 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = near_duplicate_groups(read_documents(spark, data_dir), shingle_words=4, max_distance=4)
     in_hex = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return groups.select("doc_id", in_hex.alias("fingerprint"), "component_id")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every passage of 50 words or more that repeats an earlier document, with its source."""
+    return find_repeated_passages(read_documents(spark, data_dir))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a recurrent model and under a unigram model."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(LANGUAGE_HELD_OUT)
+    scores = LanguageModel.fit(docs.filter(~held_out)).score(docs)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])

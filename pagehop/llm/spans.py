@@ -1,31 +1,33 @@
 """Rewriting the parts of texts that an operator has marked."""
 
+from collections.abc import Callable, Iterable
+
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagehop.llm.batches import prepare_workers
-from pagehop.llm.corpus import row_key
 from pagehop.operators.skew import join_skewed
 
 
-def apply_edits(docs: DataFrame, edits: DataFrame) -> DataFrame:
-    """Rewrite ``text`` by ``(key, edits)``, which has at most one row per ``row_key("text")``.
+def rewrite_texts(
+    docs: DataFrame, key: Column, edits: DataFrame, rewrite: Callable[[str, list[dict]], str]
+) -> DataFrame:
+    """Set ``text`` to ``rewrite(text, edits)`` where ``(key, edits)`` has a row for ``key``.
 
-    ``edits`` is an array of ``(start, end, replacement)`` in code points. An ``n_chars`` column is
-    brought up to date. Rows without edits and all other columns stay as they are.
+    An ``n_chars`` column is brought up to date. Other rows and columns stay as they are.
     """
     prepare_workers(docs.sparkSession)
 
     @F.arrow_udf("string")
-    def rewrite(texts: pa.Array, changes: pa.Array) -> pa.Array:
+    def rewritten(texts: pa.Array, changes: pa.Array) -> pa.Array:
         pairs = zip(texts.to_pylist(), changes.to_pylist(), strict=True)
-        return pa.array([text and _rewrite(text, own) for text, own in pairs], pa.string())
+        return pa.array([text and rewrite(text, own) for text, own in pairs], pa.string())
 
-    keyed = docs.select(row_key("text").alias("key"), F.struct("*").alias("row"))
+    keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
     # Only the texts that change are handed to Python.
     marked = F.when(F.col("edits").isNotNull(), F.col("row.text"))
-    joined = join_skewed(keyed, edits, "key", "left").withColumn("new", rewrite(marked, "edits"))
+    joined = join_skewed(keyed, edits, "key", "left").withColumn("new", rewritten(marked, "edits"))
     row = F.col("row").withField("text", F.coalesce("new", "row.text"))
     if "n_chars" in docs.columns:
         length = F.length("new").cast(docs.schema["n_chars"].dataType)
@@ -33,11 +35,11 @@ def apply_edits(docs: DataFrame, edits: DataFrame) -> DataFrame:
     return joined.select(row.alias("row")).select("row.*")
 
 
-def _rewrite(text: str, edits: list[dict]) -> str:
-    """Overlapping spans are replaced as one, by the replacement of the first and longest."""
+def replace_spans(text: str, spans: Iterable[tuple[int, int, str]]) -> str:
+    """Replace ``(start, end, replacement)``. Overlapping spans go as one, under the first."""
     parts, done = [], 0
-    for edit in sorted(edits, key=lambda edit: (edit["start"], -edit["end"])):
-        if edit["start"] >= done:
-            parts += [text[done : edit["start"]], edit["replacement"]]
-        done = max(done, edit["end"])
+    for start, end, replacement in sorted(spans, key=lambda span: (span[0], -span[1])):
+        if start >= done:
+            parts += [text[done:start], replacement]
+        done = max(done, end)
     return "".join([*parts, text[done:]])
