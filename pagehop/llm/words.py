@@ -33,8 +33,9 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def hash_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
-    """Give a 64-bit hash to every run of bytes between ``separators``, which include the space."""
-    data, text_bounds = utf8_bytes(pc.binary_join_element_wise(texts.cast(pa.string()), "", " "))
+    """Hash every run of bytes between ``separators``, which include the space; A to Z as a to z."""
+    spaced = pc.binary_join_element_wise(pc.ascii_lower(texts.cast(pa.string())), "", " ")
+    data, text_bounds = utf8_bytes(spaced)
     starts, ends = _word_edges(data, separators)
     return Words(_hash_ranges(data, starts, ends), np.searchsorted(starts, text_bounds))
 
