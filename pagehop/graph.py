@@ -121,7 +121,7 @@ class LinkGraph:
 
     def _kept(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         table = self._table(name)
-        with temporary_tables(self.spark):
+        with temporary_tables():
             return table.read_table(table.latest() or table.write_table(compute()))
 
 

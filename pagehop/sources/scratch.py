@@ -7,18 +7,22 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pagehop.sources.filesystem import remove_folder
 
+Arguments = ParamSpec("Arguments")
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # The tables written in the innermost temporary_tables block of this thread.
-_temporary: ContextVar[list[str]] = ContextVar("temporary")
+_temporary: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("temporary")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,25 +51,45 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def temporary_path(spark: SparkSession, label: str = "table") -> str:
+    """A new scratch path that the enclosing :func:`temporary_tables` block, if any, removes."""
+    path = scratch_path(spark, label)
+    _temporary.get([]).append((spark, path))
+    return path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, as a Parquet table in the shared folder, and return that table.
 
     Compared with a checkpoint, later steps get column pruning and true size statistics.
     """
-    path = scratch_path(rows.sparkSession, "table")
+    path = temporary_path(rows.sparkSession)
     rows.write.parquet(path)
-    _temporary.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[None]:
+def temporary_tables() -> Iterator[None]:
     """Remove the tables that :func:`materialize` wrote inside a block, once the block ends."""
-    written: list[str] = []
+    written: list[tuple[SparkSession, str]] = []
     outer = _temporary.set(written)
     try:
         yield
     finally:
         _temporary.reset(outer)
-        for path in written:
+        for spark, path in written:
             remove_folder(spark, path)
+
+
+def keeps_only_result(job: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make a job write its rows as one table, in no order, and remove all others that it wrote."""
+
+    @wraps(job)
+    def tidy_job(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        callers_tables = _temporary.get([])
+        with temporary_tables():
+            result = materialize(job(*args, **kwargs))
+            callers_tables.append(_temporary.get().pop())
+        return result
+
+    return tidy_job

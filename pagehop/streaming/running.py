@@ -22,7 +22,7 @@ def for_each_batch(rows: DataFrame, handle: Callable[[DataFrame], None]) -> Data
     """Pass new and updated rows to ``handle``, which after a stop may see a batch twice."""
 
     def handle_and_tidy(batch: DataFrame, _batch_id: int) -> None:
-        with temporary_tables(batch.sparkSession):
+        with temporary_tables():
             handle(batch)
 
     return rows.writeStream.outputMode("update").foreachBatch(handle_and_tidy)

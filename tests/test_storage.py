@@ -9,7 +9,7 @@ from pagehop.operators.frames import literal_table
 from pagehop.plans import loading
 from pagehop.sources import filesystem, upsert_table
 from pagehop.sources.link_files import MalformedLinksError
-from pagehop.sources.scratch import materialize, shared_folder, temporary_tables
+from pagehop.sources.scratch import keeps_only_result, materialize, shared_folder, temporary_tables
 from pagehop.sources.upsert_table import UpsertTable
 from pagehop.sources.versions import VersionedFolder
 from tests.comparing import mapping, rows
@@ -98,12 +98,23 @@ def test_a_keyed_table_keeps_the_winners_through_rewrites(spark, tmp_path, monke
 
 def test_a_block_removes_its_own_temporary_tables_only(spark):
     before = materialize(spark.range(1)).inputFiles()[0]
-    with temporary_tables(spark):
+    with temporary_tables():
         inside = materialize(spark.range(1)).inputFiles()[0]
     assert filesystem.exists(spark, before)
     assert not filesystem.exists(spark, inside)
 
 
+def test_a_tidy_job_leaves_one_table_which_its_caller_may_remove(spark):
+    def tables() -> set[str]:
+        return set(filesystem.list_names(spark, shared_folder(spark), "table-*"))
+
+    job, before = keeps_only_result(lambda: materialize(materialize(spark.range(2)))), tables()
+    with temporary_tables():
+        assert rows(job()) == [(0,), (1,)]
+        assert len(tables() - before) == 1
+    assert tables() == before
+
+
 def session_on_a_cluster(settings: dict[str, str]):
     chosen = []
     context = SimpleNamespace(
