@@ -8,13 +8,14 @@ is lost.
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
+from contextlib import AbstractContextManager, contextmanager
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagehop.operators.skew import SALT, HotKeys, shuffle_partitions
+from pagehop.operators import skew
+from pagehop.operators.skew import RIGHT_SALT, SALT, HotKeys
 from pagehop.session import session_settings
 from pagehop.sources.scratch import shared_folder
 
@@ -43,23 +44,30 @@ Until = Callable[[DataFrame], bool]
 
 @dataclass(frozen=True)
 class Adjacency:
-    """Cached edges ``(id, dst, ...)``, partitioned and sorted by ``id``; hubs are salted."""
+    """Cached edges ``(id, dst, ...)``, partitioned and sorted by ``id``.
+
+    The edges of ``hubs`` are spread over several partitions, and those of ``crowded`` pages, which
+    have very many sender rows, are repeated in several.
+    """
 
     edges: DataFrame
     hubs: HotKeys
+    crowded: HotKeys
 
     def where(self, condition: str) -> "Adjacency":
         """The edges that meet a condition, served from the same cache."""
-        return Adjacency(self.edges.filter(condition), self.hubs)
+        return replace(self, edges=self.edges.filter(condition))
 
     def follow(self, senders: DataFrame) -> DataFrame:
         """Pair each row of ``senders`` with every edge that leaves its ``id``.
 
         This is a merge with the sorted edges, so it spills if the senders outgrow memory.
         """
-        if not self.hubs:
-            return self.edges.join(senders, "id")
-        return self.edges.join(self.hubs.replicate(senders), ["id", SALT])
+        if self.crowded:
+            senders = self.crowded.scatter(senders, RIGHT_SALT)
+        if self.hubs:
+            senders = self.hubs.replicate(senders)
+        return self.edges.join(senders, _join_keys(self.edges))
 
     def send(
         self, state: DataFrame, per: Sequence[str] = (), **values: tuple[str, str]
@@ -81,32 +89,42 @@ class Adjacency:
 
 
 @contextmanager
-def adjacency(edges: DataFrame) -> Iterator[Adjacency]:
+def adjacency(edges: DataFrame, rows_per_page: int = 1) -> Iterator[Adjacency]:
     """Prepare ``(src, dst, ...)`` edges, a table or a cheap view of one, for the loops in a block.
 
-    Inside the block the session uses one fixed partitioning and neither re-plans nor broadcasts,
-    so that the result of one iteration meets the edges in the next without another shuffle. Work
-    in other threads should have its own session, as ``side_by_side`` gives it.
+    ``rows_per_page`` is the most sender rows that one page can have, such as one per source. If that
+    is too many for a task, the most linked pages, which nearly every source reaches, are crowded.
     """
-    spark = edges.sparkSession
-    shared_folder(spark)
     edges = edges.withColumnRenamed("src", "id")
     n_edges = edges.count()
-    hubs = HotKeys.find(edges, ["id"], n_edges)
-    partitions = {"spark.sql.shuffle.partitions": str(_partitions_for(spark, n_edges))}
-    with session_settings(spark, LOOP_SETTINGS | partitions):
-        salted, keys = (hubs.scatter(edges), ["id", SALT]) if hubs else (edges, ["id"])
+    hubs, crowded = HotKeys.find(edges, ["id"], n_edges), HotKeys(("id",))
+    if rows_per_page > skew.MIN_HOT_ROWS:
+        crowded = HotKeys.find(edges.selectExpr("dst AS id"), ["id"], n_edges)
+    salted = hubs.scatter(edges) if hubs else edges
+    salted = crowded.replicate(salted, RIGHT_SALT) if crowded else salted
+    with loop_settings(edges.sparkSession, n_edges):
+        keys = _join_keys(salted)
         placed = salted.repartition(*keys).sortWithinPartitions(*keys).persist()
         try:
-            yield Adjacency(placed, hubs)
+            yield Adjacency(placed, hubs, crowded)
         finally:
             placed.unpersist()
 
 
-def _partitions_for(spark: SparkSession, n_edges: int) -> int:
+def _join_keys(edges: DataFrame) -> list[str]:
+    return [name for name in ("id", SALT, RIGHT_SALT) if name in edges.columns]
+
+
+def loop_settings(spark: SparkSession, n_edges: int) -> AbstractContextManager[None]:
+    """Let a session use one partitioning, sized by the edges, and neither re-plan nor broadcast.
+
+    The result of one iteration then meets the edges in the next without another shuffle. Work in
+    other threads should have its own session, as ``side_by_side`` gives it.
+    """
+    shared_folder(spark)
     cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_edges / MIN_EDGES_PER_TASK))
-    tasks = min(shuffle_partitions(spark), math.ceil(n_edges / MAX_EDGES_PER_TASK))
-    return max(2, cores, tasks)
+    partitions = max(2, cores, math.ceil(n_edges / MAX_EDGES_PER_TASK))
+    return session_settings(spark, LOOP_SETTINGS | {"spark.sql.shuffle.partitions": partitions})
 
 
 def cut_plan(rows: DataFrame) -> DataFrame:

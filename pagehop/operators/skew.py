@@ -8,6 +8,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,10 +94,18 @@ class Size(NamedTuple):
         return self.n_bytes <= MAX_BROADCAST_BYTES
 
 
+_sizes: WeakKeyDictionary[DataFrame, Size] = WeakKeyDictionary()
+
+
 def measure(rows: DataFrame) -> Size:
-    """Count rows and the bytes that they take in memory. Fixed-width columns are not read."""
-    row_bytes = sum((_bytes(F.col(field.name), field.dataType) for field in rows.schema), F.lit(16))
-    return Size(*rows.agg(F.count("*"), F.coalesce(F.sum(row_bytes), F.lit(0))).first())
+    """Count rows and the bytes that they take in memory, once per DataFrame.
+
+    Fixed-width columns are not read, so for most stored tables this costs only their footers.
+    """
+    if rows not in _sizes:
+        size = sum((_bytes(rows[field.name], field.dataType) for field in rows.schema), F.lit(16))
+        _sizes[rows] = Size(*rows.agg(F.count("*"), F.coalesce(F.sum(size), F.lit(0))).first())
+    return _sizes[rows]
 
 
 def _bytes(value: Column, kind: DataType) -> Column:
@@ -128,14 +137,15 @@ def join_skewed(
     is costly, ``keys_like`` gives a cheaper table that has all its keys, about as often.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if measure(right).fits_broadcast:
+    right_size = measure(right)
+    if right_size.fits_broadcast:
         return left.join(F.broadcast(right), keys, how)
     left_keys = (left if keys_like is None else keys_like).select(*keys)
     left_size = measure(left_keys)
+    hot_left = HotKeys.find(left_keys, keys, left_size.n_rows)
+    hot_right = how == "inner" and HotKeys.find(right, keys, right_size.n_rows)
     if left_size.fits_broadcast:
         right = right.join(F.broadcast(left_keys), keys, "left_semi")
-    hot_left = HotKeys.find(left_keys, keys, left_size.n_rows)
-    hot_right = how == "inner" and HotKeys.find(right, keys)
     salts = []
     if hot_left:
         left, right = hot_left.scatter(left), hot_left.replicate(right)

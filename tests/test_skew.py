@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pagehop.operators import skew
 from pagehop.operators.frames import literal_table
-from pagehop.operators.iteration import adjacency
+from pagehop.operators.iteration import adjacency, loop_settings
 from pagehop.operators.numbering import first_rows, number_rows, repeat_rows, top_per_group
 from pagehop.operators.skew import SALT, HotKeys, join_skewed, measure
 from tests.comparing import in_order, rows
@@ -77,6 +77,26 @@ def test_the_edges_of_a_hub_are_spread_over_partitions(spark, third_on_one_key):
     assert max(sizes) <= 60_000
 
 
+def test_the_senders_at_a_much_linked_page_are_spread_over_partitions(spark):
+    edges = spark.range(-1, 300_000).selectExpr("id AS src", "if(id % 3 = 0, -1, id) AS dst")
+    senders = spark.range(100_000).selectExpr("id AS source", "-1L AS id")
+    with adjacency(edges, rows_per_page=100_000) as links:
+        followed = links.follow(senders).groupBy(F.spark_partition_id()).count()
+        sizes = [size for _, size in followed.collect()]
+    assert sum(sizes) == 100_000
+    assert max(sizes) <= 60_000
+
+
+def test_a_loop_takes_its_partitions_from_the_number_of_edges(spark):
+    with loop_settings(spark, 10**9):
+        assert skew.shuffle_partitions(spark) == 1000
+
+
+def test_nested_texts_count_towards_the_broadcast_limit(spark):
+    nested = spark.range(40).selectExpr(f"array(struct(repeat('x', {2**20}) AS text)) AS items")
+    assert not measure(nested).fits_broadcast
+
+
 def test_a_loop_restores_the_session_settings_after_an_error(spark):
     before, loops = spark.conf.getAll, spark.range(3).selectExpr("id AS src", "id AS dst")
     with pytest.raises(RuntimeError), adjacency(loops):
