@@ -30,6 +30,9 @@ MAX_WIDTH = max(WIDTHS)
 # Which filters reach each offset; narrower filters keep zeros in the rest of the shared kernel.
 TAPS = (np.arange(MAX_WIDTH)[:, None] < np.repeat(WIDTHS, FILTERS_PER_WIDTH))[:, :, None]
 
+# A bucket that fewer texts hold starts at zero in its other dimensions, so rare words add no noise.
+MIN_HOLDERS = 200
+
 TEXTS_PER_STEP, EPOCHS, MIN_STEPS = 32, 2, 300
 LEARNING_RATE, EMBEDDING_RATE = 0.02, 0.05
 
@@ -45,7 +48,7 @@ class TextCnn:
     def fit(cls, texts: Sequence[np.ndarray], labels: np.ndarray, seed: int = 0) -> "TextCnn":
         """Train on the word hashes of some texts and their labels, 0 or 1."""
         random = np.random.default_rng(seed)
-        model = cls(_initial_embeddings(texts, labels), _initial_weights(random))
+        model = cls(_initial_embeddings(texts, labels, random), _initial_weights(random))
         optimiser = Adam(model.weights)
         n_steps = max(MIN_STEPS, EPOCHS * len(texts) // TEXTS_PER_STEP) if len(texts) else 0
         for step in range(n_steps):
@@ -116,7 +119,9 @@ def _padded_rows(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return rows, bounds
 
 
-def _initial_embeddings(texts: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
+def _initial_embeddings(
+    texts: Sequence[np.ndarray], labels: np.ndarray, random: np.random.Generator
+) -> np.ndarray:
     holders = np.zeros((2, PADDING_ROW + 1), np.float32)
     for hashes, label in zip(texts, labels, strict=True):
         holders[label, _table_rows(hashes)] += 1
@@ -125,6 +130,8 @@ def _initial_embeddings(texts: Sequence[np.ndarray], labels: np.ndarray) -> np.n
     n_clean, n_marked = np.bincount(labels, minlength=2) + 1
     embeddings = np.zeros((PADDING_ROW + 1, TABLE_DIMENSIONS), np.float32)
     embeddings[:, 0] = np.log(np.maximum((marked + 1) / (clean * (n_marked / n_clean) + 1), 1))
+    common = holders.sum(axis=0) >= MIN_HOLDERS
+    embeddings[common, 1:] = random.normal(0, 0.3, (common.sum(), TABLE_DIMENSIONS - 1))
     return embeddings
 
 
