@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pagehop.llm import tiles
 from pagehop.llm.arrays import bounds_of, positions_within
 from pagehop.operators.numbering import top_per_group
-from pagehop.sources.scratch import materialize
+from pagehop.sources.scratch import keeps_only_result, materialize
 
 MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 
@@ -24,6 +24,7 @@ MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.i
 DENSE_SHARE = 0.5
 
 
+@keeps_only_result
 def top_inner_products(
     vectors: DataFrame, queries: DataFrame, k: int = 5, scale: float = 256.0
 ) -> DataFrame:

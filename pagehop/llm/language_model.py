@@ -20,7 +20,7 @@ from pagehop.llm.adam import Adam, Weights
 from pagehop.llm.batches import BATCH_BYTES, map_texts, text_slices
 from pagehop.llm.lexicon import SMOOTHING, Lexicon, count_tokens, split_tokens
 from pagehop.operators.skew import join_skewed
-from pagehop.sources.scratch import materialize
+from pagehop.sources.scratch import keeps_only_result, materialize
 
 WARM_UP_LANES, WARM_UP_RATES = 64, (0.02, 0.01, 0.004)
 LEARNING_RATE = 0.003
@@ -58,6 +58,7 @@ class LanguageModel:
             weights = _train_and_average(texts.filter(share == index), lexicon, weights)
         return cls(weights, counts, lexicon)
 
+    @keeps_only_result
     def score(self, docs: DataFrame) -> DataFrame:
         """``(doc_id, n_tokens, n_known, train_tokens, base_score, score)`` for every row.
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pagehop.llm import tiles, vantage_tree
 from pagehop.llm.batches import prepare_workers
 from pagehop.operators.numbering import top_per_group
-from pagehop.sources.scratch import materialize
+from pagehop.sources.scratch import keeps_only_result, materialize
 
 TREE_ROWS = "vec_id BIGINT, vector ARRAY<DOUBLE>, shard INT, place BIGINT, radius DOUBLE"
 MATCHES = pa.schema(
@@ -34,6 +34,7 @@ BRUTE_FORCE = 0.0
 QUERY_VALUES_AT_ONCE = 2**16
 
 
+@keeps_only_result
 def nearest_neighbors(
     vectors: DataFrame,
     queries: DataFrame,

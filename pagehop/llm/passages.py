@@ -25,7 +25,7 @@ from pagehop.llm.compact_windows import compact_windows
 from pagehop.llm.spans import replace_spans, rewrite_texts
 from pagehop.llm.words import hash_shingles, hash_words, word_offsets
 from pagehop.operators.skew import SALT, HotKeys, join_skewed
-from pagehop.sources.scratch import materialize
+from pagehop.sources.scratch import keeps_only_result, materialize
 
 WINDOWS = "signature BIGINT, doc_id BIGINT, center INT, first INT, last INT, primary BOOLEAN"
 PASSAGES = """doc_id BIGINT, start_word INT, end_word INT, source_doc_id BIGINT,
@@ -64,6 +64,7 @@ class PassageSearch:
         return self.min_words - self.shingle_words + 1
 
 
+@keeps_only_result
 def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """The passages of ``(doc_id, text)`` that repeat a document with a smaller id.
 

@@ -19,7 +19,7 @@ from pagehop.llm.corpus import ROW_KEY, row_key
 from pagehop.llm.mentions import find_mentions
 from pagehop.llm.spans import replace_spans, rewrite_texts
 from pagehop.operators.skew import join_skewed
-from pagehop.sources.scratch import materialize
+from pagehop.sources.scratch import keeps_only_result, materialize
 
 DISCOVERED_KIND = "identifier"
 
@@ -43,6 +43,7 @@ class Bootstrap:
     iterations: int = 3
 
 
+@keeps_only_result
 def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
     """``(doc_id, spans, key)`` for every row of ``(doc_id, text)``.
 

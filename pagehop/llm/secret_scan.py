@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pagehop.llm.corpus import row_key
 from pagehop.llm.forest import MAX_FEATURE_VALUE, RandomForest
-from pagehop.sources.scratch import materialize
+from pagehop.sources.scratch import keeps_only_result, materialize
 
 # A quoted value of eight or more characters after = or :, or a long run of key characters.
 CANDIDATE = (
@@ -36,6 +36,7 @@ SHORTEST_WORD, LONGEST_WORD = 3, 10
 FINDING_COLUMNS = ("value", "before", "after", "path")
 
 
+@keeps_only_result
 def scan_for_secrets(
     docs: DataFrame, findings: DataFrame, path: str = "path", dictionary_size: int = 4096
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from pagehop.llm.corpus import ROW_KEY, row_key
 from pagehop.llm.hamming_join import link_fingerprints
 from pagehop.operators.skew import join_skewed
 from pagehop.operators.weak_components import connect
-from pagehop.sources.scratch import materialize
+from pagehop.sources.scratch import keeps_only_result, materialize
 
 HASH_SEED = 42
 
@@ -41,6 +41,7 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     return np.packbits(2 * votes > len(hashes)).view(np.int64).item()
 
 
+@keeps_only_result
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4
 ) -> DataFrame:

@@ -18,7 +18,7 @@ from pagehop.llm.text_cnn import TextCnn
 from pagehop.llm.words import Words, hash_shingles, hash_words
 from pagehop.operators.frames import union_all
 from pagehop.operators.skew import join_skewed
-from pagehop.sources.scratch import materialize
+from pagehop.sources.scratch import keeps_only_result, materialize
 
 ASCII_SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 OTHER_SEPARATORS = r"[^\pL\pN\pM\x00-\x7f]"
@@ -41,6 +41,7 @@ class TrainingSample:
     seed: int = 0
 
 
+@keeps_only_result
 def flag_toxic(
     docs: DataFrame, labels: DataFrame, sample: TrainingSample = TrainingSample()
 ) -> DataFrame:
