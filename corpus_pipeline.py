@@ -15,7 +15,7 @@ from pagehop.llm.queries import toxicity_training_labels, training_mix
 from pagehop.llm.simhash import drop_near_duplicates
 from pagehop.llm.tokenizing import Tokenizer
 from pagehop.llm.toxicity import drop_toxic
-from pagehop.sources.scratch import materialize
+from pagehop.sources.scratch import keeps_only_result, materialize
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,9 +62,11 @@ STAGES = [
 ]
 
 
+@keeps_only_result
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, writing each result to the shared folder for the next."""
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
+    *earlier, (_, last) = STAGES
+    for _, stage in earlier:
         docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return last(spark, docs, sf_dir)
