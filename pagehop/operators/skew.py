@@ -23,6 +23,9 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 # A key with fewer rows than this is never worth splitting.
 MIN_HOT_ROWS = 20_000
 
+# Salts for each half partition that a hot key fills. Too few would often hash to one partition.
+SALTS_PER_SHARE = 4
+
 # Rows inspected per partition to find the hot keys, which gives each of them 200 hits or more.
 INSPECTED_ROWS_PER_PARTITION = 400
 
@@ -55,7 +58,7 @@ class HotKeys:
         fraction = min(1.0, INSPECTED_ROWS_PER_PARTITION * partitions / n_rows)
         hits = rows.select(*columns).sample(fraction, seed=0).groupBy(F.xxhash64(*columns)).count()
         hot = dict(hits.filter(F.col("count") > limit * fraction).collect())
-        n_salts = 2 * math.ceil(max(hot.values(), default=1) / (limit * fraction))
+        n_salts = SALTS_PER_SHARE * math.ceil(max(hot.values(), default=1) / (limit * fraction))
         return cls(tuple(columns), tuple(sorted(hot)), n_salts)
 
     def __bool__(self) -> bool:
