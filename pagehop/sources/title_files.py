@@ -1,13 +1,15 @@
 """Titles files: a page id, a tab and a title on each line, in UTF-8 and without a header."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagehop.functions.text import strict_long
 from pagehop.sources.versions import VersionedFolder, resolve
 
-# The id is read as text because Spark's own conversion also accepts non-ASCII digits.
-FILE_SCHEMA = "page_id STRING, page_title STRING"
+# A field ends at a tab, unless it is wrapped in quotes, inside which a backslash escapes.
+QUOTED = r'"(?:[^"\\]++|\\.)*+"'
+FIELD = rf"({QUOTED}(?=\t|\z)|[^\t]*+)"
+FIRST_TWO_FIELDS = rf"(?s)\A{FIELD}(?:\t{FIELD})?"
 
 
 def read_title_fields(
@@ -16,14 +18,25 @@ def read_title_fields(
     """Read titles files as ``(page_id, page_title)``, with the titles as they were written.
 
     Blank lines are skipped and extra fields dropped. A bad id or a missing title becomes null and
-    the line stays. ``partition_column`` is for files in ``column=value`` subfolders.
+    the line stays. A byte-order mark that opens a file is not part of its first line.
+    ``partition_column`` is for files in ``column=value`` subfolders.
     """
-    schema = f"{FILE_SCHEMA}, {partition_column} STRING" if partition_column else FILE_SCHEMA
-    fields = spark.read.csv(resolve(spark, path), schema=schema, sep="\t", header=False)
-    if partition_column:
-        # Spark reads the subfolder of an empty value back as null.
-        fields = fields.fillna("", [partition_column])
-    return fields.withColumn("page_id", strict_long(F.col("page_id")))
+    schema = f"line STRING, {partition_column} STRING" if partition_column else "line STRING"
+    # Spark reads the subfolder of an empty value back as null.
+    lines = spark.read.schema(schema).text(resolve(spark, path)).fillna("")
+    filled = lines.filter(F.btrim("line", F.lit(" \t")) != "")
+    fields = {"page_id": strict_long(_field(1)), "page_title": F.nullif(_field(2), F.lit(""))}
+    return filled.withColumns(fields).select(*fields, *lines.columns[1:])
+
+
+def _field(number: int) -> Column:
+    written = F.regexp_extract("line", FIRST_TWO_FIELDS, number)
+    unwrapped = F.regexp_replace(written, r'\A"|"\z|\\(["\\])', "$1")
+    return (
+        F.when(~F.col("line").contains('"'), F.split_part("line", F.lit("\t"), F.lit(number)))
+        .when(written.rlike(rf"(?s)\A{QUOTED}\z"), unwrapped)
+        .otherwise(written)
+    )
 
 
 def read_titles(spark: SparkSession, path: str, partition_column: str | None = None) -> DataFrame:
@@ -38,15 +51,10 @@ def write_titles(titles: DataFrame, folder: str) -> str:
     A page takes one line, so line breaks in a title become spaces; everything else survives.
     :func:`read_titles` takes ``folder``. The result is the path of the files, for other tools.
     """
-    rows = titles.filter(F.col("page_id").isNotNull()).select(
-        "page_id", F.regexp_replace("page_title", "[\r\n]", " ").alias("page_title")
-    )
+    title = F.regexp_replace(F.ifnull("page_title", F.lit("")), "[\r\n]", " ")
+    wrapped = F.concat(F.lit('"'), F.regexp_replace(title, r'["\\]', r"\\$0"), F.lit('"'))
+    field = F.when(title.startswith('"') | title.contains("\t"), wrapped).otherwise(title)
+    lines = titles.filter(F.col("page_id").isNotNull()).select(F.concat_ws("\t", "page_id", field))
     with VersionedFolder(titles.sparkSession, folder).publish() as version:
-        rows.write.csv(
-            version.path,
-            sep="\t",
-            header=False,
-            ignoreLeadingWhiteSpace=False,
-            ignoreTrailingWhiteSpace=False,
-        )
+        lines.write.text(version.path)
     return version.path

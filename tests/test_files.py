@@ -6,9 +6,11 @@ from collections import Counter
 import pytest
 
 from pagehop.operators.frames import literal_table
+from pagehop.plans.loading import load_dumps
 from pagehop.queries import files
 from pagehop.session import session_settings
 from pagehop.sources import generators
+from pagehop.sources.dumps import unpack_dumps
 from pagehop.sources.link_files import (
     MalformedLinksError,
     malformed_lines,
@@ -38,11 +40,29 @@ def test_titles_tolerate_bad_fields(spark, tmp_path):
         "-4\tExtra\tField": (-4, "extra"),
         '5\t"Tab\tInside"': (5, "tab\tinside"),
         '6\t"Odd Al" Song': (6, '"odd al" song'),
+        "\x0c": (None, None),
+        "\x00\t\x01": (None, "\x01"),
+        "7\tWide" + "\tfield" * 25_000: (7, "wide"),
+        '"8"\t"Wide"' + '\t"field"' * 25_000: (8, "wide"),
+        '9\t""': (9, None),
     }
     path = text_file(tmp_path, "", " \t ", *read_as)
     assert rows(read_titles(spark, path)) == in_order(read_as.values())
 
 
+def test_only_the_start_of_a_file_can_be_a_byte_order_mark(spark, tmp_path):
+    path = text_file(tmp_path, "\ufeff1\ta", "\ufeff2\tb")
+    assert rows(read_titles(spark, path)) == [(None, "b"), (1, "a")]
+
+
+def test_a_load_counts_odd_title_lines_wherever_they_fall(spark, tmp_path):
+    lines = ["\ufeff1\ta", "\x0c", "2\tb" + "\t" * 25_000, "\ufeff3\tc", " \t"]
+    archived = literal_table(spark, zip(lines), "line STRING").selectExpr("*", "'odd' AS dump_name")
+    titles, links = unpack_dumps(archived), unpack_dumps(archived.limit(0))
+    report = load_dumps(spark, titles, links, str(tmp_path))
+    assert rows(report, "status", "n_pages", "n_vertices") == [("loaded", 4, 1)]
+
+
 def test_links_skip_comments_and_keep_repeats(spark, tmp_path):
     path = text_file(tmp_path, "", "  ", " # c", "1  2 x", " 1\t2 ", "-4 +05", "7 7")
     assert rows(read_links(spark, path)) == [(-4, 5), (1, 2), (1, 2), (7, 7)]
