@@ -4,7 +4,7 @@ Lists are rows, not arrays, and repeated links stay folded until the last step,
 most linked page is spread over many tasks like any other data.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagehop.operators.numbering import Order, expand_runs, number_rows, split_runs
@@ -12,9 +12,6 @@ from pagehop.operators.skew import join_skewed
 
 DIRECTIONS = ("out", "in", "either")
 
-# The longest list that is put into a single row.
-MAX_LIST_LENGTH = 100_000
-
 
 def _link_counts(pairs: DataFrame) -> DataFrame:
     """``(id, neighbor_id, n_out, n_in)`` from both ends of every two pages with a link."""
@@ -95,14 +92,24 @@ def list_neighbors(
 
 
 def neighbor_lists(rows: DataFrame) -> DataFrame:
-    """Gather numbered rows of :func:`list_neighbors` into ``(id, part, neighbors)``.
+    """Gather numbered rows of :func:`list_neighbors` into one ``(id, neighbors)`` row per page.
 
     ``neighbors`` is an array of the neighbours' ids and attributes, empty for a page without any.
-    Nearly every page has just part 0; a list too long for one row continues in further parts.
+    Where a hub's list may be too long for one row, ask for :func:`neighbor_list_parts`.
     """
+    return _gather(rows, "id")
+
+
+def neighbor_list_parts(rows: DataFrame, max_length: int) -> DataFrame:
+    """``(id, part, neighbors)``: the lists of :func:`neighbor_lists`, cut into parts from 0."""
+    if max_length < 1:
+        raise ValueError(f"a part must hold at least one neighbour, got {max_length}")
+    return _gather(rows, "id", F.expr(f"greatest(position - 1, 0) div {max_length} AS part"))
+
+
+def _gather(rows: DataFrame, *keys: Column | str) -> DataFrame:
     fields = [name for name in rows.columns if name.startswith("neighbor_")]
     neighbor = F.struct(*(F.col(name).alias(name.removeprefix("neighbor_")) for name in fields))
     entry = F.when(F.col("position") > 0, F.struct("position", neighbor.alias("neighbor")))
-    part = F.expr(f"greatest(position - 1, 0) div {MAX_LIST_LENGTH} AS part")
     in_order = F.sort_array(F.collect_list(entry))["neighbor"]
-    return rows.groupBy("id", part).agg(in_order.alias("neighbors"))
+    return rows.groupBy(*keys).agg(in_order.alias("neighbors"))

@@ -8,9 +8,14 @@ from tests.comparing import mapping, rows
 from tests.graphs import SMALL_IDS, SMALL_LINKS, SMALL_TITLES
 
 
-def lists_of(graph, direction):
+def numbered(graph, direction):
     entries = neighbor_entries(graph.pairs, direction)
-    return neighbor_lists(list_neighbors(graph.vertices, entries, graph.titles, ["neighbor_id"]))
+    return list_neighbors(graph.vertices, entries, graph.titles, ["neighbor_id"])
+
+
+def test_a_very_long_list_is_still_one_row(spark):
+    entries = spark.range(1, 150_001).selectExpr("id AS position", "id AS neighbor_id", "7 AS id")
+    assert rows(neighbor_lists(entries).selectExpr("id", "size(neighbors)")) == [(7, 150_000)]
 
 
 @pytest.mark.parametrize("direction", neighbors.DIRECTIONS)
@@ -21,12 +26,11 @@ def test_every_vertex_has_a_list_with_an_entry_per_link(small_graph, either_size
         others = [dst for src, dst in SMALL_LINKS if src == page and direction != "in"]
         others += [src for src, dst in SMALL_LINKS if dst == page and direction != "out"]
         expected[page] = [(other, titles.get(other)) for other in sorted(others)]
-    assert mapping(lists_of(small_graph, direction), "id", "neighbors") == expected
+    assert mapping(neighbor_lists(numbered(small_graph, direction)), "id", "neighbors") == expected
 
 
-def test_a_very_long_list_continues_in_further_parts(small_graph, monkeypatch):
-    monkeypatch.setattr(neighbors, "MAX_LIST_LENGTH", 2)
-    parts = lists_of(small_graph, "in").filter("id = 1")
+def test_a_list_can_be_cut_into_parts(small_graph):
+    parts = neighbors.neighbor_list_parts(numbered(small_graph, "in"), 2).filter("id = 1")
     assert rows(parts, "part", "neighbors.id") == [(0, [2, 2]), (1, [2, 3]), (2, [8])]
 
 
