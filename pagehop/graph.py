@@ -16,6 +16,7 @@ from pagehop.operators.weak_components import weak_components
 from pagehop.session import side_by_side
 from pagehop.sources.filesystem import files_fingerprint
 from pagehop.sources.link_files import read_links
+from pagehop.sources.parts import parted
 from pagehop.sources.scratch import scratch_path, shared_folder, temporary_tables
 from pagehop.sources.tables import LINKS_SCHEMA, TITLES_SCHEMA
 from pagehop.sources.title_files import read_titles
@@ -69,8 +70,9 @@ class LinkGraph:
         return self.vertices.select("id", "title")
 
     def shares(self) -> DataFrame:
-        """``(src, dst, share)``: how each page splits its rank among its targets."""
-        return self._kept("shares", lambda: shares_of(self.pairs))
+        """``(src, dst, share)``: how a page splits its rank over its links, parted by ``src``."""
+        pairs = self.pairs
+        return self._kept("shares", lambda: parted(shares_of(pairs), ["src"], pairs.count()))
 
     def ranks(self, stop: StopRule = DEFAULT_TOLERANCE) -> DataFrame:
         """``(id, rank)``: global PageRank, 1 on average."""

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pagehop.operators import skew
 from pagehop.operators.skew import RIGHT_SALT, SALT, HotKeys
 from pagehop.session import session_settings
+from pagehop.sources.parts import whole
 from pagehop.sources.scratch import shared_folder
 
 # Iterations per job. Those that run after convergence find nothing active and change nothing.
@@ -92,10 +93,10 @@ class Adjacency:
 def adjacency(edges: DataFrame, rows_per_page: int = 1) -> Iterator[Adjacency]:
     """Prepare ``(src, dst, ...)`` edges, a table or a cheap view of one, for the loops in a block.
 
-    ``rows_per_page`` is the most sender rows that one page can have, such as one per source. If that
-    is too many for a task, the most linked pages, which nearly every source reaches, are crowded.
+    ``rows_per_page`` is the most sender rows that one page can have, such as one per source. If
+    that is too many for a task, the most linked pages, which most sources reach, are crowded.
     """
-    edges = edges.withColumnRenamed("src", "id")
+    edges = whole(edges).withColumnRenamed("src", "id")
     n_edges = edges.count()
     hubs, crowded = HotKeys.find(edges, ["id"], n_edges), HotKeys(("id",))
     if rows_per_page > skew.MIN_HOT_ROWS:

@@ -4,7 +4,11 @@ A page passes 85% of its rank on, split equally over its links, repeats and self
 Rank that reaches a page without links stays there; only the final scaling restores the total.
 """
 
+import math
+import sys
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,24 +20,36 @@ from pagehop.operators.iteration import (
     adjacency,
     cut_plan,
     iterate,
-    iterate_in_strides,
+    loop_settings,
 )
-from pagehop.operators.skew import join_skewed
+from pagehop.operators.skew import Size, join_skewed
+from pagehop.sources.parts import join_few, parts_holding
 from pagehop.sources.scratch import materialize
 
 # The chances that a reader starts anew and that a reader follows a link.
 RESTART = 0.15
 DAMPING = 0.85
 
-# A smaller delta cannot change a total in double precision, so even a tolerance of 0 ends here.
-NEGLIGIBLE_DELTA = 1e-20
+# A page counts as near the senders if it lately gained this share of the tolerance. Only the edges
+# of such pages are cached once there are fewer of them than this share of all edges.
+NEAR_SHARE_OF_TOLERANCE = 0.25
+MAX_NEAR_PAGES_PER_EDGE = 0.02
+
+# Senders look their edges up for so many strides of this length before a cache is tried.
+LOOK_UP_STRIDES, LOOK_UP_STRIDE = 3, 6
+
+# The most bytes that a sender's row takes in a broadcast.
+SENDER_BYTES = 64
+
+Follow = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Tolerance:
     """Run until no page gained more than ``value`` in the last iteration.
 
-    A smaller gain counts for the page itself but is neither passed on nor saved up.
+    A smaller gain counts for the page itself but is neither passed on nor saved up. With 0, gains
+    are passed on until they underflow, which on a cycle takes thousands of iterations.
     """
 
     value: float
@@ -47,9 +63,14 @@ class Tolerance:
         """A name for results made with this rule."""
         return f"tolerance-{float(self.value)!r}"
 
+    @property
+    def limit(self) -> float:
+        """The value, or for 0 the start of underflow, below which damping may round to nothing."""
+        return max(self.value, sys.float_info.min)
+
     def is_exceeded(self) -> Column:
         """Whether a row's ``delta`` is large enough to be passed on."""
-        return F.col("delta") > max(self.value, NEGLIGIBLE_DELTA)
+        return F.col("delta") > self.limit
 
 
 @dataclass(frozen=True)
@@ -91,7 +112,7 @@ def personalized_pagerank(
     """
     seeds = materialize(sources.select(F.col("id").alias("source"), "id").distinct())
     ranks = _unscaled_ranks(seeds, 1.0, shares, stop)
-    totals = ranks.groupBy("source").agg(F.sum("rank").alias("total"))
+    totals = materialize(ranks.groupBy("source").agg(F.sum("rank").alias("total")))
     scaled = (F.col("rank") / F.col("total")).alias("rank")
     return join_skewed(ranks, totals, "source").select("source", "id", scaled)
 
@@ -116,10 +137,11 @@ def _divide_by(ranks: DataFrame, aggregate: Column) -> DataFrame:
 
 def _unscaled_ranks(seeds: DataFrame, start: float, shares: DataFrame, stop: StopRule) -> DataFrame:
     """Spread rank from ``seeds``. Their columns other than ``id`` tell separate rankings apart."""
-    with adjacency(shares) as links:
-        if isinstance(stop, Tolerance):
-            state = push_deltas(links, starting_deltas(seeds, start), stop)
-        else:
+    n_rankings = seeds.count() if "source" in seeds.columns else 1
+    if isinstance(stop, Tolerance):
+        state = push_deltas(shares, starting_deltas(seeds, start), stop, n_rankings=n_rankings)
+    else:
+        with adjacency(shares, n_rankings) as links:
             state = _power_iterations(links, seeds, start, stop.count)
     return state.select(*seeds.columns, "rank")
 
@@ -143,31 +165,107 @@ def starting_deltas(seeds: DataFrame, amount: float = RESTART) -> DataFrame:
 
 
 def push_deltas(
-    links: Adjacency, state: DataFrame, tolerance: Tolerance, limit: int | None = None
+    shares: DataFrame,
+    state: DataFrame,
+    tolerance: Tolerance,
+    limit: int | None = None,
+    n_rankings: int = 1,
 ) -> DataFrame:
     """Continue a ranking from its unscaled ``rank`` and last ``delta``, for ``limit`` iterations.
 
-    Only the deltas move through the iterations. They are added to the ranks once per checkpoint,
-    so the long tail, in which few pages are active, shuffles almost nothing.
+    The cost follows the pages that still send. While they are many, all edges are cached. Once they
+    are few, only the edges of the pages near them are. A few senders that move on to new pages, as
+    at the start of a personalised ranking, look their edges up in the stored table instead.
     """
-    keys = [name for name in state.columns if name not in ("rank", "delta", "active")]
-    totals = [F.sum("rank").alias("rank"), F.sum("delta").alias("delta")]
-    active = tolerance.is_exceeded()
+    push = _Push(state, tolerance, math.inf if limit is None else limit)
+    n_edges = shares.count()
+
+    def has_many_near() -> bool:
+        return push.n_near > MAX_NEAR_PAGES_PER_EDGE * n_edges
+
+    def look_up(senders: DataFrame) -> DataFrame:
+        return join_few(shares, senders.withColumnRenamed("id", "src"), ["src"])
+
+    while push.goes_on:
+        if has_many_near():
+            with adjacency(shares, n_rankings) as links:
+                while push.goes_on and has_many_near():
+                    push.advance(links.follow)
+        elif push.senders_fit_broadcast:
+            with loop_settings(shares.sparkSession, 0):
+                for _ in range(LOOK_UP_STRIDES):
+                    if push.goes_on:
+                        push.advance(look_up, stride=LOOK_UP_STRIDE)
+        if push.goes_on:
+            near = materialize(push.state.filter("near").selectExpr("id AS src").distinct())
+            nearby = materialize(join_skewed(parts_holding(shares, near), near, "src", "left_semi"))
+            with adjacency(nearby, n_rankings) as links:
+                stayed_near = True
+                while push.goes_on and stayed_near:
+                    stayed_near = push.advance(links.follow, served=near.toDF("id"))
+    return push.state.drop("near")
+
+
+class _Push:
+    """A ranking under way. Only deltas move; they are added to the ranks once per checkpoint."""
+
+    def __init__(self, state: DataFrame, tolerance: Tolerance, remaining: float) -> None:
+        self._keys = [name for name in state.columns if name not in ("rank", "delta", "active")]
+        self._tolerance, self._remaining = tolerance, remaining
+        self._is_near = f"delta > {NEAR_SHARE_OF_TOLERANCE * tolerance.value!r}D"
+        self._take(state.withColumn("near", F.expr(self._is_near)))
+
+    def _take(self, state: DataFrame) -> None:
+        self.state = state.withColumn("active", self._tolerance.is_exceeded())
+        totals = self.state.selectExpr("count_if(near)", "sum(delta) FILTER (WHERE active)")
+        self.n_near, self._moving_rank = totals.first()
 
-    def advance(before: DataFrame, count: int) -> DataFrame:
-        waves = _delta_waves(links, before, keys, tolerance, count)
-        parts = [
-            before.selectExpr(*keys, "rank", "0D AS delta"),
-            union_all(waves).selectExpr(*keys, "delta AS rank", "0D AS delta"),
-            waves[-1].selectExpr(*keys, "0D AS rank", "delta"),
-        ]
-        return union_all(parts).groupBy(*keys).agg(*totals).withColumn("active", active)
+    @property
+    def goes_on(self) -> bool:
+        return self._remaining > 0 and self._moving_rank is not None
 
-    return iterate_in_strides(state, advance, limit)
+    @property
+    def senders_fit_broadcast(self) -> bool:
+        """The rank on the move only shrinks, and each sender holds more than the tolerance."""
+        most = self._moving_rank / self._tolerance.limit
+        return Size(most, most * SENDER_BYTES).fits_broadcast
+
+    def advance(
+        self, follow: Follow, served: DataFrame | None = None, stride: int = STRIDE
+    ) -> bool:
+        """Run a stride of iterations, and tell whether all of them counted.
+
+        If ``follow`` has only the edges of the pages ``served``, the iterations from the first one
+        with another sender are dropped.
+        """
+        keys, count = self._keys, min(stride, self._remaining)
+        waves = _delta_waves(follow, self.state, keys, self._tolerance, count)
+        if served is not None:
+            waves = waves[: self._first_stray(waves, served)]
+        still_near = "false" if served is None else "near"
+        parts = [self.state.selectExpr(*keys, "rank", "0D", still_near)]
+        for number, wave in enumerate(waves, start=1):
+            delta = "delta" if number == len(waves) else "0D"
+            near = self._is_near if 2 * number > len(waves) else "false"
+            parts.append(wave.selectExpr(*keys, "delta", delta, near))
+        merged = reduce(DataFrame.union, parts).toDF(*keys, "rank", "delta", "near").groupBy(*keys)
+        totals = ("sum(rank) AS rank", "sum(delta) AS delta", "max(near) AS near")
+        self._take(merged.agg(*map(F.expr, totals)).checkpoint())
+        self._remaining -= len(waves)
+        return len(waves) == count
+
+    def _first_stray(self, waves: list[DataFrame], served: DataFrame) -> int | None:
+        """The number of the first wave that activates a page which is not served."""
+        senders = union_all(
+            wave.filter(self._tolerance.is_exceeded()).selectExpr("id", f"{number} AS number")
+            for number, wave in enumerate(waves, start=1)
+        )
+        earliest = senders.groupBy("id").agg(F.min("number").alias("number"))
+        return earliest.join(served, "id", "left_anti").agg(F.min("number")).checkpoint().first()[0]
 
 
 def _delta_waves(
-    links: Adjacency,
+    follow: Follow,
     wave: DataFrame,
     keys: list[str],
     tolerance: Tolerance,
@@ -179,7 +277,7 @@ def _delta_waves(
     received = F.expr(f"sum({DAMPING}D * delta * share) AS delta")
     waves = []
     for _ in range(count):
-        wave = cut_plan(links.follow(wave.filter(sends)).groupBy(*targets).agg(received, *measures))
+        wave = cut_plan(follow(wave.filter(sends)).groupBy(*targets).agg(received, *measures))
         waves.append(wave)
     return waves
 
@@ -201,7 +299,7 @@ def convergence_history(shares: DataFrame, tolerance: Tolerance = DEFAULT_TOLERA
     with adjacency(shares) as links:
         wave = starting_deltas(links.edges.select("id").distinct())
         while not history or not wave.filter(tolerance.is_exceeded()).isEmpty():
-            waves = _delta_waves(links, wave, ["id"], tolerance, STRIDE, shares_used)
+            waves = _delta_waves(links.follow, wave, ["id"], tolerance, STRIDE, shares_used)
             numbered = (
                 rows.selectExpr("*", f"{number} AS round_no")
                 for number, rows in enumerate(waves, start=1 + STRIDE * len(history))

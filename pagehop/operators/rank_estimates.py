@@ -79,7 +79,7 @@ def own_scores(sources: DataFrame, shares: DataFrame, max_error: float = 0.04) -
     """
     _check_error(max_error)
     sources = materialize(sources.select("id").distinct())
-    with adjacency(reverse(shares)) as backlinks:
+    with adjacency(reverse(shares), sources.count()) as backlinks:
         returns = _expected_returns(backlinks, sources, RESTART * max_error)
         visits = _expected_visits(backlinks, math.ceil(math.log(max_error, DAMPING)))
     linkers = proper_edges(shares).select(F.col("src").alias("id")).distinct()

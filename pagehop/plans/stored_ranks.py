@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from pagehop.graph import LinkGraph
-from pagehop.operators.iteration import STRIDE, adjacency, has_active
+from pagehop.operators.iteration import STRIDE, has_active
 from pagehop.operators.pagerank import (
     DEFAULT_TOLERANCE,
     FINE_TOLERANCE,
@@ -40,16 +40,16 @@ class ResumableRanking:
         save = self._last_save()
         if save is None:
             save = self._save(starting_deltas(self._graph.vertices.select("id")), 0, finished=False)
-        with adjacency(self._graph.shares()) as links:
-            while not save.facts["finished"]:
-                done = save.facts["iterations"]
-                count = ITERATIONS_PER_SAVE
-                if stop_after is not None:
-                    count = min(count, stop_after - done)
-                if count <= 0:
-                    break
-                state = push_deltas(links, self._progress.read_table(save), self._tolerance, count)
-                save = self._save(state, done + count, finished=not has_active(state))
+        while not save.facts["finished"]:
+            done = save.facts["iterations"]
+            count = ITERATIONS_PER_SAVE
+            if stop_after is not None:
+                count = min(count, stop_after - done)
+            if count <= 0:
+                break
+            saved = self._progress.read_table(save)
+            state = push_deltas(self._graph.shares(), saved, self._tolerance, count)
+            save = self._save(state, done + count, finished=not has_active(state))
         return self._progress.read_table(save).select("id", "rank")
 
     def finish(self) -> DataFrame:

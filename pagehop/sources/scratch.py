@@ -16,6 +16,7 @@ from typing import ParamSpec
 from pyspark.sql import DataFrame, SparkSession
 
 from pagehop.sources.filesystem import remove_folder
+from pagehop.sources.parts import part_columns
 
 Arguments = ParamSpec("Arguments")
 
@@ -64,7 +65,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     Compared with a checkpoint, later steps get column pruning and true size statistics.
     """
     path = temporary_path(rows.sparkSession)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=part_columns(rows) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

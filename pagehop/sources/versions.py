@@ -14,6 +14,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from pagehop.sources import filesystem
+from pagehop.sources.parts import part_columns
 
 MARKER = "_COMPLETE.json"
 NUMBER_DIGITS = 9
@@ -49,12 +50,16 @@ class VersionedFolder:
     def latest(self) -> Version | None:
         """The newest complete version, unless there is none or it was withdrawn."""
         for name in reversed(self.names()):
-            marker = f"{self.folder}/{name}/{MARKER}"
-            if filesystem.exists(self.spark, marker):
-                facts = json.loads(filesystem.read_text(self.spark, marker))
-                return None if facts.get("withdrawn") else Version(self.folder, name, facts)
+            if filesystem.exists(self.spark, f"{self.folder}/{name}/{MARKER}"):
+                version = self.named(name)
+                return None if version.facts.get("withdrawn") else version
         return None
 
+    def named(self, name: str) -> Version:
+        """A complete version, current or not."""
+        facts = json.loads(filesystem.read_text(self.spark, f"{self.folder}/{name}/{MARKER}"))
+        return Version(self.folder, name, facts)
+
     def current(self) -> Version:
         """The newest complete version; ``FileNotFoundError`` if there is none."""
         version = self.latest()
@@ -81,7 +86,7 @@ class VersionedFolder:
     def write_table(self, rows: DataFrame, **facts: Any) -> Version:
         """Publish rows as a Parquet table."""
         with self.publish(schema=rows.schema.toDDL(), **facts) as version:
-            rows.write.parquet(version.path)
+            rows.write.parquet(version.path, partitionBy=part_columns(rows) or None)
         return version
 
     def read_table(self, version: Version | None = None) -> DataFrame:

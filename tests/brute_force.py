@@ -64,6 +64,34 @@ def exact_ranks(links, extra=()) -> dict[int, float]:
     return dict(zip(ids, totals / totals.mean(), strict=True))
 
 
+def delta_waves(links, start: dict[int, float], tolerance: float) -> list[dict[int, float]]:
+    """What each page gains in each iteration, beginning with ``start``."""
+    n_out, waves = Counter(src for src, _ in links), [start]
+    while waves[-1]:
+        arrived = defaultdict(float)
+        for src, dst in links:
+            if waves[-1].get(src, 0) > tolerance:
+                arrived[dst] += 0.85 * waves[-1][src] / n_out[src]
+        waves.append(arrived)
+    return waves[:-1]
+
+
+def pushed_ranks(links, start: dict[int, float], tolerance: float, total: float) -> dict:
+    ranks = sum(map(Counter, delta_waves(links, start, tolerance)), Counter())
+    scale = total / ranks.total()
+    return {page: rank * scale for page, rank in ranks.items()}
+
+
+def edit_distance(left: str, right: str) -> int:
+    above = list(range(len(right) + 1))
+    for count, a in enumerate(left, start=1):
+        row = [count]
+        for place, b in enumerate(right):
+            row.append(min(above[place] + (a != b), above[place + 1] + 1, row[-1] + 1))
+        above = row
+    return above[-1]
+
+
 def tier(title: str, name: str, separator: str = " ") -> str | None:
     first, last = name.split(" ")
     words = title.split(separator)

@@ -2,6 +2,7 @@
 
 import glob
 import os
+from pathlib import Path
 
 import duckdb
 import pandas as pd
@@ -25,6 +26,16 @@ def rows_in_file_order(folder: str, *columns: str) -> list[tuple]:
     return [tuple(row.values()) for part in parts for row in part.to_pylist()]
 
 
+def spoil_other_parts(spark, folder: Path, needed: str) -> None:
+    """Make unreadable the parts of a table that hold no ``needed`` row, so that a scan fails."""
+    wanted = spark.read.parquet(str(folder)).filter(needed).selectExpr("input_file_name()")
+    kept = {Path(name).parent.name for (name,) in wanted.collect()}
+    spoilt = [path for path in folder.glob("*=*/*.parquet") if path.parent.name not in kept]
+    assert spoilt
+    for path in spoilt:
+        path.write_text("damaged on purpose for the test")
+
+
 def in_order(tuples) -> list[tuple]:
     """Sort tuples that may hold ``None``."""
     return sorted(tuples, key=lambda row: [(value is not None, value) for value in row])

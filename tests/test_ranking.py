@@ -3,16 +3,19 @@
 import pytest
 
 from pagehop import Iterations, Tolerance
+from pagehop.operators import pagerank
 from pagehop.operators.frames import literal_table
+from pagehop.operators.iteration import adjacency
 from pagehop.operators.pagerank import FINE_TOLERANCE, personalized_pagerank
 from pagehop.operators.rank_estimates import own_scores
 from pagehop.plans.stored_ranks import ResumableRanking, refresh_ranks, store_ranks
 from pagehop.queries import ranking, updates_sql
+from pagehop.sources import parts
 from pagehop.sources.tables import read_table
 from pagehop.sources.versions import VersionedFolder
 from tests import brute_force
 from tests.comparing import mapping, rows, run_sql
-from tests.graphs import SMALL_IDS, SMALL_LINKS, graph_of, ring, tangle
+from tests.graphs import SMALL_IDS, SMALL_LINKS, chain, graph_of, ring, tangle
 
 # Ranks of the small graph as Spark GraphX gives them: to a tolerance of 0.001, to one of 1e-7 and
 # after ten iterations.
@@ -73,6 +76,46 @@ def test_senseless_stop_rules_are_refused(rule, value):
         rule(value)
 
 
+def test_a_tolerance_of_zero_reaches_the_end_of_a_thin_chain(spark):
+    thin = [(page, page + 1, 1e-6) for page in range(10)]
+    shares = literal_table(spark, thin, "src BIGINT, dst BIGINT, share DOUBLE")
+    ranks = mapping(personalized_pagerank(spark.range(1), shares, Tolerance(0)), "id", "rank")
+    assert ranks == pytest.approx({page: 0.85e-6**page for page in range(11)}, rel=1e-5, abs=0)
+
+
+@pytest.fixture
+def cached_edges(monkeypatch):
+    """How many edges each cache of a ranking holds."""
+    sizes = []
+
+    def counting(edges, *arguments):
+        sizes.append(edges.count())
+        return adjacency(edges, *arguments)
+
+    monkeypatch.setattr(pagerank, "adjacency", counting)
+    monkeypatch.setattr(parts, "ROWS_PER_PART", 500)
+    return sizes
+
+
+# Rank leaves most pages at once, but runs down a chain into a ring, where it circles for long.
+LONG_TAIL = [(page, -page) for page in range(100, 2100)] + chain(range(20)) + ring([19, 20, 21])
+
+
+def test_late_iterations_use_only_the_edges_near_the_senders(spark, cached_edges):
+    ids = brute_force.ids_of(LONG_TAIL)
+    expected = brute_force.pushed_ranks(LONG_TAIL, dict.fromkeys(ids, 0.15), 0.001, len(ids))
+    assert mapping(graph_of(spark, LONG_TAIL).ranks(), "id", "rank") == pytest.approx(expected)
+    everything, *later = cached_edges
+    assert everything == len(LONG_TAIL) and 0 < max(later) <= 22
+
+
+def test_a_personalised_ranking_never_caches_all_edges(spark, cached_edges):
+    ranks = personalized_pagerank(spark.range(1), graph_of(spark, LONG_TAIL).shares())
+    expected = brute_force.pushed_ranks(LONG_TAIL, {0: 1.0}, 0.001, total=1)
+    assert mapping(ranks, "id", "rank") == pytest.approx(expected, rel=1e-12)
+    assert max(cached_edges) <= 22
+
+
 def test_a_ranking_resumes_from_its_last_complete_save(spark, small_graph, tmp_path):
     saved = ResumableRanking(small_graph, str(tmp_path)).advance(stop_after=3)
     assert mapping(saved, "id", "rank")[7] == pytest.approx(1 - 0.85**4)
