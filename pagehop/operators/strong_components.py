@@ -1,5 +1,6 @@
 """Strongly connected components: sets of pages that all reach one another."""
 
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -9,13 +10,11 @@ from pagehop.functions.ordering import comparable
 from pagehop.operators.frames import literal_table, union_all
 from pagehop.operators.iteration import Adjacency, adjacency, iterate
 from pagehop.operators.skew import join_ends, join_skewed
-from pagehop.operators.structure import induced_subgraph, proper_edges, reverse
+from pagehop.operators.spreading import SHORT_STRIDE, spread_both_ways
+from pagehop.operators.structure import both_ways, induced_subgraph, proper_edges
 from pagehop.operators.weak_components import complete_labels, name_by_smallest_id
 from pagehop.sources.scratch import materialize
 
-# Later passes work on short chains and small rings, where labels settle within a few hops.
-SHORT_STRIDE = 4
-
 
 def check_iteration_limit(max_iterations: int | None) -> None:
     """Raise ``ValueError`` for a limit below 1."""
@@ -38,40 +37,17 @@ def strong_components(
     return complete_labels(vertices, _coloured_components(edges, max_iterations - 1))
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    """Every edge and its reverse, told apart by ``forward``."""
-    backward = reverse(edges).withColumn("forward", F.lit(False))
-    return edges.withColumn("forward", F.lit(True)).unionByName(backward)
-
-
 def _degrees(links: Adjacency) -> DataFrame:
     return links.edges.groupBy("id").agg(
         F.count_if(~F.col("forward")).alias("n_in"), F.count_if("forward").alias("n_out")
     )
 
 
-def _spread_both_ways(links: Adjacency, labels: DataFrame) -> DataFrame:
-    """Spread ``(id, label)`` along and against the edges.
-
-    ``above`` becomes the smallest label that reaches a vertex, ``below`` the smallest it reaches.
-    """
-
-    def step(state: DataFrame) -> DataFrame:
-        offers = links.send(
-            state,
-            from_above=("min", "if(forward, above, NULL)"),
-            from_below=("min", "if(forward, NULL, below)"),
-        )
-        return offers.selectExpr(
-            "id",
-            "least(above, from_above) AS above",
-            "least(below, from_below) AS below",
-            "NOT (above <=> least(above, from_above) AND below <=> least(below, from_below))"
-            " AS active",
-        )
-
-    start = labels.selectExpr("id", "label AS above", "label AS below", "true AS active")
-    return iterate(start, step, stride=SHORT_STRIDE)
+def _shuffled_labels(pass_number: int, links: Adjacency) -> DataFrame:
+    candidates = _degrees(links).filter("n_in > 0 AND n_out > 0")
+    if pass_number == 0:
+        candidates = candidates.orderBy(F.least("n_in", "n_out").desc(), "id").limit(1)
+    return candidates.selectExpr("id", f"xxhash64({pass_number}, id) AS label")
 
 
 def _exact_components(edges: DataFrame) -> DataFrame:
@@ -81,16 +57,12 @@ def _exact_components(edges: DataFrame) -> DataFrame:
     edge whose ends see different labels lies in no component and is dropped. The first pass labels
     only the best connected vertex, which removes the giant component at the price of two searches.
     Later passes give all vertices shuffled labels, so a chain of components is cut at random
-    places and takes a logarithmic number of passes.
+    places and takes a logarithmic number of passes. Shortcuts stay for the passes that follow.
     """
     found = []
     for pass_number in count():
-        with adjacency(_both_ways(edges)) as links:
-            candidates = _degrees(links).filter("n_in > 0 AND n_out > 0")
-            if pass_number == 0:
-                candidates = candidates.orderBy(F.least("n_in", "n_out").desc(), "id").limit(1)
-            labels = candidates.selectExpr("id", f"xxhash64({pass_number}, id) AS label")
-            seen = _spread_both_ways(links, labels)
+        seen, shortcuts = spread_both_ways(edges, partial(_shuffled_labels, pass_number))
+        edges = union_all([edges, *shortcuts])
         label = F.struct(F.lit(pass_number), "above").alias("label")
         found.append(seen.filter("above = below").select("id", label))
         edges = materialize(_undecided_edges(edges, seen, everyone_labelled=pass_number > 0))
@@ -111,7 +83,7 @@ def _coloured_components(edges: DataFrame, n_passes: int) -> DataFrame:
     """``(id, component)`` for the components that ``n_passes`` of trim-and-colour find."""
     found = [literal_table(edges.sparkSession, [], "id BIGINT, component BIGINT")]
     for pass_number in range(1, n_passes + 1):
-        with adjacency(_both_ways(edges)) as links:
+        with adjacency(both_ways(edges)) as links:
             coloured = _trace_roots(links, _colour(links, _trim(links)))
         found.append(coloured.filter("rooted").selectExpr("id", "colour AS component"))
         remaining = coloured.filter("NOT rooted")
@@ -212,8 +184,7 @@ def core_zones(strong: DataFrame, weak: DataFrame, pairs: DataFrame) -> DataFram
     ``attached`` (joined to it only if direction is ignored) and ``apart``.
     """
     core = largest_component(strong).toDF("id", "label")
-    with adjacency(_both_ways(proper_edges(pairs))) as links:
-        seen = _spread_both_ways(links, core)
+    seen = spread_both_ways(proper_edges(pairs), lambda _: core).labels
     home = [row["component"] for row in weak.join(core.filter("id = label"), "id").take(1)]
     zone = (
         F.when(F.col("above") == F.col("below"), "core")

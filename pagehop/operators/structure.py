@@ -37,6 +37,11 @@ def reverse(edges: DataFrame) -> DataFrame:
     return edges.withColumns({"src": F.col("dst"), "dst": F.col("src")})
 
 
+def both_ways(edges: DataFrame) -> DataFrame:
+    """Every ``(src, dst)`` edge and its reverse, told apart by ``forward``."""
+    return edges.selectExpr("stack(2, src, dst, true, dst, src, false) AS (src, dst, forward)")
+
+
 def vertices_of(titles: DataFrame, links: DataFrame) -> DataFrame:
     """One ``(id, title, listed, linked)`` row per page id or link endpoint.
 

@@ -2,6 +2,7 @@
 
 import pytest
 
+from pagehop.operators.iteration import Adjacency
 from pagehop.operators.strong_components import core_zones
 from pagehop.queries import components
 from pagehop.sources.tables import read_table
@@ -36,6 +37,38 @@ def test_exact_strong_components(spark):
     assert labels(graph_of(spark, links).strong_components()) == brute_force.strong_labels(links)
 
 
+@pytest.fixture
+def iterations(monkeypatch):
+    """Counts the iterations of all loops that send along edges."""
+    counted, send = [], Adjacency.send
+
+    def counting(*arguments, **values):
+        counted.append(1)
+        return send(*arguments, **values)
+
+    monkeypatch.setattr(Adjacency, "send", counting)
+    return counted
+
+
+def test_long_chains_and_rings_take_few_iterations(spark, iterations):
+    one_way, circle, two_way = (range(start, start + 2001) for start in (0, 10_000, 20_000))
+    links = chain(one_way) + ring(circle) + chain(two_way) + chain(reversed(two_way))
+    expected = {page: page for page in one_way} | dict.fromkeys(circle, 10_000)
+    assert labels(graph_of(spark, links).strong_components()) == expected | dict.fromkeys(
+        two_way, 20_000
+    )
+    assert len(iterations) <= 200
+
+
+def test_zones_follow_long_chains_in_few_iterations(spark, iterations):
+    graph = graph_of(spark, [*chain(range(-2000, 2002)), (1, 0)])
+    strong = graph.vertices.selectExpr("id", "if(id = 1, 0, id) AS component")
+    weak = graph.vertices.selectExpr("id", "-2000L AS component")
+    zones = core_zones(strong, weak, graph.pairs).groupBy("zone").count()
+    assert rows(zones) == [("core", 2), ("downstream", 2000), ("upstream", 2000)]
+    assert len(iterations) <= 50
+
+
 def test_limited_strong_components(spark, as_if_large):
     loop_in_front = [(990, 990), *chain([990, 1000])]
     links = tangle(seed=2) + loop_in_front + rings_in_a_row(range(1000, 1008, 2))
