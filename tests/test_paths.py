@@ -4,6 +4,7 @@ import pytest
 
 from pagehop.operators import paths
 from pagehop.operators.frames import literal_table
+from pagehop.operators.two_sided import search_from_both_ends
 from pagehop.queries import distances
 from pagehop.sources.tables import read_table
 from tests.brute_force import distances_from, flipped, ids_of
@@ -66,6 +67,17 @@ def test_long_chains_are_followed_to_their_ends(spark, either_size):
     assert rows(path) == list(enumerate([*range(108, 118), 1, 0, 5]))
 
 
+@pytest.mark.parametrize("forward", [True, False])
+def test_a_search_with_one_side_cut_off_leaves_the_giant_component_alone(spark, forward):
+    giant = [link for page in range(1, 1000) for link in ring([page, page // 3])]
+    edges = graph_of(spark, giant + ring([5000, 5001])).pairs
+    sides = [(0, 5000, forward, 1), (0, 1, not forward, 1)]
+    seeds = literal_table(spark, sides, "block BIGINT, id BIGINT, forward BOOLEAN, lanes BIGINT")
+    meetings = search_from_both_ends(edges, seeds)
+    assert meetings.steps.isEmpty()
+    assert meetings.visited.count() < 10
+
+
 def test_no_landmarks_give_no_distances(spark, small_graph):
     assert paths.landmark_distances(small_graph.pairs, pages(spark)).isEmpty()
 
