@@ -5,28 +5,30 @@ the links that a page would have by its degree alone, so a page that everything
 pull the whole graph into one community, as it does under plain label propagation.
 """
 
+import math
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagehop.operators.iteration import adjacency, iterate
+from pagehop.operators.iteration import Adjacency, adjacency
 from pagehop.operators.skew import join_ends, join_skewed
 from pagehop.operators.structure import induced_subgraph, proper_edges, reverse
 from pagehop.operators.weak_components import complete_labels, name_by_smallest_id
 from pagehop.sources.scratch import materialize
 
-MOVES_PER_LEVEL = 8
+# Only some vertices may move in a turn, so a level ends only after this many without gain.
+PATIENCE = 2
 
-# Another level is tried only after one that raised modularity by at least this much.
-MIN_GAIN = 0.01
 
-
-def find_communities(members: DataFrame, pairs: DataFrame, resolution: float = 1.0) -> DataFrame:
+def find_communities(
+    members: DataFrame, pairs: DataFrame, resolution: float = 1.0, min_gain: float = 0.001
+) -> DataFrame:
     """``(id, community)`` for each ``id`` of ``members``, a community named by its smallest id.
 
     Direction and repeats of links are ignored, but a two-way link counts double. A higher
-    ``resolution`` gives smaller communities.
+    ``resolution`` gives smaller communities. Vertices move, and levels follow one another, for as
+    long as modularity rises by more than ``min_gain``.
     """
     edges = induced_subgraph(proper_edges(pairs), members).withColumn("weight", F.lit(1))
     ties = _sum_weights(edges.unionByName(reverse(edges)))
@@ -34,7 +36,7 @@ def find_communities(members: DataFrame, pairs: DataFrame, resolution: float = 1
     assigned = ties.selectExpr("src AS id", "src AS label").distinct()
     quality = _modularity(ties, total, resolution)
     for level in count():
-        moves = _move_vertices(ties, resolution / total, level)
+        moves = _move_vertices(ties, resolution / total, level, min_gain * total)
         ties = _sum_weights(
             join_ends(ties, moves).selectExpr("src_label AS src", "dst_label AS dst", "weight")
         )
@@ -43,7 +45,7 @@ def find_communities(members: DataFrame, pairs: DataFrame, resolution: float = 1
             moved = join_skewed(assigned, moves.toDF("label", "moved"), "label")
             assigned = materialize(moved.selectExpr("id", "moved AS label"))
             quality += gain
-        if gain < MIN_GAIN:
+        if gain <= min_gain:
             return complete_labels(members, name_by_smallest_id(assigned)).toDF("id", "community")
 
 
@@ -60,11 +62,12 @@ def _modularity(ties: DataFrame, total: int, resolution: float) -> float:
     return parts.agg(F.sum(F.col("inside") - resolution * F.col("volume") ** 2)).first()[0] or 0.0
 
 
-def _move_vertices(ties: DataFrame, penalty: float, level: int) -> DataFrame:
+def _move_vertices(ties: DataFrame, penalty: float, level: int, min_gain: float) -> DataFrame:
     """``(id, label)`` after vertices have repeatedly joined the community that suits them best.
 
     Only a random part of the vertices may move in one turn; otherwise neighbours would swap
-    communities for ever.
+    communities for ever. Each turn also measures the labels that it started from, as modularity
+    times the total weight, and the best labels measured are returned.
     """
     degrees = ties.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("degree"))
     degrees = materialize(degrees)
@@ -74,31 +77,35 @@ def _move_vertices(ties: DataFrame, penalty: float, level: int) -> DataFrame:
         f"weight - {penalty}D * degree * (volume - if(own, degree, 0))"
         f" + pmod(xxhash64({level}, label), 1000003) * 1e-12"
     )
+    may_choose = "own OR pmod(xxhash64(turn, id), 3) > 0"
+
+    def take_turn(links: Adjacency, state: DataFrame) -> DataFrame:
+        volumes = state.groupBy("label").agg(F.sum("degree").alias("volume")).checkpoint()
+        sized = join_skewed(state, volumes, "label")
+        shared = ["label", "volume", "turn"]
+        staying = sized.selectExpr("id", *shared, "degree", "0L AS weight", "true AS own")
+        offers = links.follow(sized).selectExpr("dst", *shared, "dst_degree", "weight", "false")
+        options = (
+            staying.union(offers)
+            .groupBy("id", *shared, "degree")
+            .agg(F.expr("sum(weight) AS weight"), F.expr("max(own) AS own"))
+        )
+        return options.groupBy("id").agg(
+            F.expr(f"max_by(label, {fit}) FILTER (WHERE {may_choose}) AS label"),
+            F.expr("max(degree) AS degree"),
+            F.expr("max(turn) + 1 AS turn"),
+            F.expr("max(label) FILTER (WHERE own) AS before"),
+            F.expr(f"sum(weight - {penalty}D * degree * volume) FILTER (WHERE own) AS merit"),
+        )
 
     with adjacency(materialize(edges)) as links:
-
-        def step(state: DataFrame) -> DataFrame:
-            volumes = state.groupBy("label").agg(F.sum("degree").alias("volume"))
-            sized = join_skewed(state, volumes, "label")
-            staying = sized.selectExpr(
-                "id", "label", "volume", "turn", "degree", "0L AS weight", "true AS own"
-            )
-            offers = (
-                links.follow(sized)
-                .filter("pmod(xxhash64(turn, dst), 3) > 0")
-                .selectExpr("dst", "label", "volume", "turn", "dst_degree", "weight", "false")
-            )
-            options = (
-                staying.union(offers)
-                .groupBy("id", "label", "volume", "turn", "degree")
-                .agg(F.expr("sum(weight) AS weight"), F.expr("max(own) AS own"))
-            )
-            return options.groupBy("id").agg(
-                F.expr(f"max_by(label, {fit}) AS label"),
-                F.expr("max(degree) AS degree"),
-                F.expr("max(turn) + 1 AS turn"),
-                F.expr("true AS active"),
-            )
-
-        start = degrees.selectExpr("id", "id AS label", "degree", "0 AS turn")
-        return iterate(start, step, limit=MOVES_PER_LEVEL, stride=1).select("id", "label")
+        state = degrees.selectExpr("id", "id AS label", "degree", "0 AS turn")
+        best_merits = [-math.inf] * PATIENCE
+        while True:
+            state = take_turn(links, state).checkpoint()
+            merit = state.agg(F.sum("merit")).first()[0] or 0.0
+            if merit > best_merits[-1]:
+                best = state.selectExpr("id", "before AS label")
+            best_merits.append(max(merit, best_merits[-1]))
+            if best_merits[-1] - best_merits[-1 - PATIENCE] <= min_gain:
+                return best

@@ -1,25 +1,34 @@
 """Pages that are most often linked from the same pages as a given one.
 
 Pairing each given page with all targets of its linkers would be quadratic for a list page, which
-links to many of both. The costliest such pages are therefore never expanded: their targets are
-sorted into classes that score alike, and only the classes are compared. The result is exact.
+links to many of both. Lists are therefore never expanded: their targets are sorted into classes
+that score alike. Where many lists overlap and the classes are many, they are compared as matrices
+in tiles of a fixed size, from which only the best few leave. The result is exact.
 """
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from pagehop.operators.numbering import first_rows, top_per_group
+from pagehop.operators.numbering import number_rows, top_per_group
 from pagehop.operators.skew import join_skewed
 from pagehop.operators.structure import proper_edges
-from pagehop.sources.scratch import materialize
+from pagehop.sources.scratch import keeps_only_result, materialize
+from pagehop.sources.shipping import ship_package
 
 # A linker of at most this many given pages is expanded directly, at that many rows per link.
 MAX_DIRECT_PAGES = 8
 
-# How many linkers are treated as lists, which bounds the array of lists that a page is on.
-MAX_LISTS = 900
+# A page on more lists than this is a hub. It is paired directly, which bounds the size of a class.
+MAX_LISTS_PER_PAGE = 2048
 
+# Classes on each side of a tile, and the lists that one matrix product covers.
+TILE_SIZE = 1024
 
+
+@keeps_only_result
 def most_shared_linkers(pairs: DataFrame, pages: DataFrame, k: int) -> DataFrame:
     """``(id, position, related_id, n_shared)``: the first ``k`` for each ``id`` of ``pages``.
 
@@ -28,14 +37,14 @@ def most_shared_linkers(pairs: DataFrame, pages: DataFrame, k: int) -> DataFrame
     given = materialize(pages.selectExpr("id", "true AS given").distinct())
     edges = materialize(join_skewed(proper_edges(pairs).toDF("src", "id"), given, "id", "left"))
     links = materialize(join_skewed(edges, _linkers_of_given(edges), "src"))
-
-    direct = links.filter("list IS NULL")
-    counts = (
-        join_skewed(direct.selectExpr("src", "id AS related_id"), direct.filter("given"), "src")
-        .groupBy("id", "related_id")
-        .agg(F.count("*").alias("n_shared"))
-    )
-    listed = links.filter("list IS NOT NULL")
+    n_lists = links.groupBy("id").agg(F.count("list").alias("n_lists"))
+    hubs = materialize(n_lists.filter(F.col("n_lists") > MAX_LISTS_PER_PAGE))
+    links = join_skewed(links, hubs, "id", "left")
+    is_direct = F.expr("list IS NULL OR n_lists IS NOT NULL")
+    direct, listed = materialize(links.filter(is_direct)), materialize(links.filter(~is_direct))
+
+    expanded = _pair_up(direct, direct.unionByName(listed)).unionByName(_pair_up(listed, direct))
+    counts = expanded.groupBy("id", "related_id").agg(F.count("*").alias("n_shared"))
     if not listed.isEmpty():
         in_order = F.sort_array(F.collect_list("list")).alias("lists")
         on_lists = materialize(listed.groupBy("id", "given").agg(in_order))
@@ -46,14 +55,19 @@ def most_shared_linkers(pairs: DataFrame, pages: DataFrame, k: int) -> DataFrame
 
 
 def _linkers_of_given(edges: DataFrame) -> DataFrame:
-    """``(src, list)`` for the linkers of given pages. ``list`` numbers the costliest from 1."""
+    """``(src, list)`` for the linkers of given pages. ``list`` numbers lists, costliest first."""
     sizes = edges.groupBy("src").agg(F.count("given").alias("n_given"), F.count("*").alias("n_all"))
     linkers = materialize(sizes.filter("n_given > 0"))
     costly = linkers.filter(F.col("n_given") > MAX_DIRECT_PAGES)
-    lists = first_rows(costly, [F.expr("double(n_given) * n_all").desc(), "src"], MAX_LISTS)
+    lists = number_rows(costly, [], [F.expr("double(n_given) * n_all").desc(), "src"])
     return materialize(linkers.join(lists, "src", "left").selectExpr("src", "position AS list"))
 
 
+def _pair_up(links: DataFrame, others: DataFrame) -> DataFrame:
+    related = others.selectExpr("src", "id AS related_id")
+    return join_skewed(related, links.filter("given").select("src", "id"), "src")
+
+
 def _most_shared(counts: DataFrame, group: str, k: int) -> DataFrame:
     return top_per_group(counts, [group], [F.desc("n_shared"), "related_id"], k)
 
@@ -80,11 +94,50 @@ def _best_by_lists(on_lists: DataFrame, k: int) -> DataFrame:
         "id", "given", "list", "slice(lists, 1, index + 1) AS class"
     )
     given = members.filter("given")
-    firsts = top_per_group(members, ["class"], ["id"], k + 1)
-    compared = join_skewed(
-        materialize(firsts.selectExpr("list", "id AS related_id", "class AS related_class")),
-        given.select("list", "class").distinct(),
-        "list",
-    ).selectExpr("class", "related_id", "size(array_intersect(class, related_class)) AS n_shared")
+    asking = materialize(given.select("list", "class").distinct())
+    firsts = materialize(top_per_group(members.drop("given"), ["class"], ["id"], k + 1))
+    ship_package(on_lists.sparkSession)
+    rows = _in_tiles(asking, firsts, "row", "column")
+    tiles = rows.cogroup(_in_tiles(firsts, asking, "column", "row"))
+    schema = "class ARRAY<BIGINT>, related_id BIGINT, n_shared BIGINT"
+    compared = tiles.applyInArrow(lambda left, right: _compare_classes(left, right, k + 1), schema)
     best = materialize(_most_shared(compared, "class", k + 1))
     return join_skewed(given, best, "class").select("id", "related_id", "n_shared")
+
+
+def _in_tiles(side: DataFrame, other: DataFrame, own_axis: str, other_axis: str) -> GroupedData:
+    """Group one side of each list by tile: a row lies in one strip and meets all of ``other``."""
+    for rows, name in ((side, own_axis), (other, other_axis)):
+        n_strips = rows.groupBy("list").agg(F.ceil(F.count("*") / TILE_SIZE).alias(name))
+        side = join_skewed(side, materialize(n_strips), "list")
+    placed = side.withColumn(own_axis, F.pmod(F.xxhash64("class"), own_axis))
+    spread = placed.withColumn(other_axis, F.explode(F.sequence(F.lit(0), F.col(other_axis) - 1)))
+    return spread.groupBy("list", "row", "column")
+
+
+def _compare_classes(asking: pa.Table, firsts: pa.Table, k: int) -> pa.Table:
+    """For each class of ``asking``, the ``k`` pages of ``firsts`` that share the most lists."""
+    firsts = firsts.sort_by("id")
+    sides = [table["class"].combine_chunks() for table in (asking, firsts)]
+    common = np.intersect1d(*(side.flatten() for side in sides))
+    n_shared = np.zeros((asking.num_rows, firsts.num_rows), np.float32)
+    for start in range(0, len(common), TILE_SIZE):
+        left, right = (_memberships(side, common[start : start + TILE_SIZE]) for side in sides)
+        n_shared += left @ right.T
+    best = np.argsort(-n_shared, axis=1, kind="stable")[:, :k]
+    return pa.table(
+        {
+            "class": asking["class"].take(np.arange(len(best)).repeat(best.shape[1])),
+            "related_id": firsts["id"].take(best.ravel()),
+            "n_shared": np.take_along_axis(n_shared, best, axis=1).ravel().astype(np.int64),
+        }
+    )
+
+
+def _memberships(classes: pa.ListArray, lists: np.ndarray) -> np.ndarray:
+    """Which of some sorted lists each class is on, as a matrix of ones and zeros."""
+    owners, members = pc.list_parent_indices(classes).to_numpy(), classes.flatten().to_numpy()
+    among = np.isin(members, lists)
+    matrix = np.zeros((len(classes), len(lists)), np.float32)
+    matrix[owners[among], np.searchsorted(lists, members[among])] = 1
+    return matrix

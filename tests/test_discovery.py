@@ -1,50 +1,83 @@
 """Shared linkers, link suggestions, page vectors and communities."""
 
 import math
+import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
 
+from pagehop.operators import shared_linkers
 from pagehop.operators.communities import find_communities
 from pagehop.operators.frames import literal_table
+from pagehop.operators.numbering import top_per_group
 from pagehop.operators.shared_linkers import most_shared_linkers
-from pagehop.operators.vectors import learn_vectors, nearest_by_vector
+from pagehop.operators.similar_vectors import nearest_by_vector
+from pagehop.operators.skew import join_skewed
+from pagehop.operators.triangles import count_triangles
+from pagehop.operators.vectors import learn_vectors
 from pagehop.plans.suggestions import similar_pages, suggest_links
 from pagehop.queries import discovery
 from pagehop.queries.inputs import TOPIC, main_graph
 from pagehop.sources.tables import read_table
-from tests.brute_force import ids_of, modularity
+from tests.brute_force import flipped, ids_of, modularity
 from tests.comparing import mapping, rows
 from tests.graphs import clusters, graph_of, tangle
 
 
-def test_shared_linkers_are_exact_despite_list_pages(spark, either_size):
-    links = tangle(seed=8, n_links=200)
-    ids = ids_of(links)
-    links += [(1000 + step, page) for step in (1, 2, 3) for page in ids[::step]]
+def assert_shared_linkers_are_exact(spark, links, given: list[int]) -> None:
     proper = {(src, dst) for src, dst in links if src != dst}
     expected = []
-    for page in ids[:40]:
+    for page in given:
         shared = Counter(dst for src, dst in proper if dst != page and (src, page) in proper)
         best = sorted(shared.items(), key=lambda item: (-item[1], item[0]))[:5]
         expected += [(page, position, *item) for position, item in enumerate(best, start=1)]
-    pages = literal_table(spark, zip(ids[:40]), "id BIGINT")
+    pages = literal_table(spark, zip(given), "id BIGINT")
     assert rows(most_shared_linkers(graph_of(spark, links).pairs, pages, 5)) == expected
 
 
+def test_shared_linkers_are_exact_despite_list_pages(spark, either_size):
+    links = tangle(seed=8, n_links=200)
+    ids = ids_of(links)
+    links += [(1000 + step, page) for step in (1, 2, 3) for page in ids[::step]]
+    assert_shared_linkers_are_exact(spark, links, ids[:40])
+
+
+def test_a_thousand_overlapping_lists_are_not_expanded(spark, monkeypatch):
+    draw, sizes = random.Random(0), []
+    links = [(1000 + n, page) for n in range(1000) for page in draw.sample(range(900), 60)]
+
+    def measured_join(*arguments, **options):
+        joined = join_skewed(*arguments, **options)
+        sizes.append(joined.count())
+        return joined
+
+    def measured_top(contenders, *arguments):
+        sizes.append(contenders.count())
+        return top_per_group(contenders, *arguments)
+
+    monkeypatch.setattr(shared_linkers, "join_skewed", measured_join)
+    monkeypatch.setattr(shared_linkers, "top_per_group", measured_top)
+    assert_shared_linkers_are_exact(spark, links, list(range(400)))
+    assert max(sizes) <= 3 * len(links)
+
+
 @pytest.mark.parametrize("links", [tangle(seed=9, n_links=300), [(1, 1), (1, 2), (3, 2)]])
 def test_suggestions_are_the_best_of_all_possible_links(spark, as_if_large, links):
     suggested = suggest_links(graph_of(spark, links).pairs, count=10)
     pairs, weights = set(links), suggested.weights
     n_linkers, n_targets = Counter(dst for _, dst in pairs), Counter(src for src, _ in pairs)
+    bridges = [via for via, n in n_targets.items() if n - ((via, via) in pairs) <= 16]
 
     def score(src, dst):
         total = weights["popularity"] * math.log(1 + n_linkers[dst])
-        if (dst, src) not in pairs:
-            return total
-        selectivity = 1 / math.sqrt(n_targets[dst])
-        return total + weights["links_back"] + weights["links_back_selectively"] * selectivity
+        if (dst, src) in pairs:
+            total += weights["links_back"]
+            total += weights["links_back_selectively"] * (1 / math.sqrt(n_targets[dst]))
+        n_bridges = sum({(src, via), (via, dst)} <= pairs for via in bridges)
+        total += weights["shared_neighbors"] * math.log(1 + n_bridges)
+        return total + weights["several_shared_neighbors"] * (n_bridges > 1)
 
     expected = []
     for src in sorted(n_targets):
@@ -95,6 +128,44 @@ def test_blocks_find_most_of_the_truly_nearest_vectors(clustered):
     assert len(found & exact) > 0.85 * len(exact)
 
 
+def recall_of(found, vectors) -> float:
+    ids, matrix = map(np.array, zip(*rows(vectors), strict=True))
+    fifth_best = dict(zip(ids, np.sort(matrix @ matrix.T)[:, -6], strict=True))
+    hits = [score >= fifth_best[page] - 1e-6 for page, score in rows(found, "id", "similarity")]
+    return sum(hits) / (5 * len(ids))
+
+
+def test_passes_are_added_until_many_small_blocks_reach_the_recall(spark):
+    points = np.random.default_rng(0).normal(size=(4000, 10))
+    unit = (points / np.linalg.norm(points, axis=1, keepdims=True)).tolist()
+    vectors = literal_table(spark, enumerate(unit), "id BIGINT, vector ARRAY<FLOAT>")
+    assert recall_of(nearest_by_vector(vectors, 5, block_size=32), vectors) >= 0.95
+
+
+def test_page_vectors_find_the_nearest_pages_of_the_sample(spark, sample_dir):
+    vectors = learn_vectors(main_graph(spark, sample_dir).pairs)
+    assert recall_of(discovery.page_vectors(spark, sample_dir), vectors) >= 0.95
+
+
+def test_a_graph_without_links_has_no_similar_pages_and_no_communities_to_join(spark):
+    graph = graph_of(spark, [], [(1, "alone")])
+    assert similar_pages(graph).isEmpty()
+    assert rows(find_communities(graph.vertices, graph.pairs)) == [(1, 1)]
+
+
+def test_triangles_are_exact_around_hubs(spark, either_size):
+    links = tangle(seed=4, n_links=250)
+    around = {page: set() for page in ids_of(links, [9999])}
+    for src, dst in {*links, *flipped(links)}:
+        around[src] |= {dst} - {src}
+    expected = []
+    for page, own in around.items():
+        closed = [b in around[a] for a, b in combinations(own, 2)]
+        expected.append((page, len(own), sum(closed), pytest.approx(np.mean(closed or [0]))))
+    graph = graph_of(spark, links, [(9999, "isolated")])
+    assert rows(count_triangles(graph.vertices, graph.pairs)) == expected
+
+
 def test_communities_recover_planted_clusters_despite_a_hub(clustered, as_if_large):
     found = mapping(find_communities(clustered.vertices, clustered.pairs), "id", "community")
     del found[0]
