@@ -4,14 +4,16 @@ from pagehop.graph import LinkGraph, open_graph
 from pagehop.operators.pagerank import Iterations, Tolerance
 from pagehop.plans.loading import GraphStore
 from pagehop.plans.names import name_separations, rank_name
-from pagehop.plans.requests import answer_requests
+from pagehop.plans.requests import AnswerSettings, answer_from_files, answer_requests
 from pagehop.plans.topics import deep_related_topics, related_topics
 
 __all__ = [
+    "AnswerSettings",
     "GraphStore",
     "Iterations",
     "LinkGraph",
     "Tolerance",
+    "answer_from_files",
     "answer_requests",
     "deep_related_topics",
     "name_separations",

@@ -23,12 +23,14 @@ from pagehop.operators.pagerank import (
 from pagehop.plans import names, topics
 from pagehop.plans.loading import GraphStore
 from pagehop.plans.report import write_report
-from pagehop.plans.requests import answer_requests
+from pagehop.plans.requests import AnswerSettings, answer_requests
 from pagehop.session import build_session
 from pagehop.sources import generators
 from pagehop.sources.link_files import write_links
+from pagehop.sources.scratch import temporary_tables
 from pagehop.sources.tables import NAME_WORDS_SCHEMA, REQUESTS_SCHEMA
 from pagehop.sources.title_files import write_titles
+from pagehop.sources.versions import VersionedFolder
 
 # A job returns its rows, or a line of text if it wrote its own output.
 Job = Callable[[SparkSession, Namespace], DataFrame | str]
@@ -43,13 +45,17 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
     try:
-        result = args.job(SparkSession.getActiveSession() or build_session(), args)
+        with temporary_tables():
+            _deliver(args.job(SparkSession.getActiveSession() or build_session(), args), args)
     except (ValueError, FileNotFoundError, AnalysisException) as error:
         parser.exit(2, f"{parser.prog}: error: {error}\n")
+
+
+def _deliver(result: DataFrame | str, args: Namespace) -> None:
     if isinstance(result, str):
         print(result)
     elif args.output:
-        result.write.parquet(args.output)
+        print(VersionedFolder(result.sparkSession, args.output).write_table(result).path)
     else:
         result.show(PREVIEW_ROWS, truncate=False)
 
@@ -102,7 +108,8 @@ def _deep(spark: SparkSession, args: Namespace) -> DataFrame:
 def _answer(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer a Parquet table of requests."""
     requests = spark.read.schema(REQUESTS_SCHEMA).parquet(args.requests)
-    return answer_requests(_graph(spark, args), requests)
+    settings = AnswerSettings(args.separator, args.stop, args.personal_stop, args.max_iterations)
+    return answer_requests(_graph(spark, args), requests, settings)
 
 
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -173,7 +180,13 @@ def _parser() -> ArgumentParser:
     run.add_argument("options", nargs="*", metavar="NAME=TEXT", help="such as topic=river")
     _add_output(run)
 
-    question("answer", _answer).add_argument("requests")
+    answer = question("answer", _answer)
+    answer.add_argument("requests")
+    _add_names(answer)
+    _add_stop_rule(answer, DEFAULT_TOLERANCE)
+    _add_stop_rule(answer, DEFAULT_TOLERANCE, prefix="personal-")
+    _add_component_limit(answer)
+
     _add_name_questions(question)
     _add_topic_questions(question)
     _add_generators(command)
@@ -204,7 +217,11 @@ def _add_topic_questions(question: AddCommand) -> None:
     related.add_argument("--distinct", action="store_true", help="list each neighbour once")
     deep.add_argument("count", type=int, help="how many pages to suggest")
     deep.add_argument("--order-by", choices=ORDERS, default="rank")
-    deep.add_argument("--max-iterations", type=int, help="limit for components; exact if not given")
+    _add_component_limit(deep)
+
+
+def _add_component_limit(parser: ArgumentParser) -> None:
+    parser.add_argument("--max-iterations", type=int, help="limit for components; else exact")
 
 
 def _add_generators(command: AddCommand) -> None:
@@ -222,7 +239,7 @@ def _add_generators(command: AddCommand) -> None:
 
 
 def _add_output(parser: ArgumentParser) -> None:
-    parser.add_argument("--output", help="a new folder for all rows; otherwise some are shown")
+    parser.add_argument("--output", help="a folder for all rows, replacing earlier ones")
 
 
 def _add_names(parser: ArgumentParser, *arguments: str, separator: str = " ") -> None:

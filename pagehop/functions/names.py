@@ -41,10 +41,17 @@ def last_name(name: Column) -> Column:
 
 
 def distinct_words(text: Column) -> Column:
-    """The distinct words of a title or name, which lie between single spaces."""
+    """The distinct words of a name, which lie between single spaces."""
     return F.array_distinct(F.split(text, " "))
 
 
+def split_title(title: Column, separator: str = " ") -> Column:
+    """The words between a title's separators, with an empty one wherever two are adjacent."""
+    if not separator:
+        raise ValueError("the separator must not be empty")
+    return F.split(title, re.escape(separator))
+
+
 def name_tier(title: Column, name: Column, separator: str = " ") -> Column:
     """The strictest tier at which a lower-case title matches a name, or null.
 

@@ -20,9 +20,11 @@ from pagehop.functions.names import (
     meets_tier,
     name_tier,
     parse_name,
+    split_title,
 )
 from pagehop.operators.numbering import Order, top_per_group
 from pagehop.operators.skew import join_skewed
+from pagehop.sources.parts import parts_holding
 from pagehop.sources.scratch import materialize
 
 DEFAULT_THRESHOLD = 3
@@ -30,7 +32,7 @@ DEFAULT_THRESHOLD = 3
 # How many pages of each tier a preview shows.
 PREVIEW_SIZES = {PARTIAL: 10, ORDERED: 20, ADJACENT: 20}
 
-# A title with up to this many distinct words spells out the few names that it could match. A
+# A title with up to this many words of names spells out the few names that it could match. A
 # longer one is found through the rarer word of each name instead.
 MAX_SHORT_TITLE_WORDS = 6
 
@@ -104,33 +106,46 @@ def preview_tiers(pages: DataFrame, name: str, separator: str = " ") -> DataFram
     )
 
 
+def title_words(pages: DataFrame, separator: str = " ") -> DataFrame:
+    """``(id, place, word, repeated)`` for each word of each title, for ``NameMatcher``."""
+    split = pages.select("id", split_title(F.col("title"), separator).alias("words"))
+    words = split.select("*", F.posexplode_outer("words").alias("place", "word"))
+    repeated = (F.array_position("words", F.col("word")) <= F.col("place")).alias("repeated")
+    return words.filter("word != ''").select("id", "place", "word", repeated)
+
+
 class NameMatcher:
-    """Matches any number of names against titles whose words lie between spaces.
+    """Matches any number of names against the words of titles.
 
     Many names share a common word and many titles hold it, so listing all partial matches would
     multiply the two. Only pages that hold *both* words of a name are paired with it. Counts and
     best pages of the partial tier are put together from results per word.
     """
 
-    def __init__(self, pages: DataFrame, names: DataFrame) -> None:
-        """``names`` has a ``name`` column as ``typed_name`` gives it, repeats and nulls allowed."""
-        self._pages = pages.select("id", "title", distinct_words(F.col("title")).alias("words"))
-        names = materialize(names.select("name").dropna().distinct())
-        name_words = _words_of(names)
-        title_words = self._pages.select("id", F.explode("words").alias("word"))
-        self._word_pages = materialize(
-            join_skewed(title_words, name_words.select("word").distinct(), "word", "left_semi")
-        )
+    def __init__(self, words: DataFrame, names: DataFrame) -> None:
+        """``names`` has a ``name`` column as ``typed_name`` gives it, repeats and nulls allowed.
+
+        ``words`` is read once, and if it is parted by ``word``, only where the names' words lie.
+        """
+        name_words = _words_of(materialize(names.select("name").dropna().distinct()))
+        wanted = materialize(name_words.select("word").distinct())
+        held = materialize(join_skewed(parts_holding(words, wanted), wanted, "word", "left_semi"))
+        self._word_pages = held.filter("NOT repeated").select("id", "word")
+        self._pages = materialize(_abridged_titles(held))
         self._names = materialize(self._with_word_counts(name_words))
-        self._full_matches = materialize(
-            self._in_short_titles()
-            .unionByName(self._in_long_titles())
-            .select("name", "id", name_tier(F.col("title"), F.col("name")).alias("tier"))
-        )
+        full = self._in_short_titles()
+        if not self._pages.filter(F.size("words") > MAX_SHORT_TITLE_WORDS).isEmpty():
+            full = full.unionByName(self._in_long_titles())
+        tier = name_tier(F.col("title"), F.col("name")).alias("tier")
+        self._full_matches = materialize(full.select("name", "id", tier))
+
+    def candidates(self) -> DataFrame:
+        """The ``id`` of every page that holds a word of some name."""
+        return self._word_pages.select("id").distinct()
 
     def _with_word_counts(self, name_words: DataFrame) -> DataFrame:
         """``(name, n_word_pages, rarer, commoner)``, from how many pages hold each word."""
-        counts = self._word_pages.groupBy("word").count()
+        counts = materialize(self._word_pages.groupBy("word").count())
         counted = join_skewed(name_words, counts, "word", "left").fillna(0, ["count"])
         return counted.groupBy("name").agg(
             F.sum("count").alias("n_word_pages"),
@@ -148,7 +163,7 @@ class NameMatcher:
         return join_skewed(spelled, self._names.select("name"), "name", "left_semi")
 
     def _in_long_titles(self) -> DataFrame:
-        long = materialize(self._pages.filter(F.size("words") > MAX_SHORT_TITLE_WORDS))
+        long = self._pages.filter(F.size("words") > MAX_SHORT_TITLE_WORDS)
         pages, words = long.drop("words"), long.select("id", F.explode("words").alias("word"))
         with_rarer = join_skewed(words.withColumnRenamed("word", "rarer"), self._names, "rarer")
         with_both = with_rarer.join(
@@ -206,5 +221,16 @@ class NameMatcher:
         return strict.unionByName(loose.drop("word").distinct())
 
 
+def _abridged_titles(held: DataFrame) -> DataFrame:
+    """``(id, title, words)`` from two or more of a title's words; a double space marks a gap."""
+    items = held.groupBy("id").agg(F.expr("sort_array(collect_list(struct(place, word))) AS items"))
+    spaced = "concat(if(get(items, index - 1).place = item.place - 1, '', ' '), item.word)"
+    return items.filter(F.size("items") > 1).selectExpr(
+        "id",
+        f"array_join(transform(items, (item, index) -> {spaced}), ' ') AS title",
+        "array_distinct(items.word) AS words",
+    )
+
+
 def _words_of(names: DataFrame) -> DataFrame:
     return names.select("name", F.explode(distinct_words(F.col("name"))).alias("word"))

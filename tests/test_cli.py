@@ -3,6 +3,9 @@
 import pytest
 
 from pagehop.cli import main
+from pagehop.operators.frames import literal_table
+from pagehop.sources.tables import REQUESTS_SCHEMA
+from pagehop.sources.versions import VersionedFolder
 from tests.comparing import rows
 from tests.graphs import SMALL_LINKS, SMALL_TITLES
 
@@ -28,6 +31,15 @@ def test_generated_files_load_into_a_store_and_answer_questions(spark, tmp_path,
     shown = capsys.readouterr().out
     assert shown.index("ann_ode") < shown.index("ann_lee")
 
+    requests, output = str(tmp_path / "requests"), str(tmp_path / "answers")
+    asked = [(1, "rank", "Ann Lee", None, None), (2, "deep", "ann ode", None, 1)]
+    literal_table(spark, asked, REQUESTS_SCHEMA).write.parquet(requests)
+    options = ["--iterations", "2", "--personal-iterations", "2", "--max-iterations", "1"]
+    options += ["--separator", "_"]
+    for _ in range(2):
+        main(["answer", requests, *options, "--store", store, "--output", output])
+        assert rows(VersionedFolder(spark, output).read_table(), "status") == [("ok",)] * 2
+
 
 @pytest.mark.parametrize(
     ("command", "column", "expected"),
@@ -41,7 +53,7 @@ def test_generated_files_load_into_a_store_and_answer_questions(spark, tmp_path,
 def test_questions_write_their_rows(spark, small_files, tmp_path, command, column, expected):
     output = str(tmp_path / "output")
     main([*command, *small_files, "--output", output])
-    assert rows(spark.read.parquet(output), column) == list(zip(expected))
+    assert rows(VersionedFolder(spark, output).read_table(), column) == list(zip(expected))
 
 
 def test_a_ready_made_job_takes_options(spark, awkward_dir, capsys):

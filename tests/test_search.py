@@ -2,13 +2,21 @@
 
 import itertools
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from pagehop.functions.names import TIERS, name_tier, parse_name, typed_name
 from pagehop.operators.frames import literal_table
-from pagehop.operators.name_search import NameMatcher, match_name, pages_in_tier, tiered_pages
+from pagehop.operators.name_search import (
+    NameMatcher,
+    match_name,
+    pages_in_tier,
+    tiered_pages,
+    title_words,
+)
+from pagehop.operators.spelling import known_names, suggest_spellings
 from pagehop.operators.topic_search import match_topic, match_topics
 from tests import brute_force
 from tests.comparing import mapping, rows
@@ -73,7 +81,8 @@ def test_many_names_match_as_each_would_alone(spark, either_size):
     titles = dict(enumerate(" ".join(draw.choices(words, weights, k=n)) for n in lengths))
     names = [" ".join(pair) for pair in itertools.product([*words, "z"], repeat=2)]
     pages = literal_table(spark, [*titles.items(), (-1, None)], PAGES_SCHEMA)
-    matcher = NameMatcher(pages, literal_table(spark, zip([*names, "a b", None]), "name STRING"))
+    typed = literal_table(spark, zip([*names, "a b", None]), "name STRING")
+    matcher = NameMatcher(title_words(pages), typed)
 
     counts, matches = [], {}
     for name in names:
@@ -104,3 +113,24 @@ def test_many_topics_match_literally(spark, either_size):
     )
     expected = [(topic, *page) for topic in topics for page in titles.items() if topic in page[1]]
     assert rows(matched) == expected
+
+
+def test_spellings_are_the_nearest_of_all_known_names(spark, either_size):
+    draw = random.Random(0)
+
+    def name() -> str:
+        words = ("".join(draw.choices("ab🌋", k=draw.randint(1, 3))) for _ in range(2))
+        return draw.choice([" ", "very-long-name "]).join(words)
+
+    titles = [f"{name()} {name()}  {name()}" for _ in range(60)] + ["a b a b", "", None]
+    n_pages = Counter()
+    for words in (title.split(" ") for title in titles if title):
+        n_pages.update({f"{a} {b}" for a, b in itertools.pairwise(words) if a and b})
+    typed, expected = [name() for _ in range(60)], []
+    for wrong in sorted(set(typed) - n_pages.keys()):
+        scored = sorted((brute_force.edit_distance(wrong, x), -n, x) for x, n in n_pages.items())
+        close = [(known, distance, -n) for distance, n, known in scored[:3] if distance <= 2]
+        expected += [(wrong, position, *row) for position, row in enumerate(close, start=1)]
+    known = known_names(literal_table(spark, enumerate(titles), "id BIGINT, title STRING"))
+    names = literal_table(spark, zip(typed), "name STRING")
+    assert rows(suggest_spellings(known, names)) == expected
