@@ -21,10 +21,6 @@ SETTINGS = {
     # Jobs come back to the same few hundred pieces of generated code, which should stay compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
-    # Stream state has a row per page or search, more than the heap should hold.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagehop.operators.frames import union_all
+from pagehop.operators.skew import join_skewed
+from pagehop.sources.parts import parted, parts_holding, whole
+from pagehop.sources.scratch import materialize, temporary_tables
 from pagehop.sources.versions import Version, VersionedFolder
 
-# After this many merges the table is rewritten, so that reads stay cheap.
+# After this many merges they are folded into one, so that reads stay cheap. The full copy is
+# rewritten with them only once they have grown to this share of it.
 MERGES_PER_REWRITE = 16
+MIN_SHARE_TO_REWRITE = 0.25
 
 
 class UpsertTable:
@@ -32,21 +37,27 @@ class UpsertTable:
     def create_if_absent(self, starting_rows: DataFrame) -> None:
         """Write the starting rows, one per key, unless the table exists already."""
         if self._versions.latest() is None:
-            self._versions.write_table(starting_rows, builds_on=[])
+            self._store(starting_rows, builds_on=[])
 
     def merge(self, rows: DataFrame) -> None:
         """Insert or update rows, all at once or not at all."""
         previous = self._versions.latest()
-        builds_on = _part_names(previous) if previous else []
-        merged = self._versions.write_table(self._winners([rows]), builds_on=builds_on)
+        builds_on = _layer_names(previous) if previous else []
+        merged = self._store(self._winners([rows]), builds_on)
         if len(builds_on) >= MERGES_PER_REWRITE:
-            rewritten = self._versions.write_table(self.read(), builds_on=[])
-            # The parts just replaced stay until the next rewrite, for reads that are under way.
-            self._versions.discard_own_versions(keep=[*_part_names(merged), rewritten.name])
+            names = _layer_names(merged)
+            n_copied, *n_merged = (self._versions.named(x).facts.get("n_rows", 0) for x in names)
+            if sum(n_merged) >= MIN_SHARE_TO_REWRITE * n_copied:
+                rewritten = self._store(self.read(), builds_on=[])
+            else:
+                _, *batches = map(whole, self._layers())
+                rewritten = self._store(self._winners(batches), builds_on[:1])
+            # The layers just replaced stay until the next rewrite, for reads that are under way.
+            self._versions.discard_own_versions(keep=[*names, rewritten.name])
 
     def read(self) -> DataFrame:
         """The current row of every key. Only keys that were merged go through an aggregate."""
-        full_copy, *batches = self._parts()
+        full_copy, *batches = map(whole, self._layers())
         if not batches:
             return full_copy
         merged_keys = union_all(batches).select(*self._key)
@@ -55,21 +66,29 @@ class UpsertTable:
         return untouched.unionByName(self._winners([contested, *batches]))
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows of some keys."""
-        return self._winners([part.join(keys, self._key, "left_semi") for part in self._parts()])
-
-    def _parts(self) -> list[DataFrame]:
-        version = self._versions.current()
-        reader = self._spark.read.schema(version.facts["schema"])
-        return [reader.parquet(f"{version.folder}/{name}") for name in _part_names(version)]
-
-    def _winners(self, parts: list[DataFrame]) -> DataFrame:
-        columns = parts[0].columns
+        """The current rows of some keys, a table or a cheap view. Only their parts are read."""
+        keys = keys.select(*self._key)
+        nearby = (parts_holding(layer, keys) for layer in self._layers())
+        return self._winners([join_skewed(rows, keys, self._key, "left_semi") for rows in nearby])
+
+    def _store(self, rows: DataFrame, builds_on: list[str]) -> Version:
+        with temporary_tables():
+            computed = materialize(rows)
+            n_rows = computed.count()
+            laid_out = parted(computed, self._key, n_rows)
+            return self._versions.write_table(laid_out, builds_on=builds_on, n_rows=n_rows)
+
+    def _layers(self) -> list[DataFrame]:
+        versions = map(self._versions.named, _layer_names(self._versions.current()))
+        return [self._versions.read_table(version) for version in versions]
+
+    def _winners(self, layers: list[DataFrame]) -> DataFrame:
+        columns = layers[0].columns
         others = [name for name in columns if name not in self._key + self._precedence]
-        rows = union_all(part.withColumn("_part", F.lit(index)) for index, part in enumerate(parts))
-        winner = F.max(F.struct(*self._precedence, "_part", *others)).alias("winner")
+        rows = union_all(layer.withColumn("_layer", F.lit(n)) for n, layer in enumerate(layers))
+        winner = F.max(F.struct(*self._precedence, "_layer", *others)).alias("winner")
         return rows.groupBy(*self._key).agg(winner).select(*self._key, "winner.*").select(*columns)
 
 
-def _part_names(version: Version) -> list[str]:
+def _layer_names(version: Version) -> list[str]:
     return [*version.facts["builds_on"], version.name]

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pagehop.operators.frames import union_all
 from pagehop.operators.skew import join_skewed
 from pagehop.operators.structure import endpoints_of, pages_of
 from pagehop.operators.weak_components import connect, edges_between_labels
-from pagehop.sources.scratch import materialize
+from pagehop.sources.scratch import keeps_only_result, materialize
 from pagehop.sources.upsert_table import UpsertTable
 from pagehop.streaming.running import for_each_batch, start
 
@@ -15,8 +16,10 @@ from pagehop.streaming.running import for_each_batch, start
 class LiveComponents:
     """``(id, component)`` for every page seen so far.
 
-    Earlier links are not kept, because the labels say all that matters about them. A batch is
-    solved as a graph of the components that it joins, and only labels that change are written.
+    Earlier links are not kept. Each page points to a ``parent``, and the root of a component knows
+    its size and its smallest id. A batch is solved as a graph of the roots that it touches, and the
+    smaller roots then point to the largest. So joining two components writes two rows however large
+    they are, and no page is more than a logarithmic number of pointers from its root.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -27,27 +30,45 @@ class LiveComponents:
         self, links: DataFrame, titles: DataFrame, interval: str | None = None
     ) -> list[StreamingQuery]:
         """Follow a stream of links. At the first start, each page of ``titles`` stands alone."""
-        self._labels.create_if_absent(pages_of(titles).selectExpr("id", "id AS component"))
-        return [start(for_each_batch(links, self._absorb), self._progress, interval)]
+        alone = ("id", "id AS parent", "1L AS n_members", "id AS smallest")
+        self._labels.create_if_absent(pages_of(titles).selectExpr(*alone))
+        writer = for_each_batch(links, self._absorb)
+        return [start(links.sparkSession, writer, self._progress, interval)]
 
     def _absorb(self, links: DataFrame) -> None:
         edges = materialize(links.select("src", "dst").distinct())
-        ids = endpoints_of(edges)
-        known = materialize(ids.join(self._labels.lookup(ids), "id", "left"))
-        labels = known.selectExpr("id", "coalesce(component, id) AS label")
-        joined = connect(materialize(edges_between_labels(edges, labels)))
-        merges = materialize(joined.filter("id != component").toDF("component", "merged"))
-
-        newcomers = known.filter("component IS NULL").selectExpr("id", "id AS component")
-        everyone = newcomers.withColumn("new", F.lit(True)).unionByName(
-            self.read().withColumn("new", F.lit(False))
+        found = self._find_roots(materialize(endpoints_of(edges)))
+        joined = connect(materialize(edges_between_labels(edges, found.select("id", "label"))))
+        roots = materialize(
+            found.drop("id")
+            .distinct()
+            .join(joined.toDF("label", "group"), "label", "left")
+            .filter("group IS NOT NULL OR parent IS NULL")
+            .withColumn("group", F.coalesce("group", "label"))
+            .fillna(1, ["n_members"])
         )
-        self._labels.merge(
-            join_skewed(everyone, merges, "component", "left")
-            .filter("new OR merged IS NOT NULL")
-            .selectExpr("id", "coalesce(merged, component) AS component")
+        groups = roots.groupBy("group").agg(
+            F.max_by("label", F.struct("n_members", "label")).alias("parent"),
+            F.sum("n_members").alias("n_members"),
+            F.min(F.coalesce("smallest", "label")).alias("smallest"),
         )
+        moved = join_skewed(roots.selectExpr("label AS id", "group"), materialize(groups), "group")
+        self._labels.merge(moved.drop("group"))
 
+    def _find_roots(self, pages: DataFrame) -> DataFrame:
+        """Each ``id`` with its root as ``label`` and that root's row, null for a new page."""
+        climbing, arrived = pages.selectExpr("id", "id AS label"), []
+        at_root = F.expr("parent IS NULL OR parent = label")
+        while not arrived or not climbing.isEmpty():
+            stored = self._labels.lookup(materialize(climbing.selectExpr("label AS id").distinct()))
+            nodes = materialize(stored.withColumnRenamed("id", "label"))
+            reached = materialize(join_skewed(climbing, nodes, "label", "left"))
+            arrived.append(reached.filter(at_root))
+            climbing = reached.filter(~at_root).selectExpr("id", "parent AS label")
+        return union_all(arrived)
+
+    @keeps_only_result
     def read(self) -> DataFrame:
         """``(id, component)``, where ``component`` is the smallest id connected to ``id``."""
-        return self._labels.read()
+        everyone = materialize(self._labels.read().select("id"))
+        return self._find_roots(everyone).selectExpr("id", "smallest AS component")

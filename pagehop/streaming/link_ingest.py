@@ -40,7 +40,7 @@ class LinkIngest:
             "counts": for_each_batch(counts, self._counts.merge),
         }
         return [
-            start(writer, f"{self._folder}/progress/{name}", interval)
+            start(lines.sparkSession, writer, f"{self._folder}/progress/{name}", interval)
             for name, writer in writers.items()
         ]
 

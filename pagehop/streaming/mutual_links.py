@@ -33,7 +33,8 @@ class LiveMutualLinks:
         self._ties.create_if_absent(
             two_way_ties(links).selectExpr(*TIE, "true AS at_start", "true AS mutual")
         )
-        return [start(for_each_batch(changes, self._apply), self._progress, interval)]
+        writer = for_each_batch(changes, self._apply)
+        return [start(changes.sparkSession, writer, self._progress, interval)]
 
     def _apply(self, changes: DataFrame) -> None:
         self._links.apply(changes)

@@ -2,20 +2,29 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from pagehop.session import session_settings
 from pagehop.sources.scratch import temporary_tables
 
+# State has a row per page or search, more than the heap should hold. So it goes to RocksDB, unless
+# the session names a store of its own.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-def start(writer: DataStreamWriter, progress: str, interval: str | None) -> StreamingQuery:
+
+def start(
+    spark: SparkSession, writer: DataStreamWriter, progress: str, interval: str | None
+) -> StreamingQuery:
     """Start a query that records its progress in the folder ``progress``.
 
     With an ``interval`` such as ``"1 minute"`` it keeps running. Without one it handles what has
     arrived so far and ends.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", progress).trigger(**trigger).start()
+    with session_settings(spark, {STATE_STORE: spark.conf.get(STATE_STORE, ROCKS_DB)}):
+        return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
 
 def for_each_batch(rows: DataFrame, handle: Callable[[DataFrame], None]) -> DataStreamWriter:

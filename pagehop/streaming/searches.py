@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pagehop.graph import LinkGraph
 from pagehop.operators.frames import literal_table
 from pagehop.operators.numbering import top_per_group
-from pagehop.plans.searches import answer_searches, with_names
+from pagehop.plans.searches import SearchIndex, with_names
 from pagehop.sources.scratch import materialize
 from pagehop.sources.upsert_table import UpsertTable
 from pagehop.streaming.running import for_each_batch, start
@@ -27,16 +27,21 @@ class SearchAnswers:
         self._answers = UpsertTable(spark, f"{folder}/answers", ["search_id"])
 
     def start(
-        self, searches: DataFrame, graph: LinkGraph, interval: str | None = None
+        self,
+        searches: DataFrame,
+        graph: LinkGraph,
+        interval: str | None = None,
+        separator: str = " ",
     ) -> list[StreamingQuery]:
-        """Rank the graph, then follow a stream of searches."""
-        ranks = graph.ranks()
+        """Rank and index the graph, then follow a stream of searches."""
+        index = SearchIndex(graph, separator)
         self._answers.create_if_absent(literal_table(graph.spark, [], ANSWERS_SCHEMA))
 
         def answer(batch: DataFrame) -> None:
-            self._answers.merge(answer_searches(graph.titles, ranks, batch))
+            self._answers.merge(index.answer(batch))
 
-        return [start(for_each_batch(searches, answer), self._progress, interval)]
+        writer = for_each_batch(searches, answer)
+        return [start(searches.sparkSession, writer, self._progress, interval)]
 
     def read(self) -> DataFrame:
         """``(search_id, searched_at, status, id, title)`` for every search so far."""
@@ -65,7 +70,8 @@ class DailyTopNames:
             .groupBy(F.expr(UTC_DATE).alias("search_date"), "name")
             .agg(F.count("*").alias("n_searches"))
         )
-        return [start(for_each_batch(counts, self._revise), self._progress, interval)]
+        writer = for_each_batch(counts, self._revise)
+        return [start(counts.sparkSession, writer, self._progress, interval)]
 
     def _revise(self, raised_counts: DataFrame) -> None:
         """Counts only rise, so a day's new leaders are among its old ones and those just raised."""

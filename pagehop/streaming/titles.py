@@ -32,7 +32,8 @@ class LiveTitles:
         edits = changes.filter(F.col("page_id").isNotNull()).selectExpr(
             "page_id AS id", "lower(page_title) AS title", "deleted", "changed_at", "change_id"
         )
-        return [start(for_each_batch(edits, self._titles.merge), self._progress, interval)]
+        writer = for_each_batch(edits, self._titles.merge)
+        return [start(edits.sparkSession, writer, self._progress, interval)]
 
     def read(self) -> DataFrame:
         """``(id, title, change_id)`` for the pages that exist; no ``change_id`` if unchanged."""

@@ -6,13 +6,14 @@ import pytest
 
 from pagehop import GraphStore, Iterations, graph, open_graph
 from pagehop.operators.frames import literal_table
+from pagehop.operators.iteration import loop_settings
 from pagehop.plans import loading
-from pagehop.sources import filesystem, upsert_table
+from pagehop.sources import filesystem, parts, upsert_table
 from pagehop.sources.link_files import MalformedLinksError
 from pagehop.sources.scratch import keeps_only_result, materialize, shared_folder, temporary_tables
 from pagehop.sources.upsert_table import UpsertTable
 from pagehop.sources.versions import VersionedFolder
-from tests.comparing import mapping, rows
+from tests.comparing import mapping, rows, spoil_other_parts
 
 
 def write_dump(folder, titles: str, links: str) -> tuple[str, str]:
@@ -96,6 +97,29 @@ def test_a_keyed_table_keeps_the_winners_through_rewrites(spark, tmp_path, monke
     assert len(list(tmp_path.iterdir())) == 5
 
 
+def test_small_merges_leave_most_of_a_keyed_table_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upsert_table, "MERGES_PER_REWRITE", 2)
+    monkeypatch.setattr(parts, "ROWS_PER_PART", 100)
+    table = UpsertTable(spark, str(tmp_path), ["id"])
+    table.create_if_absent(spark.range(1000).selectExpr("id", "0 AS value"))
+    [full_copy] = tmp_path.iterdir()
+    spoil_other_parts(spark, full_copy, "id = 7")
+    for value in (1, 2, 3):
+        table.merge(spark.range(2000, 2001).selectExpr("id", f"{value} AS value"))
+    assert rows(table.lookup(spark.range(7, 8))) == [(7, 0)]
+    assert VersionedFolder(spark, str(tmp_path)).current().facts["builds_on"][0] == full_copy.name
+
+
+def test_a_few_rows_join_only_the_parts_that_they_hit(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parts, "ROWS_PER_PART", 100)
+    folder = VersionedFolder(spark, str(tmp_path))
+    version = folder.write_table(parts.parted(spark.range(1000), ["id"], 1000))
+    spoil_other_parts(spark, tmp_path / version.name, "id = 7")
+    few = materialize(spark.range(9).selectExpr("id", "-id AS value")).filter("value = -7")
+    with loop_settings(spark, 1000):
+        assert rows(parts.join_few(folder.read_table(), few, ["id"])) == [(7, -7)]
+
+
 def test_a_block_removes_its_own_temporary_tables_only(spark):
     before = materialize(spark.range(1)).inputFiles()[0]
     with temporary_tables():

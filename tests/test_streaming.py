@@ -1,23 +1,31 @@
 """Stream jobs reach the same tables over several batches, a crash and a restart."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pagehop.operators.frames import literal_table
 from pagehop.operators.weak_components import with_sizes
 from pagehop.plans.link_edits import LinkTable
+from pagehop.plans.searches import SearchIndex
 from pagehop.queries import files_sql, updates, updates_sql
 from pagehop.queries.inputs import main_graph
+from pagehop.sources import parts
 from pagehop.sources.link_files import valid_links
 from pagehop.sources.tables import SCHEMAS, read_table, stream_files, table_path
 from pagehop.sources.upsert_table import UpsertTable
+from pagehop.sources.versions import VersionedFolder
 from pagehop.streaming.components import LiveComponents
 from pagehop.streaming.link_ingest import LinkIngest
 from pagehop.streaming.mutual_links import LiveMutualLinks
 from pagehop.streaming.running import wait_for
 from pagehop.streaming.searches import DailyTopNames, SearchAnswers
 from pagehop.streaming.titles import LiveTitles
-from tests.comparing import assert_matches_sql, rows
+from tests.comparing import assert_matches_sql, rows, spoil_other_parts
+from tests.graphs import graph_of
 
 
 @pytest.fixture
@@ -91,6 +99,36 @@ def test_daily_top_names(awkward_dir, run_with_a_crash):
     assert_matches_sql(job.read(), updates_sql.DAILY_TOP_NAMES, awkward_dir)
 
 
+def test_one_late_link_reads_and_writes_few_labels(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parts, "ROWS_PER_PART", 50)
+    inbox, job = str(tmp_path / "inbox"), LiveComponents(spark, str(tmp_path))
+    labels = VersionedFolder(spark, str(tmp_path / "labels"))
+
+    def take_in(links):
+        literal_table(spark, links, SCHEMAS["page_links"]).write.parquet(inbox, mode="append")
+        stream = stream_files(spark, inbox, SCHEMAS["page_links"])
+        wait_for(job.start(stream, literal_table(spark, [], SCHEMAS["page_titles"])))
+
+    take_in([(page, page % 2) for page in range(2, 1001)])
+    spoil_other_parts(spark, Path(labels.current().path), "id IN (4, 5) OR id = parent")
+    take_in([(4, 5)])
+    assert rows(labels.read_table()) == [(999, 1000, 1001, 0), (1000, 1000, 1001, 0)]
+
+
+def test_one_search_reads_only_its_own_words_and_pages(spark, monkeypatch):
+    monkeypatch.setattr(parts, "ROWS_PER_PART", 50)
+    index = SearchIndex(graph_of(spark, [], [(n, f"a{n}_b{n}") for n in range(300)]), "_")
+    for table, needed in ((index.words, "word IN ('a7', 'b7')"), (index.pages, "id = 7")):
+        spoil_other_parts(spark, Path(urlparse(table.inputFiles()[0]).path).parents[1], needed)
+    asked = literal_table(spark, [(1, None, "A7 B7")], SCHEMAS["name_searches"])
+    assert rows(index.answer(asked)) == [(1, None, "ok", 7, "a7_b7")]
+
+
+def test_stream_state_is_kept_off_the_heap(spark, awkward_dir, tmp_path):
+    updates.stream_daily_top_names(spark, awkward_dir, folder=str(tmp_path))
+    assert "RocksDB" in (tmp_path / "progress" / "offsets" / "0").read_text()
+
+
 def test_a_ready_made_job_takes_in_files_added_to_a_table(spark, awkward_dir, tmp_path):
     searches = pq.read_table(table_path(awkward_dir, "name_searches"))
     table = tmp_path / "name_searches.parquet"
