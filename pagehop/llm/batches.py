@@ -30,7 +30,7 @@ def prepare_workers(spark: SparkSession) -> None:
 
 
 def cut_by_size(batch: pa.RecordBatch, sizes: np.ndarray, limit: int) -> Iterator[pa.RecordBatch]:
-    """Cut a batch between rows, so that a slice's sizes add up to at most ``limit`` plus one row."""
+    """Cut a batch between rows, into slices whose sizes add up to at most ``limit`` plus a row."""
     parts = (np.cumsum(sizes, dtype=np.int64) - sizes) // limit
     firsts = np.flatnonzero(np.diff(parts, prepend=-1))
     for start, end in pairwise([*firsts, batch.num_rows]):

@@ -13,7 +13,7 @@ NO_CHILD = -1
 
 @dataclass(frozen=True)
 class Tries:
-    """Path-compressed binary tries, one per run of fingerprints; node ``i`` is the root of run ``i``.
+    """Path-compressed binary tries, one per run of fingerprints; run ``i`` has root ``i``.
 
     A node's fingerprints agree with ``value`` on the bits of ``prefix``. Its children are ``child``
     and ``child + 1``, and ``first`` is the position of its first fingerprint.
@@ -44,7 +44,7 @@ class Tries:
     def close_pairs(
         self, left: np.ndarray, right: np.ndarray, budget: int
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Positions of the fingerprints, under pairs of nodes, that differ in ``budget`` bits or less.
+        """Positions of the fingerprints under pairs of nodes that lie within ``budget`` bits.
 
         A pair is dropped as soon as the prefixes that both nodes have differ in more.
         """

@@ -126,7 +126,8 @@ def _bootstrap(
     """Each tree's sample, as weights per distinct combination of feature values."""
     draw = draw_below(1000, seed, "bootstrap", "_tree", *examples.columns)
     weight = sum((draw >= step).cast("int") for step in BOOTSTRAP_STEPS)
-    clamped = [F.least(F.greatest(x, F.lit(0)), F.lit(MAX_FEATURE_VALUE)).alias(x) for x in features]
+    lowest, highest = F.lit(0), F.lit(MAX_FEATURE_VALUE)
+    clamped = [F.least(F.greatest(name, lowest), highest).alias(name) for name in features]
     return (
         examples.filter(F.col(label).isNotNull())
         .withColumn("_tree", F.explode(F.lit([*range(n_trees)])))

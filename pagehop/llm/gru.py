@@ -78,7 +78,11 @@ def train(weights: Weights, optimiser: Adam, symbols: np.ndarray, lanes: int, ra
 
 
 def gradients(
-    weights: Weights, inputs: np.ndarray, targets: np.ndarray, present: np.ndarray, state: np.ndarray
+    weights: Weights,
+    inputs: np.ndarray,
+    targets: np.ndarray,
+    present: np.ndarray,
+    state: np.ndarray,
 ) -> tuple[Weights, np.ndarray]:
     """The gradients of a window's mean loss, and the state after it. Arrays are steps by lanes."""
     states, steps = _forward(weights, inputs, state)
@@ -157,7 +161,7 @@ class _Output:
 
         class_logits = weights["class"] @ self._states.T + weights["class_bias"]
         by_class = zip(weights["member"], weights["member_bias"], self._parts, strict=True)
-        member_logits = np.hstack([own @ self._states[part].T + bias for own, bias, part in by_class])
+        member_logits = np.hstack([own @ self._states[at].T + bias for own, bias, at in by_class])
         self._softmaxes = _Softmax(class_logits, classes), _Softmax(member_logits, members)
         self.log_probabilities = sum(softmax.log_probabilities for softmax in self._softmaxes)
 

@@ -30,7 +30,7 @@ BITS = 64
 # The most fingerprints under a node that is handed to a task.
 MAX_NODE_SIZE = 4096
 
-# Blocks are added until evenly spread fingerprints leave about this many under an error-free prefix.
+# Blocks are added until evenly spread fingerprints leave about this many per error-free prefix.
 ROOT_SIZE = 256
 MAX_TRIES = 256
 

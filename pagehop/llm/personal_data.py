@@ -75,7 +75,8 @@ def redact_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) ->
     """
 
     def redact(text: str, spans: list[dict]) -> str:
-        return replace_spans(text, [(s["start"], s["end"], f"[{s['kind'].upper()}]") for s in spans])
+        marks = ((span["start"], span["end"], f"[{span['kind'].upper()}]") for span in spans)
+        return replace_spans(text, marks)
 
     found = find_personal_data(docs, settings).filter(F.size("spans") > 0)
     edits = materialize(found.selectExpr("key", "spans AS edits").distinct())
@@ -103,7 +104,7 @@ def discover_identifiers(mentions: DataFrame, settings: Bootstrap) -> DataFrame:
 
 def trusted_patterns(edges: DataFrame, known: DataFrame, settings: Bootstrap) -> DataFrame:
     """``(pattern, confidence)`` from distinct ``(value, pattern)`` and ``(value, confidence)``."""
-    # A decimal sum is the same in any order, so a pattern at the threshold is judged alike each run.
+    # A decimal sum is the same in any order, so a pattern at the threshold is always judged alike.
     support = F.sum(F.col("confidence").cast("decimal(10, 9)")).cast("double")
     confidence = (support / (F.count("*") + settings.doubt)).alias("confidence")
     scored = join_skewed(edges, known, "value", "left").groupBy("pattern").agg(confidence)

@@ -52,7 +52,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal data as ``kind:start:end``, with counts by kind.
 
-    ``base_sha256`` covers the kinds with a fixed format, which do not depend on the other documents.
+    ``base_sha256`` covers the kinds with a fixed format, which do not depend on other documents.
     """
 
     def of_kind(*kinds: str) -> Column:

@@ -42,7 +42,7 @@ def test_state_is_carried_across_windows_and_cleared_between_texts(weights, monk
     draw = np.random.default_rng(1)
     texts = [[*draw.integers(1, gru.N_SYMBOLS, n), gru.END] for n in (0, 5, 700, 0, 16, 40, 90, 3)]
     found = gru.log_probabilities(weights, np.concatenate(texts).astype(np.int16))
-    assert found == pytest.approx([value for text in texts for value in step_by_step(weights, text)])
+    assert found == pytest.approx(np.concatenate([step_by_step(weights, text) for text in texts]))
 
 
 def test_gradients_match_finite_differences(weights):

@@ -45,6 +45,10 @@ def ids_in(table) -> Counter:
     return Counter(doc_id for (doc_id,) in rows(table, "doc_id"))
 
 
+def count_words(table) -> int:
+    return sum(len(text.split()) for (text,) in rows(table, "text") if text)
+
+
 def test_all_but_the_last_stage_return_documents(docs, outputs):
     assert [table.dtypes == docs.dtypes for table in outputs.values()] == [True] * 4 + [False]
 
@@ -53,7 +57,7 @@ def test_toxic_documents_go_and_clean_ones_stay(spark, sample_dir, docs, outputs
     dropped = ids_in(docs) - ids_in(outputs["toxicity"])
     learnt = mapping(queries.toxicity_training_labels(spark, sample_dir), "doc_id", "toxic")
     clean = ids_in(read_labels(spark, sample_dir).filter("toxic = 0"))
-    assert sum(doc_id in dropped for doc_id in learnt if learnt[doc_id]) >= 0.6 * sum(learnt.values())
+    assert sum(learnt.get(doc_id, 0) for doc_id in dropped) >= 0.6 * sum(learnt.values())
     assert len(dropped & clean) <= 0.05 * len(clean)
     assert outputs["toxicity"].exceptAll(docs).isEmpty()
 
@@ -66,7 +70,8 @@ def test_one_document_of_each_group_stays(outputs):
 
 
 def test_personal_data_is_gone_and_other_texts_are_untouched(outputs):
-    before, after = (mapping(outputs[x], "doc_id", "text") for x in ("near_duplicates", "personal_data"))
+    before = mapping(outputs["near_duplicates"], "doc_id", "text")
+    after = mapping(outputs["personal_data"], "doc_id", "text")
     assert before.keys() == after.keys() and after[9002].endswith(" [EMAIL]")
     assert not any(plain_spans(text or "") for text in after.values())
     assert all(after[n] == text for n, text in before.items() if not plain_spans(text or ""))
@@ -75,8 +80,7 @@ def test_personal_data_is_gone_and_other_texts_are_untouched(outputs):
 def test_the_mix_repeats_documents_to_its_budget(outputs):
     before, after = outputs["personal_data"], outputs["source_mix"]
     assert after.distinct().exceptAll(before).isEmpty() and max(ids_in(after).values()) == 2
-    n_before, n_after = (sum(len(x.split()) for (x,) in rows(t, "text") if x) for t in (before, after))
-    assert n_after == pytest.approx(1.5 * n_before, rel=0.15)
+    assert count_words(after) == pytest.approx(1.5 * count_words(before), rel=0.15)
 
 
 def test_every_copy_is_tokenized(outputs):

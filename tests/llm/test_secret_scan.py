@@ -41,7 +41,8 @@ def test_the_forest_removes_false_positives_among_unseen_findings(spark):
         for n, (value, before, after, path, _) in unseen.items()
     ]
     labelled = [*map(finding, range(400)), (None, None, None, None, False), ("x", "", "", "", None)]
-    found = scan_for_secrets(documents(spark, table), literal_table(spark, labelled, FINDINGS), "source")
+    findings = literal_table(spark, labelled, FINDINGS)
+    found = scan_for_secrets(with_clashing_columns(documents(spark, table)), findings, "source")
     assert rows(found, "doc_id", "start", "end", "fingerprint", "is_secret") == [
         (n, len(before), len(before + value), hashlib.sha256(value.encode()).hexdigest(), is_secret)
         for n, (value, before, _, _, is_secret) in unseen.items()

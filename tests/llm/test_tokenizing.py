@@ -24,13 +24,13 @@ CODEC = BytePairCodec(RANKS)
 
 
 def library_encoder(ranks):
-    encoding = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return encoding.encode_ordinary
+    settings = {"pat_str": SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
+    return tiktoken.Encoding("expected", **settings).encode_ordinary
 
 
 expected_ids = library_encoder(RANKS)
 
-PIECES = [*"ae t'sS1٣=.é塔🌋́\x00\x1c\x85\xa0 ﻿\t\n", "the", "tion", "<|endoftext|>"]
+PIECES = [*"ae t'sS1٣=.é塔🌋\u0301\x00\x1c\x85\xa0\u2028\ufeff\t\n", "the", "tion", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(PIECES), max_size=60).map("".join)
 
 

@@ -87,8 +87,8 @@ def test_wider_filters_learn_what_only_the_order_of_words_tells():
     vocabulary = draw.integers(2**63, size=40).astype(np.uint64)
     labels = np.arange(1200) % 2
     texts = [
-        np.insert(draw.choice(vocabulary[2:], 12), draw.integers(12), vocabulary[[label, 1 - label]])
-        for label in labels
+        np.insert(draw.choice(vocabulary[2:], 12), draw.integers(12), pair)
+        for pair in vocabulary[np.column_stack([labels, 1 - labels])]
     ]
     model = TextCnn.fit(texts[:1000], labels[:1000])
     assert ((model.predict(as_words(texts[1000:])) >= 0.5) == labels[1000:]).mean() > 0.95

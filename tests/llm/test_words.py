@@ -41,12 +41,13 @@ def test_shingle_hashes_depend_on_every_word_and_on_their_order():
     for width in (1, 2, 5, 11):
         shingles = [tuple(hashes[at : at + width]) for at in range(len(hashes) - width + 1)]
         hashed = hash_shingles(hashes, width)
-        assert len(set(shingles)) == len(set(hashed)) == len(set(zip(shingles, hashed, strict=True)))
+        assert len(set(shingles)) == len(set(hashed)) == len(set(zip(shingles, hashed)))
     assert not len(hash_shingles(hashes[:3], 5))
 
 
 def test_slices_are_bounded_and_keep_texts_whole():
     texts = ["x" * 4, "", "x" * 50, "x" * 3, None, "x" * 9]
-    parts = [part["text"].to_pylist() for part in text_slices([pa.record_batch({"text": texts})], 8)]
+    batch = pa.record_batch({"text": texts})
+    parts = [part["text"].to_pylist() for part in text_slices([batch], 8)]
     assert sum(parts, []) == texts
     assert all(sum(len(text or "") for text in part[:-1]) <= 8 for part in parts)
