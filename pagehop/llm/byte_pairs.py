@@ -16,6 +16,7 @@ import math
 import struct
 from collections.abc import Callable, Sequence
 from heapq import heappop, heappush
+from weakref import WeakMethod
 
 import numpy as np
 import regex
@@ -43,14 +44,15 @@ def parse_ranks(contents: str) -> dict[bytes, int]:
 
 
 class _Memo(dict):
-    """The results of a function for short inputs. It starts afresh when full."""
+    """The results of a method for short inputs. It starts afresh when full."""
 
-    def __init__(self, compute: Callable, capacity: int, max_length: int):
+    def __init__(self, method: Callable, capacity: int, max_length: int):
         super().__init__()
-        self._compute, self._capacity, self._max_length = compute, capacity, max_length
+        # Without a cycle, a worker frees a codec and its memos as soon as their job is over.
+        self._method, self._capacity, self._max_length = WeakMethod(method), capacity, max_length
 
     def __missing__(self, key):
-        value = self._compute(key)
+        value = self._method()(key)
         if len(key) <= self._max_length:
             if len(self) >= self._capacity:
                 self.clear()
