@@ -44,7 +44,8 @@ def scan_for_secrets(
 
     ``docs`` has ``doc_id``, ``text`` and the column that ``path`` names. ``findings`` has the
     ``FINDING_COLUMNS`` of :func:`find_candidates` and a boolean ``is_secret`` to learn from; rows
-    where that is null are left out. The result holds the SHA-256 of a value, never the value.
+    where that is null are left out. The dictionary is the ``dictionary_size`` commonest words of
+    all texts. The result holds the SHA-256 of a value, never the value.
 
     Null and empty texts have no candidates, a null path is an empty one, and null ids are kept.
     Rows equal in id, text and path are reported once. A score of 0.5 counts as a secret, so without

@@ -30,6 +30,9 @@ MAX_WIDTH = max(WIDTHS)
 # Which filters reach each offset; narrower filters keep zeros in the rest of the shared kernel.
 TAPS = (np.arange(MAX_WIDTH)[:, None] < np.repeat(WIDTHS, FILTERS_PER_WIDTH))[:, :, None]
 
+# Positions that are convolved at once, so that a very long text needs little memory.
+POSITIONS_AT_ONCE = 2**13
+
 # A bucket that fewer texts hold starts at zero in its other dimensions, so rare words add no noise.
 MIN_HOLDERS = 200
 
@@ -65,8 +68,14 @@ class TextCnn:
     def predict(self, words: Words) -> np.ndarray:
         """The probability of label 1 for each text."""
         rows, bounds = _padded_rows(words)
-        peaks = np.maximum.reduceat(self._convolve(rows), bounds[:-1], axis=1)
-        return sigmoid(self._classify(peaks.T)[1].astype(np.float64))
+        peaks = np.full((len(bounds) - 1, TAPS.shape[1]), -np.inf)
+        for start in range(0, bounds[-1], POSITIONS_AT_ONCE):
+            end = min(start + POSITIONS_AT_ONCE, bounds[-1])
+            responses = self._convolve(rows[start : end + MAX_WIDTH - 1])
+            texts = slice(np.searchsorted(bounds, start, "right") - 1, np.searchsorted(bounds, end))
+            here = np.maximum.reduceat(responses, np.maximum(bounds[texts] - start, 0), axis=1)
+            peaks[texts] = np.maximum(peaks[texts], here.T)
+        return sigmoid(self._classify(peaks)[1])
 
     def gradients(self, words: Words, labels: np.ndarray) -> tuple[Weights, np.ndarray, np.ndarray]:
         """Of the mean log loss: the weights' gradients, and embedding rows with their gradients."""
