@@ -6,6 +6,8 @@ column is dropped, so none can clash. How a stage treats nulls, empty texts, tie
 is stated with it, and an empty table passes through every stage.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,9 @@ from pagehop.llm.queries import toxicity_training_labels, training_mix
 from pagehop.llm.simhash import drop_near_duplicates
 from pagehop.llm.tokenizing import Tokenizer
 from pagehop.llm.toxicity import drop_toxic
-from pagehop.sources.scratch import keeps_only_result, materialize
+from pagehop.session import build_session
+from pagehop.sources.scratch import keeps_only_result, materialize, temporary_tables
+from pagehop.sources.versions import VersionedFolder
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,3 +74,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in earlier:
         docs = materialize(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run the pipeline on a data folder and replace the result in an output folder."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output")
+    args, spark = parser.parse_args(argv), SparkSession.getActiveSession() or build_session()
+    with temporary_tables():
+        print(VersionedFolder(spark, args.output).write_table(run(spark, args.data_dir)).path)
+
+
+if __name__ == "__main__":
+    main()
