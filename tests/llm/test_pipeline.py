@@ -8,6 +8,7 @@ import corpus_pipeline
 from pagehop.llm import queries
 from pagehop.llm.corpus import read_documents, read_labels
 from pagehop.sources.scratch import materialize
+from pagehop.sources.versions import VersionedFolder
 from tests.comparing import mapping, rows
 from tests.llm.corpora import documents, prose, with_clashing_columns
 from tests.llm.test_personal_data import plain_spans
@@ -92,6 +93,7 @@ def test_every_copy_is_tokenized(outputs):
 def test_an_empty_table_passes_through_the_whole_pipeline(spark, sample_dir, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     read_labels(spark, sample_dir).write.parquet(str(tmp_path / "labels.parquet"))
-    result = corpus_pipeline.run(spark, str(tmp_path))
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "tokens")])
+    result = VersionedFolder(spark, str(tmp_path / "tokens")).read_table()
     assert result.columns == ["doc_id", "lang", "source", "token_ids", "n_tokens"]
     assert result.isEmpty()
