@@ -33,11 +33,14 @@ TAPS = (np.arange(MAX_WIDTH)[:, None] < np.repeat(WIDTHS, FILTERS_PER_WIDTH))[:,
 # Positions that are convolved at once, so that a very long text needs little memory.
 POSITIONS_AT_ONCE = 2**13
 
-# A bucket that fewer texts hold starts at zero in its other dimensions, so rare words add no noise.
-MIN_HOLDERS = 200
+# A text that keeps repeating a word is no better evidence than one that uses it this often.
+MAX_USES_PER_TEXT = 3
+
+# A bucket with fewer uses starts at zero in its other dimensions, so rare words add no noise.
+MIN_USES = 200
 
 TEXTS_PER_STEP, EPOCHS, MIN_STEPS = 32, 2, 300
-LEARNING_RATE, EMBEDDING_RATE = 0.02, 0.05
+LEARNING_RATE, EMBEDDING_RATE = 0.02, 2.0
 
 
 @dataclass(frozen=True)
@@ -131,15 +134,16 @@ def _padded_rows(words: Words) -> tuple[np.ndarray, np.ndarray]:
 def _initial_embeddings(
     texts: Sequence[np.ndarray], labels: np.ndarray, random: np.random.Generator
 ) -> np.ndarray:
-    holders = np.zeros((2, PADDING_ROW + 1), np.float32)
+    uses = np.zeros((2, PADDING_ROW + 1), np.float32)
     for hashes, label in zip(texts, labels, strict=True):
-        holders[label, _table_rows(hashes)] += 1
-    # One holder is not counted, so that a training text looks like one that was never seen.
-    clean, marked = np.maximum(holders - 1, 0)
+        distinct, counts = np.unique(hashes, return_counts=True)
+        uses[label, _table_rows(distinct)] += np.minimum(counts, MAX_USES_PER_TEXT)[:, None]
+    # One use is not counted, so that a training text looks like one that was never seen.
+    clean, marked = np.maximum(uses - 1, 0)
     n_clean, n_marked = np.bincount(labels, minlength=2) + 1
     embeddings = np.zeros((PADDING_ROW + 1, TABLE_DIMENSIONS), np.float32)
     embeddings[:, 0] = np.log(np.maximum((marked + 1) / (clean * (n_marked / n_clean) + 1), 1))
-    common = holders.sum(axis=0) >= MIN_HOLDERS
+    common = uses.sum(axis=0) >= MIN_USES
     embeddings[common, 1:] = random.normal(0, 0.3, (common.sum(), TABLE_DIMENSIONS - 1))
     return embeddings
 
