@@ -78,7 +78,7 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
     """
     texts = _one_text_per_id(docs)
     links = _link_windows(texts, search)
-    verified = materialize(_verify(texts, materialize(_candidates(links, search)), search))
+    verified = materialize(_verify(texts, _candidates(links, search), search))
     return verified.unionByName(_hidden_repeats(texts, links, verified, search))
 
 
@@ -200,7 +200,7 @@ def _verify(texts: DataFrame, candidates: DataFrame, search: PassageSearch) -> D
         return F.expr(f"int(greatest({word}, 0) DIV {BLOCK_WORDS})")
 
     needed = F.sequence(block_at("start + min_shift"), block_at("end + max_shift - 1"))
-    wanted = candidates.withColumn("block", F.explode(needed))
+    wanted = materialize(candidates.withColumn("block", F.explode(needed)))
     requests = wanted.selectExpr("source_doc_id AS doc_id", "block").distinct()
     schema = "source_doc_id BIGINT, block INT, words BINARY"
     blocks = materialize(map_texts(_with_texts(texts, requests, "block"), _cut_blocks, schema))
