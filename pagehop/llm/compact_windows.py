@@ -2,7 +2,7 @@
 
 In the Cartesian tree over a text's hashes, a node is the minimum of every subsequence that contains
 it and lies within its subtree. Only nodes whose subtree is long enough matter, which leaves about
-``2 / span`` windows per token (Peng, Wang and Deng, "Near-duplicate sequence search at scale", 2023).
+``2 / span`` windows per token (Peng et al., "Near-duplicate sequence search at scale", 2023).
 """
 
 from typing import NamedTuple
@@ -20,7 +20,7 @@ UNSCATTER = pow(SCATTER, -1, 2**32)
 
 
 class Windows(NamedTuple):
-    """In ``text``, the subsequences that start from ``first`` to ``last`` are least at ``center``."""
+    """Runs of ``text`` starting from ``first`` to ``last`` have the min-hash at ``center``."""
 
     text: np.ndarray
     center: np.ndarray
@@ -47,7 +47,17 @@ def compact_windows(
         first, last = np.maximum(start, center - span + 1), np.minimum(center, end - span)
         levels.append((text, center, first, last))
         text, start, end = text.repeat(2), _alternate(start, center + 1), _alternate(center, end)
-    return Windows(*map(np.concatenate, zip(*levels, strict=True)))
+    windows = Windows(*map(np.concatenate, zip(*levels, strict=True)))
+    return _join_equal_neighbors(windows, hashes[bounds[windows.text] + windows.center])
+
+
+def _join_equal_neighbors(windows: Windows, minima: np.ndarray) -> Windows:
+    """Give a stretch that repeats itself, and so keeps one minimum, a single window."""
+    order = np.lexsort((windows.first, windows.text))
+    text, center, first, last = (column[order] for column in windows)
+    opens = np.ones(len(order), bool)
+    opens[1:] = (np.diff(text) != 0) | (np.diff(minima[order]) != 0)
+    return Windows(text[opens], center[opens], first[opens], last[np.roll(opens, -1)])
 
 
 def _alternate(even: np.ndarray, odd: np.ndarray) -> np.ndarray:

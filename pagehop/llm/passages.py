@@ -239,11 +239,11 @@ def _align(batch: pa.RecordBatch, search: PassageSearch) -> Iterator[tuple]:
 def _hidden_repeats(
     texts: DataFrame, links: DataFrame, verified: DataFrame, search: PassageSearch
 ) -> DataFrame:
-    """Exact repeats in the windows of the first hash function whose center no passage covers."""
-    primary = links.filter("primary")
+    """Exact repeats in the windows of the first hash function that no passage explains."""
+    primary, reach = links.filter("primary"), F.greatest("center", "last")
     covered = F.exists(
         F.coalesce("items", F.array()),
-        lambda known: F.col("center").between(known["start_word"], known["end_word"] - 1),
+        lambda known: (known["start_word"] <= F.col("center")) & (known["end_word"] > reach),
     )
     passages = _per_document(verified, "start_word", "end_word")
     unexplained = F.expr("doc_id != source.doc_id") & ~covered
