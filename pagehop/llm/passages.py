@@ -68,10 +68,10 @@ class PassageSearch:
 def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """The passages of ``(doc_id, text)`` that repeat a document with a smaller id.
 
-    A row gives both places, in words from 0 with ends exclusive, and the Jaccard similarity of their
-    shingles; see ``PASSAGES``. Words lie between ASCII white space, and A to Z are lower-cased.
-    Passages may overlap. Every run of ``min_words`` that an earlier document holds word for word
-    overlaps a passage, so none survives :func:`remove_passages`.
+    A row gives both places, in words from 0 with ends exclusive, and the Jaccard similarity of
+    their shingles; see ``PASSAGES``. Words lie between ASCII white space, and A to Z are
+    lower-cased. Passages may overlap. Every run of ``min_words`` that an earlier document holds
+    word for word overlaps a passage, so none survives :func:`remove_passages`.
 
     Null, empty and short texts and rows with a null id have no passages. A repeated id stands for
     its smallest text. Other columns are ignored, and no rows give no passages.
@@ -259,27 +259,28 @@ def _hidden_repeats(
     runs = materialize(map_texts(asked, partial(_subsequences, search=search), schema))
 
     same = ["signature", "digest"]
-    firsts = runs.groupBy(*same).agg(F.min(F.struct("doc_id", "start")).alias("source"), F.count("*"))
-    firsts = materialize(firsts.filter("`count(1)` > 1").select(*same, "source"))
+    earliest = F.min(F.struct("doc_id", "start")).alias("source")
+    firsts = runs.groupBy(*same).agg(earliest, F.count("*").alias("n_runs"))
+    firsts = materialize(firsts.filter("n_runs > 1").drop("n_runs"))
     repeats = join_skewed(runs.filter("open"), firsts, same).filter("doc_id != source.doc_id")
     shifted = repeats.selectExpr(
         "doc_id", "source.doc_id AS source_doc_id", "source.start - start AS shift", "start"
     )
+    return _as_passages(shifted, search.min_words)
+
+
+def _as_passages(runs: DataFrame, length: int) -> DataFrame:
+    """Join the runs that continue one another, and drop passages that two others cover."""
     diagonal = ["doc_id", "source_doc_id", "shift"]
-    return (
-        _islands(shifted, diagonal, "start", "start", search.min_words)
-        .groupBy(*diagonal, "island")
-        .agg(F.min("start").alias("start"), (F.max("start") + search.min_words).alias("end"))
-        .selectExpr(
-            "doc_id",
-            "start AS start_word",
-            "end AS end_word",
-            "source_doc_id",
-            "start + shift AS source_start_word",
-            "end + shift AS source_end_word",
-            "1D AS similarity",
-        )
-    )
+    islands = _islands(runs, diagonal, "start", "start", length).groupBy(*diagonal, "island")
+    joined = islands.agg(F.min("start").alias("start"), (F.max("start") + length).alias("end"))
+    passage = """struct(doc_id, start AS start_word, end AS end_word, source_doc_id,
+        start + shift AS source_start_word, end + shift AS source_end_word, 1D AS similarity)"""
+    # Passages that start less than their least length apart all overlap.
+    outermost = (f"min_by({passage}, struct({order}))" for order in ("start, -end", "-end, start"))
+    cells = joined.groupBy("doc_id", F.expr(f"start DIV {length}"))
+    kept = cells.agg(F.array_distinct(F.array(*map(F.expr, outermost))).alias("passages"))
+    return kept.select(F.inline("passages"))
 
 
 def _subsequences(batch: pa.RecordBatch, search: PassageSearch) -> dict:
@@ -288,9 +289,10 @@ def _subsequences(batch: pa.RecordBatch, search: PassageSearch) -> dict:
     window = np.repeat(np.arange(len(windows)), last - first + 1)
     text = np.repeat(np.arange(batch.num_rows), batch["items"].value_lengths())[window]
     start = first[window] + positions_within(last - first + 1)
+    digests = hash_shingles(words.hashes, search.min_words).view(np.int64)
     return {
         "signature": windows.field("signature").to_numpy().astype(np.int32)[window],
-        "digest": hash_shingles(words.hashes, search.min_words)[words.bounds[text] + start].view("i8"),
+        "digest": digests[words.bounds[text] + start],
         "doc_id": batch["doc_id"].take(text),
         "start": start,
         "open": windows.field("open").take(window),
