@@ -18,9 +18,6 @@ from pagehop.sources.scratch import materialize
 # A weight for each source (0 if absent), or weights to deal to the sorted sources again and again.
 Weights = Mapping[str | None, float] | Sequence[float]
 
-# A source's draws are cut into 2 ** SLICE_BITS ranges, of which only one has to be sorted.
-SLICE_BITS = 14
-
 
 @dataclass(frozen=True)
 class Mix:
@@ -111,8 +108,12 @@ def _fill(sources: DataFrame, budget: float, max_epochs: float) -> DataFrame:
 
 
 def _cutoffs(sizes: DataFrame, sources: DataFrame) -> DataFrame:
-    """``(origin, cutoff)``: the last draw that a source's fractional epoch takes."""
-    shift = 63 - SLICE_BITS
+    """``(origin, cutoff)``: the last draw that a source's fractional epoch takes.
+
+    The draws are cut into about as many slices as a slice has rows. Only a source's slice totals
+    and the rows of one slice are ever sorted together, so a large source is no burden to one task.
+    """
+    shift = 63 - _slice_bits(sizes.count())
     sliced = sizes.withColumn("slice", F.shiftright("draw", shift))
     remainders = sources.selectExpr("origin", "target - epochs * source_size AS remainder")
     last_slices = materialize(
@@ -131,6 +132,10 @@ def _cutoffs(sizes: DataFrame, sources: DataFrame) -> DataFrame:
     )
 
 
+def _slice_bits(n_rows: int) -> int:
+    return n_rows.bit_length() // 2
+
+
 def _running_words(rows: DataFrame, group: list[str], step: str) -> DataFrame:
     """The ``words`` at each value of ``step`` in a group, and those ``before`` it."""
     steps = rows.groupBy(*group, step).agg(F.sum("size").alias("words"))

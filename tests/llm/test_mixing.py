@@ -33,7 +33,8 @@ def assert_meets_the_training_mix(allocation, texts_and_sources):
     targets = exact_targets(sizes, dict(zip(in_order, cycle((3, 1, 2)))), 1.5, 2)
     taken = Counter()
     for row in allocation:
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(float(targets[row.source]))
         assert row.taken in (0, row.size, 2 * row.size)
         taken[row.source] += row.taken
     assert len(allocation) == len(texts_and_sources)
@@ -42,7 +43,7 @@ def assert_meets_the_training_mix(allocation, texts_and_sources):
 
 def test_odd_and_hot_sources_meet_their_targets(spark, either_size):
     draw = random.Random(0)
-    sources = ["hot"] * 6 + ["B", "a", "", "é", "￿", "🌋", None]
+    sources = ["hot"] * 6 + ["B", "a", "", "é", "\uffff", "🌋", None]
     table = [(n, "w\xa0w " * draw.randint(0, 30), None, draw.choice(sources)) for n in range(900)]
     table += [(None, "no id", None, "a"), (5000, None, None, "void"), (5001, " \n", None, "void")]
     table += [table[0], table[0], (5002, "long " * 9000, None, "hot")]
@@ -65,7 +66,7 @@ def test_a_mix_depends_on_its_seed_but_not_on_partitions_or_slices(spark, monkey
         return rows(plan_mix(table, [1], budget=0.5, seed=seed).allocation(), "doc_id", "taken")
 
     first = taken(docs, 1)
-    monkeypatch.setattr(mixing, "SLICE_BITS", 1)
+    monkeypatch.setattr(mixing, "_slice_bits", lambda n_rows: 14)
     assert taken(docs.repartition(7), 1) == first != taken(docs, 2)
 
 
