@@ -138,7 +138,7 @@ def _words(texts: pa.Array) -> Words:
 
 def _draw(one_class: DataFrame, sample: TrainingSample) -> DataFrame:
     room = sample.max_bytes // 2
-    drawn = one_class.withColumn("draw", F.xxhash64(F.lit(sample.seed), "key"))
+    drawn = one_class.withColumn("draw", F.xxhash64(F.lit(sample.seed), "doc_id"))
     first = drawn.filter(F.col("bytes") <= room).orderBy("draw").limit(sample.max_texts // 2)
     used = F.sum("bytes").over(Window.partitionBy("toxic").orderBy("draw"))
     fitting = first.withColumn("used", used).filter(F.col("used") <= room)

@@ -70,6 +70,8 @@ def test_the_training_sample_is_bounded_and_holds_no_copies(spark, monkeypatch):
     assert (labels == 0).sum() == 1
     assert 8 <= labels.sum() <= 3000 / 200
     assert all(len(text) == 50 for text in chosen)
+    relabelled = documents(spark, [(*row, "xx", "other") for row in texts]).repartition(3)
+    assert np.array_equal(toxicity.fit_classifier(relabelled, truth, sample)[0], chosen)
 
 
 def test_each_language_gets_the_threshold_that_parts_its_labels(spark):
