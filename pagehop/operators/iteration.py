@@ -23,9 +23,9 @@ from pagehop.sources.scratch import shared_folder
 # Iterations per job. Those that run after convergence find nothing active and change nothing.
 STRIDE = 8
 
-# Edges per task: the least that is worth a core, and the most before more tasks are used.
-MIN_EDGES_PER_TASK = 150_000
-MAX_EDGES_PER_TASK = 1_000_000
+# Edges per task: the least that is worth a core, the least that is worth one of the session's
+# shuffle partitions, and the most whatever the session says.
+MIN_EDGES_PER_TASK, USUAL_EDGES_PER_TASK, MAX_EDGES_PER_TASK = 150_000, 1_000_000, 8_000_000
 
 LOOP_SETTINGS = {
     # Re-planning or broadcasting would give up the partitioning that the edges are cached in.
@@ -90,11 +90,14 @@ class Adjacency:
 
 
 @contextmanager
-def adjacency(edges: DataFrame, rows_per_page: int = 1) -> Iterator[Adjacency]:
+def adjacency(
+    edges: DataFrame, rows_per_page: int = 1, uses_per_edge: float = 1
+) -> Iterator[Adjacency]:
     """Prepare ``(src, dst, ...)`` edges, a table or a cheap view of one, for the loops in a block.
 
     ``rows_per_page`` is the most sender rows that one page can have, such as one per source. If
     that is too many for a task, the most linked pages, which most sources reach, are crowded.
+    ``uses_per_edge`` is how often one iteration may cross each edge, which adds partitions.
     """
     edges = whole(edges).withColumnRenamed("src", "id")
     n_edges = edges.count()
@@ -103,7 +106,7 @@ def adjacency(edges: DataFrame, rows_per_page: int = 1) -> Iterator[Adjacency]:
         crowded = HotKeys.find(edges.selectExpr("dst AS id"), ["id"], n_edges)
     salted = hubs.scatter(edges) if hubs else edges
     salted = crowded.replicate(salted, RIGHT_SALT) if crowded else salted
-    with loop_settings(edges.sparkSession, n_edges):
+    with loop_settings(edges.sparkSession, math.ceil(n_edges * uses_per_edge)):
         keys = _join_keys(salted)
         placed = salted.repartition(*keys).sortWithinPartitions(*keys).persist()
         try:
@@ -124,7 +127,8 @@ def loop_settings(spark: SparkSession, n_edges: int) -> AbstractContextManager[N
     """
     shared_folder(spark)
     cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_edges / MIN_EDGES_PER_TASK))
-    partitions = max(2, cores, math.ceil(n_edges / MAX_EDGES_PER_TASK))
+    usual = min(skew.shuffle_partitions(spark), math.ceil(n_edges / USUAL_EDGES_PER_TASK))
+    partitions = max(2, cores, usual, math.ceil(n_edges / MAX_EDGES_PER_TASK))
     return session_settings(spark, LOOP_SETTINGS | {"spark.sql.shuffle.partitions": partitions})
 
 

@@ -25,6 +25,24 @@ def distances_from(links, starts) -> dict[int, int]:
     return found
 
 
+def betweenness(links, extra=()) -> dict[int, float]:
+    """A page is on ``paths(s, v) * paths(v, t)`` of the paths that it does not lengthen."""
+    ids = ids_of(links, extra)
+    step = np.zeros((len(ids), len(ids)))
+    for src, dst in links:
+        step[ids.index(src), ids.index(dst)] = 1
+    paths = front = np.eye(len(ids))
+    distance, length = np.full(step.shape, np.nan), 0
+    while front.any():
+        front, length = (front @ step) * (paths == 0), length + 1
+        paths, distance[front > 0] = paths + front, length
+    shares = []
+    for page in range(len(ids)):
+        on_the_way = distance[:, [page]] + distance[[page]] == distance
+        shares.append((np.outer(paths[:, page], paths[page])[on_the_way] / paths[on_the_way]).sum())
+    return dict(zip(ids, np.array(shares) / max(1, (distance > 0).sum()), strict=True))
+
+
 def strong_labels(links) -> dict[int, int]:
     reach = {page: distances_from(links, [page]) for page in ids_of(links)}
     return {page: min(other for other in reach[page] if page in reach[other]) for page in reach}

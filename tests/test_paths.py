@@ -3,10 +3,12 @@
 import pytest
 
 from pagehop.operators import paths
+from pagehop.operators.betweenness import betweenness
 from pagehop.operators.frames import literal_table
 from pagehop.operators.two_sided import search_from_both_ends
 from pagehop.queries import distances
 from pagehop.sources.tables import read_table
+from tests import brute_force
 from tests.brute_force import distances_from, flipped, ids_of
 from tests.comparing import mapping, rows
 from tests.graphs import SMALL_IDS, chain, graph_of, ring, tangle
@@ -89,6 +91,23 @@ def test_equally_short_paths_are_compared_from_their_start(spark):
     assert rows(path) == list(enumerate(routes[0]))
 
 
+@pytest.mark.parametrize("links", [tangle(seed=3), [(1, 1)]])
+def test_betweenness_is_exact_where_all_sources_fit(spark, links):
+    graph = graph_of(spark, links, [(9999, "isolated")])
+    shares = mapping(betweenness(graph.vertices, graph.pairs), "id", "share")
+    assert shares == pytest.approx(brute_force.betweenness(links, [9999]), rel=1e-9, abs=0)
+
+
+def test_sampled_betweenness_finds_the_one_source_that_starts_most_paths(spark):
+    links = [(0, 1), *((1, page) for page in range(2, 150))]
+    links += [link for page in range(1000, 1360, 3) for link in chain(range(page, page + 3))]
+    graph, exact = graph_of(spark, links), brute_force.betweenness(links)
+    shares = mapping(betweenness(graph.vertices, graph.pairs, n_sources=200), "id", "share")
+    for page, true in exact.items():
+        assert abs(shares[page] - true) <= (0.01 + 0.1 * true if true else 0)
+    assert sum(shares.values()) == pytest.approx(sum(exact.values()), rel=0.1)
+
+
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
 def all_distances(request, spark):
     data_dir = request.getfixturevalue(request.param)

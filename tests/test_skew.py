@@ -88,7 +88,7 @@ def test_the_senders_at_a_much_linked_page_are_spread_over_partitions(spark):
 
 
 def test_a_loop_takes_its_partitions_from_the_number_of_edges(spark):
-    with loop_settings(spark, 10**9):
+    with loop_settings(spark, 8 * 10**9):
         assert skew.shuffle_partitions(spark) == 1000
 
 
