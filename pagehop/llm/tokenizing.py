@@ -40,17 +40,23 @@ class Tokenizer:
         prepare_workers(spark)
         return cls(spark.sparkContext.broadcast(BytePairCodec(parse_ranks(contents), pattern)))
 
-    def encode(self, docs: DataFrame) -> DataFrame:
+    def encode(self, docs: DataFrame, verify: bool = False) -> DataFrame:
         """Set ``token_ids`` to the ids of each whole ``text``, without special tokens.
 
         A null or empty text has no ids. Every row and every other column is kept, repeats included.
+        With ``verify`` all ids are decoded again, and a text that does not come back fails the job.
         """
         codec = self.codec
 
+        def ids_of(text: str) -> np.ndarray:
+            ids = codec.value.encode(text)
+            if verify and codec.value.decode(ids.tolist()) != text.encode():
+                raise ValueError("the vocabulary or its split pattern loses part of a text")
+            return ids
+
         @F.arrow_udf("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
-            ids = [codec.value.encode(text.as_py() or "") for text in texts]
-            return pa.array(ids, pa.list_(pa.int32()))
+            return pa.array([ids_of(text.as_py() or "") for text in texts], pa.list_(pa.int32()))
 
         # The mark keeps Spark from encoding anew for each later use of the column.
         return docs.withColumn("token_ids", encode.asNondeterministic()("text"))

@@ -10,6 +10,7 @@ import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
 from pagehop.llm import byte_pairs, queries
 from pagehop.llm.byte_pairs import SPLIT_PATTERN, BytePairCodec, parse_ranks
@@ -85,6 +86,12 @@ def test_odd_rows_survive_the_round_trip(spark):
     assert rows(tokenizer.decode(unknown), "decoded") == [(None,)] * 4
 
 
+def test_verifying_notices_a_pattern_that_skips_characters(spark):
+    letters_only = Tokenizer.load(spark, pattern=r"\p{L}+")
+    with pytest.raises(PythonException, match="loses part of a text"):
+        letters_only.encode(documents(spark, [(1, "two words")]), verify=True).collect()
+
+
 def test_the_digests_of_the_sample(spark, sample_dir):
     expected = []
     for doc_id, text in rows(read_documents(spark, sample_dir), "doc_id", "text"):
