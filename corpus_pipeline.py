@@ -52,8 +52,12 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``(doc_id, lang, source, token_ids, n_tokens)`` for every row; a null text has no ids."""
-    encoded = Tokenizer.load(spark).encode(docs.select("doc_id", "lang", "source", "text"))
+    """``(doc_id, lang, source, token_ids, n_tokens)`` for every row, checked by decoding the ids.
+
+    A null or empty text has no ids.
+    """
+    texts = docs.select("doc_id", "lang", "source", "text")
+    encoded = Tokenizer.load(spark).encode(texts, verify=True)
     return encoded.drop("text").withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
