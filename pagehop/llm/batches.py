@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,8 @@ SLICE_BYTES = 2**19
 # Columns by name, or rows as tuples.
 Output = Mapping[str, object] | Iterable[tuple]
 
+Rows = TypeVar("Rows", pa.RecordBatch, pa.Array)
+
 
 def prepare_workers(spark: SparkSession) -> None:
     """Ship the package, and bound the session's Arrow batches unless it has a bound of its own."""
@@ -29,11 +32,11 @@ def prepare_workers(spark: SparkSession) -> None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
-def cut_by_size(batch: pa.RecordBatch, sizes: np.ndarray, limit: int) -> Iterator[pa.RecordBatch]:
+def cut_by_size(batch: Rows, sizes: np.ndarray, limit: int) -> Iterator[Rows]:
     """Cut a batch between rows, into slices whose sizes add up to at most ``limit`` plus a row."""
     parts = (np.cumsum(sizes, dtype=np.int64) - sizes) // limit
     firsts = np.flatnonzero(np.diff(parts, prepend=-1))
-    for start, end in pairwise([*firsts, batch.num_rows]):
+    for start, end in pairwise([*firsts, len(batch)]):
         yield batch.slice(start, end - start)
 
 

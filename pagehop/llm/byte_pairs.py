@@ -9,30 +9,38 @@ Why a repair may stop: a token sequence is the encoding of its bytes exactly whe
 neighbours, encoded on their own, stay those two tokens. If re-encoding a window leaves its first
 and last token unchanged, each pair of neighbours comes from one of three valid encodings, so the
 whole is valid and nothing outside the window can change.
+
+Every step works on a whole array of sequences, whose ids are packed into byte strings. A codec
+keeps nothing between calls, so its memory is bounded by the texts of one call.
 """
 
 import base64
-import math
-import struct
-from collections.abc import Callable, Sequence
-from heapq import heappop, heappush
-from weakref import WeakMethod
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
+from pagehop.llm.arrays import bounds_of
+from pagehop.llm.byte_strings import (
+    Strings,
+    concatenate,
+    concatenate_runs,
+    cut,
+    lengths,
+    once_each,
+    reduce_tree,
+    strings_of,
+)
+from pagehop.llm.merges import ID, NO_ID, Merger
+from pagehop.llm.words import utf8_bytes
+
 # Cuts text into contractions, words, numbers, punctuation and white space. No token spans a cut.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 LEAF_BYTES = 8
 LEAF_TOKENS = 1024
 
-# What a codec remembers: this many results of each kind, for inputs up to this length.
-MAX_REMEMBERED = 2**19
-MAX_REMEMBERED_LENGTH = 32
-
-Tokens = tuple[int, ...]
-
 
 def parse_ranks(contents: str) -> dict[bytes, int]:
     """Read a ``.tiktoken`` file: on each line a token in base 64 and its rank."""
@@ -43,90 +51,92 @@ def parse_ranks(contents: str) -> dict[bytes, int]:
     return ranks
 
 
-class _Memo(dict):
-    """The results of a method for short inputs. It starts afresh when full."""
-
-    def __init__(self, method: Callable, capacity: int, max_length: int):
-        super().__init__()
-        # Without a cycle, a worker frees a codec and its memos as soon as their job is over.
-        self._method, self._capacity, self._max_length = WeakMethod(method), capacity, max_length
-
-    def __missing__(self, key):
-        value = self._method()(key)
-        if len(key) <= self._max_length:
-            if len(self) >= self._capacity:
-                self.clear()
-            self[key] = value
-        return value
-
-
 class BytePairCodec:
-    """Encodes and decodes single texts. A token's rank is its id, and lower ranks merge first."""
+    """Encodes and decodes arrays of texts. A token's rank is its id; lower ranks merge first."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        self._ranks, self._pattern = ranks, regex.compile(pattern)
-        self._bytes_of = {rank: token for token, rank in ranks.items()}
-        self._pieces = _Memo(self._pack_piece, MAX_REMEMBERED, MAX_REMEMBERED_LENGTH)
-        self._merged = _Memo(self._merge, MAX_REMEMBERED // 4, LEAF_BYTES)
-
-    def __reduce__(self):
-        return type(self), (self._ranks, self._pattern.pattern)
-
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a text. Each match of the pattern is encoded on its own."""
-        packed = b"".join(map(self._pieces.__getitem__, self._pattern.findall(text)))
-        return np.frombuffer(packed, "<i4")
-
-    def decode(self, ids: Sequence[int]) -> bytes:
-        """The bytes of some ids; ``KeyError`` if one is not in the vocabulary."""
-        if len(ids) <= LEAF_TOKENS:
-            return b"".join(map(self._bytes_of.__getitem__, ids))
-        middle = len(ids) // 2
-        return self.decode(ids[:middle]) + self.decode(ids[middle:])
-
-    def reduce(self, data: bytes) -> Tokens:
-        """Encode bytes by encoding their halves and joining the results."""
-        if len(data) <= LEAF_BYTES:
-            return self._merged[data]
-        middle = len(data) // 2
-        return self.join(self.reduce(data[:middle]), self.reduce(data[middle:]))
-
-    def join(self, left: Tokens, right: Tokens) -> Tokens:
-        """The encoding of the bytes of two encodings. An unsettled side doubles its window."""
-        if not left or not right:
-            return left + right
-        back = ahead = 1
-        while True:
-            window = left[-back:] + right[:ahead]
-            repaired = self._merged[self.decode(window)]
-            left_settled = back >= len(left) or repaired[0] == window[0]
-            right_settled = ahead >= len(right) or repaired[-1] == window[-1]
-            if left_settled and right_settled:
-                return left[:-back] + repaired + right[ahead:]
-            back, ahead = back if left_settled else 2 * back, ahead if right_settled else 2 * ahead
-
-    def _pack_piece(self, piece: str) -> bytes:
-        data = piece.encode()
-        ids = (self._ranks[data],) if data in self._ranks else self.reduce(data)
-        return struct.pack(f"<{len(ids)}i", *ids)
-
-    def _merge(self, data: bytes) -> Tokens:
-        """Encode a leaf or a window: merge the lowest-ranked pair, leftmost first, until none fits.
-
-        A heap keeps this fast in long runs of one character, where a seam moves all later tokens.
+        self._merger, self._pattern = Merger(ranks), regex.compile(pattern)
+        by_id = {rank: token for token, rank in ranks.items()}
+        self._ids = np.array(list(by_id), ID)
+        self._tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.large_binary())
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of texts, none of them null. Each match of the pattern is encoded on its own."""
+        data, bounds = utf8_bytes(texts)
+        cuts = _word_cuts(data, bounds) if self._pattern.pattern == SPLIT_PATTERN else bounds
+        words = once_each(self._encode_matches, strings_of(data, cuts))
+        packed, offsets = utf8_bytes(concatenate_runs(words, np.searchsorted(cuts, bounds)))
+        return pa.ListArray.from_arrays(offsets // ID.itemsize, packed.view(ID))
+
+    def decode(self, lists: pa.ListArray) -> pa.BinaryArray:
+        """The bytes of lists of ids: null for a null list, or one with an id that is no token."""
+        bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+        ids = lists.flatten().fill_null(NO_ID).to_numpy()
+        known = np.isin(ids, self._ids)
+        n_unknown = np.searchsorted(np.flatnonzero(~known), bounds)
+        packed = strings_of(ids[known].astype(ID, copy=False), bounds - n_unknown)
+        decoded = reduce_tree(packed, self._spell, concatenate, LEAF_TOKENS, ID.itemsize)
+        whole = pc.and_(lists.is_valid(), np.diff(n_unknown) == 0)
+        return pc.if_else(whole, decoded, None).cast(pa.binary())
+
+    def reduce(self, pieces: Strings) -> Strings:
+        """Encode byte strings by encoding their halves and joining the results."""
+        return reduce_tree(pieces, self._merge, self.join, LEAF_BYTES)
+
+    def join(self, left: Strings, right: Strings, reach: int = 1) -> Strings:
+        """The encodings of the bytes of pairs of encodings.
+
+        The ``reach`` tokens on both sides of a seam are encoded anew. Where that changes a token
+        next to the untouched rest, the reach is doubled.
         """
-        rank_of, size = self._ranks.get, len(data)
-        ends, previous = list(range(1, size + 1)), list(range(-1, size))
-        pairs = ((rank_of(data[start : start + 2]), start, start + 2) for start in range(size - 1))
-        waiting = sorted(pair for pair in pairs if pair[0] is not None)
-        while waiting:
-            _, start, end = heappop(waiting)
-            middle = ends[start]
-            if middle >= end or ends[middle] != end:
-                continue
-            ends[start], ends[middle], previous[end] = end, math.inf, start
-            if start and (rank := rank_of(data[previous[start] : end])) is not None:
-                heappush(waiting, (rank, previous[start], end))
-            if end < size and (rank := rank_of(data[start : ends[end]])) is not None:
-                heappush(waiting, (rank, start, ends[end]))
-        return tuple([rank_of(data[start:end]) for start, end in enumerate(ends) if end <= size])
+        before, left_edge = cut(left, lengths(left) - reach * ID.itemsize)
+        right_edge, after = cut(right, reach * ID.itemsize)
+        window = concatenate(left_edge, right_edge)
+        repaired = self._merge(self._spell(window))
+        joined = concatenate(before, repaired, after)
+        has_rest = np.array([lengths(before), lengths(after)]) > 0
+        unsettled = (has_rest & (_outer_ids(window) != _outer_ids(repaired))).any(axis=0)
+        if not unsettled.any():
+            return joined
+        wider = self.join(left.filter(unsettled), right.filter(unsettled), 2 * reach)
+        return pc.replace_with_mask(joined, unsettled, wider)
+
+    def _encode_matches(self, texts: Strings) -> Strings:
+        matches = map(self._pattern.findall, texts.cast(pa.large_string()).to_pylist())
+        pieces = pa.array(matches, pa.large_list(pa.large_binary()))
+        encoded = once_each(self._encode_pieces, pieces.values)
+        return concatenate_runs(encoded, pieces.offsets.to_numpy())
+
+    def _encode_pieces(self, pieces: Strings) -> Strings:
+        """A piece that is a token gets that token's id, even if no merges lead to it."""
+        own_ids = pc.index_in(pieces, self._tokens)
+        ids = own_ids.drop_null().to_numpy().astype(ID)
+        whole = strings_of(ids, np.arange(len(ids) + 1))
+        return pc.replace_with_mask(self.reduce(pieces), own_ids.is_valid(), whole)
+
+    def _merge(self, strings: Strings) -> Strings:
+        return once_each(self._merger.merge, strings)
+
+    def _spell(self, encodings: Strings) -> Strings:
+        packed, offsets = utf8_bytes(encodings)
+        return concatenate_runs(self._tokens.take(packed.view(ID)), offsets // ID.itemsize)
+
+
+def _outer_ids(encodings: Strings) -> np.ndarray:
+    """The first ids and the last ids of encodings; those of an empty one mean nothing."""
+    packed, offsets = utf8_bytes(encodings)
+    bounds = offsets // ID.itemsize
+    return np.append(packed.view(ID), NO_ID)[np.array([bounds[:-1], bounds[1:] - 1])]
+
+
+def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The bounds of texts, and the spaces that touch a visible ASCII character of their text.
+
+    ``SPLIT_PATTERN`` always starts a match at such a space, and what precedes it is matched alike
+    without what follows. A word between two cuts therefore need not be split each time it occurs.
+    """
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[bounds] = True
+    visible = (data >= ord("!")) & (data <= ord("~"))
+    is_cut[1:-2] |= (data[1:-1] == ord(" ")) & (visible[:-2] | (visible[2:] & ~is_cut[2:-1]))
+    return np.flatnonzero(is_cut)

@@ -2,17 +2,17 @@
 
 import hashlib
 import os
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagehop.llm.batches import prepare_workers
+from pagehop.llm.batches import cut_by_size, prepare_workers
 from pagehop.llm.byte_pairs import SPLIT_PATTERN, BytePairCodec, parse_ranks
 from pagehop.sources.filesystem import read_text
 
@@ -21,6 +21,9 @@ DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # A vocabulary is broadcast, so a file beyond this size is refused.
 MAX_VOCABULARY_BYTES = 32 * 2**20
 
+# What one call of the codec gets. In more text, more words repeat and are encoded only once.
+BYTES_AT_ONCE, IDS_AT_ONCE = 2**22, 2**20
+
 
 @dataclass(frozen=True)
 class Tokenizer:
@@ -48,15 +51,15 @@ class Tokenizer:
         """
         codec = self.codec
 
-        def ids_of(text: str) -> np.ndarray:
-            ids = codec.value.encode(text)
-            if verify and codec.value.decode(ids.tolist()) != text.encode():
+        def ids_of(texts: pa.Array) -> pa.Array:
+            ids = codec.value.encode(texts)
+            if verify and not codec.value.decode(ids).equals(texts.cast(pa.binary())):
                 raise ValueError("the vocabulary or its split pattern loses part of a text")
             return ids
 
         @F.arrow_udf("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
-            return pa.array([ids_of(text.as_py() or "") for text in texts], pa.list_(pa.int32()))
+            return _in_slices(ids_of, texts.fill_null(""), pc.binary_length(texts), BYTES_AT_ONCE)
 
         # The mark keeps Spark from encoding anew for each later use of the column.
         return docs.withColumn("token_ids", encode.asNondeterministic()("text"))
@@ -65,15 +68,9 @@ class Tokenizer:
         """Set ``decoded`` to the bytes of ``token_ids``: null for null, or for an unknown id."""
         codec = self.codec
 
-        def bytes_of(ids: np.ndarray | None) -> bytes | None:
-            try:
-                return None if ids is None else codec.value.decode(ids.tolist())
-            except KeyError:
-                return None
-
         @F.arrow_udf("binary")
         def decode(lists: pa.Array) -> pa.Array:
-            return pa.array(map(bytes_of, _id_arrays(lists)), pa.binary())
+            return _in_slices(codec.value.decode, lists, lists.value_lengths(), IDS_AT_ONCE)
 
         return rows.withColumn("decoded", decode("token_ids"))
 
@@ -83,11 +80,14 @@ def ids_sha256(token_ids: Column | str) -> Column:
 
     @F.arrow_udf("string")
     def digest(lists: pa.Array) -> pa.Array:
-        digests = [hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in _id_arrays(lists)]
-        return pa.array(digests, pa.string())
+        packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
+        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
 
     return digest(token_ids)
 
 
-def _id_arrays(lists: pa.Array) -> Iterator[np.ndarray | None]:
-    return (ids.values.to_numpy(zero_copy_only=False) if ids.is_valid else None for ids in lists)
+def _in_slices(
+    work: Callable[[pa.Array], pa.Array], values: pa.Array, sizes: pa.Array, limit: int
+) -> pa.Array:
+    slices = cut_by_size(values, sizes.fill_null(0).to_numpy(), limit)
+    return pa.concat_arrays([work(part) for part in slices] or [work(values)])

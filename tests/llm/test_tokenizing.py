@@ -4,15 +4,17 @@ import hashlib
 import os
 import random
 import struct
+from itertools import product
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
-from pagehop.llm import byte_pairs, queries
+from pagehop.llm import merges, queries
 from pagehop.llm.byte_pairs import SPLIT_PATTERN, BytePairCodec, parse_ranks
 from pagehop.llm.corpus import read_documents
 from pagehop.llm.tokenizing import DEFAULT_VOCABULARY, Tokenizer
@@ -29,44 +31,64 @@ def library_encoder(ranks):
     return tiktoken.Encoding("expected", **settings).encode_ordinary
 
 
+def encoded(*texts: str, codec: BytePairCodec = CODEC) -> pa.Array:
+    return codec.encode(pa.array(texts, pa.string()))
+
+
+def reduced(text: str) -> pa.Array:
+    return CODEC.reduce(pa.array([text], pa.large_binary()))
+
+
 expected_ids = library_encoder(RANKS)
 
 PIECES = [*"ae t'sS1٣=.é塔🌋\u0301\x00\x1c\x85\xa0\u2028\ufeff\t\n", "the", "tion", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(PIECES), max_size=60).map("".join)
 
 
-@given(TEXTS)
+@given(st.lists(TEXTS, max_size=5))
 @settings(max_examples=600, deadline=None, database=None)
-def test_ids_equal_the_librarys_and_decode_to_the_text(text):
-    ids = CODEC.encode(text).tolist()
-    assert ids == expected_ids(text)
-    assert CODEC.decode(ids) == text.encode()
+def test_ids_equal_the_librarys_and_decode_to_the_text(texts):
+    ids = encoded(*texts)
+    assert ids.to_pylist() == [expected_ids(text) for text in texts]
+    assert CODEC.decode(ids).to_pylist() == [text.encode() for text in texts]
+
+
+def test_white_space_is_split_alike_at_every_place_of_neighbouring_texts():
+    texts = ["".join(text) for n in range(6) for text in product(" \n\xa0'sé", repeat=n)]
+    ranks = dict(RANKS)
+    for run in (" " * 2, " " * 3, "\n ", " \n", "\n\n", "\xa0 ", " \xa0"):
+        ranks.setdefault(run.encode(), len(ranks))
+    found = encoded(*texts, codec=BytePairCodec(ranks))
+    assert found.to_pylist() == list(map(library_encoder(ranks), texts))
 
 
 @given(TEXTS, TEXTS, TEXTS)
 @settings(deadline=None, database=None)
 def test_joining_is_a_monoid(first, second, third):
-    a, b, c = (CODEC.reduce(text.encode()) for text in (first, second, third))
-    whole = CODEC.reduce((first + second + third).encode())
+    a, b, c, empty = map(reduced, (first, second, third, ""))
+    whole = reduced(first + second + third)
     assert CODEC.join(CODEC.join(a, b), c) == CODEC.join(a, CODEC.join(b, c)) == whole
-    assert CODEC.join(a, ()) == CODEC.join((), a) == a
+    assert CODEC.join(a, empty) == CODEC.join(empty, a) == a
 
 
 @pytest.mark.parametrize("unit", ["a", "ab", " ", "=", "0", "é", "abracadabra"])
 def test_a_seam_may_shift_every_token_of_a_long_run(unit):
     text = unit * 5003
-    assert CODEC.encode(text).tolist() == expected_ids(text)
+    ids = encoded(text)
+    assert ids.to_pylist() == [expected_ids(text)]
+    assert CODEC.decode(ids).to_pylist() == [text.encode()]
 
 
+@pytest.mark.parametrize("matrix_bytes", [0, merges.MAX_MATRIX_BYTES])
 @pytest.mark.parametrize("seed", range(5))
-def test_any_order_of_ranks_is_followed(seed, monkeypatch):
-    monkeypatch.setattr(byte_pairs, "MAX_REMEMBERED", 8)
+def test_any_order_of_ranks_is_followed(seed, matrix_bytes, monkeypatch):
+    monkeypatch.setattr(merges, "MAX_MATRIX_BYTES", matrix_bytes)
     draw = random.Random(seed)
-    merges = {"".join(draw.choices("ab", k=draw.randint(2, 6))).encode(): None for _ in range(50)}
-    tokens = [bytes([byte]) for byte in range(256)] + list(merges)
+    longer = {"".join(draw.choices("ab", k=draw.randint(2, 6))).encode(): None for _ in range(50)}
+    tokens = [bytes([byte]) for byte in range(256)] + list(longer)
     ranks = {token: rank for rank, token in enumerate(tokens)}
     text = " ".join("".join(draw.choices("ab", k=draw.randint(1, 90))) for _ in range(200))
-    assert BytePairCodec(ranks).encode(text).tolist() == library_encoder(ranks)(text)
+    assert encoded(text, codec=BytePairCodec(ranks)).to_pylist() == [library_encoder(ranks)(text)]
 
 
 def test_a_vocabulary_must_cover_all_bytes():
