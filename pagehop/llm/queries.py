@@ -12,7 +12,7 @@ from pagehop.llm.nearest import nearest_neighbors
 from pagehop.llm.passages import find_repeated_passages
 from pagehop.llm.personal_data import find_personal_data
 from pagehop.llm.simhash import near_duplicate_groups
-from pagehop.llm.tokenizing import Tokenizer, ids_sha256
+from pagehop.llm.tokenizing import Tokenizer, checksums
 from pagehop.llm.toxicity import flag_toxic
 
 # The fifths of the documents that the two models do not learn from, so they can be judged on them.
@@ -72,14 +72,8 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Each document's token count, with checksums of its ids and of the bytes they decode to."""
-    tokenizer = Tokenizer.load(spark, vocabulary)
-    encoded = tokenizer.encode(read_documents(spark, data_dir).select("doc_id", "text"))
-    return tokenizer.decode(encoded).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        ids_sha256("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    digests = checksums(Tokenizer.load(spark, vocabulary).round_trip("text")).alias("digests")
+    return read_documents(spark, data_dir).select("doc_id", digests).select("doc_id", "digests.*")
 
 
 def training_mix(docs: DataFrame) -> Mix:

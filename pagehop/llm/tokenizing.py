@@ -2,7 +2,7 @@
 
 import hashlib
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -24,6 +24,8 @@ MAX_VOCABULARY_BYTES = 32 * 2**20
 # What one call of the codec gets. In more text, more words repeat and are encoded only once.
 BYTES_AT_ONCE, IDS_AT_ONCE = 2**22, 2**20
 
+ArrayFunction = Callable[[pa.Array], pa.Array]
+
 
 @dataclass(frozen=True)
 class Tokenizer:
@@ -57,12 +59,9 @@ class Tokenizer:
                 raise ValueError("the vocabulary or its split pattern loses part of a text")
             return ids
 
-        @F.arrow_udf("array<int>")
-        def encode(texts: pa.Array) -> pa.Array:
-            return _in_slices(ids_of, texts.fill_null(""), pc.binary_length(texts), BYTES_AT_ONCE)
-
         # The mark keeps Spark from encoding anew for each later use of the column.
-        return docs.withColumn("token_ids", encode.asNondeterministic()("text"))
+        encode = _text_function(ids_of, "ARRAY<INT>").asNondeterministic()
+        return docs.withColumn("token_ids", encode("text"))
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Set ``decoded`` to the bytes of ``token_ids``: null for null, or for an unknown id."""
@@ -74,20 +73,54 @@ class Tokenizer:
 
         return rows.withColumn("decoded", decode("token_ids"))
 
+    def round_trip(self, text: Column | str) -> Column:
+        """The ``token_ids`` of :meth:`encode` and the bytes ``decoded`` from them, as a struct."""
+        codec = self.codec
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = codec.value.encode(texts)
+            return _struct(token_ids=ids, decoded=codec.value.decode(ids))
+
+        return _text_function(there_and_back, "token_ids ARRAY<INT>, decoded BINARY")(text)
+
+
+def checksums(round_trip: Column) -> Column:
+    """``(n_tokens, ids_sha256, decoded_sha256)``; ids are hashed as little-endian 32-bit integers.
+
+    Applied straight to :meth:`Tokenizer.round_trip`, it runs in the same Python worker, so neither
+    ids nor bytes pass through the JVM.
+    """
+
+    def in_hex(buffers: Iterable) -> pa.Array:
+        return pa.array([hashlib.sha256(data).hexdigest() for data in buffers], pa.string())
+
+    @F.arrow_udf("n_tokens BIGINT, ids_sha256 STRING, decoded_sha256 STRING")
+    def digest(trips: pa.Array) -> pa.Array:
+        lists, decoded = trips.flatten()
+        return _struct(
+            n_tokens=lists.value_lengths().cast(pa.int64()),
+            ids_sha256=in_hex(ids.values.to_numpy().astype("<u4") for ids in lists),
+            decoded_sha256=in_hex(data.as_py() for data in decoded),
+        )
+
+    return digest.asNondeterministic()(round_trip)
+
+
+def _struct(**fields: pa.Array) -> pa.Array:
+    return pa.record_batch(fields).to_struct_array()
 
-def ids_sha256(token_ids: Column | str) -> Column:
-    """The SHA-256, in hex, of encoded ids written as little-endian unsigned 32-bit integers."""
 
-    @F.arrow_udf("string")
-    def digest(lists: pa.Array) -> pa.Array:
-        packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
+def _text_function(work: ArrayFunction, result_type: str) -> Callable[[Column | str], Column]:
+    @F.arrow_udf(result_type)
+    def tokenize(texts: pa.Array) -> pa.Array:
+        return _in_slices(work, texts.fill_null(""), pc.binary_length(texts), BYTES_AT_ONCE)
 
-    return digest(token_ids)
+    return tokenize
 
 
-def _in_slices(
-    work: Callable[[pa.Array], pa.Array], values: pa.Array, sizes: pa.Array, limit: int
-) -> pa.Array:
-    slices = cut_by_size(values, sizes.fill_null(0).to_numpy(), limit)
-    return pa.concat_arrays([work(part) for part in slices] or [work(values)])
+def _in_slices(work: ArrayFunction, values: pa.Array, sizes: pa.Array, limit: int) -> pa.Array:
+    results = [work(part) for part in cut_by_size(values, sizes.fill_null(0).to_numpy(), limit)]
+    # The allocators would otherwise keep the working memory while the results are joined and sent.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+    return pa.concat_arrays(results or [work(values)])

@@ -17,7 +17,7 @@ from pyspark.errors import PythonException
 from pagehop.llm import merges, queries
 from pagehop.llm.byte_pairs import SPLIT_PATTERN, BytePairCodec, parse_ranks
 from pagehop.llm.corpus import read_documents
-from pagehop.llm.tokenizing import DEFAULT_VOCABULARY, Tokenizer
+from pagehop.llm.tokenizing import DEFAULT_VOCABULARY, Tokenizer, checksums
 from pagehop.operators.frames import literal_table
 from tests.comparing import in_order, rows
 from tests.llm.corpora import documents, prose, with_clashing_columns
@@ -39,6 +39,12 @@ def reduced(text: str) -> pa.Array:
     return CODEC.reduce(pa.array([text], pa.large_binary()))
 
 
+def digests_of(doc_id: int | None, text: str | None) -> tuple:
+    ids = expected_ids(text or "")
+    hashed = struct.pack(f"<{len(ids)}I", *ids), (text or "").encode()
+    return doc_id, len(ids), *(hashlib.sha256(data).hexdigest() for data in hashed)
+
+
 expected_ids = library_encoder(RANKS)
 
 PIECES = [*"ae t'sS1٣=.é塔🌋\u0301\x00\x1c\x85\xa0\u2028\ufeff\t\n", "the", "tion", "<|endoftext|>"]
@@ -104,6 +110,9 @@ def test_odd_rows_survive_the_round_trip(spark):
     assert rows(found, "doc_id", "token_ids", "decoded", "key") == in_order(expected)
     assert tokenizer.decode(tokenizer.encode(docs.limit(0))).isEmpty()
 
+    summed = docs.select("doc_id", checksums(tokenizer.round_trip("text")).alias("sums"))
+    assert rows(summed, "doc_id", "sums.*") == in_order(digests_of(*row) for row in texts)
+
     unknown = literal_table(spark, zip([None, [-1], [10**6], [64, None]]), "token_ids ARRAY<INT>")
     assert rows(tokenizer.decode(unknown), "decoded") == [(None,)] * 4
 
@@ -115,9 +124,5 @@ def test_verifying_notices_a_pattern_that_skips_characters(spark):
 
 
 def test_the_digests_of_the_sample(spark, sample_dir):
-    expected = []
-    for doc_id, text in rows(read_documents(spark, sample_dir), "doc_id", "text"):
-        ids = expected_ids(text)
-        hashed = struct.pack(f"<{len(ids)}I", *ids), text.encode()
-        expected.append((doc_id, len(ids), *(hashlib.sha256(data).hexdigest() for data in hashed)))
-    assert rows(queries.token_digests(spark, sample_dir)) == expected
+    texts = rows(read_documents(spark, sample_dir), "doc_id", "text")
+    assert rows(queries.token_digests(spark, sample_dir)) == [digests_of(*row) for row in texts]
