@@ -65,7 +65,8 @@ class LanguageModel:
         ``score`` is the log10 probability of the whole text and its end. ``base_score`` is that of
         a smoothed unigram model, to compare with, and ``n_known`` counts the tokens seen in
         training. A null or empty text has only its end token. Null and repeated ids keep their
-        rows, and columns other than ``doc_id`` and ``text`` are ignored.
+        rows, and columns other than ``doc_id`` and ``text`` are ignored. The state is carried to
+        the end of a text of any length, and an empty table gives no rows.
         """
         weights, lexicon = self.weights, self.lexicon
 

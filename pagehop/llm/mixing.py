@@ -57,7 +57,7 @@ def plan_mix(
 
     A null source is a source that sorts last. A null or empty text has size 0, and a source of only
     such texts is not taken. Rows equal in id and text all count and get the same number of copies.
-    Other columns are ignored, and no rows give an empty mix.
+    A document is never cut, however long. Other columns are ignored, and no rows give an empty mix.
     """
     if budget < 0 or max_epochs <= 0:
         raise ValueError("budget must not be negative and max_epochs must be positive")

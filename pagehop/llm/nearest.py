@@ -27,6 +27,9 @@ MATCHES = pa.schema(
 
 FACTORS = (1.5, 2.0, 3.0, 4.0, 5.0, 6.0, 8.0, 12.0)
 
+# The queries on which the recall of each factor is measured.
+N_PROBES = 64
+
 # With this factor nothing is pruned, so every row is compared.
 BRUTE_FORCE = 0.0
 
@@ -41,12 +44,13 @@ def nearest_neighbors(
     k: int = 10,
     factor: float | None = None,
     target_recall: float = 0.97,
+    n_probes: int = N_PROBES,
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: each query's ``k`` nearest other than its own id.
 
     Both inputs have ``vec_id`` and ``embedding``; other columns are ignored. ``score`` is the exact
     distance, and ties go to the smaller id. Without a ``factor``, the largest of ``FACTORS`` that
-    is measured to reach ``target_recall`` is used, or else 1.
+    reaches ``target_recall`` against brute force on ``n_probes`` queries is used, or else 1.
 
     Null ids, null or zero vectors and those with a null or non-finite component take no part. A
     repeated id keeps its smallest vector, only vectors of equal length are compared, and an empty
@@ -54,7 +58,7 @@ def nearest_neighbors(
     """
     index = VantageIndex.build(vectors)
     if factor is None:
-        recalls = index.measure_recall(queries, k)
+        recalls = index.measure_recall(queries, k, n_probes=n_probes)
         factor = max((f for f, recall in recalls.items() if recall >= target_recall), default=1.0)
     return index.search(queries, k, factor)
 
@@ -93,7 +97,11 @@ class VantageIndex:
         return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
 
     def measure_recall(
-        self, queries: DataFrame, k: int, factors: Sequence[float] = FACTORS, n_probes: int = 64
+        self,
+        queries: DataFrame,
+        k: int,
+        factors: Sequence[float] = FACTORS,
+        n_probes: int = N_PROBES,
     ) -> dict[float, float]:
         """The share of the true ``k`` nearest that each factor finds, for ``n_probes`` queries."""
         probes = _nonzero_vectors(queries).orderBy(F.xxhash64("vec_id")).limit(n_probes)

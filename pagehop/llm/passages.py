@@ -74,7 +74,8 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
     word for word overlaps a passage, so none survives :func:`remove_passages`.
 
     Null, empty and short texts and rows with a null id have no passages. A repeated id stands for
-    its smallest text. Other columns are ignored, and no rows give no passages.
+    its smallest text, a long text is searched to its end, and a similarity equal to the least one
+    counts. Other columns are ignored, and no rows give no passages.
     """
     texts = _one_text_per_id(docs)
     links = _link_windows(texts, search)

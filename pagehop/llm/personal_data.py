@@ -50,7 +50,9 @@ def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> Da
     ``spans`` lists ``(kind, start, end)`` in code points, end exclusive: first ``email``, ``ip``,
     ``card`` and ``phone``, which may overlap each other, then the discovered ``identifier``s; each
     kind by start. A discovered string is marked wherever it stands. A null or empty text has no
-    spans, null and repeated ids keep their rows, and other columns are ignored.
+    spans, null and repeated ids keep their rows, and other columns are ignored. A long text is
+    scanned to its end, a pattern exactly at ``min_confidence`` is trusted, and an empty table gives
+    no rows.
     """
     texts = docs.select(row_key("text").alias("key"), "text")
     scanned = materialize(map_texts(texts, _scan, SCANNED))

@@ -49,7 +49,8 @@ def scan_for_secrets(
 
     Null and empty texts have no candidates, a null path is an empty one, and null ids are kept.
     Rows equal in id, text and path are reported once. A score of 0.5 counts as a secret, so without
-    labelled findings nothing is removed. Other columns are ignored.
+    labelled findings nothing is removed. A long text is scanned to its end, other columns are
+    ignored, and an empty table gives no rows.
     """
     features = candidate_features(common_words(docs, dictionary_size))
 

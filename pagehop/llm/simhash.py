@@ -50,7 +50,8 @@ def near_duplicate_groups(
     Fingerprints link at ``max_distance`` differing bits or fewer. ``component_id`` is the smallest
     id that a row can reach, and ``keeper`` is the ``key`` of the row with that id. Null, empty and
     blank texts have fingerprint 0 and link like any other. Null and repeated ids keep their rows;
-    a group has a null id only if all its rows do. Other columns are ignored.
+    a group has a null id only if all its rows do. Other columns are ignored. Every shingle of a
+    long text votes, a tied vote gives the bit 0, and an empty table gives no rows.
     """
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")

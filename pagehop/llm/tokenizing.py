@@ -49,6 +49,7 @@ class Tokenizer:
         """Set ``token_ids`` to the ids of each whole ``text``, without special tokens.
 
         A null or empty text has no ids. Every row and every other column is kept, repeats included.
+        A long text is encoded whole, equal pairs merge from the left, and no rows give no rows.
         With ``verify`` all ids are decoded again, and a text that does not come back fails the job.
         """
         codec = self.codec

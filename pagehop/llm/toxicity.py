@@ -52,7 +52,8 @@ def flag_toxic(
 
     A null text is scored as an empty one, and a null language is a language. Null labels are left
     out, and an id labelled both ways counts as toxic. Without labels nothing is rejected. Null and
-    repeated ids keep their rows, and other columns are ignored.
+    repeated ids keep their rows, and other columns are ignored. A text of any length is read to its
+    end, a score equal to the threshold rejects, and an empty table gives no rows.
     """
     truth = labels.filter("toxic IS NOT NULL").groupBy("doc_id")
     truth = materialize(truth.agg(F.max(F.col("toxic").cast("boolean")).cast("int").alias("toxic")))
