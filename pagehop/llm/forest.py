@@ -8,7 +8,7 @@ on the number of examples. A trained tree is a CASE expression.
 import math
 import random
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from itertools import pairwise
 
@@ -37,24 +37,15 @@ class _Tree:
     splits: dict[int, tuple[str, int]] = field(default_factory=dict)
     positive_shares: dict[int, float] = field(default_factory=dict)
 
-    def as_sql(self, at_leaf: Callable[[int], str], node: int = ROOT) -> str:
+    def vote_sql(self, node: int = ROOT) -> str:
         if node not in self.splits:
-            return at_leaf(node)
+            return f"{self.positive_shares.get(node, 0.5)!r}D"
         feature, limit = self.splits[node]
-        low, high = (self.as_sql(at_leaf, child) for child in (2 * node, 2 * node + 1))
+        low, high = self.vote_sql(2 * node), self.vote_sql(2 * node + 1)
         return f"CASE WHEN `{feature}` > {limit} THEN {high} ELSE {low} END"
 
-    def vote(self) -> Column:
-        return F.expr(self.as_sql(lambda leaf: f"{self.positive_shares.get(leaf, 0.5)!r}D"))
-
-    def open_node(self, depth: int) -> Column:
-        """A row's node if that lies at ``depth`` and is not yet pure, else null."""
-
-        def if_open(leaf: int) -> str:
-            is_open = leaf >> depth and 0 < self.positive_shares.get(leaf, 0.5) < 1
-            return str(leaf) if is_open else "int(NULL)"
-
-        return F.expr(self.as_sql(if_open))
+    def is_mixed(self, node: int) -> bool:
+        return 0 < self.positive_shares.get(node, 0.5) < 1
 
     def split(self, node: int, histograms: dict[str, Histogram], draws: random.Random) -> None:
         """Take the purest split among a random few of the features that vary at a node."""
@@ -101,8 +92,8 @@ class RandomForest:
         cases = materialize(_bootstrap(examples, features, label, n_trees, seed))
         values = F.create_map(*(part for name in features for part in (F.lit(name), F.col(name))))
         for depth in range(max_depth):
-            nodes = F.array(*(tree.open_node(depth) for tree in trees))
-            placed = cases.withColumn("_node", F.get(nodes, "_tree")).filter("_node IS NOT NULL")
+            placed = cases.withColumn("_node", _open_node(trees, features, depth))
+            placed = placed.filter("_node IS NOT NULL")
             cells = placed.select("_tree", "_node", F.explode(values), "_positive", "_total")
             sums = cells.groupBy("_tree", "_node", "key", "value").sum("_positive", "_total")
             histograms = defaultdict(lambda: defaultdict(list))
@@ -116,10 +107,35 @@ class RandomForest:
 
     def probability(self) -> Column:
         """The trees' mean share of positive examples in the leaves that a row falls in."""
-        votes = F.array(*(tree.vote() for tree in self.trees))
+        votes = F.array(*(F.expr(tree.vote_sql()) for tree in self.trees))
         return F.aggregate(votes, F.lit(0.0), lambda total, vote: total + vote) / len(self.trees)
 
 
+def _open_node(trees: list[_Tree], features: Sequence[str], depth: int) -> Column:
+    """A row's node in its own ``_tree`` if that lies at ``depth`` and is not yet pure, else null.
+
+    The splits are looked up in arrays, so the generated code does not grow with the trees.
+    """
+    width = 2**depth
+    slots = [(tree, node) for tree in trees for node in range(width)]
+    splits = [tree.splits.get(node, (None, 0)) for tree, node in slots]
+
+    def look_up(entries: Iterable[int], slot: Column) -> Column:
+        table = F.expr(f"array({', '.join(map(str, entries))})")
+        return F.get(table, F.col("_tree") * width + slot)
+
+    def descend(node: Column, _level: Column) -> Column:
+        tested = look_up((features.index(name) if name else -1 for name, _ in splits), node)
+        above = F.get(F.array(*features), tested) > look_up((limit for _, limit in splits), node)
+        return 2 * node + above.cast("int")
+
+    def if_mixed(node: Column) -> Column:
+        mixed = (tree.is_mixed(width + slot) for tree, slot in slots)
+        return F.when(look_up(mixed, node - width), node)
+
+    return F.aggregate(F.array_repeat(F.lit(0), depth), F.lit(ROOT), descend, if_mixed)
+
+
 def _bootstrap(
     examples: DataFrame, features: Sequence[str], label: str, n_trees: int, seed: int
 ) -> DataFrame:
