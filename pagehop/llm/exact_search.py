@@ -38,31 +38,27 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError("k must be positive")
-
-    def quantised(rows: DataFrame) -> DataFrame:
-        integers = F.transform("vector", lambda value: F.floor(value * scale))
-        return materialize(tiles.usable_vectors(rows).withColumn("vector", integers))
-
-    candidates = quantised(vectors)
+    candidates, asked = tiles.usable_vectors(vectors), materialize(tiles.usable_vectors(queries))
     n_shards = tiles.count_parts(candidates, vectors.sparkSession.sparkContext.defaultParallelism)
     sharded = candidates.withColumn("shard", tiles.part_of(n_shards))
-    search = partial(_search_shard, k=k)
-    found = tiles.search_tiles(sharded, n_shards, quantised(queries), search, MATCHES)
+    search = partial(_search_shard, k=k, scale=scale)
+    found = tiles.search_tiles(sharded, n_shards, asked, search, MATCHES)
     best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
     return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
 
 
 @dataclass(frozen=True)
 class _SparseRows:
-    """The non-zero entries of some vectors, in the order of their rows."""
+    """The non-zero entries of some quantised vectors, in the order of their rows."""
 
     rows: np.ndarray
     terms: np.ndarray
     weights: np.ndarray
 
     @classmethod
-    def of(cls, table: pa.Table) -> "_SparseRows":
-        values, lengths = tiles.components(table)
+    def of(cls, table: pa.Table, scale: float) -> "_SparseRows":
+        components, lengths = tiles.components(table)
+        values = _quantise(components, scale)
         present = values != 0
         rows = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)[present]
         return cls(rows, positions_within(lengths).astype(np.int32)[present], values[present])
@@ -72,6 +68,14 @@ class _SparseRows:
         return float(np.sqrt(squares.max(initial=1)))
 
 
+def _quantise(values: np.ndarray, scale: float) -> np.ndarray:
+    """``floor(scale * x)``, saturating at the range of a long."""
+    with np.errstate(over="ignore"):
+        scaled = np.floor(values * scale)
+    inside = np.clip(scaled, -(2.0**63), np.nextafter(2.0**63, 0)).astype(np.int64)
+    return np.where(scaled >= 2.0**63, 2**63 - 1, inside)
+
+
 def _accumulator_type(bound: float) -> type:
     """The narrowest type in which sums up to ``bound`` are exact."""
     return np.int32 if bound < 2**30 else np.int64 if bound < 2**62 else object
@@ -92,10 +96,10 @@ def _invert(entries: _SparseRows, n_rows: int, kind: type) -> dict[int, tuple]:
     return postings
 
 
-def _search_shard(shard: pa.Table, block: pa.Table, k: int) -> list[dict]:
+def _search_shard(shard: pa.Table, block: pa.Table, k: int, scale: float) -> list[dict]:
     shard = shard.sort_by("vec_id")
     ids, query_ids = shard["vec_id"].to_numpy(), block["vec_id"].to_numpy()
-    entries, asked = _SparseRows.of(shard), _SparseRows.of(block)
+    entries, asked = _SparseRows.of(shard, scale), _SparseRows.of(block, scale)
     kind = _accumulator_type(entries.largest_norm() * asked.largest_norm())
     postings = _invert(entries, len(ids), kind)
     bounds = bounds_of(np.bincount(asked.rows, minlength=len(query_ids)))

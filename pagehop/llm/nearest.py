@@ -20,7 +20,6 @@ from pagehop.llm.batches import prepare_workers
 from pagehop.operators.numbering import top_per_group
 from pagehop.sources.scratch import keeps_only_result, materialize
 
-TREE_ROWS = "vec_id BIGINT, vector ARRAY<DOUBLE>, shard INT, place BIGINT, radius DOUBLE"
 MATCHES = pa.schema(
     {"query_id": pa.int64(), "factor": pa.float64(), "vec_id": pa.int64(), "score": pa.float64()}
 )
@@ -75,7 +74,7 @@ class VantageIndex:
         """Deal ``(vec_id, embedding)`` into shards and arrange each as a tree."""
         spark = vectors.sparkSession
         prepare_workers(spark)
-        usable = materialize(_nonzero_vectors(vectors))
+        usable = _nonzero_vectors(vectors)
         n_shards = tiles.count_parts(usable, spark.sparkContext.defaultParallelism)
 
         def plant(shard: pa.Table) -> pa.Table:
@@ -86,8 +85,9 @@ class VantageIndex:
                 trees.append(tree.append_column("radius", pa.array(radii)))
             return pa.concat_tables(trees)
 
-        shards = usable.withColumn("shard", tiles.part_of(n_shards)).groupBy("shard")
-        return cls(materialize(shards.applyInArrow(plant, TREE_ROWS)), n_shards)
+        sharded = usable.withColumn("shard", tiles.part_of(n_shards))
+        tree_rows = f"{sharded.schema.toDDL()}, place BIGINT, radius DOUBLE"
+        return cls(materialize(sharded.groupBy("shard").applyInArrow(plant, tree_rows)), n_shards)
 
     def search(self, queries: DataFrame, k: int, factor: float = 1.0) -> DataFrame:
         """``(query_id, rank, vec_id, score)``, as :func:`nearest_neighbors` describes it."""
@@ -121,7 +121,8 @@ class VantageIndex:
 
 
 def _nonzero_vectors(rows: DataFrame) -> DataFrame:
-    return tiles.usable_vectors(rows.filter(F.exists("embedding", lambda value: value != 0)))
+    nonzero = (F.array_max("embedding") != 0) | (F.array_min("embedding") != 0)
+    return tiles.usable_vectors(rows.filter(nonzero))
 
 
 def _by_length(rows: pa.Table) -> Iterator[tuple[int, pa.Table, np.ndarray]]:

@@ -24,16 +24,22 @@ MIN_SHARD_ROWS = 1000
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
-    """``(vec_id, vector)`` in doubles, from rows with ``vec_id`` and ``embedding``.
+    """``(vec_id, vector)`` from rows with ``vec_id`` and ``embedding``.
 
     Rows with a null id, a null vector or a null or non-finite component are left out. An id that
-    occurs more than once keeps its smallest vector.
+    occurs more than once keeps its smallest vector. Floats stay floats until a task reads them,
+    which halves what is shuffled.
     """
-    vectors = rows.select(
-        F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector")
-    )
-    finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
-    usable = vectors.filter(F.col("vec_id").isNotNull() & finite)
+    is_float = rows.select("embedding").dtypes[0][1] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_float else "array<double>")
+    vectors = rows.select(F.col("vec_id").cast("long"), vector.alias("vector"))
+    usable = named = vectors.filter("vec_id IS NOT NULL")
+    # Looking in vain through an array that holds a null gives null, so such vectors go as well.
+    for value in (math.nan, math.inf, -math.inf):
+        usable = usable.filter(~F.array_contains("vector", F.lit(value).cast("float")))
+    # Choosing among vectors sorts and shuffles them all; the ids alone tell whether it is needed.
+    if named.groupBy("vec_id").count().filter("count > 1").isEmpty():
+        return usable
     return usable.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
@@ -74,6 +80,6 @@ def search_tiles(
 
 
 def components(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The components of a table's ``vector`` column end to end, and each vector's length."""
-    vectors = rows["vector"]
-    return pc.list_flatten(vectors).to_numpy(), pc.list_value_length(vectors).to_numpy()
+    """The components of a table's ``vector`` column end to end as doubles, and the lengths."""
+    values = pc.list_flatten(rows["vector"]).to_numpy().astype(np.float64, copy=False)
+    return values, pc.list_value_length(rows["vector"]).to_numpy()
