@@ -5,6 +5,11 @@ from typing import NamedTuple
 
 import numpy as np
 
+from pagehop.llm.arrays import positions_within, scramble
+
+# Keeps a range that lies exactly on the threshold from being screened out by a float's error.
+TOLERANCE = 1e-6
+
 
 class Match(NamedTuple):
     """Two ranges of shingles, ends exclusive, and the Jaccard similarity of their sets."""
@@ -45,6 +50,58 @@ def similar_ranges(
             parts += [(first, cut), (cut + 1, last)]
 
 
+def dense_ranges(shared: np.ndarray, span: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the widest ranges that :func:`similar_ranges` could accept.
+
+    ``shared`` has, in order, the positions of the only shingles that a source may hold.
+    """
+    surplus = np.arange(len(shared)) - threshold * shared
+    best_ahead = np.maximum.accumulate(surplus[::-1])
+    ends = shared[::-1][np.searchsorted(best_ahead, surplus + threshold - 1 - TOLERANCE)] + 1
+    long_enough = ends - shared >= span
+    return shared[long_enough], ends[long_enough]
+
+
+class Sources:
+    """Stretches of shingles, indexed so that a text is screened against all of them at once."""
+
+    def __init__(self, stretches: list[np.ndarray]) -> None:
+        distinct, places = zip(*(np.unique(s, return_index=True) for s in stretches), strict=True)
+        sizes, shingles = np.array([*map(len, distinct)]), np.concatenate(distinct)
+        order = np.argsort(shingles, kind="stable")
+        self._shingles, self._places = shingles[order], np.concatenate(places)[order]
+        self._owners = np.repeat(np.arange(len(sizes)), sizes)[order]
+        self._repetitive = sizes < [*map(len, stretches)]
+
+    def contenders(
+        self, own: np.ndarray, n_sources: int, span: int, threshold: float
+    ) -> Iterator[tuple[int, int, int]]:
+        """``(source, start, end)``: which of the first ``n_sources`` may match ``own``, and where.
+
+        Sources that hold the same shingles of ``own`` at the same distances match alike, so the
+        first stands for them all.
+        """
+        distinct, columns = np.unique(own, return_inverse=True)
+        low, high = (np.searchsorted(self._shingles, distinct, side) for side in ("left", "right"))
+        column = np.repeat(np.arange(len(distinct)), high - low)
+        hits = low[column] + positions_within(high - low)
+        places = np.full((len(self._repetitive), len(distinct)), -1, np.int32)
+        places[self._owners[hits], column] = self._places[hits]
+
+        shared = (places[:n_sources] >= 0)[:, columns]
+        starts, ends = shared.argmax(axis=1), len(own) - shared[:, ::-1].argmax(axis=1)
+        enough = shared.sum(axis=1) >= threshold * span
+        sources = np.flatnonzero(enough & (ends - starts >= span))
+        places = places[sources]
+        origins = places.min(axis=1, where=places >= 0, initial=2**30, keepdims=True)
+        layouts = np.maximum(places - origins + 1, 0).astype(np.uint64) @ scramble(distinct)
+        kept = self._repetitive[sources]
+        plain = np.flatnonzero(~kept)
+        kept[plain[np.unique(layouts[plain], return_index=True)[1]]] = True
+        sources = sources[kept]
+        return zip(sources.tolist(), starts[sources].tolist(), ends[sources].tolist(), strict=True)
+
+
 def _pair_up(own: np.ndarray, source: np.ndarray, shift: int) -> tuple[np.ndarray, np.ndarray]:
     """Where ``own`` has a shingle of ``source``, and its occurrence nearest to the expected one."""
     order = np.argsort(source, kind="stable")

@@ -7,8 +7,12 @@
 4. These candidates are verified against the words of that place.
 5. A document that holds only a fragment can be earliest and hide the real source. Where a link led
    to no passage, the subsequences of all windows with that min-hash are therefore compared exactly.
+6. A looser variant hides the source of an edited copy in the same way. Windows that are still not
+   explained, though earlier documents hold enough of their shingles, are verified against the other
+   distinct stretches with their min-hash, earliest first, until they are explained or none is left.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -17,13 +21,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from pagehop.llm.alignment import similar_ranges
+from pagehop.llm.alignment import Sources, dense_ranges, similar_ranges
 from pagehop.llm.arrays import positions_within, scramble
 from pagehop.llm.batches import map_texts, rows_of
 from pagehop.llm.compact_windows import compact_windows
 from pagehop.llm.spans import replace_spans, rewrite_texts
 from pagehop.llm.words import hash_shingles, hash_words, word_offsets
+from pagehop.operators.numbering import number_rows
 from pagehop.operators.skew import SALT, HotKeys, join_skewed
 from pagehop.sources.scratch import keeps_only_result, materialize
 
@@ -37,6 +44,12 @@ BLOCK_WORDS = 128
 # Hot signatures are looked for in one document of this many. That affects only the balance.
 INSPECT_ONE_IN = 50
 
+# Stretches on each side of a tile in which those of one signature are compared.
+TILE_SIZE = 512
+
+# Each pass takes a window this many times as far through the stretches with its signature.
+PASS_GROWTH = 8
+
 
 @dataclass(frozen=True)
 class PassageSearch:
@@ -63,6 +76,11 @@ class PassageSearch:
         """The shingles in a passage of the least length."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def margin(self) -> int:
+        """The words compared on each side of a window, which reach past an edit at its edge."""
+        return int((1 - self.similarity) * self.span) + 1
+
 
 @keeps_only_result
 def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -80,7 +98,8 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
     texts = _one_text_per_id(docs)
     links = _link_windows(texts, search)
     verified = materialize(_verify(texts, _candidates(links, search), search))
-    return verified.unionByName(_hidden_repeats(texts, links, verified, search))
+    known = verified.unionByName(materialize(_hidden_repeats(texts, links, verified, search)))
+    return known.unionByName(_hidden_variants(texts, links, known, search))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -298,3 +317,211 @@ def _subsequences(batch: pa.RecordBatch, search: PassageSearch) -> dict:
         "start": start,
         "open": windows.field("open").take(window),
     }
+
+
+def _hidden_variants(
+    texts: DataFrame, links: DataFrame, known: DataFrame, search: PassageSearch
+) -> DataFrame:
+    """Passages that cover further words, from any earlier holder of a window's signature."""
+    windows = materialize(_open_windows(links, known, search))
+    doubts = materialize(_doubtful_windows(texts, windows, known, search))
+    found = known.limit(0)
+    if doubts.isEmpty():
+        return found
+    signatures = materialize(doubts.select("signature").distinct())
+    holders = join_skewed(windows, signatures, "signature", "left_semi")
+    asked = _with_texts(texts, holders, "signature", "center", "first", "last")
+    schema = "signature BIGINT, doc_id BIGINT, center INT, origin INT, words BINARY"
+    stretches = materialize(map_texts(asked, partial(_cut_stretches, search=search), schema))
+    asking = materialize(join_skewed(stretches, doubts, ["signature", "doc_id", "center"]))
+
+    earliest = F.min(F.struct("doc_id", "center", "origin")).alias("earliest")
+    distinct = stretches.groupBy("signature", "words").agg(earliest)
+    distinct = materialize(distinct.select("signature", "words", "earliest.*"))
+    numbered = number_rows(distinct, ["signature"], ["doc_id", "center"])
+    sources = materialize(numbered.withColumn("column", F.expr(f"(position - 1) DIV {TILE_SIZE}")))
+
+    low, high = 0, 1
+    while not (due := sources.filter(f"column >= {low} AND column < {high}")).isEmpty():
+        passages = materialize(_compare_in_tiles(asking, due, search))
+        found, asking = found.unionByName(passages), materialize(_still_asking(asking, passages))
+        if asking.isEmpty():
+            break
+        low, high = high, high * PASS_GROWTH
+    return _outermost(found)
+
+
+def _open_windows(links: DataFrame, known: DataFrame, search: PassageSearch) -> DataFrame:
+    """The linked windows that no passage covers in full, as ``open``, and their fellow holders."""
+    start, end = F.col("first"), F.col("last") + search.min_words
+    covered = F.exists(
+        F.coalesce("items", F.array()),
+        lambda passage: (passage["start_word"] <= start) & (passage["end_word"] >= end),
+    )
+    marked = links.join(_per_document(known, "start_word", "end_word"), "doc_id", "left")
+    marked = marked.withColumn("open", F.expr("doc_id != source.doc_id") & ~covered)
+    marked = materialize(marked.drop("items", "primary"))
+    signatures = materialize(marked.filter("open").select("signature").distinct())
+    followers = join_skewed(marked, signatures, "signature", "left_semi")
+    leaders = followers.selectExpr("signature", "source.*", "false AS open")
+    return followers.drop("source").unionByName(leaders.distinct())
+
+
+def _doubtful_windows(
+    texts: DataFrame, windows: DataFrame, known: DataFrame, search: PassageSearch
+) -> DataFrame:
+    """``(signature, doc_id, center, wanted)``: the words that a further passage could cover.
+
+    A passage consists mostly of shingles that earlier documents hold. That rules out, without
+    comparing any pair, the many windows that share no more than a common line.
+    """
+    asked = _with_texts(texts, windows, "first", "last", "open")
+    schema = "shingle BIGINT, doc_id BIGINT, position INT, open BOOLEAN"
+    shingles = materialize(map_texts(asked, partial(_stretch_shingles, search=search), schema))
+    holders = shingles.groupBy("shingle").agg(
+        F.min("doc_id").alias("earliest"), F.expr("max(if(open, doc_id, NULL)) AS latest")
+    )
+    repeated = materialize(holders.filter("earliest < latest").drop("latest"))
+    seen = join_skewed(shingles.filter("open"), repeated, "shingle").filter("doc_id > earliest")
+    familiar = seen.groupBy("doc_id").agg(F.sort_array(F.collect_list("position")).alias("seen"))
+    familiar = familiar.filter(F.size("seen") >= search.similarity * search.span)
+
+    asking = _per_document(windows.filter("open"), "signature", "center", "first", "last")
+    passages = _per_document(known, "start_word", "end_word").toDF("doc_id", "passages")
+    schema = "signature BIGINT, doc_id BIGINT, center INT, wanted ARRAY<INT>"
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+    described = familiar.join(asking, "doc_id").join(passages, "doc_id", "left")
+    return described.mapInArrow(
+        lambda batches: (_as_batch(_wanted_words(b, search), layout) for b in batches), schema
+    )
+
+
+def _as_batch(rows: Iterator[tuple], layout: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_struct_array(pa.array(list(rows), pa.struct(layout)))
+
+
+def _within(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Which of ``size`` positions lie in one of the ranges, none of which ends beyond them."""
+    opened, closed = (np.bincount(edges, minlength=size + 1) for edges in (starts, ends))
+    return np.cumsum(opened - closed)[:size] > 0
+
+
+def _stretch_edges(batch: pa.RecordBatch, bounds: np.ndarray, search: PassageSearch) -> tuple:
+    """Each window's text, and the start and end of its stretch among the words of the batch."""
+    first, last = (batch["items"].flatten().field(name).to_numpy() for name in ("first", "last"))
+    text = np.repeat(np.arange(batch.num_rows), batch["items"].value_lengths())
+    start = bounds[text] + np.maximum(first - search.margin, 0)
+    end = np.minimum(bounds[text] + last + search.min_words + search.margin, bounds[text + 1])
+    return text, start, end
+
+
+def _stretch_shingles(batch: pa.RecordBatch, search: PassageSearch) -> dict:
+    words = hash_words(batch["text"])
+    shingles = hash_shingles(words.hashes, search.shingle_words).view(np.int64)
+    _, start, end = _stretch_edges(batch, words.bounds, search)
+    end -= search.shingle_words - 1
+    is_open = batch["items"].flatten().field("open").to_numpy(zero_copy_only=False)
+    places = np.flatnonzero(_within(start, end, len(shingles)))
+    text = np.searchsorted(words.bounds, places, "right") - 1
+    return {
+        "shingle": shingles[places],
+        "doc_id": batch["doc_id"].take(text),
+        "position": places - words.bounds[text],
+        "open": _within(start[is_open], end[is_open], len(shingles))[places],
+    }
+
+
+def _wanted_words(batch: pa.RecordBatch, search: PassageSearch) -> Iterator[tuple]:
+    for index, doc_id in enumerate(batch["doc_id"].to_pylist()):
+        seen = batch["seen"][index].values.to_numpy()
+        starts, ends = dense_ranges(seen, search.span, search.similarity)
+        if not len(starts):
+            continue
+        ends += search.shingle_words - 1
+        doubtful = _within(starts, ends, ends.max())
+        for passage in batch["passages"][index].as_py() or ():
+            doubtful[passage["start_word"] : passage["end_word"]] = False
+        if not len(wanted := np.flatnonzero(doubtful)):
+            continue
+        for window in batch["items"][index].as_py():
+            low, high = wanted.searchsorted([window["first"], window["last"] + search.min_words])
+            if low < high:
+                yield window["signature"], doc_id, window["center"], wanted[low:high].tolist()
+
+
+def _cut_stretches(batch: pa.RecordBatch, search: PassageSearch) -> dict:
+    words, windows = hash_words(batch["text"]), batch["items"].flatten()
+    text, start, end = _stretch_edges(batch, words.bounds, search)
+    packed = words.hashes.astype(np.uint32)
+    return {
+        "signature": windows.field("signature"),
+        "doc_id": batch["doc_id"].take(text),
+        "center": windows.field("center"),
+        "origin": start - words.bounds[text],
+        "words": [packed[low:high].tobytes() for low, high in zip(start, end, strict=True)],
+    }
+
+
+def _compare_in_tiles(asking: DataFrame, sources: DataFrame, search: PassageSearch) -> DataFrame:
+    """Let every asking window meet each ``column`` of the sources with its signature."""
+    n_rows = asking.groupBy("signature").agg(F.ceil(F.count("*") / TILE_SIZE).alias("n_rows"))
+    columns = sources.groupBy("signature").agg(F.collect_set("column").alias("columns"))
+    grid = materialize(n_rows.join(columns, "signature"))
+    left = join_skewed(asking, grid, "signature").selectExpr(
+        *asking.columns, "pmod(xxhash64(doc_id, center), n_rows) AS row", "explode(columns) column"
+    )
+    right = join_skewed(sources, grid, "signature").selectExpr(
+        *sources.columns, "explode(sequence(0, n_rows - 1)) AS row"
+    )
+    layout = to_arrow_schema(StructType.fromDDL(PASSAGES))
+
+    def compare(windows: pa.Table, held: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([_as_batch(_align_tile(windows, held, search), layout)])
+
+    tile = ["signature", "row", "column"]
+    return left.groupBy(*tile).cogroup(right.groupBy(*tile)).applyInArrow(compare, PASSAGES)
+
+
+def _align_tile(asking: pa.Table, held: pa.Table, search: PassageSearch) -> Iterator[tuple]:
+    def shingles(packed: bytes) -> np.ndarray:
+        hashes = np.frombuffer(packed, np.uint32).astype(np.uint64)
+        return hash_shingles(hashes, search.shingle_words)
+
+    if not asking.num_rows or not held.num_rows:
+        return
+    held, fields = held.sort_by("position"), ("doc_id", "center", "origin", "words")
+    ids, centers, origins, stretches = (held[name].to_pylist() for name in fields)
+    stretches = [*map(shingles, stretches)]
+    sources, tail = Sources(stretches), search.shingle_words - 1
+    limits = search.span, search.similarity
+    for doc_id, center, origin, packed, wanted in rows_of(asking, *fields, "wanted"):
+        own = shingles(packed)
+        for index, start, end in sources.contenders(own, bisect_left(ids, doc_id), *limits):
+            if bisect_left(wanted, origin + start) == bisect_left(wanted, origin + end + tail):
+                continue
+            base = origins[index]
+            shift = (centers[index] - base) - (center - origin)
+            for match in similar_ranges(own, stretches[index], shift, *limits):
+                here = origin + match.start, origin + match.end + tail
+                there = base + match.source_start, base + match.source_end + tail
+                low, high = (bisect_left(wanted, edge) for edge in here)
+                if low < high:
+                    del wanted[low:high]
+                    yield doc_id, *here, ids[index], *there, match.similarity
+
+
+def _still_asking(asking: DataFrame, passages: DataFrame) -> DataFrame:
+    """Take the words of ``passages`` out of ``wanted``, and drop the windows that want no more."""
+    covered = "exists(coalesce(items, array()), p -> p.start_word <= word AND word < p.end_word)"
+    marked = asking.join(_per_document(passages, "start_word", "end_word"), "doc_id", "left")
+    marked = marked.withColumn("wanted", F.expr(f"filter(wanted, word -> NOT {covered})"))
+    return marked.filter("size(wanted) > 0").drop("items")
+
+
+def _outermost(passages: DataFrame) -> DataFrame:
+    """Drop the passages that lie within another; of equal ones, the earliest source stays."""
+    source = "source_doc_id", "source_start_word", "source_end_word"
+    order = "start_word", F.desc("end_word"), *source
+    before = Window.partitionBy("doc_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    marked = passages.withColumn("reached", F.max("end_word").over(before))
+    return marked.filter("reached IS NULL OR reached < end_word").drop("reached")
