@@ -5,8 +5,8 @@
    documents gives a million links and no pairs.
 3. An interval join finds where enough hash functions link a text to the same place.
 4. These candidates are verified against the words of that place.
-5. A document that holds only a fragment can be earliest and hide the real source. Where a link led
-   to no passage, the subsequences of all windows with that min-hash are therefore compared exactly.
+5. A document that holds only a fragment can be earliest and hide the real source. Where no passage
+   covers a whole window, the subsequences of all windows with its min-hash are compared exactly.
 6. A looser variant hides the source of an edited copy in the same way. Windows that are still not
    explained, though earlier documents hold enough of their shingles, are verified against the other
    distinct stretches with their min-hash, earliest first, until they are explained or none is left.
@@ -89,7 +89,7 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
     A row gives both places, in words from 0 with ends exclusive, and the Jaccard similarity of
     their shingles; see ``PASSAGES``. Words lie between ASCII white space, and A to Z are
     lower-cased. Passages may overlap. Every run of ``min_words`` that an earlier document holds
-    word for word overlaps a passage, so none survives :func:`remove_passages`.
+    word for word is covered by passages, so none of its words survives :func:`remove_passages`.
 
     Null, empty and short texts and rows with a null id have no passages. A repeated id stands for
     its smallest text, a long text is searched to its end, and a similarity equal to the least one
@@ -260,20 +260,7 @@ def _hidden_repeats(
     texts: DataFrame, links: DataFrame, verified: DataFrame, search: PassageSearch
 ) -> DataFrame:
     """Exact repeats in the windows of the first hash function that no passage explains."""
-    primary, reach = links.filter("primary"), F.greatest("center", "last")
-    covered = F.exists(
-        F.coalesce("items", F.array()),
-        lambda known: (known["start_word"] <= F.col("center")) & (known["end_word"] > reach),
-    )
-    passages = _per_document(verified, "start_word", "end_word")
-    unexplained = F.expr("doc_id != source.doc_id") & ~covered
-    marked = primary.join(passages, "doc_id", "left").withColumn("open", unexplained)
-    marked = materialize(marked.select("signature", "doc_id", "first", "last", "open", "source"))
-
-    signatures = materialize(marked.filter("open").select("signature").distinct())
-    followers = join_skewed(marked, signatures, "signature", "left_semi")
-    leaders = followers.selectExpr("signature", "source.*", "false AS open").drop("center")
-    windows = followers.drop("source").unionByName(leaders.distinct())
+    windows = _open_windows(links.filter("primary"), verified, search)
     asked = _with_texts(texts, windows, "signature", "first", "last", "open")
     schema = "signature INT, digest BIGINT, doc_id BIGINT, start INT, open BOOLEAN"
     runs = materialize(map_texts(asked, partial(_subsequences, search=search), schema))
