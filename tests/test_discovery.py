@@ -11,6 +11,7 @@ import pytest
 from pagehop.operators import shared_linkers
 from pagehop.operators.communities import find_communities
 from pagehop.operators.frames import literal_table
+from pagehop.operators.link_prediction import candidate_links
 from pagehop.operators.numbering import top_per_group
 from pagehop.operators.shared_linkers import most_shared_linkers
 from pagehop.operators.similar_vectors import nearest_by_vector
@@ -68,14 +69,13 @@ def test_suggestions_are_the_best_of_all_possible_links(spark, as_if_large, link
     suggested = suggest_links(graph_of(spark, links).pairs, count=10)
     pairs, weights = set(links), suggested.weights
     n_linkers, n_targets = Counter(dst for _, dst in pairs), Counter(src for src, _ in pairs)
-    bridges = [via for via, n in n_targets.items() if n - ((via, via) in pairs) <= 16]
 
     def score(src, dst):
         total = weights["popularity"] * math.log(1 + n_linkers[dst])
         if (dst, src) in pairs:
             total += weights["links_back"]
             total += weights["links_back_selectively"] * (1 / math.sqrt(n_targets[dst]))
-        n_bridges = sum({(src, via), (via, dst)} <= pairs for via in bridges)
+        n_bridges = sum({(src, via), (via, dst)} <= pairs for via in n_targets)
         total += weights["shared_neighbors"] * math.log(1 + n_bridges)
         return total + weights["several_shared_neighbors"] * (n_bridges > 1)
 
@@ -87,6 +87,15 @@ def test_suggestions_are_the_best_of_all_possible_links(spark, as_if_large, link
     assert rows(suggested.model, "id", "position", "suggested_id") == expected
 
 
+def test_pages_with_many_targets_count_as_shared_neighbors(spark):
+    sizes = {1: 2, 2: 17, 3: 300}
+    links = [(0, via) for via in sizes]
+    links += [(via, 100 + n) for via, size in sizes.items() for n in range(size)]
+    candidates = candidate_links(graph_of(spark, links).pairs, 1).filter("src = 0")
+    expected = {100 + n: math.log1p(sum(n < size for size in sizes.values())) for n in range(300)}
+    assert mapping(candidates, "dst", "shared_neighbors") == pytest.approx(expected)
+
+
 def test_suggestions_beat_the_baseline_on_later_links(spark, sample_dir, caplog):
     pairs = set(rows(read_table(spark, sample_dir, "page_links")))
     changes = read_table(spark, sample_dir, "link_changes").filter("link_count > 0")
