@@ -1,6 +1,6 @@
 """Scanning texts for secrets, with a random forest to remove false positives.
 
-A broad pattern finds every string that could be a key or a password. Most are long words, checksums
+Broad patterns find every string that could be a key or a password. Most are long words, checksums
 or placeholders, so a forest trained on labelled findings judges each by its length, its character
 transitions, how much of it is dictionary words, its path and the words around it. Only built-in
 functions are used, and no text is shuffled.
@@ -31,6 +31,14 @@ HARMLESS_WORDS = (
 SAMPLE_PATHS = r"test|example|sample|fixture|docs?/|readme|\.lock|\.sum"
 SETTINGS_PATHS = r"\.env|config|settings|secret|deploy|\.ya?ml|\.properties"
 
+# Values of any length and characters, which only their lead gives away: an unquoted one after a
+# credential's name, and the password of a URL. Group 1 is the lead and group 2 the value.
+NAMED_VALUE = (
+    rf"""((?i:{SECRET_WORDS})(?:(?!(?i:{SECRET_WORDS}))[\w.-])*+"""
+    r"""["']?[ \t]*+(?>:=|=>|[=:])[ \t]*+)([^\s"'](?:\S*[^\s"'])?)"""
+)
+URL_PASSWORD = r"(://[^\s:/]*+:)([^\s/]+)(?=@)"
+
 SHORTEST_WORD, LONGEST_WORD = 3, 10
 
 FINDING_COLUMNS = ("value", "before", "after", "path")
@@ -71,28 +79,45 @@ def scan_for_secrets(
 
 
 def find_candidates(docs: DataFrame, path: str = "path") -> DataFrame:
-    """``(doc_id, start, end, value, before, after, path)``, in code points with ends exclusive."""
+    """``(doc_id, start, end, value, before, after, path)``, in code points with ends exclusive.
+
+    A value that several patterns find is reported once. Different values may overlap.
+    """
+    matches = _matches(docs, path, f"()({CANDIDATE})", 0)
+    for rule, pattern in enumerate((NAMED_VALUE, URL_PASSWORD), start=1):
+        holders = docs.filter(F.col("text").rlike(pattern))
+        matches = matches.unionByName(_matches(holders, path, pattern, rule))
+    end = F.sum("advance").over(Window.partitionBy("key", "rule").orderBy("index"))
+    rows = matches.distinct().repartition("key").withColumn("end", end)
+    same = Window.partitionBy("key", "end", "value").orderBy("rule")
+    rows = rows.withColumn("nth", F.row_number().over(same)).filter("nth = 1")
+    start = F.col("end") - F.length("value")
+    return rows.select("key.doc_id", start.alias("start"), "end", *FINDING_COLUMNS)
+
+
+def _matches(docs: DataFrame, path: str, pattern: str, rule: int) -> DataFrame:
+    """A pattern's values with their context, and how far each ends beyond the one before."""
     # The gaps between a text's candidates give both their context and their positions.
     pieces = docs.select(
         row_key("text", path).alias("key"),
         F.col(path).alias("path"),
-        F.regexp_extract_all("text", F.lit(CANDIDATE), 0).alias("values"),
-        F.split("text", CANDIDATE).alias("gaps"),
+        F.regexp_extract_all("text", F.lit(pattern), 1).alias("leads"),
+        F.regexp_extract_all("text", F.lit(pattern), 2).alias("values"),
+        F.split("text", pattern).alias("gaps"),
     )
-    candidates = F.transform(
-        "values",
-        lambda value, index: F.struct(
+
+    def describe(value: Column, index: Column) -> Column:
+        before = F.concat(F.get("gaps", index), F.get("leads", index))
+        return F.struct(
             index.alias("index"),
             value.alias("value"),
-            F.right(F.get("gaps", index), F.lit(CONTEXT_CHARS)).alias("before"),
+            F.right(before, F.lit(CONTEXT_CHARS)).alias("before"),
             F.left(F.get("gaps", index + 1), F.lit(CONTEXT_CHARS)).alias("after"),
-            (F.length(F.get("gaps", index)) + F.length(value)).alias("advance"),
-        ),
-    )
-    rows = pieces.select("key", "path", F.inline(candidates)).distinct()
-    end = F.sum("advance").over(Window.partitionBy("key").orderBy("index"))
-    start = end - F.length("value")
-    return rows.select("key.doc_id", start.alias("start"), end.alias("end"), *FINDING_COLUMNS)
+            (F.length(before) + F.length(value)).alias("advance"),
+        )
+
+    candidates = F.inline(F.transform("values", describe))
+    return pieces.select("key", "path", F.lit(rule).alias("rule"), candidates)
 
 
 def common_words(docs: DataFrame, size: int) -> list[str]:

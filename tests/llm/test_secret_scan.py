@@ -67,6 +67,24 @@ def test_candidates_are_located_in_odd_rows(spark):
     assert rows(find_candidates(docs, "source"), "doc_id", "start", "end", "value") == expected
 
 
+def test_short_and_punctuated_passwords_need_no_quotes(spark):
+    # Made-up settings, as the text before a password, the password and the text after it.
+    cases = [
+        ("🌋\nDB_PASSWORD=", "hunter2", "\nPORT=80"),
+        ("db:\n  password: ", "p@ss.w0rd!#", "\n  user: me"),
+        ("app.secret.value = ", "a$b=c", ""),
+        ("postgres://me:", "s3:cr@t!", "@db.invalid:5432/x"),
+        ("redis://:", "pw", "@cache.invalid"),
+        ("TOKEN=", "k3y/" * 5, ""),
+    ]
+    texts = [*map("".join, cases), "password:\nport: 80 http://a.invalid:80/me@b"]
+    found = find_candidates(documents(spark, enumerate(texts)), "source")
+    assert rows(found, "doc_id", "start", "end", "before", "value", "after") == [
+        (n, len(before), len(before + value), before, value, after)
+        for n, (before, value, after) in enumerate(cases)
+    ]
+
+
 def test_without_findings_nothing_is_removed_and_without_rows_nothing_is_found(spark):
     docs, no_findings = documents(spark, [(1, "z" * 200_000)]), literal_table(spark, [], FINDINGS)
     found = scan_for_secrets(docs, no_findings, "source")
