@@ -273,7 +273,10 @@ def _hidden_repeats(
     shifted = repeats.selectExpr(
         "doc_id", "source.doc_id AS source_doc_id", "source.start - start AS shift", "start"
     )
-    return _as_passages(shifted, search.min_words)
+    passages = _per_document(verified, "start_word", "end_word")
+    marked = _as_passages(shifted, search.min_words).join(passages, "doc_id", "left")
+    within = "p -> p.start_word <= start_word AND end_word <= p.end_word"
+    return marked.filter(f"items IS NULL OR NOT exists(items, {within})").drop("items")
 
 
 def _as_passages(runs: DataFrame, length: int) -> DataFrame:
