@@ -35,7 +35,7 @@ SETTINGS_PATHS = r"\.env|config|settings|secret|deploy|\.ya?ml|\.properties"
 # credential's name, and the password of a URL. Group 1 is the lead and group 2 the value.
 NAMED_VALUE = (
     rf"""((?i:{SECRET_WORDS})(?:(?!(?i:{SECRET_WORDS}))[\w.-])*+"""
-    r"""["']?[ \t]*+(?>:=|=>|[=:])[ \t]*+)([^\s"'](?:\S*[^\s"'])?)"""
+    r"""["']?[ \t]*+(?>:=|=>|[=:])[ \t]*+(?:(?:Bearer|Basic) ++)?)([^\s"'](?:\S*[^\s"'])?)"""
 )
 URL_PASSWORD = r"(://[^\s:/]*+:)([^\s/]+)(?=@)"
 
