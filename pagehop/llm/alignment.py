@@ -5,11 +5,14 @@ from typing import NamedTuple
 
 import numpy as np
 
-from pagehop.llm.arrays import positions_within, scramble
+from pagehop.llm.arrays import bounds_of, positions_within, scramble
 
 # Keeps a range that lies exactly on the threshold from being screened out by a float's error.
 TOLERANCE = 1e-6
 
+# Shingles shared between stretches that are listed at once.
+HITS_PER_SLICE = 2**18
+
 
 class Match(NamedTuple):
     """Two ranges of shingles, ends exclusive, and the Jaccard similarity of their sets."""
@@ -30,7 +33,7 @@ def similar_ranges(
     at its widest gap and the parts are tried. ``own[i]`` is expected near ``source[i + shift]``.
     """
     shared, partners = _pair_up(own, source, shift)
-    gaps, places = np.diff(shared), shared.tolist()
+    gaps, places, partners = (shared[1:] - shared[:-1]).tolist(), shared.tolist(), partners.tolist()
     parts = [(0, len(shared) - 1)] if places else []
     while parts:
         first, last = parts.pop()
@@ -39,14 +42,15 @@ def similar_ranges(
             continue
         if last - first + 1 >= threshold * (end - start):
             reached = partners[first : last + 1]
-            low, high = int(reached.min()), int(reached.max()) + 1
+            low, high = min(reached), max(reached) + 1
             similarity = _jaccard(own[start:end], source[low:high])
             if high - low >= span and similarity >= threshold:
                 yield Match(start, end, low, high, similarity)
                 continue
         if end - start > last - first + 1:
-            widest = np.flatnonzero(gaps[first:last] == gaps[first:last].max())
-            cut = first + widest[len(widest) // 2]
+            width = max(gaps[first:last])
+            widest = [place for place in range(first, last) if gaps[place] == width]
+            cut = widest[len(widest) // 2]
             parts += [(first, cut), (cut + 1, last)]
 
 
@@ -62,50 +66,70 @@ def dense_ranges(shared: np.ndarray, span: int, threshold: float) -> tuple[np.nd
     return shared[long_enough], ends[long_enough]
 
 
-class Sources:
-    """Stretches of shingles, indexed so that a text is screened against all of them at once."""
-
-    def __init__(self, stretches: list[np.ndarray]) -> None:
-        distinct, places = zip(*(np.unique(s, return_index=True) for s in stretches), strict=True)
-        sizes, shingles = np.array([*map(len, distinct)]), np.concatenate(distinct)
-        order = np.argsort(shingles, kind="stable")
-        self._shingles, self._places = shingles[order], np.concatenate(places)[order]
-        self._owners = np.repeat(np.arange(len(sizes)), sizes)[order]
-        self._repetitive = sizes < [*map(len, stretches)]
-
-    def contenders(
-        self, own: np.ndarray, n_sources: int, span: int, threshold: float
-    ) -> Iterator[tuple[int, int, int]]:
-        """``(source, start, end)``: which of the first ``n_sources`` may match ``own``, and where.
-
-        Sources that hold the same shingles of ``own`` at the same distances match alike, so the
-        first stands for them all.
-        """
-        distinct, columns = np.unique(own, return_inverse=True)
-        low, high = (np.searchsorted(self._shingles, distinct, side) for side in ("left", "right"))
-        column = np.repeat(np.arange(len(distinct)), high - low)
-        hits = low[column] + positions_within(high - low)
-        places = np.full((len(self._repetitive), len(distinct)), -1, np.int32)
-        places[self._owners[hits], column] = self._places[hits]
-
-        shared = (places[:n_sources] >= 0)[:, columns]
-        starts, ends = shared.argmax(axis=1), len(own) - shared[:, ::-1].argmax(axis=1)
-        enough = shared.sum(axis=1) >= threshold * span
-        sources = np.flatnonzero(enough & (ends - starts >= span))
-        places = places[sources]
-        origins = places.min(axis=1, where=places >= 0, initial=2**30, keepdims=True)
-        layouts = np.maximum(places - origins + 1, 0).astype(np.uint64) @ scramble(distinct)
-        kept = self._repetitive[sources]
-        plain = np.flatnonzero(~kept)
-        kept[plain[np.unique(layouts[plain], return_index=True)[1]]] = True
-        sources = sources[kept]
-        return zip(sources.tolist(), starts[sources].tolist(), ends[sources].tolist(), strict=True)
+def overlaps(
+    shingles: np.ndarray,
+    bounds: np.ndarray,
+    offered: np.ndarray,
+    limits: np.ndarray,
+    span: int,
+    threshold: float,
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """``(asker, source, start, end)``: the :func:`dense_ranges` of many pairs of stretches at once.
+
+    Stretch ``i`` has the shingles from ``bounds[i]``, and asks the ``offered`` stretches before
+    ``limits[i]``. Sources that hold the same shingles of an asker at the same distances match
+    alike, so the first stands for them all.
+    """
+    sizes = np.diff(bounds)
+    owners, low_bits = np.repeat(np.arange(len(sizes)), sizes), 2 ** len(sizes).bit_length() - 1
+    keys = shingles.view(np.int64) & ~low_bits
+    held, spots, entry = np.unique(keys | owners, return_index=True, return_inverse=True)
+    plain = np.bincount(owners[spots], minlength=len(sizes)) == sizes
+    contents = np.add.reduceat(scramble(shingles, positions_within(sizes)), bounds[:-1])
+    listed, spots = held[offered[owners[spots]]], spots[offered[owners[spots]]]
+    low = listed.searchsorted(held & ~low_bits)[entry]
+    n_hits = listed.searchsorted(held & ~low_bits | limits[held & low_bits])[entry] - low
+    # Two ranges without repeats have span distinct shingles each, so they have to share more.
+    least, least_if_plain = threshold * span, 2 * threshold * span / (1 + threshold) - TOLERANCE
+
+    cuts = np.flatnonzero(np.diff(bounds_of(n_hits)[bounds[:-1]] // HITS_PER_SLICE)) + 1
+    for part in np.split(np.arange(len(keys)), bounds[cuts]):
+        here = part.repeat(n_hits[part])
+        there = spots[low[here] + positions_within(n_hits[part])]
+        pairs = owners[here] * len(sizes) + owners[there]
+        order = np.argsort(pairs, kind="stable")
+        edges = np.flatnonzero(np.diff(pairs[order], prepend=-1, append=-1))
+        counts, (askers, sources) = np.diff(edges), np.divmod(pairs[order[edges[:-1]]], len(sizes))
+        kept = counts >= np.where(plain[askers] & plain[sources], least_if_plain, least)
+        order = order[kept.repeat(counts)]
+        counts, askers, sources = counts[kept], askers[kept], sources[kept]
+
+        here, there, firsts = here[order], there[order], bounds_of(counts)[:-1]
+        marks = scramble(here.astype(np.uint64), there - there[firsts].repeat(counts))
+        layouts = np.add.reduceat(marks, firsts) + contents[sources] * ~plain[sources]
+        kept = np.zeros(len(counts), bool)
+        kept[np.unique(layouts, return_index=True)[1]] = True
+        here = here[kept.repeat(counts)]
+        counts, askers, sources = counts[kept], askers[kept], sources[kept]
+
+        # The pairs lie on one line, each with its own length of room on both sides.
+        origins = bounds_of(3 * sizes[askers])[:-1] + sizes[askers]
+        line = here + (origins - bounds[askers]).repeat(counts)
+        starts, ends = dense_ranges(line, span, threshold)
+        widest = np.diff(ends, prepend=-1) != 0
+        starts, ends = starts[widest], ends[widest]
+        pair = origins.searchsorted(starts, "right") - 1
+        yield askers[pair], sources[pair], starts - origins[pair], ends - origins[pair]
 
 
 def _pair_up(own: np.ndarray, source: np.ndarray, shift: int) -> tuple[np.ndarray, np.ndarray]:
     """Where ``own`` has a shingle of ``source``, and its occurrence nearest to the expected one."""
-    order = np.argsort(source, kind="stable")
+    order = source.argsort(kind="stable")
     ordered, size = source[order], len(source)
+    if size and (ordered[1:] != ordered[:-1]).all():
+        only = order.take(ordered.searchsorted(own), mode="clip")
+        [shared] = (source[only] == own).nonzero()
+        return shared, only[shared]
     low, high = (np.searchsorted(ordered, own, side) for side in ("left", "right"))
     shared = np.flatnonzero(high > low)
     low, high, expected = low[shared], high[shared], shared + shift

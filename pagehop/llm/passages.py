@@ -16,6 +16,8 @@ from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -24,19 +26,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pagehop.llm.alignment import Sources, dense_ranges, similar_ranges
-from pagehop.llm.arrays import positions_within, scramble
+from pagehop.llm.alignment import dense_ranges, overlaps, similar_ranges
+from pagehop.llm.arrays import bounds_of, positions_within, scramble
 from pagehop.llm.batches import map_texts, rows_of
 from pagehop.llm.compact_windows import compact_windows
+from pagehop.llm.packs import PACKS, map_buckets, pack
 from pagehop.llm.spans import replace_spans, rewrite_texts
-from pagehop.llm.words import hash_shingles, hash_words, word_offsets
+from pagehop.llm.words import Words, hash_shingles, hash_words, utf8_bytes, word_offsets
 from pagehop.operators.numbering import number_rows
-from pagehop.operators.skew import SALT, HotKeys, join_skewed
+from pagehop.operators.skew import SALT, HotKeys, join_skewed, shuffle_partitions
 from pagehop.sources.scratch import keeps_only_result, materialize
 
 WINDOWS = "signature BIGINT, doc_id BIGINT, center INT, first INT, last INT, primary BOOLEAN"
 PASSAGES = """doc_id BIGINT, start_word INT, end_word INT, source_doc_id BIGINT,
     source_start_word INT, source_end_word INT, similarity DOUBLE"""
+STRETCHES = """signature BIGINT, doc_id BIGINT, center INT, origin INT, words BINARY,
+    wanted ARRAY<INT>"""
 
 # Sources are fetched in blocks of this many words, so a short passage does not move a long text.
 BLOCK_WORDS = 128
@@ -50,6 +55,17 @@ TILE_SIZE = 512
 # Each pass takes a window this many times as far through the stretches with its signature.
 PASS_GROWTH = 8
 
+# About so many stretches, or at most about so many shingles, are worked on at once.
+STRETCHES_PER_BUCKET, SHINGLES_PER_BUCKET = 4000, 2_000_000
+
+# Text whose shingles are packed together.
+PACKED_TEXT_BYTES = 2**21
+
+SIGHTING = np.dtype(
+    [("shingle", "u8"), ("doc_id", "i8"), ("position", "i4"), ("open", "?"), ("seen", "?")]
+)
+PLACE = np.dtype([("doc_id", "i8"), ("position", "i4")])
+
 
 @dataclass(frozen=True)
 class PassageSearch:
@@ -97,8 +113,8 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
     """
     texts = _one_text_per_id(docs)
     links = _link_windows(texts, search)
-    verified = materialize(_verify(texts, _candidates(links, search), search))
-    known = verified.unionByName(materialize(_hidden_repeats(texts, links, verified, search)))
+    verified = _verify(texts, _candidates(links, search), search)
+    known = verified.unionByName(_hidden_repeats(texts, links, verified, search))
     return known.unionByName(_hidden_variants(texts, links, known, search))
 
 
@@ -213,6 +229,7 @@ def _candidates(links: DataFrame, search: PassageSearch) -> DataFrame:
     )
 
 
+@keeps_only_result
 def _verify(texts: DataFrame, candidates: DataFrame, search: PassageSearch) -> DataFrame:
     """Bring each candidate the blocks of its source, and compare them with its own text."""
 
@@ -256,6 +273,7 @@ def _align(batch: pa.RecordBatch, search: PassageSearch) -> Iterator[tuple]:
                 yield doc_id, *here, source_id, *there, match.similarity
 
 
+@keeps_only_result
 def _hidden_repeats(
     texts: DataFrame, links: DataFrame, verified: DataFrame, search: PassageSearch
 ) -> DataFrame:
@@ -315,16 +333,30 @@ def _hidden_variants(
     """Passages that cover further words, from any earlier holder of a window's signature."""
     windows = materialize(_open_windows(links, known, search))
     doubts = materialize(_doubtful_windows(texts, windows, known, search))
-    found = known.limit(0)
     if doubts.isEmpty():
-        return found
+        return known.limit(0)
     signatures = materialize(doubts.select("signature").distinct())
-    holders = join_skewed(windows, signatures, "signature", "left_semi")
-    asked = _with_texts(texts, holders, "signature", "center", "first", "last")
-    schema = "signature BIGINT, doc_id BIGINT, center INT, origin INT, words BINARY"
-    stretches = materialize(map_texts(asked, partial(_cut_stretches, search=search), schema))
-    asking = materialize(join_skewed(stretches, doubts, ["signature", "doc_id", "center"]))
+    holders = materialize(join_skewed(windows, signatures, "signature", "left_semi"))
+    marked = holders.join(doubts, ["signature", "doc_id", "center"], "left")
+
+    def stretches(rows: DataFrame) -> DataFrame:
+        asked = _with_texts(texts, rows, "signature", "center", "first", "last", "wanted")
+        return map_texts(asked, partial(_cut_stretches, search=search), STRETCHES)
+
+    sizes = holders.groupBy("signature").count()
+    common = materialize(sizes.filter(F.col("count") > TILE_SIZE).select("signature"))
+    rare = join_skewed(marked, common, "signature", "left_anti", keys_like=holders)
+    tiles = stretches(rare).withColumns({"tile": F.col("signature"), "offered": F.lit(True)})
+    found = materialize(_compare(tiles, holders.count(), search))
+    if not common.isEmpty():
+        rest = join_skewed(marked, common, "signature", "left_semi", keys_like=holders)
+        found = _add_in_passes(found, materialize(stretches(rest)), search)
+    return _outermost(found)
 
+
+def _add_in_passes(found: DataFrame, stretches: DataFrame, search: PassageSearch) -> DataFrame:
+    """Add the passages among stretches whose signatures have too many holders for one tile."""
+    asking = stretches.filter("wanted IS NOT NULL")
     earliest = F.min(F.struct("doc_id", "center", "origin")).alias("earliest")
     distinct = stretches.groupBy("signature", "words").agg(earliest)
     distinct = materialize(distinct.select("signature", "words", "earliest.*"))
@@ -333,12 +365,12 @@ def _hidden_variants(
 
     low, high = 0, 1
     while not (due := sources.filter(f"column >= {low} AND column < {high}")).isEmpty():
-        passages = materialize(_compare_in_tiles(asking, due, search))
-        found, asking = found.unionByName(passages), materialize(_still_asking(asking, passages))
+        found = found.unionByName(materialize(_compare_in_tiles(asking, due, search)))
+        asking = materialize(_still_asking(asking, found))
         if asking.isEmpty():
             break
         low, high = high, high * PASS_GROWTH
-    return _outermost(found)
+    return found
 
 
 def _open_windows(links: DataFrame, known: DataFrame, search: PassageSearch) -> DataFrame:
@@ -357,6 +389,7 @@ def _open_windows(links: DataFrame, known: DataFrame, search: PassageSearch) ->
     return followers.drop("source").unionByName(leaders.distinct())
 
 
+@keeps_only_result
 def _doubtful_windows(
     texts: DataFrame, windows: DataFrame, known: DataFrame, search: PassageSearch
 ) -> DataFrame:
@@ -366,15 +399,13 @@ def _doubtful_windows(
     comparing any pair, the many windows that share no more than a common line.
     """
     asked = _with_texts(texts, windows, "first", "last", "open")
-    schema = "shingle BIGINT, doc_id BIGINT, position INT, open BOOLEAN"
-    shingles = materialize(map_texts(asked, partial(_stretch_shingles, search=search), schema))
-    holders = shingles.groupBy("shingle").agg(
-        F.min("doc_id").alias("earliest"), F.expr("max(if(open, doc_id, NULL)) AS latest")
-    )
-    repeated = materialize(holders.filter("earliest < latest").drop("latest"))
-    seen = join_skewed(shingles.filter("open"), repeated, "shingle").filter("doc_id > earliest")
-    familiar = seen.groupBy("doc_id").agg(F.sort_array(F.collect_list("position")).alias("seen"))
-    familiar = familiar.filter(F.size("seen") >= search.similarity * search.span)
+    most = windows.selectExpr(f"sum(last - first + {search.span + 2 * search.margin})").first()[0]
+    n_buckets = _count_buckets(windows, (most or 0) // SHINGLES_PER_BUCKET)
+    split = partial(_stretch_shingles, search=search, n_buckets=n_buckets)
+    shingles = map_texts(asked, split, PACKS, PACKED_TEXT_BYTES)
+    seen = map_buckets(shingles, SIGHTING, partial(_seen_places, n_buckets=n_buckets), PACKS)
+    familiar = map_buckets(seen, PLACE, _places_by_document, "doc_id BIGINT, seen ARRAY<INT>")
+    familiar = materialize(familiar.filter(F.size("seen") >= search.similarity * search.span))
 
     asking = _per_document(windows.filter("open"), "signature", "center", "first", "last")
     passages = _per_document(known, "start_word", "end_word").toDF("doc_id", "passages")
@@ -386,6 +417,10 @@ def _doubtful_windows(
     )
 
 
+def _count_buckets(rows: DataFrame, needed: int) -> int:
+    return max(needed, 2 * shuffle_partitions(rows.sparkSession))
+
+
 def _as_batch(rows: Iterator[tuple], layout: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(list(rows), pa.struct(layout)))
 
@@ -405,20 +440,43 @@ def _stretch_edges(batch: pa.RecordBatch, bounds: np.ndarray, search: PassageSea
     return text, start, end
 
 
-def _stretch_shingles(batch: pa.RecordBatch, search: PassageSearch) -> dict:
+def _stretch_shingles(batch: pa.RecordBatch, search: PassageSearch, n_buckets: int) -> dict:
+    """Packs of sightings. Only a batch's earliest go by shingle, so no shingle fills a bucket."""
     words = hash_words(batch["text"])
-    shingles = hash_shingles(words.hashes, search.shingle_words).view(np.int64)
+    shingles = hash_shingles(words.hashes, search.shingle_words)
     _, start, end = _stretch_edges(batch, words.bounds, search)
     end -= search.shingle_words - 1
     is_open = batch["items"].flatten().field("open").to_numpy(zero_copy_only=False)
     places = np.flatnonzero(_within(start, end, len(shingles)))
     text = np.searchsorted(words.bounds, places, "right") - 1
-    return {
-        "shingle": shingles[places],
-        "doc_id": batch["doc_id"].take(text),
-        "position": places - words.bounds[text],
-        "open": _within(start[is_open], end[is_open], len(shingles))[places],
-    }
+    found = np.empty(len(places), SIGHTING)
+    found["shingle"], found["doc_id"] = shingles[places], batch["doc_id"].to_numpy()[text]
+    found["position"] = places - words.bounds[text]
+    found["open"] = _within(start[is_open], end[is_open], len(shingles))[places]
+    found["seen"] = _held_earlier(found)
+    found = found.compress(found["open"] | ~found["seen"])
+    routes = np.where(found["seen"], scramble(found["doc_id"].astype(np.uint64)), found["shingle"])
+    return pack(found, routes, n_buckets)
+
+
+def _held_earlier(sightings: np.ndarray) -> np.ndarray:
+    """Which sightings have another of their shingle in a document with a smaller id."""
+    distinct, shingle = np.unique(sightings["shingle"], return_inverse=True)
+    ids, earliest = sightings["doc_id"].copy(), np.full(len(distinct), np.iinfo(np.int64).max)
+    np.minimum.at(earliest, shingle, ids)
+    return ids > earliest[shingle]
+
+
+def _seen_places(sightings: np.ndarray, n_buckets: int) -> dict:
+    seen = sightings.compress(sightings["open"] & (sightings["seen"] | _held_earlier(sightings)))
+    places = seen[list(PLACE.names)].astype(PLACE)
+    return pack(places, scramble(places["doc_id"].astype(np.uint64)), n_buckets)
+
+
+def _places_by_document(places: np.ndarray) -> dict:
+    ids, document, sizes = np.unique(places["doc_id"], return_inverse=True, return_counts=True)
+    positions = np.sort(document << 32 | places["position"]).astype(np.int32)
+    return {"doc_id": ids, "seen": pa.ListArray.from_arrays(bounds_of(sizes), positions)}
 
 
 def _wanted_words(batch: pa.RecordBatch, search: PassageSearch) -> Iterator[tuple]:
@@ -449,6 +507,7 @@ def _cut_stretches(batch: pa.RecordBatch, search: PassageSearch) -> dict:
         "center": windows.field("center"),
         "origin": start - words.bounds[text],
         "words": [packed[low:high].tobytes() for low, high in zip(start, end, strict=True)],
+        "wanted": windows.field("wanted"),
     }
 
 
@@ -463,41 +522,75 @@ def _compare_in_tiles(asking: DataFrame, sources: DataFrame, search: PassageSear
     right = join_skewed(sources, grid, "signature").selectExpr(
         *sources.columns, "explode(sequence(0, n_rows - 1)) AS row"
     )
+    sides = left.withColumn("offered", F.lit(False)), right.withColumn("offered", F.lit(True))
+    tiles = sides[0].unionByName(sides[1], allowMissingColumns=True)
+    tiles = tiles.withColumn("tile", F.xxhash64("signature", "row", "column"))
+    n_tiles = grid.selectExpr("sum(n_rows * size(columns))").first()[0] or 0
+    return _compare(tiles, 2 * TILE_SIZE * n_tiles, search)
+
+
+def _compare(stretches: DataFrame, n_stretches: int, search: PassageSearch) -> DataFrame:
+    """Within each ``tile``, align the stretches with ``wanted`` words to the ``offered`` ones."""
     layout = to_arrow_schema(StructType.fromDDL(PASSAGES))
 
-    def compare(windows: pa.Table, held: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([_as_batch(_align_tile(windows, held, search), layout)])
-
-    tile = ["signature", "row", "column"]
-    return left.groupBy(*tile).cogroup(right.groupBy(*tile)).applyInArrow(compare, PASSAGES)
-
-
-def _align_tile(asking: pa.Table, held: pa.Table, search: PassageSearch) -> Iterator[tuple]:
-    def shingles(packed: bytes) -> np.ndarray:
-        hashes = np.frombuffer(packed, np.uint32).astype(np.uint64)
-        return hash_shingles(hashes, search.shingle_words)
-
-    if not asking.num_rows or not held.num_rows:
-        return
-    held, fields = held.sort_by("position"), ("doc_id", "center", "origin", "words")
-    ids, centers, origins, stretches = (held[name].to_pylist() for name in fields)
-    stretches = [*map(shingles, stretches)]
-    sources, tail = Sources(stretches), search.shingle_words - 1
-    limits = search.span, search.similarity
-    for doc_id, center, origin, packed, wanted in rows_of(asking, *fields, "wanted"):
-        own = shingles(packed)
-        for index, start, end in sources.contenders(own, bisect_left(ids, doc_id), *limits):
-            if bisect_left(wanted, origin + start) == bisect_left(wanted, origin + end + tail):
+    def compare(bucket: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([_as_batch(_align_tiles(bucket, search), layout)])
+
+    n_buckets = _count_buckets(stretches, n_stretches // STRETCHES_PER_BUCKET)
+    rows = stretches.select("tile", "doc_id", "center", "origin", "words", "wanted", "offered")
+    rows = rows.withColumn("bucket", F.pmod(F.xxhash64("tile"), F.lit(n_buckets)))
+    return rows.groupBy("bucket").applyInArrow(compare, PASSAGES)
+
+
+def _align_tiles(bucket: pa.Table, search: PassageSearch) -> Iterator[tuple]:
+    """Screen many tiles at once, and align only the stretches that have a chance."""
+    bucket = bucket.sort_by([(name, "ascending") for name in ("tile", "doc_id", "center")])
+    data, bounds = utf8_bytes(bucket["words"].combine_chunks())
+    hashes = hash_shingles(data.view(np.uint32).astype(np.uint64), search.shingle_words)
+    sizes = np.diff(bounds) // 4 - search.shingle_words + 1
+    places = np.repeat(bounds[:-1] // 4, sizes) + positions_within(sizes)
+    shingles = Words(hashes[places], bounds_of(sizes))
+
+    ids, centers, origins = (bucket[name].to_pylist() for name in ("doc_id", "center", "origin"))
+    limits, tail = (search.span, search.similarity), search.shingle_words - 1
+    for asker, ranges in _screen(bucket, shingles, search):
+        own, origin, tried = shingles.of(asker), origins[asker], None
+        wanted = bucket["wanted"][asker].values.to_numpy().tolist()
+        for _, index, start, end in ranges:
+            low, high = (bisect_left(wanted, origin + edge) for edge in (start, end + tail))
+            if low == high or index == tried:
                 continue
-            base = origins[index]
-            shift = (centers[index] - base) - (center - origin)
-            for match in similar_ranges(own, stretches[index], shift, *limits):
+            source, base, tried = shingles.of(index), origins[index], index
+            shift = (centers[index] - base) - (centers[asker] - origin)
+            for match in similar_ranges(own, source, shift, *limits):
                 here = origin + match.start, origin + match.end + tail
                 there = base + match.source_start, base + match.source_end + tail
                 low, high = (bisect_left(wanted, edge) for edge in here)
                 if low < high:
                     del wanted[low:high]
-                    yield doc_id, *here, ids[index], *there, match.similarity
+                    yield ids[asker], *here, ids[index], *there, match.similarity
+
+
+def _screen(bucket: pa.Table, shingles: Words, search: PassageSearch) -> Iterator[tuple]:
+    """Each asker with those of its :func:`overlaps` within its tile that hold a wanted word."""
+    tiles, ids = bucket["tile"].to_numpy(), bucket["doc_id"].to_numpy()
+    opens = np.append(True, (tiles[1:] != tiles[:-1]) | (ids[1:] != ids[:-1]))
+    n_earlier = np.flatnonzero(opens)[np.cumsum(opens) - 1]
+    wanted = bucket["wanted"].combine_chunks()
+    n_wanted = wanted.value_lengths().fill_null(0).to_numpy()
+    # The wanted words of all stretches lie on one line, each stretch far beyond the last.
+    offsets = np.arange(len(ids)) << 32
+    line = offsets.repeat(n_wanted) + wanted.flatten().to_numpy()
+    origins = offsets + bucket["origin"].to_numpy()
+
+    keys = shingles.hashes ^ scramble(tiles.view(np.uint64)).repeat(np.diff(shingles.bounds))
+    roles = bucket["offered"].to_numpy(), np.where(n_wanted > 0, n_earlier, 0)
+    found = overlaps(keys, shingles.bounds, *roles, search.span, search.similarity)
+    for askers, sources, starts, ends in found:
+        low = line.searchsorted(origins[askers] + starts)
+        useful = low < line.searchsorted(origins[askers] + ends + search.shingle_words - 1)
+        ranges = np.column_stack([askers, sources, starts, ends])[useful].tolist()
+        yield from groupby(ranges, itemgetter(0))
 
 
 def _still_asking(asking: DataFrame, passages: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pagehop.sources.scratch import keeps_only_result, materialize, shared_folde
 from pagehop.sources.upsert_table import UpsertTable
 from pagehop.sources.versions import VersionedFolder
 from tests.comparing import mapping, rows, spoil_other_parts
+from tests.shuffles import shuffles_on_disk, shuffles_since
 
 
 def write_dump(folder, titles: str, links: str) -> tuple[str, str]:
@@ -157,3 +158,10 @@ def test_a_cluster_uses_the_shared_folder_that_it_names():
 def test_a_cluster_never_falls_back_to_a_local_folder():
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(session_on_a_cluster({}))
+
+
+def test_a_written_table_leaves_no_shuffle_files(spark):
+    before = shuffles_on_disk(spark)
+    table = materialize(spark.range(100).repartition(3, "id"))
+    assert not shuffles_since(spark, before, 0)
+    assert table.count() == 100
