@@ -1,7 +1,9 @@
 """Loops shuffle only what they send, and leave no shuffle files behind."""
 
-from pagehop.operators.iteration import adjacency
+from pagehop.operators.iteration import adjacency, iterate
+from pagehop.sources import scratch
 from tests.comparing import rows
+from tests.shuffles import shuffles_on_disk, shuffles_since
 
 
 def test_sending_leaves_the_state_where_it_is(spark):
@@ -11,3 +13,15 @@ def test_sending_leaves_the_state_where_it_is(spark):
         assert rows(sent, "id", "n_heard", "heard")[2:] == [(2, 0, None), (3, 1, 2)]
         plan = sent._jdf.queryExecution().executedPlan().toString()
     assert plan.index("Union") < plan.index("Exchange")
+
+
+def test_a_loop_drops_the_shuffles_of_earlier_strides(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "SECONDS_BETWEEN_SWEEPS", 0, raising=False)
+    before = shuffles_on_disk(spark)
+    with adjacency(spark.range(9).selectExpr("id AS src", "(id + 1) % 9 AS dst")) as links:
+
+        def step(state):
+            return links.send(state, heard=("min", "id")).select("id", "active")
+
+        iterate(spark.range(9).selectExpr("id", "true AS active"), step, limit=12, stride=1)
+    assert len(shuffles_since(spark, before, 3)) <= 3
