@@ -1,5 +1,7 @@
 """PageRank against known values, and the estimates against exact solutions."""
 
+from pathlib import Path
+
 import pytest
 
 from pagehop import Iterations, Tolerance
@@ -11,6 +13,7 @@ from pagehop.operators.rank_estimates import own_scores
 from pagehop.plans.stored_ranks import ResumableRanking, refresh_ranks, store_ranks
 from pagehop.queries import ranking, updates_sql
 from pagehop.sources import parts
+from pagehop.sources.scratch import shared_folder
 from pagehop.sources.tables import read_table
 from pagehop.sources.versions import VersionedFolder
 from tests import brute_force
@@ -109,6 +112,15 @@ def test_late_iterations_use_only_the_edges_near_the_senders(spark, cached_edges
     assert everything == len(LONG_TAIL) and 0 < max(later) <= 22
 
 
+def test_a_ranking_removes_its_tables_of_nearby_edges(spark, cached_edges):
+    shares = graph_of(spark, LONG_TAIL).shares()
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(folder.glob("table-*"))
+    start = pagerank.starting_deltas(spark.range(19, 20))
+    assert pagerank.push_deltas(shares, start, FINE_TOLERANCE, limit=19).count() == 3
+    assert cached_edges and set(folder.glob("table-*")) == before
+
+
 def test_a_personalised_ranking_never_caches_all_edges(spark, cached_edges):
     ranks = personalized_pagerank(spark.range(1), graph_of(spark, LONG_TAIL).shares())
     expected = brute_force.pushed_ranks(LONG_TAIL, {0: 1.0}, 0.001, total=1)
