@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from pagehop.operators import skew, structure
+from pagehop.operators import neighbors, skew, structure
 from tests.comparing import rows
 
 
@@ -24,3 +24,9 @@ def test_repeated_links_are_folded_in_small_tasks(links):
     pairs = structure.pairs_of(links)
     assert rows(pairs) == [(-1, -1, 1000), *((page, page ^ 1, 1) for page in range(2000))]
     assert largest_task(pairs) <= 200
+
+
+def test_both_directions_are_folded_in_small_tasks(links):
+    mutual = neighbors.mutual_links(links.withColumn("n_links", F.lit(1)))
+    assert rows(mutual) == [(-1, -1, 1000), *((page, page ^ 1, 1) for page in range(2000))]
+    assert largest_task(mutual) <= 200
