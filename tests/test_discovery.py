@@ -8,10 +8,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from pagehop.operators import shared_linkers
+from pagehop.operators import busy_bridges, shared_linkers
 from pagehop.operators.communities import find_communities
 from pagehop.operators.frames import literal_table
-from pagehop.operators.link_prediction import candidate_links
+from pagehop.operators.link_prediction import best_links, candidate_links, train_weights
 from pagehop.operators.numbering import top_per_group
 from pagehop.operators.shared_linkers import most_shared_linkers
 from pagehop.operators.similar_vectors import nearest_by_vector
@@ -96,6 +96,29 @@ def test_pages_with_many_targets_count_as_shared_neighbors(spark):
     assert mapping(candidates, "dst", "shared_neighbors") == pytest.approx(expected)
 
 
+def test_the_pairs_around_a_busy_page_are_not_listed(spark):
+    links = [(page, 0) for page in range(1, 401)] + [(0, page) for page in range(401, 801)]
+    candidates = candidate_links(graph_of(spark, links).pairs, 2)
+    assert candidates.count() <= 5 * len(links)
+    best = best_links(candidates.filter("src > 0"), {"shared_neighbors": 1.0}, 2)
+    assert set(rows(best, "suggested_id", "score")) == {(401, math.log(2)), (402, math.log(2))}
+
+
+def test_classes_give_the_same_weights_and_suggestions_as_listed_paths(spark, monkeypatch):
+    draw = random.Random(0)
+    links = [(draw.randrange(200), draw.randrange(200)) for _ in range(200)]
+    for bridge in range(4):
+        links += [(bridge, page) for page in draw.sample(range(200), 90)]
+        links += [(page, bridge) for page in draw.sample(range(200), 60)]
+    pairs = graph_of(spark, links).pairs
+    weights = train_weights(pairs)
+    even = dict.fromkeys(weights, 1.0)
+    expected = rows(best_links(candidate_links(pairs, 8), even, 8))
+    monkeypatch.setattr(busy_bridges, "MAX_PATHS_PER_LINK", 10)
+    assert train_weights(pairs) == pytest.approx(weights, rel=1e-4)
+    assert rows(best_links(candidate_links(pairs, 8), even, 8)) == expected
+
+
 def test_suggestions_beat_the_baseline_on_later_links(spark, sample_dir, caplog):
     pairs = set(rows(read_table(spark, sample_dir, "page_links")))
     changes = read_table(spark, sample_dir, "link_changes").filter("link_count > 0")
