@@ -1,5 +1,6 @@
 """What graphs and searches shuffle and write."""
 
+from pagehop.operators.neighbors import mutual_links
 from pagehop.operators.structure import shares_of
 from tests.comparing import rows
 
@@ -13,3 +14,9 @@ def test_shares_take_one_shuffle(small_graph, as_if_large, monkeypatch):
     shares = shares_of(small_graph.pairs)
     assert plan_of(shares).count("Exchange") == 1
     assert rows(shares.filter("src = 2"), "dst", "share") == [(1, 0.75), (3, 0.25)]
+
+
+def test_a_link_is_shuffled_once_to_find_its_reverse(small_graph):
+    mutual = mutual_links(small_graph.pairs)
+    assert plan_of(mutual).rindex("Generate") < plan_of(mutual).index("Exchange")
+    assert rows(mutual.filter("id IN (2, 7)")) == [(2, 1, 2), (7, 7, 1)]
