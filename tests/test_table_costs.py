@@ -20,3 +20,7 @@ def test_a_link_is_shuffled_once_to_find_its_reverse(small_graph):
     mutual = mutual_links(small_graph.pairs)
     assert plan_of(mutual).rindex("Generate") < plan_of(mutual).index("Exchange")
     assert rows(mutual.filter("id IN (2, 7)")) == [(2, 1, 2), (7, 7, 1)]
+
+
+def test_kept_tables_are_compressed_tightly(small_graph):
+    assert {name.split(".")[-2] for name in small_graph.pairs.inputFiles()} == {"zstd"}
