@@ -41,3 +41,10 @@ def test_a_page_that_would_overfill_its_block_rules_out_the_matrix(spark, monkey
     edges = spark.range(300_000).selectExpr("id AS src", "if(id % 3 = 0, -1, id) AS dst")
     assert link_matrix.suits_matrix(edges)
     assert not link_matrix.suits_matrix(edges.toDF("dst", "src"))
+
+
+def test_fixed_iterations_run_on_the_matrix(graph, monkeypatch):
+    inputs = graph.vertices, graph.shares(), pagerank.Iterations(10)
+    expected = ranks_of(pagerank.pagerank(*inputs))
+    use_only_matrix(monkeypatch)
+    assert ranks_of(pagerank.pagerank(*inputs)) == pytest.approx(expected, rel=1e-12)
