@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from pagehop.operators.frames import union_all
 from pagehop.operators.iteration import STRIDE, Adjacency, adjacency, has_active, iterate
-from pagehop.operators.pagerank import DAMPING, RESTART, scale_to_mean
+from pagehop.operators.link_matrix import Rule, link_matrix, suits_matrix
+from pagehop.operators.pagerank import DAMPING, RESTART, scale_to_mean, starting_deltas
 from pagehop.operators.skew import join_skewed
-from pagehop.operators.structure import proper_edges, reverse
+from pagehop.operators.structure import endpoints_of, proper_edges, reverse
 from pagehop.sources.scratch import materialize
 
 
@@ -79,9 +80,12 @@ def own_scores(sources: DataFrame, shares: DataFrame, max_error: float = 0.04) -
     """
     _check_error(max_error)
     sources = materialize(sources.select("id").distinct())
+    n_links = math.ceil(math.log(max_error, DAMPING))
+    visits = _visits_by_matrix(shares, n_links) if suits_matrix(shares) else None
     with adjacency(reverse(shares), sources.count()) as backlinks:
         returns = _expected_returns(backlinks, sources, RESTART * max_error)
-        visits = _expected_visits(backlinks, math.ceil(math.log(max_error, DAMPING)))
+        if visits is None:
+            visits = _expected_visits(backlinks, n_links)
     linkers = proper_edges(shares).select(F.col("src").alias("id")).distinct()
     scored = returns.join(visits.join(linkers, "id", "left_semi"), "id", "left")
     return scored.selectExpr("id", "least(returns / visits, 1D) AS score")
@@ -104,6 +108,13 @@ def _expected_returns(backlinks: Adjacency, sources: DataFrame, bound: float) ->
     return union_all(so_far).groupBy("id").agg(F.expr("max(estimate + residual) AS returns"))
 
 
+def _visits_by_matrix(shares: DataFrame, n_links: int) -> DataFrame:
+    """The rows of :func:`_expected_visits`, as the sum of the visits after each number of links."""
+    with link_matrix(shares, starting_deltas(endpoints_of(shares), 1.0)) as matrix:
+        matrix.run(Rule(DAMPING, backward=True), n_links)
+        return matrix.rows().selectExpr("id", "rank AS visits")
+
+
 def _expected_visits(backlinks: Adjacency, n_links: int) -> DataFrame:
     """``(id, visits)``: how many pages a reader who starts at ``id`` sees within ``n_links``."""
 
