@@ -43,6 +43,14 @@ def test_a_page_that_would_overfill_its_block_rules_out_the_matrix(spark, monkey
     assert not link_matrix.suits_matrix(edges.toDF("dst", "src"))
 
 
+def test_convergence_is_counted_on_the_matrix(graph, monkeypatch):
+    stop = pagerank.Tolerance(0.05)
+    expected = sorted(pagerank.convergence_history(graph.shares(), stop).collect())
+    use_only_matrix(monkeypatch)
+    found = sorted(pagerank.convergence_history(graph.shares(), stop).collect())
+    assert [row.asDict() for row in found] == [pytest.approx(row.asDict()) for row in expected]
+
+
 def test_fixed_iterations_run_on_the_matrix(graph, monkeypatch):
     inputs = graph.vertices, graph.shares(), pagerank.Iterations(10)
     expected = ranks_of(pagerank.pagerank(*inputs))
