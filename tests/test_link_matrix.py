@@ -51,6 +51,13 @@ def test_convergence_is_counted_on_the_matrix(graph, monkeypatch):
     assert [row.asDict() for row in found] == [pytest.approx(row.asDict()) for row in expected]
 
 
+def test_a_topic_reaches_the_same_pages_on_the_matrix(graph, as_if_large, monkeypatch):
+    use_only_matrix(monkeypatch)
+    ranks = pagerank.group_pagerank(graph.vertices.filter("id IN (700, 9999)"), graph.shares())
+    expected = brute_force.pushed_ranks(LINKS, {700: 1.0, 9999: 1.0}, 0.001, total=1)
+    assert ranks_of(ranks) == pytest.approx(expected, rel=1e-12)
+
+
 def test_fixed_iterations_run_on_the_matrix(graph, monkeypatch):
     inputs = graph.vertices, graph.shares(), pagerank.Iterations(10)
     expected = ranks_of(pagerank.pagerank(*inputs))
