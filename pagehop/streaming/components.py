@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pagehop.operators.frames import union_all
 from pagehop.operators.skew import join_skewed
-from pagehop.operators.structure import endpoints_of, pages_of
+from pagehop.operators.structure import endpoints_of, pages_of, pairs_of
 from pagehop.operators.weak_components import connect, edges_between_labels
 from pagehop.sources.scratch import keeps_only_result, materialize
 from pagehop.sources.upsert_table import UpsertTable
@@ -36,9 +36,12 @@ class LiveComponents:
         return [start(links.sparkSession, writer, self._progress, interval)]
 
     def _absorb(self, links: DataFrame) -> None:
-        edges = materialize(links.select("src", "dst").distinct())
+        edges = materialize(pairs_of(links.select("src", "dst")).drop("n_links"))
         found = self._find_roots(materialize(endpoints_of(edges)))
-        joined = connect(materialize(edges_between_labels(edges, found.select("id", "label"))))
+        below_roots = found.filter("id != label").select("id", "label")
+        if not below_roots.isEmpty():
+            edges = materialize(edges_between_labels(edges, below_roots))
+        joined = connect(edges)
         roots = materialize(
             found.drop("id")
             .distinct()
