@@ -1,6 +1,6 @@
 """Verifying a candidate passage against the stretch of text that it may repeat."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -25,12 +25,18 @@ class Match(NamedTuple):
 
 
 def similar_ranges(
-    own: np.ndarray, source: np.ndarray, shift: int, span: int, threshold: float
+    own: np.ndarray,
+    source: np.ndarray,
+    shift: int,
+    span: int,
+    threshold: float,
+    matters: Callable[[int, int], bool] | None = None,
 ) -> Iterator[Match]:
     """Ranges of at least ``span`` shingles that are similar enough to a range of ``source``.
 
     A range runs from one shared shingle to another. If it falls short of ``threshold``, it is cut
     at its widest gap and the parts are tried. ``own[i]`` is expected near ``source[i + shift]``.
+    A range is skipped, with all its parts, unless ``matters(start, end)``.
     """
     shared, partners = _pair_up(own, source, shift)
     gaps, places, partners = (shared[1:] - shared[:-1]).tolist(), shared.tolist(), partners.tolist()
@@ -38,13 +44,13 @@ def similar_ranges(
     while parts:
         first, last = parts.pop()
         start, end = places[first], places[last] + 1
-        if end - start < span:
+        if end - start < span or (matters and not matters(start, end)):
             continue
         if last - first + 1 >= threshold * (end - start):
             reached = partners[first : last + 1]
             low, high = min(reached), max(reached) + 1
-            similarity = _jaccard(own[start:end], source[low:high])
-            if high - low >= span and similarity >= threshold:
+            compared = own[start:end], source[low:high]
+            if high - low >= span and (similarity := _jaccard(*compared)) >= threshold:
                 yield Match(start, end, low, high, similarity)
                 continue
         if end - start > last - first + 1:
@@ -83,23 +89,30 @@ def overlaps(
     sizes = np.diff(bounds)
     owners, low_bits = np.repeat(np.arange(len(sizes)), sizes), 2 ** len(sizes).bit_length() - 1
     keys = shingles.view(np.int64) & ~low_bits
-    held, spots, entry = np.unique(keys | owners, return_index=True, return_inverse=True)
+    held, spots, entry = _distinct(keys | owners)
     plain = np.bincount(owners[spots], minlength=len(sizes)) == sizes
     contents = np.add.reduceat(scramble(shingles, positions_within(sizes)), bounds[:-1])
-    listed, spots = held[offered[owners[spots]]], spots[offered[owners[spots]]]
-    low = listed.searchsorted(held & ~low_bits)[entry]
-    n_hits = listed.searchsorted(held & ~low_bits | limits[held & low_bits])[entry] - low
+    holders, stems = held & low_bits, held & ~low_bits
+    opens = np.diff(stems, prepend=~stems[:1]) != 0
+    shingle, openings = np.cumsum(opens) - 1, np.flatnonzero(opens)
+    asked_before = np.maximum.reduceat(limits[holders], openings)[shingle]
+    [asked] = (offered[holders] & (holders < asked_before)).nonzero()
+    asked = asked[_first_alike(held[asked], spots[asked], holders[asked], contents * ~plain)]
+    listed, spots = held[asked], spots[asked]
+    low = bounds_of(np.bincount(shingle[asked], minlength=len(openings)))[shingle]
+    [active], high = (limits[holders] > 0).nonzero(), low.copy()
+    high[active] = listed.searchsorted(stems[active] | limits[holders[active]])
+    low, n_hits = low[entry], (high - low)[entry]
     # Two ranges without repeats have span distinct shingles each, so they have to share more.
     least, least_if_plain = threshold * span, 2 * threshold * span / (1 + threshold) - TOLERANCE
 
     cuts = np.flatnonzero(np.diff(bounds_of(n_hits)[bounds[:-1]] // HITS_PER_SLICE)) + 1
     for part in np.split(np.arange(len(keys)), bounds[cuts]):
-        here = part.repeat(n_hits[part])
-        there = spots[low[here] + positions_within(n_hits[part])]
-        pairs = owners[here] * len(sizes) + owners[there]
-        order = np.argsort(pairs, kind="stable")
-        edges = np.flatnonzero(np.diff(pairs[order], prepend=-1, append=-1))
-        counts, (askers, sources) = np.diff(edges), np.divmod(pairs[order[edges[:-1]]], len(sizes))
+        here, hit_bounds = part.repeat(n_hits[part]), bounds_of(n_hits[part])
+        there = spots[np.arange(len(here)) + (low[part] - hit_bounds[:-1]).repeat(n_hits[part])]
+        pairs, order = _sort((owners[part] * len(sizes)).repeat(n_hits[part]) + owners[there])
+        edges = np.flatnonzero(np.diff(pairs, prepend=-1, append=-1) != 0)
+        counts, (askers, sources) = np.diff(edges), np.divmod(pairs[edges[:-1]], len(sizes))
         kept = counts >= np.where(plain[askers] & plain[sources], least_if_plain, least)
         order = order[kept.repeat(counts)]
         counts, askers, sources = counts[kept], askers[kept], sources[kept]
@@ -122,6 +135,40 @@ def overlaps(
         yield askers[pair], sources[pair], starts - origins[pair], ends - origins[pair]
 
 
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """``np.unique`` with first indices and inverse, but without its slow stable sort."""
+    order = np.argsort(values)
+    ordered, inverse = values[order], np.empty_like(order)
+    opens = np.diff(ordered, prepend=~ordered[:1]) != 0
+    inverse[order] = np.cumsum(opens) - 1
+    firsts = order[opens]
+    np.minimum.at(firsts, inverse[order[~opens]], order[~opens])
+    return ordered[opens], firsts, inverse
+
+
+def _sort(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted values, none negative, and their stable order; fast if both fit into one integer."""
+    bits = len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + bits > 63:
+        return np.sort(values), np.argsort(values, kind="stable")
+    both = values << bits | np.arange(len(values))
+    both.sort()
+    return both >> bits, both & (2**bits - 1)
+
+
+def _first_alike(
+    held: np.ndarray, spots: np.ndarray, holders: np.ndarray, traits: np.ndarray
+) -> np.ndarray:
+    """Which shingles belong to the first source with its ``traits``, shingles and distances."""
+    origins, layouts = np.full(len(traits), np.iinfo(np.int64).max), traits.copy()
+    np.minimum.at(origins, holders, spots)
+    marks = scramble((held - holders).view(np.uint64), spots - origins[holders])
+    np.add.at(layouts, holders, marks)
+    first = np.zeros(len(traits), bool)
+    first[np.unique(layouts, return_index=True)[1]] = True
+    return first[holders]
+
+
 def _pair_up(own: np.ndarray, source: np.ndarray, shift: int) -> tuple[np.ndarray, np.ndarray]:
     """Where ``own`` has a shingle of ``source``, and its occurrence nearest to the expected one."""
     order = source.argsort(kind="stable")
@@ -140,6 +187,8 @@ def _pair_up(own: np.ndarray, source: np.ndarray, shift: int) -> tuple[np.ndarra
 
 
 def _jaccard(left: np.ndarray, right: np.ndarray) -> float:
+    if left.tobytes() == right.tobytes():
+        return 1.0
     a, b = set(left.tolist()), set(right.tolist())
     n_shared = len(a & b)
     return n_shared / (len(a) + len(b) - n_shared)

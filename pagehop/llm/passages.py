@@ -28,16 +28,17 @@ from pyspark.sql.types import StructType
 
 from pagehop.llm.alignment import dense_ranges, overlaps, similar_ranges
 from pagehop.llm.arrays import bounds_of, positions_within, scramble
-from pagehop.llm.batches import map_texts, rows_of
+from pagehop.llm.batches import SLICE_BYTES, map_texts, rows_of, text_slices
 from pagehop.llm.compact_windows import compact_windows
 from pagehop.llm.packs import PACKS, map_buckets, pack
 from pagehop.llm.spans import replace_spans, rewrite_texts
 from pagehop.llm.words import Words, hash_shingles, hash_words, utf8_bytes, word_offsets
 from pagehop.operators.numbering import number_rows
-from pagehop.operators.skew import SALT, HotKeys, join_skewed, shuffle_partitions
+from pagehop.operators.skew import HotKeys, join_skewed, shuffle_partitions
 from pagehop.sources.scratch import keeps_only_result, materialize
 
 WINDOWS = "signature BIGINT, doc_id BIGINT, center INT, first INT, last INT, primary BOOLEAN"
+LINKS = f"{WINDOWS}, source STRUCT<doc_id BIGINT, center INT, first INT, last INT>"
 PASSAGES = """doc_id BIGINT, start_word INT, end_word INT, source_doc_id BIGINT,
     source_start_word INT, source_end_word INT, similarity DOUBLE"""
 STRETCHES = """signature BIGINT, doc_id BIGINT, center INT, origin INT, words BINARY,
@@ -58,12 +59,17 @@ PASS_GROWTH = 8
 # About so many stretches, or at most about so many shingles, are worked on at once.
 STRETCHES_PER_BUCKET, SHINGLES_PER_BUCKET = 4000, 2_000_000
 
-# Text whose shingles are packed together.
+# About so many windows are linked at once.
+WINDOWS_PER_BUCKET = 500_000
+
+# Text whose shingles or windows are packed together.
 PACKED_TEXT_BYTES = 2**21
 
 SIGHTING = np.dtype(
     [("shingle", "u8"), ("doc_id", "i8"), ("position", "i4"), ("open", "?"), ("seen", "?")]
 )
+EXTENT = [("doc_id", "i8"), ("center", "i4"), ("first", "i4"), ("last", "i4")]
+WINDOW = np.dtype([("signature", "i8"), *EXTENT, ("primary", "?")])
 PLACE = np.dtype([("doc_id", "i8"), ("position", "i4")])
 
 
@@ -168,6 +174,28 @@ def _windows(batch: pa.RecordBatch, search: PassageSearch) -> dict:
     return places | {"signature": signature.view(np.int64), "primary": primary}
 
 
+def _pack_windows(batch: pa.RecordBatch, search: PassageSearch, hot: list, n_buckets: int) -> dict:
+    """Packs of windows by signature; those with a ``hot`` one are spread by their document."""
+    parts = [_windows(part, search) for part in text_slices([batch], SLICE_BYTES)]
+    windows = np.empty(sum(len(part["center"]) for part in parts), WINDOW)
+    for name in WINDOW.names:
+        windows[name] = np.concatenate([part[name] for part in parts])
+    routes = np.where(np.isin(windows["signature"], hot), windows["doc_id"], windows["signature"])
+    return pack(windows, scramble(routes.view(np.uint64)), n_buckets)
+
+
+def _link_bucket(windows: np.ndarray, hot: list) -> dict:
+    """The windows that follow another with their signature or are ``hot``, with the earliest."""
+    _, group, sizes = np.unique(windows["signature"], return_inverse=True, return_counts=True)
+    windows = windows.compress((sizes[group] > 1) | np.isin(windows["signature"], hot))
+    windows = windows.take(np.lexsort([windows[key] for key in ("center", "doc_id", "signature")]))
+    earliest = np.searchsorted(windows["signature"], windows["signature"])
+    kept = (earliest != np.arange(len(windows))) | np.isin(windows["signature"], hot)
+    own, sources, fields = windows.compress(kept), windows.take(earliest[kept]), [*dict(EXTENT)]
+    source = pa.StructArray.from_arrays([sources[name].copy() for name in fields], fields)
+    return {name: own[name].copy() for name in WINDOW.names} | {"source": source}
+
+
 def _link_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
     """Every window that is not the earliest with its signature, with that one as its ``source``."""
     split = partial(_windows, search=search)
@@ -175,18 +203,18 @@ def _link_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
     signatures = materialize(map_texts(inspected, split, WINDOWS).select("signature"))
     hot = HotKeys.find(signatures, ["signature"])
 
-    itself = F.struct("doc_id", "center", "first", "last")
-    alike = Window.partitionBy("signature", SALT).orderBy("doc_id", "center")
-    earliest = F.first(itself).over(alike.rowsBetween(Window.unboundedPreceding, 0))
-    links = hot.scatter(map_texts(texts, split, WINDOWS)).withColumn("source", earliest).drop(SALT)
-    links = materialize(links.filter((F.col("source") != itself) | hot.is_hot()))
+    spread = [row[0] for row in signatures.filter(hot.is_hot()).distinct().collect()]
+    n_buckets = _count_buckets(texts, signatures.count() * INSPECT_ONE_IN // WINDOWS_PER_BUCKET)
+    deal = partial(_pack_windows, search=search, hot=spread, n_buckets=n_buckets)
+    packs = map_texts(texts, deal, PACKS, PACKED_TEXT_BYTES)
+    links = materialize(map_buckets(packs, WINDOW, partial(_link_bucket, hot=spread), LINKS))
     if not hot:
         return links
-    # At most two hot signatures per partition, each of which has an earliest window per salt.
+    # At most two hot signatures per partition, each of which has an earliest window per bucket.
     leaders = links.filter(hot.is_hot()).groupBy("signature").agg(F.min("source").alias("leader"))
     links = links.join(F.broadcast(materialize(leaders)), "signature", "left")
     links = links.withColumn("source", F.coalesce("leader", "source")).drop("leader")
-    return links.filter(F.col("source") != itself)
+    return links.filter(F.col("source") != F.struct(*dict(EXTENT)))
 
 
 def _islands(rows: DataFrame, group: list[str], start: str, end: str, max_gap: int) -> DataFrame:
@@ -556,19 +584,25 @@ def _align_tiles(bucket: pa.Table, search: PassageSearch) -> Iterator[tuple]:
     for asker, ranges in _screen(bucket, shingles, search):
         own, origin, tried = shingles.of(asker), origins[asker], None
         wanted = bucket["wanted"][asker].values.to_numpy().tolist()
+        matters = partial(_holds_any, wanted, origin, tail)
         for _, index, start, end in ranges:
-            low, high = (bisect_left(wanted, origin + edge) for edge in (start, end + tail))
-            if low == high or index == tried:
+            if not wanted:
+                break
+            if index == tried or not matters(start, end):
                 continue
             source, base, tried = shingles.of(index), origins[index], index
             shift = (centers[index] - base) - (centers[asker] - origin)
-            for match in similar_ranges(own, source, shift, *limits):
+            for match in similar_ranges(own, source, shift, *limits, matters):
                 here = origin + match.start, origin + match.end + tail
                 there = base + match.source_start, base + match.source_end + tail
                 low, high = (bisect_left(wanted, edge) for edge in here)
-                if low < high:
-                    del wanted[low:high]
-                    yield ids[asker], *here, ids[index], *there, match.similarity
+                del wanted[low:high]
+                yield ids[asker], *here, ids[index], *there, match.similarity
+
+
+def _holds_any(words: list[int], origin: int, tail: int, start: int, end: int) -> bool:
+    """Whether a range of a stretch's shingles covers any of some sorted words."""
+    return bisect_left(words, origin + start) < bisect_left(words, origin + end + tail)
 
 
 def _screen(bucket: pa.Table, shingles: Words, search: PassageSearch) -> Iterator[tuple]:
