@@ -7,7 +7,7 @@ import pytest
 
 from pagehop.operators import iteration, link_matrix, skew
 from pagehop.operators.frames import literal_table
-from pagehop.operators.strong_components import summarize_components
+from pagehop.operators.strong_components import core_zones, summarize_components
 from tests import brute_force
 from tests.comparing import mapping, rows
 from tests.graphs import chain, graph_of, ring, tangle
@@ -54,3 +54,27 @@ def test_links_are_counted_per_component_without_joining_them(spark, looped_edge
         (label, inner[label], entering[label], leaving[label])
         for label in sorted(set(labels.values()))
     ]
+
+
+@pytest.mark.parametrize("links", [GIANT, LINKS + DETOUR], ids=["connected", "deep"])
+def test_weak_components_loop_only_over_the_edges_around_the_giant(spark, looped_edges, links):
+    found = mapping(graph_of(spark, links).weak_components(), "id", "component")
+    assert found == brute_force.weak_labels(links)
+    assert max(looped_edges) < len(GIANT)
+
+
+@pytest.mark.parametrize(
+    "links", [LINKS, LINKS + DETOUR, [(0, 0), (1, 2)]], ids=["shallow", "deep", "unlinked core"]
+)
+def test_zones_loop_only_over_the_edges_around_the_core(spark, looped_edges, links):
+    strong, weak = brute_force.strong_labels(links), brute_force.weak_labels(links)
+    sizes = Counter(strong.values())
+    root = min(sizes, key=lambda label: (-sizes[label], label))
+    expected = {page: "attached" if weak[page] == weak[root] else "apart" for page in weak}
+    for zone, followed in (("downstream", links), ("upstream", brute_force.flipped(links))):
+        expected |= dict.fromkeys(brute_force.distances_from(followed, [root]), zone)
+    expected |= {page: "core" for page in strong if strong[page] == root}
+    schema = "id BIGINT, component BIGINT"
+    tables = (literal_table(spark, labels.items(), schema) for labels in (strong, weak))
+    assert mapping(core_zones(*tables, graph_of(spark, links).pairs), "id", "zone") == expected
+    assert max(looped_edges) < len(GIANT)
