@@ -63,3 +63,11 @@ def test_fixed_iterations_run_on_the_matrix(graph, monkeypatch):
     expected = ranks_of(pagerank.pagerank(*inputs))
     use_only_matrix(monkeypatch)
     assert ranks_of(pagerank.pagerank(*inputs)) == pytest.approx(expected, rel=1e-12)
+
+
+def test_a_large_graph_is_ranked_without_a_table_of_shares(spark, monkeypatch):
+    use_only_matrix(monkeypatch)
+    monkeypatch.delattr("pagehop.graph.shares_of")
+    ranks = graph_of(spark, LINKS, [(9999, "isolated")]).ranks(pagerank.Tolerance(0.02))
+    expected = brute_force.pushed_ranks(LINKS, dict.fromkeys(IDS, 0.15), 0.02, len(IDS))
+    assert ranks_of(ranks) == pytest.approx(expected, rel=1e-12)
