@@ -1,5 +1,7 @@
 """Loops over the block matrix give what the definitions and the loops over rows give."""
 
+import pickle
+
 import pytest
 
 from pagehop.operators import link_matrix, pagerank
@@ -71,3 +73,17 @@ def test_a_large_graph_is_ranked_without_a_table_of_shares(spark, monkeypatch):
     ranks = graph_of(spark, LINKS, [(9999, "isolated")]).ranks(pagerank.Tolerance(0.02))
     expected = brute_force.pushed_ranks(LINKS, dict.fromkeys(IDS, 0.15), 0.02, len(IDS))
     assert ranks_of(ranks) == pytest.approx(expected, rel=1e-12)
+
+
+def test_a_ranking_keeps_one_block_per_core_beyond_what_fits_a_task_at_once(graph, monkeypatch):
+    monkeypatch.setattr(link_matrix, "MAX_EDGES_PER_BLOCK", 15)
+    with link_matrix.link_matrix(graph.shares()) as matrix:
+        assert matrix.n_blocks == graph.spark.sparkContext.defaultParallelism
+    with link_matrix.link_matrix(graph.shares(), tile_by_tile=False) as matrix:
+        assert matrix.n_blocks >= graph.shares().count() / 15
+
+
+def test_a_cached_edge_takes_a_few_bytes(spark):
+    edges = spark.range(200_000).selectExpr("id DIV 500 AS src", "id % 500 AS dst", "2e-3 AS share")
+    with link_matrix.link_matrix(edges) as matrix:
+        assert matrix.blocks.map(pickle.dumps).map(len).sum() < 5 * 200_000
