@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 
 PACKS = "bucket BIGINT, records BINARY"
 
+# A pack begins with the size that its records have when they are not compressed.
+SIZE_BYTES = 4
+
 
 def pack(records: np.ndarray, hashes: np.ndarray, n_buckets: int) -> dict:
     """The columns of ``PACKS``: one row for the records whose hashes fall into one bucket."""
@@ -17,7 +20,18 @@ def pack(records: np.ndarray, hashes: np.ndarray, n_buckets: int) -> dict:
     order = np.argsort(buckets, kind="stable")
     used, starts = np.unique(buckets[order], return_index=True)
     parts = np.split(records.take(order), starts)[1:]
-    return {"bucket": used.astype(np.int64), "records": [part.tobytes() for part in parts]}
+    return {"bucket": used.astype(np.int64), "records": [_compress(part) for part in parts]}
+
+
+def _compress(records: np.ndarray) -> bytes:
+    """Lay the same byte of all records side by side, where ids and positions hardly vary."""
+    planes = records.view(np.uint8).reshape(len(records), -1).T.tobytes()
+    return len(planes).to_bytes(SIZE_BYTES) + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _decompress(packed: bytes, record: np.dtype) -> bytes:
+    planes = pa.decompress(packed[SIZE_BYTES:], int.from_bytes(packed[:SIZE_BYTES]), "zstd")
+    return np.frombuffer(planes, np.uint8).reshape(record.itemsize, -1).T.tobytes()
 
 
 def map_buckets(
@@ -27,7 +41,8 @@ def map_buckets(
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(bucket: pa.Table) -> pa.Table:
-        records = np.frombuffer(b"".join(bucket["records"].to_pylist()), record)
+        parts = (_decompress(packed, record) for packed in bucket["records"].to_pylist())
+        records = np.frombuffer(b"".join(parts), record)
         return pa.Table.from_pydict(work(records), layout)
 
     return packs.groupBy("bucket").applyInArrow(run, schema)

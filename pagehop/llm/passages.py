@@ -34,8 +34,8 @@ from pagehop.llm.packs import PACKS, map_buckets, pack
 from pagehop.llm.spans import replace_spans, rewrite_texts
 from pagehop.llm.words import Words, hash_shingles, hash_words, utf8_bytes, word_offsets
 from pagehop.operators.numbering import number_rows
-from pagehop.operators.skew import HotKeys, join_skewed, shuffle_partitions
-from pagehop.sources.scratch import keeps_only_result, materialize
+from pagehop.operators.skew import HotKeys, join_skewed, measure, shuffle_partitions
+from pagehop.sources.scratch import bucketed, keeps_only_result, materialize
 
 WINDOWS = "signature BIGINT, doc_id BIGINT, center INT, first INT, last INT, primary BOOLEAN"
 LINKS = f"{WINDOWS}, source STRUCT<doc_id BIGINT, center INT, first INT, last INT>"
@@ -62,6 +62,9 @@ STRETCHES_PER_BUCKET, SHINGLES_PER_BUCKET = 4000, 2_000_000
 # About so many windows are linked at once.
 WINDOWS_PER_BUCKET = 500_000
 
+# At most about so much text is stored in one bucket, which one task joins.
+TEXT_BYTES_PER_BUCKET = 2**26
+
 # Text whose shingles or windows are packed together.
 PACKED_TEXT_BYTES = 2**21
 
@@ -117,11 +120,16 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
     its smallest text, a long text is searched to its end, and a similarity equal to the least one
     counts. Other columns are ignored, and no rows give no passages.
     """
-    texts = _one_text_per_id(docs)
-    links = _link_windows(texts, search)
-    verified = _verify(texts, _candidates(links, search), search)
-    known = verified.unionByName(_hidden_repeats(texts, links, verified, search))
-    return known.unionByName(_hidden_variants(texts, links, known, search))
+    docs = docs.select("doc_id", "text").filter("doc_id IS NOT NULL")
+    needed = measure(docs).n_bytes // TEXT_BYTES_PER_BUCKET
+    n_buckets = max(needed, shuffle_partitions(docs.sparkSession))
+    # Texts and links are stored by document, and each later step brings its requests to them.
+    with bucketed(_one_text_per_id(docs, n_buckets), "doc_id", n_buckets) as texts:
+        placed = _link_windows(texts, search).repartition(n_buckets, "doc_id")
+        with bucketed(placed, "doc_id", n_buckets) as links:
+            verified = _verify(texts, _candidates(links, search), search)
+            known = verified.unionByName(_hidden_repeats(texts, links, verified, search))
+            return known.unionByName(_hidden_variants(texts, links, known, search))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -139,14 +147,8 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return rewrite_texts(docs, F.col("doc_id"), materialize(ranges.toDF("key", "edits")), cut)
 
 
-def _one_text_per_id(docs: DataFrame) -> DataFrame:
-    texts = docs.select("doc_id", "text").filter("doc_id IS NOT NULL")
-    repeated = materialize(texts.groupBy("doc_id").count().filter("count > 1").select("doc_id"))
-    if repeated.isEmpty():
-        return texts
-    twins = join_skewed(texts, repeated, "doc_id", "left_semi").groupBy("doc_id")
-    single = join_skewed(texts, repeated, "doc_id", "left_anti")
-    return single.unionByName(twins.agg(F.min("text").alias("text")))
+def _one_text_per_id(docs: DataFrame, n_buckets: int) -> DataFrame:
+    return docs.repartition(n_buckets, "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"))
 
 
 def _per_document(rows: DataFrame, *columns: str) -> DataFrame:
@@ -156,7 +158,7 @@ def _per_document(rows: DataFrame, *columns: str) -> DataFrame:
 
 def _with_texts(texts: DataFrame, requests: DataFrame, *columns: str) -> DataFrame:
     """``(doc_id, items, text)`` for the documents that ``requests`` ask about."""
-    return join_skewed(materialize(_per_document(requests, *columns)), texts, "doc_id")
+    return _per_document(requests, *columns).join(texts.hint("merge"), "doc_id")
 
 
 def _windows(batch: pa.RecordBatch, search: PassageSearch) -> dict:
@@ -311,11 +313,7 @@ def _hidden_repeats(
     schema = "signature INT, digest BIGINT, doc_id BIGINT, start INT, open BOOLEAN"
     runs = materialize(map_texts(asked, partial(_subsequences, search=search), schema))
 
-    same = ["signature", "digest"]
-    earliest = F.min(F.struct("doc_id", "start")).alias("source")
-    firsts = runs.groupBy(*same).agg(earliest, F.count("*").alias("n_runs"))
-    firsts = materialize(firsts.filter("n_runs > 1").drop("n_runs"))
-    repeats = join_skewed(runs.filter("open"), firsts, same).filter("doc_id != source.doc_id")
+    repeats = _with_earliest(runs).filter("open AND doc_id != source.doc_id")
     shifted = repeats.selectExpr(
         "doc_id", "source.doc_id AS source_doc_id", "source.start - start AS shift", "start"
     )
@@ -325,6 +323,18 @@ def _hidden_repeats(
     return marked.filter(f"items IS NULL OR NOT exists(items, {within})").drop("items")
 
 
+def _with_earliest(runs: DataFrame) -> DataFrame:
+    """Add the earliest equal run as ``source``, shuffling a run once and a hot one not at all."""
+    same, earliest = ["signature", "digest"], F.min(F.struct("doc_id", "start"))
+    hot = HotKeys.find(runs, same)
+    rare = runs.filter(~hot.is_hot()).withColumn("source", earliest.over(Window.partitionBy(*same)))
+    if not hot:
+        return rare
+    common = runs.filter(hot.is_hot())
+    firsts = materialize(common.groupBy(*same).agg(earliest.alias("source")))
+    return rare.unionByName(common.join(F.broadcast(firsts), same))
+
+
 def _as_passages(runs: DataFrame, length: int) -> DataFrame:
     """Join the runs that continue one another, and drop passages that two others cover."""
     diagonal = ["doc_id", "source_doc_id", "shift"]
